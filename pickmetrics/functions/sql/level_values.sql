@@ -1,0 +1,9 @@
+-- Every level code of the picks and the sheets, with its pieces per pick.
+SELECT level_code,
+       CASE WHEN regexp_full_match(tail, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                 AND isfinite(try_cast(tail AS DOUBLE))
+            THEN try_cast(tail AS DOUBLE) END AS level_value
+FROM (
+    SELECT level_code, right(level_code, 7) AS tail
+    FROM (SELECT level_code FROM pick_history UNION SELECT level_code FROM position_sheets)
+)

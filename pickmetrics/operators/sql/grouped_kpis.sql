@@ -1,0 +1,43 @@
+-- All twelve KPIs, unrounded, for each grouping that another definition needs.
+-- uses: enrich_positions, measured_positions, usable_tours
+WITH grouped AS (
+    SELECT {grain: 'day', pick_date: pick_date, part: segment} AS key, * FROM enrich_positions
+    UNION ALL BY NAME
+    SELECT {grain: 'hour', pick_date: pick_date, part: pick_hour::VARCHAR} AS key, *
+    FROM enrich_positions
+    UNION ALL BY NAME
+    SELECT {grain: 'area', pick_date: pick_date, part: area} AS key, * FROM enrich_positions
+    UNION ALL BY NAME
+    SELECT {grain: 'site', pick_date: pick_date, part: segment} AS key, *
+    FROM measured_positions
+    WHERE NOT is_archived
+    UNION ALL BY NAME
+    SELECT {grain: 'archived hour', pick_date: pick_date, part: pick_hour::VARCHAR} AS key, *
+    FROM measured_positions LEFT JOIN usable_tours ON tour[:2] = tour_key
+    WHERE is_archived
+), of_positions AS (
+    SELECT key, count(*) AS positions, avg(line_volume) AS volume_per_position,
+           avg(picks) AS picks_per_position, avg(unpacked::DOUBLE) AS unpacked_share,
+           avg((tour_category = 'GK')::DOUBLE) AS key_account_share,
+           avg((tour_category = 'P')::DOUBLE) AS shuttle_share,
+           avg((tour_category = 'N')::DOUBLE) AS late_share
+    FROM grouped
+    GROUP BY key
+), of_containers AS (
+    SELECT key, avg(n::DOUBLE) AS positions_per_container, avg(volume) AS volume_per_container,
+           avg(volume) / 62.5 AS utilization
+    FROM (
+        SELECT key, count(*) AS n, sum(line_volume) AS volume FROM grouped GROUP BY key, container_id
+    )
+    GROUP BY key
+), of_lists AS (
+    SELECT key, avg(n::DOUBLE) AS positions_per_list
+    FROM (SELECT key, count(*) AS n FROM grouped GROUP BY key, pick_list_id)
+    GROUP BY key
+), of_stops AS (
+    SELECT key, avg(n::DOUBLE) AS positions_per_stop
+    FROM (SELECT key, count(*) AS n FROM grouped GROUP BY key, stop_id)
+    GROUP BY key
+)
+SELECT key.grain, key.pick_date, key.part, * EXCLUDE (key)
+FROM of_positions JOIN of_containers USING (key) JOIN of_lists USING (key) JOIN of_stops USING (key)

@@ -1,0 +1,9 @@
+-- uses: rounded_hours
+SELECT grain, concat_ws('_', pick_date, segment, pick_hour, pick_hour + 1) AS history_id,
+       pick_date, segment, pick_hour AS hour_from, pick_hour + 1 AS hour_to,
+       rounded_hours.* EXCLUDE (grain, pick_date, segment, pick_hour)
+FROM (
+    SELECT DISTINCT grain, pick_date, segment, unnest(range(23))::INTEGER AS pick_hour
+    FROM rounded_hours
+)
+LEFT JOIN rounded_hours USING (grain, pick_date, segment, pick_hour)

@@ -1,0 +1,22 @@
+-- Volume, picks and the unpacked flag for the positions of all sites and of the archived sheets.
+-- uses: site_positions, normalize_position_sheets, level_values
+WITH positions AS (
+    SELECT *, false AS is_archived FROM site_positions
+    UNION ALL BY NAME
+    SELECT *, 'MOK' AS segment, true AS is_archived
+    FROM normalize_position_sheets
+    WHERE pick_date IS NOT NULL
+), measured AS (
+    SELECT positions.*,
+           CASE WHEN quantity < pack_size THEN piece_volume * quantity
+                ELSE quantity / nullif(pack_size, 0) * pack_volume END / 1000 AS line_volume,
+           level_value,
+           CASE WHEN level_value < pack_size THEN quantity
+                WHEN level_value >= pack_size THEN quantity / nullif(level_value, 0) END AS picks,
+           CASE WHEN level_value = 0 THEN pack_size > 0
+                ELSE pack_size / nullif(level_value, 0) > 1 END AS unpacked
+    FROM positions LEFT JOIN level_values USING (level_code)
+)
+SELECT * REPLACE (CASE WHEN isfinite(line_volume) THEN line_volume END AS line_volume,
+                  CASE WHEN isfinite(picks) THEN picks END AS picks)
+FROM measured

@@ -1,0 +1,14 @@
+-- The rounded KPIs of each observed hour of the picks and of the archived sheets.
+-- uses: grouped_kpis
+SELECT grain, pick_date, 'MOK' AS segment, try_cast(part AS INTEGER) AS pick_hour,
+       round_even(volume_per_position * 100, 0) / 100 AS volume_per_position,
+       round_even(picks_per_position * 100, 0) / 100 AS picks_per_position,
+       round_even(positions_per_list * 100, 0) / 100 AS positions_per_list,
+       round_even(positions_per_stop * 100, 0) / 100 AS positions_per_stop,
+       round_even(utilization * 10000, 0) / 10000 AS utilization,
+       round_even(unpacked_share * 10000, 0) / 10000 AS unpacked_share,
+       round_even(key_account_share * 10000, 0) / 10000 AS key_account_share,
+       round_even(shuttle_share * 10000, 0) / 10000 AS shuttle_share,
+       round_even(late_share * 10000, 0) / 10000 AS late_share
+FROM grouped_kpis
+WHERE grain IN ('hour', 'archived hour')

@@ -1,0 +1,7 @@
+-- Every text in a number column of the sheets that stands for a finite number.
+SELECT text, try_cast(text AS DOUBLE) AS number
+FROM (
+    SELECT DISTINCT unnest([pick_hour, quantity, piece_volume, pack_volume, pack_size]) AS text
+    FROM position_sheets
+)
+WHERE regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(number)

@@ -1,0 +1,7 @@
+-- The summary rows of the main site (grain 'day') and of all sites (grain 'site').
+-- uses: grouped_kpis
+SELECT grain, pick_date, part AS segment, metric, value
+FROM (SELECT * REPLACE (positions::DOUBLE AS positions) FROM grouped_kpis)
+UNPIVOT INCLUDE NULLS (value FOR metric IN (
+    positions, volume_per_position, picks_per_position, positions_per_container, positions_per_stop,
+    volume_per_container, utilization, unpacked_share))
