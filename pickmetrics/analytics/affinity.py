@@ -52,7 +52,8 @@ def article_pair_affinity(
 
     pairs = pairs.where(F.col("lists_both") >= min_lists)
     for side in "ab":
-        pairs = attach(pairs, frequent.toDF(f"article_{side}", f"lists_{side}"), [f"article_{side}"])
+        key = f"article_{side}"
+        pairs = attach(pairs, frequent.toDF(key, f"lists_{side}"), [key])
     both, lists_a, lists_b = (F.col(f"lists_{part}").cast("double") for part in ("both", "a", "b"))
     lift = both * all_lists / (lists_a * lists_b)
     return pairs.select(*_PAIR, "lists_both", "lists_a", "lists_b", lift.alias("lift"))

@@ -32,7 +32,9 @@ def top_unpacked_articles(detail: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("article_rank") <= top)
 
 
-def article_abc_classes(positions: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def article_abc_classes(
+    positions: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Rank all picked articles by positions, and class them by the share ranked before them."""
     counts = (
         positions.where(F.col("article_id") != "")

@@ -1,10 +1,11 @@
 """Quick estimates from mergeable sketches, which shuffle a few kilobytes per group and task."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from pickmetrics import schemas
+from pickmetrics.functions.arithmetic import named
 from pickmetrics.functions.parsing import blank_if_null, null_if_blank
 from pickmetrics.functions.periods import month_of, running_periods
 from pickmetrics.operators.extract import accepted_picks, project_pick_lines
@@ -56,17 +57,17 @@ def approx_daily_preview(picks: DataFrame, settings: Settings = DEFAULTS) -> Dat
     lines = project_pick_lines(accepted_picks(picks, settings))
     # The hash skips nulls, so it must also be told where they are.
     names = schemas.PICK_LINES.names
-    line_hash = F.xxhash64(*names, *map(F.isnull, names))
+    hashes = {
+        "positions": F.xxhash64(*names, *map(F.isnull, names)),
+        "containers": F.xxhash64(blank_if_null(F.col("container_id"))),
+        "stops": F.xxhash64(blank_if_null(F.col("stop_id"))),
+    }
+    estimates = {name: F.hll_sketch_estimate(F.hll_sketch_agg(name, _HLL_BITS)) for name in hashes}
     positions = F.col("positions")
     return (
-        lines.withColumn("line_hash", line_hash)
+        lines.withColumns(hashes)
         .groupBy("pick_date", "site")
-        .agg(
-            F.count("*").alias("pick_rows"),
-            _distinct_estimate(F.col("line_hash")).alias("positions"),
-            _distinct_estimate(F.xxhash64(blank_if_null(F.col("container_id")))).alias("containers"),
-            _distinct_estimate(F.xxhash64(blank_if_null(F.col("stop_id")))).alias("stops"),
-        )
+        .agg(F.count("*").alias("pick_rows"), *named(estimates))
         .withColumn("positions_per_container", positions / F.col("containers"))
         .withColumn("positions_per_stop", positions / F.col("stops"))
     )
@@ -83,15 +84,15 @@ def approx_fill_quantiles(detail: DataFrame, settings: Settings = DEFAULTS) -> D
         .unpivot("pick_date", "utilization", "measure", "value")
     )
     fractions = [percent / 100 for percent in PERCENTS]
+    percentiles = F.arrays_zip(F.lit(list(PERCENTS)), "estimates")
     return (
         of_lines.unionByName(of_containers)
         .groupBy(month_of(F.col("pick_date")).alias("pick_month"), "measure")
         .agg(
             F.count("value").alias("value_count"),
-            F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("estimate"),
+            F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("estimates"),
         )
-        .withColumn("percent", F.lit(list(PERCENTS)))
-        .select("pick_month", "measure", "value_count", F.inline(F.arrays_zip("percent", "estimate")))
+        .select("*", F.inline(percentiles).alias("percent", "estimate"))
         .select("pick_month", "measure", "percent", "value_count", "estimate")
     )
 
@@ -114,7 +115,3 @@ def approx_frequent_articles(
         .where(F.col("estimated_rows") >= F.col("month_rows") * least_share)
         .select("pick_month", "article_id", "month_rows", "estimated_rows")
     )
-
-
-def _distinct_estimate(hashed: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_BITS))

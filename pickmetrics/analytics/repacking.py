@@ -91,7 +91,9 @@ def first_fit_decreasing(sizes: Iterable[tuple[float, int]], capacity: float) ->
     return opened
 
 
-def _pack_deliveries(batches: Iterator[pa.RecordBatch], capacity: float) -> Iterator[pa.RecordBatch]:
+def _pack_deliveries(
+    batches: Iterator[pa.RecordBatch], capacity: float
+) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in batches

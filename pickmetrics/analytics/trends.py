@@ -1,20 +1,19 @@
 """Rankings, trend lines and outliers in the stored history.
 
-The history is condensed to days before any window, so a series has one row per calendar day.
+A series has one row per calendar day, and a ranking one per segment.
 """
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pickmetrics.functions.arithmetic import clamp
 from pickmetrics.functions.parsing import finite
 from pickmetrics.functions.periods import month_of
 from pickmetrics.functions.stamps import quotient
 from pickmetrics.operators.history import daily_values
-from pickmetrics.operators.skew import attach
-from pickmetrics.schemas import DAY_KEYS, HOURLY_KPIS
+from pickmetrics.schemas import HOURLY_KPIS
 
 # Monthly means that differ by no more than this share a rank.
 _RANK_TOLERANCE = 1e-9
@@ -79,7 +78,7 @@ def smoothed_kpi_trend(history: DataFrame, alpha: float = 0.2) -> DataFrame:
         lambda line, end: line * decay**block_length + end,
     )
     line = F.col("own") + F.pow(decay, place) * carried
-    within_range = F.greatest(F.min("value").over(series), F.least(F.max("value").over(series), line))
+    within_range = clamp(line, F.min("value").over(series), F.max("value").over(series))
     return placed.withColumn("own", own).select(
         "segment", "metric", "pick_date", step, "value", within_range.alias("smoothed")
     )
@@ -90,43 +89,24 @@ def kpi_outlier_hours(
 ) -> DataFrame:
     """The hourly values that lie far from the same hour's values in the weeks before.
 
-    Each day's values of an hour are first condensed to their count, mean and spread, so a window
-    frame has at most ``days_back`` rows even if many ids claim the same hour.
+    A window is one KPI of one hour of one segment, so even the largest segment is spread widely.
     """
-    keys = [*DAY_KEYS, "hour_from", "metric"]
+    series = ["segment", "hour_from"]
     value, mean, deviation = F.col("value"), F.col("baseline_mean"), F.col("baseline_sd")
     values = (
-        history.dropna(subset=keys[:-1])
-        .unpivot(["history_id", *keys[:-1]], HOURLY_KPIS, "metric", "value")
+        history.dropna(subset=["pick_date", *series])
+        .unpivot(["history_id", "pick_date", *series], HOURLY_KPIS, "metric", "value")
         .where(finite(value).isNotNull())
+        .withColumn("day_no", F.unix_date("pick_date"))
     )
-    days = values.groupBy(*keys).agg(
-        F.struct(
-            F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
-        ).alias("moments"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
+    earlier = Window.partitionBy(*series, "metric").orderBy("day_no").rangeBetween(-days_back, -1)
+    judged = values.select(
+        "history_id",
+        "metric",
+        value,
+        F.count("*").over(earlier).alias("baseline_count"),
+        F.avg(value).over(earlier).alias("baseline_mean"),
+        F.stddev_samp(value).over(earlier).alias("baseline_sd"),
     )
-
-    same_hour = Window.partitionBy(*keys[1:]).orderBy(F.unix_date("pick_date"))
-    earlier = F.collect_list("moments").over(same_hour.rangeBetween(-days_back, -1))
-    count = F.col("baseline_count")
-
-    def over_earlier_days(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("earlier", F.lit(0.0), lambda so_far, day: so_far + day.n * term(day))
-
-    def is_far(number: Column) -> Column:
-        return F.abs(number - mean) > deviations * deviation
-
-    squares = over_earlier_days(lambda day: day.variance + (day.mean - mean) * (day.mean - mean))
-    baselines = (
-        days.withColumn("earlier", earlier)
-        .withColumn("baseline_count", over_earlier_days(lambda day: F.lit(1)).cast("long"))
-        .withColumn("baseline_mean", F.try_divide(over_earlier_days(lambda day: day.mean), count))
-        .withColumn("baseline_sd", F.sqrt(F.try_divide(squares, count - 1)))
-        .where((count >= least_values) & (deviation > _LEAST_DEVIATION))
-        .where(is_far(F.col("lowest")) | is_far(F.col("highest")))
-        .select(*keys, count, mean, deviation)
-    )
-    outliers = attach(values, baselines, keys).where(is_far(value))
-    return outliers.select("history_id", "metric", value, count, mean, deviation)
+    can_judge = (F.col("baseline_count") >= least_values) & (deviation > _LEAST_DEVIATION)
+    return judged.where(can_judge & (F.abs(value - mean) > deviations * deviation))

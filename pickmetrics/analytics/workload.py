@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pickmetrics.functions.arithmetic import named, sums_of, total
 from pickmetrics.functions.kpis import kpi, position_tallies
 from pickmetrics.functions.measures import tour_prefix
-from pickmetrics.functions.parsing import finite
+from pickmetrics.functions.parsing import is_positive
 from pickmetrics.functions.periods import month_of
 from pickmetrics.functions.stamps import minute_of_day
 from pickmetrics.workspace import materialize
@@ -59,7 +59,7 @@ def stop_monthly_kpis(detail: DataFrame) -> DataFrame:
 def tour_shelf_density(detail: DataFrame) -> DataFrame:
     """Each tour prefix's daily work, also per meter of the shelving that the lookup gives it."""
     key = tour_prefix(F.col("tour")).alias("tour_key")
-    meters = F.when(F.col("shelf_meters") > 0, finite(F.col("shelf_meters")))
+    meters = F.when(is_positive(F.col("shelf_meters")), F.col("shelf_meters"))
     return (
         detail.groupBy("pick_date", key, "tour_category", "shelf_meters")
         .agg(

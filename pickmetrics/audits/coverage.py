@@ -3,10 +3,11 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.measures import tour_prefix
+from pickmetrics.functions.parsing import is_positive
 from pickmetrics.operators.extract import accepted_picks, master_rows
 from pickmetrics.operators.tours import judge_lookup
 from pickmetrics.settings import DEFAULTS, Settings
@@ -29,13 +30,14 @@ def article_master_gaps(
             F.max("pick_date").alias("last_date"),
         )
     )
+    has_volumes = is_positive(F.col("piece_volume")) & is_positive(F.col("pack_volume"))
     known = (
         master_rows(articles, settings)
         .groupBy("article_id")
         .agg(
             F.count("*").alias("master_rows"),
-            F.every(_is_positive("pack_size")).alias("has_pack_size"),
-            F.every(_is_positive("piece_volume") & _is_positive("pack_volume")).alias("has_volumes"),
+            F.every(is_positive(F.col("pack_size"))).alias("has_pack_size"),
+            F.every(has_volumes).alias("has_volumes"),
         )
     )
     problem = (
@@ -93,7 +95,3 @@ def kpi_input_coverage(detail: DataFrame, settings: Settings = DEFAULTS) -> Data
         *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
         F.count_if(~reduce(or_, flaws.values())).alias("complete"),
     )
-
-
-def _is_positive(name: str) -> Column:
-    return (F.col(name) > 0).eqNullSafe(True)

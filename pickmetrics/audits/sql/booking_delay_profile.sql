@@ -6,7 +6,8 @@ SELECT pick_date, pick_rows,
        delays[-1] AS delay_max, booked_later_day
 FROM (
     SELECT pick_date, count(*) AS pick_rows,
-           list_sort(list(date_diff('second', picked_at, date_trunc('second', booked_at)))) AS delays,
+           list_sort(list(date_diff('second', picked_at, date_trunc('second', booked_at))))
+               AS delays,
            count(*) FILTER (booked_at::DATE > pick_date) AS booked_later_day
     FROM timed_picks
     WHERE booked_at IS NOT NULL

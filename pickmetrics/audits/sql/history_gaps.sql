@@ -1,7 +1,8 @@
 -- uses: current_history
 WITH expected AS (
     SELECT segment,
-           unnest(generate_series(min(pick_date), max(pick_date), INTERVAL 1 DAY))::DATE AS pick_date
+           unnest(generate_series(min(pick_date), max(pick_date), INTERVAL 1 DAY))::DATE
+               AS pick_date
     FROM current_history
     WHERE segment IS NOT NULL AND pick_date IS NOT NULL
     GROUP BY segment

@@ -22,6 +22,11 @@ def format_of(path: str, supported: Collection[str]) -> str:
     return name
 
 
+def is_present(spark: SparkSession, path: str | None) -> bool:
+    """Whether a path is given and exists."""
+    return bool(path) and Location(spark, path).exists()
+
+
 class Location:
     """A file or folder on any file system that the session is configured for."""
 

@@ -26,6 +26,11 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The value, or the nearer bound if it lies outside them. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the known values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

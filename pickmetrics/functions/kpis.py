@@ -41,7 +41,7 @@ QUOTIENTS = {
 
 
 def position_tallies(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """Aggregates over detail rows. A row whose value is unknown counts in neither of its tallies."""
+    """Aggregates over detail rows. An unknown value counts in neither of its tallies."""
     category = F.col("tour_category")
     return {
         "positions": F.count("*"),

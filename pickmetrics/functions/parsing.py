@@ -17,6 +17,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def is_positive(number: Column) -> Column:
+    """Whether the number is finite and above 0; false if it is null."""
+    return (finite(number) > 0).eqNullSafe(True)
+
+
 def to_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, point, exponent and surrounding spaces."""
     return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickmetrics.functions.arithmetic import clamp
 from pickmetrics.models.features import damped, training_set, with_features
 from pickmetrics.workspace import materialize
 
@@ -33,7 +34,7 @@ def predict_pick_list_minutes(workload: DataFrame, first_day: date) -> DataFrame
     else:
         scored = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(rows)
 
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(_MINUTES_PER_DAY))
+    minutes = clamp(F.exp("prediction"), 1.0, _MINUTES_PER_DAY)
     return scored.where(~is_past).select(
         "pick_date", "pick_list_id", "minutes", F.round(minutes, 2).alias("predicted_minutes")
     )

@@ -1,10 +1,10 @@
 """Pack volumes for articles that lack one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickmetrics.functions.arithmetic import round_half_even
-from pickmetrics.functions.parsing import finite
+from pickmetrics.functions.arithmetic import clamp, round_half_even
+from pickmetrics.functions.parsing import is_positive
 from pickmetrics.operators.skew import attach
 from pickmetrics.settings import DEFAULTS, Settings
 
@@ -31,10 +31,10 @@ def estimate_pack_volumes(articles: DataFrame, settings: Settings = DEFAULTS) ->
     small: they only count how often each of a bounded number of values occurs.
     """
     rows = (
-        articles.where(_is_usable("piece_volume") & _is_usable("pack_size"))
+        articles.where(is_positive(F.col("piece_volume")) & is_positive(F.col("pack_size")))
         .select(*_COLUMNS)
         .distinct()
-        .withColumn("known", _is_usable("pack_volume"))
+        .withColumn("known", is_positive(F.col("pack_volume")))
     )
     log_contents = F.log("piece_volume") + F.log("pack_size")
     log_factor = round_half_even(F.log("pack_volume") - log_contents, 3)
@@ -47,11 +47,7 @@ def estimate_pack_volumes(articles: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
     exponent = log_contents + overall + F.coalesce("label_effect", F.lit(0.0))
-    bounded = F.least(F.greatest(exponent, F.lit(-_LARGEST_EXPONENT)), F.lit(_LARGEST_EXPONENT))
+    bounded = clamp(exponent, -_LARGEST_EXPONENT, _LARGEST_EXPONENT)
     return attach(rows, labels, ["unit_label"], "left").select(
         *rows.columns, F.exp(bounded).alias("estimated_volume")
     )
-
-
-def _is_usable(name: str) -> Column:
-    return (finite(F.col(name)) > 0).eqNullSafe(True)

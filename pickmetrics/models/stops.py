@@ -1,6 +1,5 @@
 """Kinds of stops, by delivery size, line volume and unpacked share."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
@@ -42,13 +41,16 @@ def cluster_stop_profiles(detail: DataFrame, kinds: int = 4, seed: int = 1) -> D
     }
     rows = with_features(stops, features)
     training = training_set(rows, ["stop_id"])
+    one_kind = stops.withColumn("cluster_id", F.lit(0))
     if training is None:
-        return stops.withColumn("cluster_id", F.lit(0))
+        return one_kind
+    scaler = StandardScaler(inputCol=FEATURES, outputCol="point", withMean=True).fit(training)
+    if scaler.std.numNonzeros() == 0:
+        return one_kind
 
-    scaler = StandardScaler(inputCol=FEATURES, outputCol="point", withMean=True)
     k_means = KMeans(featuresCol="point", k=kinds, seed=seed, maxIter=100, tol=1e-3)
-    model = Pipeline(stages=[scaler, k_means]).fit(training)
-
-    centres = [tuple(centre) for centre in model.stages[-1].clusterCenters()]
+    model = k_means.fit(scaler.transform(training))
+    centres = [tuple(centre) for centre in model.clusterCenters()]
     number = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
-    return model.transform(rows).select(*stops.columns, number.alias("cluster_id"))
+    assigned = model.transform(scaler.transform(rows))
+    return assigned.select(*stops.columns, number.alias("cluster_id"))

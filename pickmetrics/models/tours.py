@@ -55,6 +55,7 @@ def classify_tour_category(
 def _trips(detail: DataFrame, codes: list[str]) -> DataFrame:
     """Each trip's traits, and as ``label`` its category's place among the codes, else 0."""
     hours = minute_of_day(F.col("pick_hour"), F.col("pick_minute")) / 60 - 12
+    label = F.array_position(F.lit(codes), F.col("tour_category")).cast("int")
     traits = {
         "hours_after_noon": F.avg("hours"),
         "spread_in_hours": F.stddev_pop("hours"),
@@ -68,7 +69,7 @@ def _trips(detail: DataFrame, codes: list[str]) -> DataFrame:
         .groupBy(*_TRIP)
         .agg(
             F.count("*").alias("positions"),
-            F.max(F.array_position(F.lit(codes), F.col("tour_category"))).cast("int").alias("label"),
+            F.max(label).alias("label"),
             *(F.coalesce(trait, F.lit(0.0)).alias(name) for name, trait in traits.items()),
         )
     )

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pickmetrics.functions.arithmetic import guarded_ratio, total
+from pickmetrics.functions.arithmetic import clamp, guarded_ratio, total
 from pickmetrics.functions.parsing import finite
 from pickmetrics.operators.history import is_idle
 from pickmetrics.schemas import DAY_KEYS, HOURLY_KPIS
@@ -43,11 +43,10 @@ def detect_unusual_days(history: DataFrame, threshold: float = 3.5) -> DataFrame
     )
     same_hour = Window.partitionBy("segment", "hour_from")
     busy_share = F.avg((~is_idle()).cast("int")).over(same_hour)
-    deviations = _standardize(
-        hours.withColumn("is_silent", is_idle() & (busy_share >= _NORMALLY_BUSY)),
-        HOURLY_KPIS,
-        same_hour,
-    ).withColumns({name: _capped(F.col(name)) for name in HOURLY_KPIS})
+    hours = hours.withColumn("is_silent", is_idle() & (busy_share >= _NORMALLY_BUSY))
+    deviations = _standardize(hours, HOURLY_KPIS, same_hour).withColumns(
+        {name: clamp(F.col(name), -_LARGEST_DEVIATION, _LARGEST_DEVIATION) for name in HOURLY_KPIS}
+    )
 
     values = reduce(add, map(F.count, HOURLY_KPIS))
     squares = reduce(add, (total(F.col(name) * F.col(name)) for name in HOURLY_KPIS))
@@ -87,10 +86,6 @@ def _standardize(rows: DataFrame, names: Sequence[str], peers: WindowSpec) -> Da
     return centred.withColumns({name: scaled(F.col(name)) for name in names})
 
 
-def _capped(deviation: Column) -> Column:
-    return F.signum(deviation) * F.least(F.abs(deviation), F.lit(_LARGEST_DEVIATION))
-
-
 def _shift(name: str) -> Column:
     """Aggregate: a KPI's mean deviation, in a struct that sorts by its size."""
     shift = F.round(F.avg(name), 6)

@@ -27,7 +27,9 @@ WITH grouped AS (
     SELECT key, avg(n::DOUBLE) AS positions_per_container, avg(volume) AS volume_per_container,
            avg(volume) / 62.5 AS utilization
     FROM (
-        SELECT key, count(*) AS n, sum(line_volume) AS volume FROM grouped GROUP BY key, container_id
+        SELECT key, count(*) AS n, sum(line_volume) AS volume
+        FROM grouped
+        GROUP BY key, container_id
     )
     GROUP BY key
 ), of_lists AS (

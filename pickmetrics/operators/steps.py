@@ -162,7 +162,9 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.append_history(folder.history_log, folder.history_updates)
 
 
-def _per_area(spark: SparkSession, data_dir: str, *names: str, with_tours: bool = False) -> DataFrame:
+def _per_area(
+    spark: SparkSession, data_dir: str, *names: str, with_tours: bool = False
+) -> DataFrame:
     return kpis_by(DataFolder(spark, data_dir).detail(with_tours), ("pick_date", "area"), names)
 
 

@@ -13,7 +13,9 @@ from pickmetrics.sources.history_text import import_history_lines
 from pickmetrics.workspace import materialize
 
 
-def migrate_history(log: DataFrame, lines_path: str, store: HistoryStore, rejects_path: str) -> None:
+def migrate_history(
+    log: DataFrame, lines_path: str | None, store: HistoryStore, rejects_path: str
+) -> None:
     """Move a history log and the old text history into the store, one row per id.
 
     The log outranks the text, and a later line an earlier one. Rows that the store already has are

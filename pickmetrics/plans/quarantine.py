@@ -15,9 +15,8 @@ ACCEPTED = "accepted"
 
 def judge_picks(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each pick's ``verdict``: the first acceptance rule that it fails, or 'accepted'."""
-    failures = [
-        F.when(~rule.eqNullSafe(True), reason) for reason, rule in acceptance_rules(settings).items()
-    ]
+    rules = acceptance_rules(settings)
+    failures = [F.when(~rule.eqNullSafe(True), reason) for reason, rule in rules.items()]
     return picks.withColumn("verdict", F.coalesce(*failures, F.lit(ACCEPTED)))
 
 

@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 _OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The large aggregates have mostly distinct keys, which a small first-level map only slows.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Most jobs begin with the same extract; these let them share its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickmetrics import schemas
-from pickmetrics.files import Location, format_of
+from pickmetrics.files import format_of, is_present
 from pickmetrics.functions.parsing import null_if_blank, to_iso_date, to_number, to_whole_number
 from pickmetrics.operators.skew import running_sums
 from pickmetrics.sources.delimited import exact_text_reader
@@ -34,7 +34,7 @@ def save_history(history: DataFrame, path: str) -> None:
 
 def load_history(spark: SparkSession, path: str) -> DataFrame:
     """Load what :func:`save_history` saved. An absent path gives an empty table."""
-    if not Location(spark, path).exists():
+    if not is_present(spark, path):
         return empty_table(spark, schemas.HISTORY)
     if format_of(path, TABLE_FORMATS) == "parquet":
         return read_table(spark, path, schemas.HISTORY)
@@ -43,13 +43,13 @@ def load_history(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*schemas.HISTORY.names)
 
 
-def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_history_lines(spark: SparkSession, path: str | None) -> DataFrame:
     """The ``line_no`` and ``line_text`` of old history files; none if the path is absent.
 
     A ``.csv`` path is a file or a folder of files, whose lines are numbered in order of file name.
     A ``.parquet`` path holds lines that are already numbered.
     """
-    if not Location(spark, path).exists():
+    if not is_present(spark, path):
         return empty_table(spark, schemas.HISTORY_LINES)
     if format_of(path, TABLE_FORMATS) == "parquet":
         return read_table(spark, path, schemas.HISTORY_LINES)
@@ -86,7 +86,7 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     return split.select("line_no", "line_text", verdict.alias("verdict"), *typed)
 
 
-def import_history_lines(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
+def import_history_lines(spark: SparkSession, path: str | None, rejects_path: str) -> DataFrame:
     """Parse old history files, setting the lines that are not 'ok' aside with text and verdict."""
     parsed = parse_history_lines(read_history_lines(spark, path))
     rejects = parsed.where(F.col("verdict") != "ok").select("line_no", "line_text", "verdict")

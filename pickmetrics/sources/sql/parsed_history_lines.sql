@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT line_no,
-           CASE WHEN len(string_split(line_text, ';')) = 14 THEN string_split(line_text, ';') END AS f
+           CASE WHEN len(string_split(line_text, ';')) = 14
+                THEN string_split(line_text, ';') END AS f
     FROM history_lines
     WHERE line_text <> '' AND NOT starts_with(line_text, 'hour_from;')
 ), numbers AS (

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from pickmetrics import schemas
 from pickmetrics.errors import ForeignContentError
-from pickmetrics.files import Location, format_of
+from pickmetrics.files import Location, format_of, is_present
 from pickmetrics.operators.enrich import enrich_positions
 from pickmetrics.operators.extract import extract_positions, picks_between
 from pickmetrics.operators.history import current_history
@@ -25,16 +25,20 @@ TABLE_FORMATS = ("parquet", "csv")
 _SAVED_ENTRIES = ("part-", "_SUCCESS", "_temporary")
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
-) -> DataFrame:
-    """Read a file or folder in the format of its suffix, as the columns of ``schema``.
+def read_untyped(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or folder in the format of its suffix, with whichever columns it has.
 
-    Text is never type-inferred, so a key such as '01' keeps its zero.
+    The types of text are never inferred, so a key such as '01' keeps its zero.
     """
     is_text = format_of(path, TABLE_FORMATS) == "csv"
-    stored = text_reader(spark).load(path) if is_text else spark.read.parquet(path)
-    return schemas.conform(stored, schema, path, optional)
+    return text_reader(spark).load(path) if is_text else spark.read.parquet(path)
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read a file or folder as the columns of ``schema``; fails if a required one is absent."""
+    return schemas.conform(read_untyped(spark, path), schema, path, optional)
 
 
 def save_table(table: DataFrame, path: str, separator: str | None = None) -> None:
@@ -66,14 +70,19 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lookup(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The tour lookup, or ``None`` if the path is empty or absent. The category is optional."""
-    if not path:
-        return None
-    if not Location(spark, path).exists():
-        log.warning("There is no tour lookup at %s; tour columns will be null", path)
+    if not is_present(spark, path):
+        log.warning("There is no tour lookup at %r, so the tour columns will be null", path)
         return None
     return read_table(spark, path, schemas.TOUR_LOOKUP, optional=["tour_category"])
 
 
+def read_history_log(spark: SparkSession, path: str | None) -> DataFrame:
+    """All history rows that earlier runs left; none if the path is empty or absent."""
+    if not is_present(spark, path):
+        return empty_table(spark, schemas.HISTORY_LOG)
+    return read_table(spark, path, schemas.HISTORY_LOG)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The three inputs of the detail table, wherever they were read from."""
@@ -136,9 +145,7 @@ class DataFolder:
     @cached_property
     def history_log(self) -> DataFrame:
         """All history rows that earlier runs left; empty if the folder has none."""
-        if not Location(self.spark, self.path_of("kpi_history")).exists():
-            return empty_table(self.spark, schemas.HISTORY_LOG)
-        return self._read("kpi_history", schemas.HISTORY_LOG)
+        return read_history_log(self.spark, self.path_of("kpi_history"))
 
     @cached_property
     def history_updates(self) -> DataFrame:
@@ -148,7 +155,7 @@ class DataFolder:
     @cached_property
     def position_sheets(self) -> DataFrame:
         """Archived positions, untyped and with whichever columns they were saved with."""
-        return self.spark.read.parquet(self.path_of("position_sheets"))
+        return read_untyped(self.spark, self.path_of("position_sheets"))
 
     @cached_property
     def report_runs(self) -> DataFrame:

@@ -71,6 +71,17 @@ class Feed:
             return writer.trigger(**pace).start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its failure."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a table that notes its ``batch_id`` with every change already has this batch."""
     last = table.progress.get("batch_id", -1)
