@@ -1,6 +1,6 @@
 """Quick estimates from mergeable sketches, which shuffle a few kilobytes per group and task."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -104,8 +104,7 @@ def approx_frequent_articles(
 
     The default lists every article from 0.5 percent up, and none below 0.4 percent.
     """
-    most = F.lit(int(1 / least_share) + 1)
-    top = F.call_function("approx_top_k", F.col("article_id"), most, F.lit(_TRACKED_ARTICLES))
+    top = _top_articles(int(1 / least_share) + 1)
     return (
         accepted_picks(picks, settings)
         .where(F.col("article_id") != "")
@@ -115,3 +114,15 @@ def approx_frequent_articles(
         .where(F.col("estimated_rows") >= F.col("month_rows") * least_share)
         .select("pick_month", "article_id", "month_rows", "estimated_rows")
     )
+
+
+def best_sellers(picks: DataFrame, count: int = 20) -> tuple[str, ...]:
+    """The most picked articles, for :attr:`Settings.best_sellers`."""
+    ranking = picks.dropna(subset="article_id").agg(_top_articles(count)).first()[0]
+    return tuple(entry.item for entry in ranking)
+
+
+def _top_articles(count: int) -> Column:
+    """Aggregate: the most frequent articles as ``item``, each with its estimated ``count``."""
+    limits = F.lit(count), F.lit(_TRACKED_ARTICLES)
+    return F.call_function("approx_top_k", F.col("article_id"), *limits)

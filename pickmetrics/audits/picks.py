@@ -69,7 +69,7 @@ def booking_delay_profile(picks: DataFrame, settings: Settings = DEFAULTS) -> Da
     elapsed = booked_at - F.col("picked_at")
     delays = (
         timed_picks(picks.where(booked_at.isNotNull()), settings)
-        .groupBy("pick_date", F.floor(elapsed.cast("decimal(20, 6)")).cast("long").alias("delay"))
+        .groupBy("pick_date", F.floor(elapsed.cast("decimal(18, 6)")).cast("long").alias("delay"))
         .agg(
             F.count("*").alias("rows"),
             F.count_if(booked_at.cast("date") > F.col("pick_date")).alias("later_day"),

@@ -43,4 +43,4 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def sums_of(names: Iterable[str]) -> list[Column]:
     """Aggregates: the sum of each column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import guarded_ratio
+from pickmetrics.functions.reuse import built_once
 from pickmetrics.settings import DEFAULTS, Settings
 
 
@@ -40,6 +41,7 @@ QUOTIENTS = {
 }
 
 
+@built_once
 def position_tallies(settings: Settings = DEFAULTS) -> dict[str, Column]:
     """Aggregates over detail rows. An unknown value counts in neither of its tallies."""
     category = F.col("tour_category")
@@ -58,6 +60,7 @@ def position_tallies(settings: Settings = DEFAULTS) -> dict[str, Column]:
     }
 
 
+@built_once
 def id_tallies(id_column: str) -> dict[str, Column]:
     """Aggregates over rows that each hold the position tallies of one container, list or stop.
 
@@ -78,6 +81,7 @@ def counted_ids(kpis: Iterable[str]) -> list[str]:
     return sorted({QUOTIENTS[name].per for name in kpis if name != "positions"} - {None})
 
 
+@built_once
 def kpi(name: str, settings: Settings = DEFAULTS) -> Column:
     """A KPI, unrounded, from the tally columns of a row. Null if there is nothing to average."""
     if name == "positions":

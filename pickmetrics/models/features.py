@@ -6,6 +6,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pickmetrics.functions.arithmetic import round_half_even
+
 FEATURES = "features"
 
 _PLACES = 6
@@ -19,7 +21,7 @@ def damped(amount: Column) -> Column:
 
 def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """Add the feature vector, rounded so that the order of earlier sums leaves no trace."""
-    inputs = {f"{FEATURES}_{name}": F.round(value, _PLACES) for name, value in features.items()}
+    inputs = {f"{name}_input": round_half_even(value, _PLACES) for name, value in features.items()}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
     return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
 

@@ -1,9 +1,10 @@
 """From positions to the detail table, on which every KPI rests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.functions import measures
+from pickmetrics.functions.reuse import built_once
 from pickmetrics.operators.extract import join_article_master
 from pickmetrics.operators.normalize import fill_text
 from pickmetrics.operators.tours import join_tour_lookup
@@ -14,8 +15,9 @@ def enrich_positions(
     positions: DataFrame, lookup: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The detail table: every position with its segment, keys, measures and tour data."""
-    keyed = add_composite_keys(tag_segment(positions, settings))
-    return join_tour_lookup(add_measures(keyed), lookup)
+    keyed = tag_segment(positions, settings).withColumns(_key_columns())
+    measured = keyed.withColumns(_size_columns()).withColumns(_effort_columns())
+    return join_tour_lookup(measured, lookup)
 
 
 def enrich_pick_lines(
@@ -37,27 +39,28 @@ def tag_segment(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return positions.withColumns({"segment": segment, "segment_no": F.lit(settings.segment_no)})
 
 
-def add_composite_keys(positions: DataFrame) -> DataFrame:
-    """Add the keys of an order within a container and of a pick list within a stop."""
+@built_once
+def _key_columns() -> dict[str, Column]:
     parts = {
         "container_order_key": ("container_id", "order_id", "segment_no"),
         "stop_list_key": ("stop_id", "pick_list_id"),
     }
-    return positions.withColumns(
-        {key: measures.composite_key(*map(F.col, names)) for key, names in parts.items()}
-    )
-
-
-def add_measures(positions: DataFrame) -> DataFrame:
-    """Add ``line_volume``, ``level_value``, ``picks`` and ``unpacked``."""
-    quantity, pack_size, level = F.col("quantity"), F.col("pack_size"), F.col("level_value")
-    volume = measures.line_volume(quantity, pack_size, F.col("piece_volume"), F.col("pack_volume"))
-    sized = positions.withColumns(
-        {"line_volume": volume, "level_value": measures.level_value(F.col("level_code"))}
-    )
-    return sized.withColumns(
-        {
-            "picks": measures.pick_count(quantity, pack_size, level),
-            "unpacked": measures.unpacked_flag(pack_size, level),
-        }
-    )
+    return {key: measures.composite_key(*map(F.col, names)) for key, names in parts.items()}
+
+
+@built_once
+def _size_columns() -> dict[str, Column]:
+    figures = map(F.col, ("quantity", "pack_size", "piece_volume", "pack_volume"))
+    return {
+        "line_volume": measures.line_volume(*figures),
+        "level_value": measures.level_value(F.col("level_code")),
+    }
+
+
+@built_once
+def _effort_columns() -> dict[str, Column]:
+    quantity, pack_size, level = map(F.col, ("quantity", "pack_size", "level_value"))
+    return {
+        "picks": measures.pick_count(quantity, pack_size, level),
+        "unpacked": measures.unpacked_flag(pack_size, level),
+    }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pickmetrics import schemas
 from pickmetrics.functions import stamps
 from pickmetrics.functions.parsing import finite
+from pickmetrics.functions.reuse import built_once
 from pickmetrics.operators.normalize import fill_text
 from pickmetrics.operators.skew import salted_left_join
 from pickmetrics.settings import DEFAULTS, Settings
@@ -55,17 +56,18 @@ def booked_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return lines.groupBy(*schemas.PICK_LINES.names).agg(first.alias("booked_at"))
 
 
+@built_once
 def acceptance_rules(settings: Settings = DEFAULTS) -> dict[str, Column]:
     """What a pick must meet to be reported, in order, named for the reason to exclude it."""
-    site, packed = F.col("site"), F.col("date_packed")
+    site = F.col("site")
     return {
         "company": F.col("company") == settings.company,
         "group": F.col("group_code") == settings.group_code,
         "site": site.isNotNull() if settings.all_sites else site == settings.site,
         "area": ~F.col("area").startswith(settings.excluded_area_prefix),
         "status": F.col("status") == settings.status,
-        "no_date": packed > 0,
-        "bad_date": stamps.packed_date(packed).isNotNull(),
+        "no_date": F.col("date_packed") > 0,
+        "bad_date": _pick_date().isNotNull(),
     }
 
 
@@ -73,7 +75,7 @@ def accepted_picks(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """The picks that meet every acceptance rule, repeats included, with their ``pick_date``."""
     schemas.require_columns(picks, schemas.PICKS.names, "picks")
     accepted = picks.where(reduce(and_, acceptance_rules(settings).values()))
-    return accepted.withColumn("pick_date", stamps.packed_date(F.col("date_packed")))
+    return accepted.withColumn("pick_date", _pick_date())
 
 
 def timed_picks(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,13 +99,7 @@ def picks_between(
 
 def project_pick_lines(accepted: DataFrame, *keep: str) -> DataFrame:
     """The pick line of each accepted pick, followed by the raw columns named in ``keep``."""
-    packed_time = F.col("time_packed")
-    decoded = {
-        "pick_hour": stamps.packed_hour(packed_time),
-        "pick_minute": stamps.packed_minute(packed_time),
-        "quantity": finite(F.col("quantity")),
-    }
-    return accepted.withColumns(decoded).select(*schemas.PICK_LINES.names, *keep)
+    return accepted.withColumns(_line_columns()).select(*schemas.PICK_LINES.names, *keep)
 
 
 def master_rows(articles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -128,3 +124,18 @@ def join_article_master(
     master = master_rows(articles, settings)
     joined = salted_left_join(lines, master, "article_id", settings.best_sellers)
     return joined.select(*schemas.POSITIONS.names, *extra)
+
+
+@built_once
+def _pick_date() -> Column:
+    return stamps.packed_date(F.col("date_packed"))
+
+
+@built_once
+def _line_columns() -> dict[str, Column]:
+    packed_time = F.col("time_packed")
+    return {
+        "pick_hour": stamps.packed_hour(packed_time),
+        "pick_minute": stamps.packed_minute(packed_time),
+        "quantity": finite(F.col("quantity")),
+    }

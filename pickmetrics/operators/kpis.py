@@ -5,12 +5,13 @@ Where a function takes ``days``, these are rows of ``pick_date`` and ``segment``
 even if they have no positions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import named, round_half_even, total
 from pickmetrics.functions.kpis import kpi
 from pickmetrics.functions.measures import history_key
+from pickmetrics.functions.reuse import built_once
 from pickmetrics.operators.tallies import tally
 from pickmetrics.schemas import DAY_KEYS, HOURLY_KPI_PLACES, HOURLY_KPIS, SUMMARY_KPIS
 from pickmetrics.settings import DEFAULTS, Settings
@@ -62,16 +63,14 @@ def summary_from_tallies(tallies: DataFrame, settings: Settings = DEFAULTS) -> D
 def hourly_from_tallies(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The hourly matrix from tallies per day, segment and hour."""
     values = {name: kpi(name, settings) for name in HOURLY_KPIS}
-    observed = round_kpis(tallies.select(*HOUR_KEYS, *named(values)))
+    observed = round_kpis(tallies.withColumns(values).select(*HOUR_KEYS, *values))
     key = history_key(F.col("pick_date"), F.col("segment"), F.col("hour_from"))
     return fill_hour_spine(observed, settings).select(key.alias("history_id"), "*")
 
 
 def round_kpis(rows: DataFrame) -> DataFrame:
     """Round the nine hourly KPIs to the places with which they are stored."""
-    return rows.withColumns(
-        {name: round_half_even(F.col(name), places) for name, places in HOURLY_KPI_PLACES.items()}
-    )
+    return rows.withColumns({name: _rounded(name) for name in HOURLY_KPIS})
 
 
 def fill_hour_spine(observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,3 +125,8 @@ def area_totals(detail: DataFrame) -> DataFrame:
             total("line_volume").alias("volume"),
         )
     )
+
+
+@built_once
+def _rounded(name: str) -> Column:
+    return round_half_even(F.col(name), HOURLY_KPI_PLACES[name])

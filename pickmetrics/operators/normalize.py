@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 
 from pickmetrics import schemas
 from pickmetrics.functions.parsing import blank_if_null, to_iso_date, to_number, to_whole_number
+from pickmetrics.functions.reuse import built_once
 
 
 def normalize_positions(rows: DataFrame) -> DataFrame:
@@ -37,6 +38,9 @@ def fill_text(rows: DataFrame) -> DataFrame:
 def _convert(rows: DataFrame, kind: DataType, parse: Callable[[Column], Column]) -> DataFrame:
     present = {name.lower() for name in rows.columns}
     names = [field.name for field in schemas.POSITIONS if field.dataType == kind]
-    return rows.withColumns(
-        {name: parse(F.col(name).cast("string")) for name in names if name in present}
-    )
+    return rows.withColumns({name: _parsed(name, parse) for name in names if name in present})
+
+
+@built_once
+def _parsed(name: str, parse: Callable[[Column], Column]) -> Column:
+    return parse(F.col(name).cast("string"))

@@ -1,7 +1,7 @@
 """Recomputation of the days that received picks after they were reported."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,8 @@ def rerun_late_days(
     log.info("%d days have picks booked since %s", len(last_bookings), seen_before)
     reached = seen_before
     if last_bookings:
-        reached = min(max(last_bookings.values()) + timedelta(microseconds=1), now or datetime.max)
+        tick = datetime.resolution
+        reached = min(max(last_bookings.values()), (now or datetime.max) - tick) + tick
 
     picks = sources.picks.where(F.col("date_packed").isin(list(last_bookings)))
     lines = booked_pick_lines(picks, settings)

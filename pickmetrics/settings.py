@@ -44,6 +44,7 @@ class Settings:
     best_sellers: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "best_sellers", tuple(self.best_sellers))
         if not self.container_litres > 0:
             raise ValueError(f"container_litres must be above 0, not {self.container_litres}")
         if not 0 <= self.last_hour <= 23:

@@ -63,12 +63,21 @@ class HistoryStore:
     def _save(self, rows: DataFrame, order: Sequence[Column | str], **progress: Any) -> None:
         table = self.table()
         new = schemas.conform(rows, _LAYOUT.schema, "history rows", optional=VERSION_ORDER)
-        months: set[str] = set()
-        if table.partitions:
-            # A stored row may lie in another month than its replacement, or have no date at all.
-            replaced = table.read().join(new, "history_id", "left_semi")
-            months = table.partitions_of(new, replaced)
+        months = _months_touched(table, new) if table.partitions else set()
         candidates = new.withColumn("is_new", F.lit(True)).unionByName(
             table.read(months).withColumn("is_new", F.lit(False))
         )
         table.replace(months, keep_latest(candidates, order), **progress)
+
+
+def _months_touched(table: VersionedTable, new: DataFrame) -> set[str]:
+    """The months of the new rows, and of stored rows that have their ids under another date.
+
+    Ids begin with their day, so the files' own statistics rule out nearly all of the other months.
+    """
+    own_months, first_id, last_id = new.agg(
+        F.collect_set(table.partition_column()), F.min("history_id"), F.max("history_id")
+    ).first()
+    elsewhere = table.read(set(table.partitions) - set(own_months))
+    in_range = elsewhere.where(F.col("history_id").between(first_id, last_id))
+    return table.partitions_of(in_range.join(new, "history_id", "left_semi")) | set(own_months)

@@ -4,6 +4,8 @@ Saves of this package are quoted and load back exactly. Older history files are
 partly broken, so they are read line by line and each line gets a verdict.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from pickmetrics.functions.parsing import null_if_blank, to_iso_date, to_number,
 from pickmetrics.operators.skew import running_sums
 from pickmetrics.sources.delimited import exact_text_reader
 from pickmetrics.sources.tables import TABLE_FORMATS, empty_table, read_table, save_table
+from pickmetrics.workspace import temporary_table
 
 SEPARATOR = ";"
 # The fields of a history line, in file order.
@@ -29,7 +32,11 @@ _PARSERS = {
 def save_history(history: DataFrame, path: str) -> None:
     """Save the history as a ``.csv`` or ``.parquet`` folder, in place of an earlier save."""
     is_text = format_of(path, TABLE_FORMATS) == "csv"
-    save_table(history.select(*LINE_FIELDS), path, SEPARATOR if is_text else None)
+    rows = history.select(*LINE_FIELDS)
+    # The rows may have been loaded from the very files that they are about to replace.
+    is_replacing = is_present(history.sparkSession, path)
+    with temporary_table(rows, "history") if is_replacing else nullcontext(rows) as safe_rows:
+        save_table(safe_rows, path, SEPARATOR if is_text else None)
 
 
 def load_history(spark: SparkSession, path: str) -> DataFrame:

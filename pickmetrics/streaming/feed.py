@@ -36,7 +36,7 @@ class Feed:
     path: str
     checkpoint: str
     interval: str | None = None
-    bytes_per_batch: int = 8 * 2**30
+    bytes_per_batch: int = 2**30
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stream of rows."""

@@ -91,6 +91,8 @@ def test_history_loads_back_exactly_and_replaces_the_earlier_save(spark, tmp_pat
     save_history(table(spark, schemas.HISTORY, [history_row(history_id="earlier")]), path)
     save_history(history, path)
     assert_same_rows(load_history(spark, path), history)
+    save_history(load_history(spark, path), path)
+    assert_same_rows(load_history(spark, path), history)
 
 
 def test_a_save_leaves_other_content_alone(spark, tmp_path):
