@@ -1,13 +1,11 @@
 """Days on which a segment's KPIs depart from its normal pattern."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pickmetrics.functions.arithmetic import clamp, guarded_ratio, total
+from pickmetrics.functions.arithmetic import clamp, guarded_ratio, named
 from pickmetrics.functions.parsing import finite
 from pickmetrics.operators.history import is_idle
 from pickmetrics.schemas import DAY_KEYS, HOURLY_KPIS
@@ -29,11 +27,11 @@ def detect_unusual_days(history: DataFrame, threshold: float = 3.5) -> DataFrame
     per calendar day.
 
     Returns:
-        Per day and segment: the ``values`` it has; its ``silent_hours``, which are stored as idle
-        though normally busy and count as wild in all nine KPIs; the ``score``, which is the root
-        mean square deviation and about 1 on a normal day; the ``leading_metric`` that was furthest
-        off and its mean deviation as ``leading_shift``; and ``is_unusual``, which says that the
-        score lies more than ``threshold`` robust deviations above the segment's median score.
+        Per day and segment: its ``silent_hours``, which are stored as idle though normally busy and
+        count as wild in every KPI; the ``leading_metric`` that was furthest off; that KPI's root
+        mean square deviation as ``score``, from 0 to 4, and its mean deviation as
+        ``leading_shift``; and ``is_unusual``, which says that the score lies more than
+        ``threshold`` robust deviations above the segment's median score.
     """
     keys = [*DAY_KEYS, "hour_from"]
     hours = (
@@ -48,27 +46,18 @@ def detect_unusual_days(history: DataFrame, threshold: float = 3.5) -> DataFrame
         {name: clamp(F.col(name), -_LARGEST_DEVIATION, _LARGEST_DEVIATION) for name in HOURLY_KPIS}
     )
 
-    values = reduce(add, map(F.count, HOURLY_KPIS))
-    squares = reduce(add, (total(F.col(name) * F.col(name)) for name in HOURLY_KPIS))
-    silent = F.count_if("is_silent") * len(HOURLY_KPIS)
-    score = F.sqrt(guarded_ratio(squares + silent * _LARGEST_DEVIATION**2, values + silent))
     days = deviations.groupBy(*DAY_KEYS).agg(
-        values.alias("values"),
         F.count_if("is_silent").alias("silent_hours"),
-        F.round(F.coalesce(score, F.lit(0.0)), 6).alias("score"),
-        F.greatest(*map(_shift, HOURLY_KPIS)).alias("leading"),
+        F.greatest(*map(_departure, HOURLY_KPIS)).alias("leading"),
     )
-
-    ranked = _standardize(
-        days.withColumn("excess", F.col("score")), ["excess"], Window.partitionBy("segment")
-    )
-    return ranked.select(
+    score = F.coalesce("leading.score", F.lit(0.0))
+    same_segment = Window.partitionBy("segment")
+    return _standardize(days.withColumn("excess", score), ["excess"], same_segment).select(
         *DAY_KEYS,
-        "values",
         "silent_hours",
-        "score",
         F.col("leading.metric").alias("leading_metric"),
         F.col("leading.shift").alias("leading_shift"),
+        score.alias("score"),
         (F.col("excess") > threshold).alias("is_unusual"),
     )
 
@@ -86,8 +75,9 @@ def _standardize(rows: DataFrame, names: Sequence[str], peers: WindowSpec) -> Da
     return centred.withColumns({name: scaled(F.col(name)) for name in names})
 
 
-def _shift(name: str) -> Column:
-    """Aggregate: a KPI's mean deviation, in a struct that sorts by its size."""
-    shift = F.round(F.avg(name), 6)
-    sized = F.struct(F.abs(shift).alias("size"), F.lit(name).alias("metric"), shift.alias("shift"))
-    return F.when(shift.isNotNull(), sized)
+def _departure(name: str) -> Column:
+    """Aggregate: how far one KPI was off over a day, in a struct that sorts by its score."""
+    deviation = F.when(F.col("is_silent"), _LARGEST_DEVIATION).otherwise(F.col(name))
+    score = F.round(F.sqrt(F.avg(deviation * deviation)), 6)
+    parts = {"score": score, "metric": F.lit(name), "shift": F.round(F.avg(name), 6)}
+    return F.when(score.isNotNull(), F.struct(*named(parts)))
