@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 1000
 _TRACKED_ARTICLES = 10_000
 
 _SKETCHED_IDS = {"orders": "order_id", "articles": "article_id", "stops": "stop_id"}
-_SKETCHES = TableLayout.by_month(
+_SKETCHES = TableLayout(
     schemas.layout(pick_date=schemas.DATE, **dict.fromkeys(_SKETCHED_IDS, BinaryType()))
 )
 

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from pickmetrics import schemas
 from pickmetrics.functions import stamps
 from pickmetrics.functions.arithmetic import total
-from pickmetrics.operators.extract import accepted_picks, project_pick_lines, timed_picks
+from pickmetrics.operators.extract import (
+    accepted_picks,
+    date_packed,
+    project_pick_lines,
+    timed_picks,
+)
 from pickmetrics.operators.skew import running_sums
 from pickmetrics.settings import DEFAULTS, Settings
 
@@ -21,7 +26,8 @@ def decode_packed_stamps(picks: DataFrame) -> DataFrame:
     """
     packed_date, packed_time = F.col("date_packed"), F.col("time_packed")
     counts = (
-        picks.where(packed_date > 0)
+        picks.withColumn("date_packed", date_packed())
+        .where(packed_date > 0)
         .groupBy(
             packed_date,
             stamps.packed_hour(packed_time).alias("pick_hour"),

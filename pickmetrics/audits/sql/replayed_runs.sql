@@ -1,11 +1,10 @@
--- uses: report_calendar, measured_positions
+-- uses: report_calendar, site_detail
 WITH paired AS (
     SELECT run_id, runs.segment, report_day, container_id, line_volume,
            first_booked <= started_at AS is_seen
     FROM report_runs AS runs
     JOIN report_calendar USING (run_id)
-    LEFT JOIN (SELECT * FROM measured_positions WHERE NOT is_archived) AS positions
-        ON positions.segment = runs.segment AND pick_date = report_day
+    LEFT JOIN site_detail ON site_detail.segment = runs.segment AND pick_date = report_day
 )
 SELECT run_id, segment, report_day,
        count(*) FILTER (is_seen) AS positions_seen,

@@ -16,9 +16,14 @@ from pickmetrics.sources import queries as sources
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+
+def _is_query(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and "data_dir" in inspect.signature(member).parameters
+
+
 QUERIES: dict[str, Query] = {
     name: function
     for module in (operators, plans, sources, audits, analytics, models, steps, functions)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    for name, function in inspect.getmembers(module, _is_query)
 }

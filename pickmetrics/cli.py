@@ -35,7 +35,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "picks": {"help": "path of the raw picks, or their table if --database is given"},
     "articles": {"help": "path of the article master, or its table if --database is given"},
     "lookup": {"help": "path of the tour lookup"},
-    "database": {"type": _json_file, "help": "JSON file with JDBC url, properties and readers"},
+    "database": {"type": _json_file, "help": "JSON file with url and other fields of Database"},
     "settings": {"type": _json_file, "help": "JSON file with fields of Settings"},
     "history": {"help": "folder of the history store"},
     "reports": {"help": "folder of the exported reports"},

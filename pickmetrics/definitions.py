@@ -1,14 +1,18 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder. They are written to be obviously right rather than
-fast, and the tests compare the Spark queries with them. No job runs them. A statement builds on
-others by naming them in a line such as ``-- uses: daily_summary, current_history``.
+fast, and the tests compare the Spark queries with them. No job runs them.
+
+A statement reads others by naming them in a line such as ``-- uses: daily_summary, hourly_kpis``.
+A rule that applies to several tables is written once, over tables that its caller defines, and
+inserted where the caller has ``{{name_of_the_rule}}``.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_RULE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def sql_for(name: str) -> str:
@@ -28,6 +32,7 @@ def expand(statement: str) -> str:
                     gather(definition)
                     used[name] = definition
 
+    statement = _with_rules(statement)
     gather(statement)
     if not used:
         return statement
@@ -35,7 +40,11 @@ def expand(statement: str) -> str:
     return f"WITH {tables}\nSELECT * FROM (\n{statement}\n)"
 
 
+def _with_rules(text: str) -> str:
+    return _RULE.sub(lambda rule: f"(\n{_text_of(rule[1])}\n)", text)
+
+
 def _text_of(name: str) -> str:
     for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8").strip()
+        return _with_rules(path.read_text(encoding="utf-8").strip())
     raise LookupError(f"there is no SQL definition named {name}")

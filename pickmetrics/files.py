@@ -71,9 +71,9 @@ class Location:
         """Make a new JSON file appear whole or not at all; false if its name is already taken."""
         draft = (*parts[:-1], f"_draft-{uuid.uuid4().hex}")
         self.write_json(content, *draft)
-        if self.exists(*parts):
-            return False
-        return self._system.rename(self._hadoop(*draft), self._hadoop(*parts))
+        source, target = self._hadoop(*draft), self._hadoop(*parts)
+        # A local file system would rename over an existing file.
+        return not self.exists(*parts) and self._system.rename(source, target)
 
     def folder_until_exit(self, prefix: str) -> str:
         """Create a new folder below this one, which is removed when the application ends."""

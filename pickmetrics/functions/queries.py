@@ -30,7 +30,7 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_packed_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every packed date among the raw picks, with its rows and the day it stands for."""
     values = _pick_rows_by(spark, data_dir, "date_packed")
-    return values.withColumn("pick_date", stamps.padded_packed_date(F.col("date_packed")))
+    return values.withColumn("pick_date", stamps.padded_packed_date(extract.date_packed()))
 
 
 def split_packed_time(spark: SparkSession, data_dir: str) -> DataFrame:

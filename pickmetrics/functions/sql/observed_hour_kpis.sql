@@ -1,2 +1,3 @@
--- uses: rounded_hours
-SELECT * EXCLUDE (grain) FROM rounded_hours WHERE grain = 'hour'
+-- uses: enrich_positions
+WITH detail AS (SELECT * FROM enrich_positions)
+SELECT * FROM {{rounded_hours_of_detail}}

@@ -1,4 +1,3 @@
--- uses: level_values
-SELECT level_code, count(*) AS pick_rows, level_value
-FROM pick_history LEFT JOIN level_values USING (level_code)
+SELECT level_code, count(*) AS pick_rows, {{number_of_text}} AS level_value
+FROM (SELECT level_code, right(level_code, 7) AS text FROM pick_history)
 GROUP BY ALL

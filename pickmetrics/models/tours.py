@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.stamps import minute_of_day
-from pickmetrics.models.features import damped, training_set, with_features
+from pickmetrics.models.features import FEATURES, damped, training_set, with_features
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.workspace import materialize
 
@@ -39,19 +40,35 @@ def classify_tour_category(
 
     training = training_set(rows.where(is_past).dropna(subset="label"), _TRIP)
     if training is None:
-        scored = rows.withColumn("prediction", F.lit(0))
+        likeliest = F.lit(0)
     else:
         learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)
-        scored = learner.fit(training).transform(rows)
+        likeliest = _likeliest_class(learner.fit(training))
 
-    return scored.where(~is_past).select(
+    return rows.where(~is_past).select(
         *_TRIP,
         "positions",
         F.get(classes, "label").alias("known_category"),
-        F.get(classes, F.col("prediction").cast("int")).alias("predicted_category"),
+        F.get(classes, likeliest).alias("predicted_category"),
     )
 
 
+def _likeliest_class(model: LogisticRegressionModel) -> Column:
+    """The model's prediction as a plain expression.
+
+    ``transform`` would ship the model's training summary to the executors, which can fail.
+    """
+    traits = vector_to_array(F.col(FEATURES))
+    margins = [
+        sum((traits[place] * weight for place, weight in enumerate(weights)), F.lit(intercept))
+        for weights, intercept in zip(
+            model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+        )
+    ]
+    ranked = (F.struct(margin, F.lit(n).alias("label")) for n, margin in enumerate(margins))
+    return F.array_max(F.array(*ranked))["label"]
+
+
 def _trips(detail: DataFrame, codes: list[str]) -> DataFrame:
     """Each trip's traits, and as ``label`` its category's place among the codes, else 0."""
     hours = minute_of_day(F.col("pick_hour"), F.col("pick_minute")) / 60 - 12

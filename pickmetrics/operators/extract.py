@@ -56,6 +56,11 @@ def booked_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return lines.groupBy(*schemas.PICK_LINES.names).agg(first.alias("booked_at"))
 
 
+def date_packed() -> Column:
+    """A pick's packed date as an int, however it is stored."""
+    return F.col("date_packed").try_cast("int")
+
+
 @built_once
 def acceptance_rules(settings: Settings = DEFAULTS) -> dict[str, Column]:
     """What a pick must meet to be reported, in order, named for the reason to exclude it."""
@@ -66,7 +71,7 @@ def acceptance_rules(settings: Settings = DEFAULTS) -> dict[str, Column]:
         "site": site.isNotNull() if settings.all_sites else site == settings.site,
         "area": ~F.col("area").startswith(settings.excluded_area_prefix),
         "status": F.col("status") == settings.status,
-        "no_date": F.col("date_packed") > 0,
+        "no_date": date_packed() > 0,
         "bad_date": _pick_date().isNotNull(),
     }
 
@@ -92,8 +97,12 @@ def picks_between(
 
     The packed column is compared as it is stored, so the filter reaches the files or the database.
     """
-    first = stamps.pack_date(first_day or stamps.FIRST_PACKED_DAY)
-    last = stamps.pack_date(last_day or stamps.LAST_PACKED_DAY)
+    schemas.require_columns(picks, ["date_packed"], "picks")
+    stored_type = schemas.type_of(picks, "date_packed")
+    first, last = (
+        F.lit(stamps.pack_date(day)).cast(stored_type)
+        for day in (first_day or stamps.FIRST_PACKED_DAY, last_day or stamps.LAST_PACKED_DAY)
+    )
     return picks.where(F.col("date_packed").between(first, last))
 
 
@@ -128,7 +137,7 @@ def join_article_master(
 
 @built_once
 def _pick_date() -> Column:
-    return stamps.packed_date(F.col("date_packed"))
+    return stamps.packed_date(date_packed())
 
 
 @built_once

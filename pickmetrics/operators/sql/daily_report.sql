@@ -1,27 +1,13 @@
--- uses: report_day_summary, backfilled_hours, daily_values
-WITH baselines AS (
-    SELECT metric, value,
-           max(stored) FILTER (day = DATE '2024-03-04') AS prior_day,
-           avg(stored) FILTER (day BETWEEN '2024-03-01' AND '2024-03-04') AS month_to_date,
-           avg(stored) FILTER (day BETWEEN '2024-01-01' AND '2024-03-04') AS year_to_date,
-           avg(stored) FILTER (day BETWEEN '2023-01-01' AND '2023-03-05') AS prior_year_to_date
-    FROM report_day_summary
-    LEFT JOIN daily_values AS history (day, segment, metric, stored) USING (segment, metric)
-    WHERE metric NOT IN ('positions', 'volume_per_container')
-    GROUP BY ALL
-), compared AS (
-    SELECT *
-    FROM baselines
-    UNPIVOT INCLUDE NULLS (baseline FOR name IN (COLUMNS(* EXCLUDE (metric, value))))
-)
-SELECT 'summary' AS report_table, metric AS row_label, 'value' AS column_label, value
-FROM report_day_summary
+-- uses: backfilled_summary, backfilled_hours, current_history
+WITH summary AS (SELECT * FROM backfilled_summary WHERE pick_date = '2024-03-05'),
+     hourly AS (SELECT * FROM backfilled_hours WHERE pick_date = '2024-03-05'),
+     history AS (SELECT * FROM current_history)
+SELECT 'summary' AS report_table, metric AS row_label, 'value' AS column_label, value FROM summary
 UNION ALL
 SELECT 'hourly', history_id, name, value
-FROM backfilled_hours
+FROM hourly
 UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('_per_|utilization|_share')))
-WHERE pick_date = DATE '2024-03-05'
 UNION ALL
-SELECT 'comparison', metric, name, baseline FROM compared
-UNION ALL
-SELECT 'comparison', metric, name || '_change', value / nullif(baseline, 0) - 1 FROM compared
+SELECT 'comparison', metric, name, value
+FROM {{comparison_of_summary}}
+UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (pick_date, segment, metric))))

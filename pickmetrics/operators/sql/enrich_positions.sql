@@ -1,8 +1,3 @@
--- uses: measured_positions, usable_tours
-SELECT measured_positions.*
-           EXCLUDE (first_booked, is_archived, line_volume, level_value, picks, unpacked),
-       container_id || '_' || order_id || '_1' AS container_order_key,
-       stop_id || '_' || pick_list_id AS stop_list_key,
-       line_volume, level_value, picks, unpacked, shelf_meters, tour_category
-FROM measured_positions LEFT JOIN usable_tours ON tour[:2] = tour_key
-WHERE site = 'GSL' AND NOT is_archived
+-- uses: segment_positions
+WITH positions AS (SELECT * FROM segment_positions WHERE site = 'GSL')
+SELECT * FROM {{detail_of_positions}}

@@ -1,2 +1,4 @@
--- uses: hourly_matrices
-SELECT * EXCLUDE (grain) FROM hourly_matrices WHERE grain = 'hour'
+-- uses: enrich_positions
+WITH detail AS (SELECT * FROM enrich_positions),
+     days AS (SELECT DISTINCT pick_date, segment FROM detail)
+SELECT * FROM {{matrix_of_detail}}

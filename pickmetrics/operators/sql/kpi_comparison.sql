@@ -1,20 +1,3 @@
--- uses: daily_summary, daily_values
-WITH baselines AS (
-    SELECT pick_date, segment, metric, value,
-           max(stored) FILTER (day = pick_date - 1) AS prior_day,
-           avg(stored) FILTER (day >= date_trunc('month', pick_date) AND day < pick_date) AS month,
-           avg(stored) FILTER (year(day) = year(pick_date) AND day < pick_date) AS year,
-           avg(stored) FILTER (year(day) = year(pick_date) - 1
-                               AND day <= pick_date - INTERVAL 1 YEAR) AS prior_year
-    FROM daily_summary
-    LEFT JOIN daily_values AS history (day, segment, metric, stored) USING (segment, metric)
-    WHERE metric NOT IN ('positions', 'volume_per_container')
-    GROUP BY ALL
-)
-SELECT pick_date, segment, metric,
-       prior_day, value / nullif(prior_day, 0) - 1 AS prior_day_change,
-       month AS month_to_date, value / nullif(month, 0) - 1 AS month_to_date_change,
-       year AS year_to_date, value / nullif(year, 0) - 1 AS year_to_date_change,
-       prior_year AS prior_year_to_date,
-       value / nullif(prior_year, 0) - 1 AS prior_year_to_date_change
-FROM baselines
+-- uses: daily_summary, current_history
+WITH summary AS (SELECT * FROM daily_summary), history AS (SELECT * FROM current_history)
+SELECT * FROM {{comparison_of_summary}}

@@ -1,12 +1,6 @@
 -- uses: sheets_with_numbers
-SELECT CASE WHEN regexp_matches(pick_date, '^ *\d{4}-\d\d-\d\d([ T]|$)')
-                 AND NOT starts_with(ltrim(pick_date, ' '), '0000')
-            THEN try_cast(ltrim(pick_date, ' ')[:10] AS DATE) END AS pick_date,
-       pick_hour,
-       coalesce(COLUMNS(['pick_minute', 'site', 'area', 'rack', 'bin', 'level_code']), ''),
-       coalesce(COLUMNS(['article_id', 'article_name']), ''),
-       quantity, piece_volume, pack_volume,
-       coalesce(COLUMNS(['container_id', 'pick_list_id', 'package_id', 'stop_id', 'order_id']), ''),
-       pack_size,
-       coalesce(COLUMNS(['tour', 'unit_label']), '')
-FROM sheets_with_numbers
+WITH unfilled AS (
+    SELECT * EXCLUDE (text) REPLACE ({{date_of_text}} AS pick_date)
+    FROM (SELECT *, pick_date AS text FROM sheets_with_numbers)
+)
+SELECT * FROM {{positions_with_filled_text}}

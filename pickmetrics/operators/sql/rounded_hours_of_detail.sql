@@ -1,6 +1,6 @@
--- The rounded KPIs of each observed hour of the picks and of the archived sheets.
--- uses: grouped_kpis
-SELECT grain, pick_date, 'MOK' AS segment, try_cast(part AS INTEGER) AS pick_hour,
+-- Rule: the rounded KPIs of each hour that occurs in the table `detail`.
+WITH grouped AS (SELECT struct_pack(pick_date, segment, pick_hour) AS key, * FROM detail)
+SELECT pick_date, segment, pick_hour,
        round_even(volume_per_position * 100, 0) / 100 AS volume_per_position,
        round_even(picks_per_position * 100, 0) / 100 AS picks_per_position,
        round_even(positions_per_list * 100, 0) / 100 AS positions_per_list,
@@ -10,5 +10,4 @@ SELECT grain, pick_date, 'MOK' AS segment, try_cast(part AS INTEGER) AS pick_hou
        round_even(key_account_share * 10000, 0) / 10000 AS key_account_share,
        round_even(shuttle_share * 10000, 0) / 10000 AS shuttle_share,
        round_even(late_share * 10000, 0) / 10000 AS late_share
-FROM grouped_kpis
-WHERE grain IN ('hour', 'archived hour')
+FROM {{kpis_of_groups}}

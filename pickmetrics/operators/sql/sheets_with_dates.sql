@@ -1,5 +1,2 @@
-SELECT * REPLACE (
-    CASE WHEN regexp_matches(pick_date, '^ *\d{4}-\d\d-\d\d([ T]|$)')
-              AND NOT starts_with(ltrim(pick_date, ' '), '0000')
-         THEN try_cast(ltrim(pick_date, ' ')[:10] AS DATE) END AS pick_date)
-FROM position_sheets
+SELECT * EXCLUDE (text) REPLACE ({{date_of_text}} AS pick_date)
+FROM (SELECT *, pick_date AS text FROM position_sheets)

@@ -1,9 +1,8 @@
--- uses: sheet_numbers
-SELECT * REPLACE (
-    (SELECT try_cast(number AS INTEGER) FROM sheet_numbers
-     WHERE text = pick_hour AND number = floor(number)) AS pick_hour,
-    (SELECT number FROM sheet_numbers WHERE text = quantity) AS quantity,
-    (SELECT number FROM sheet_numbers WHERE text = piece_volume) AS piece_volume,
-    (SELECT number FROM sheet_numbers WHERE text = pack_volume) AS pack_volume,
-    (SELECT number FROM sheet_numbers WHERE text = pack_size) AS pack_size)
-FROM position_sheets
+SELECT * EXCLUDE (n) REPLACE (
+    CASE WHEN n[1] = floor(n[1]) THEN try_cast(n[1] AS INTEGER) END AS pick_hour,
+    n[2] AS quantity, n[3] AS piece_volume, n[4] AS pack_volume, n[5] AS pack_size)
+FROM (
+    SELECT *, [{{number_of_text}}
+               FOR text IN [pick_hour, quantity, piece_volume, pack_volume, pack_size]] AS n
+    FROM position_sheets
+)

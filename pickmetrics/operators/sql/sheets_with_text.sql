@@ -1,8 +1,2 @@
-SELECT pick_date, pick_hour,
-       coalesce(COLUMNS(['pick_minute', 'site', 'area', 'rack', 'bin', 'level_code']), ''),
-       coalesce(COLUMNS(['article_id', 'article_name']), ''),
-       quantity, piece_volume, pack_volume,
-       coalesce(COLUMNS(['container_id', 'pick_list_id', 'package_id', 'stop_id', 'order_id']), ''),
-       pack_size,
-       coalesce(COLUMNS(['tour', 'unit_label']), '')
-FROM position_sheets
+WITH unfilled AS (SELECT * FROM position_sheets)
+SELECT * FROM {{positions_with_filled_text}}

@@ -1,2 +1,3 @@
--- uses: summaries
-SELECT * EXCLUDE (grain) FROM summaries WHERE grain = 'site'
+-- uses: site_detail
+WITH detail AS (SELECT * FROM site_detail)
+SELECT * FROM {{summary_of_detail}}

@@ -7,7 +7,7 @@ from datetime import date
 from pickmetrics.functions.periods import report_day_for
 from pickmetrics.operators.compare import kpi_comparison
 from pickmetrics.operators.kpis import summary_and_hourly
-from pickmetrics.operators.report import extended_report, report_days
+from pickmetrics.operators.report import extended_report, filter_report_scope, report_days
 from pickmetrics.operators.tours import warn_of_refused_keys
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.history_store import HistoryStore
@@ -66,7 +66,9 @@ def publish_day(
         if extended:
             report = extended_report(detail, summary, hourly, store.read())
         else:
-            comparison = kpi_comparison(summary, store.read_for_comparison(day, day))
+            segment = None if settings.all_sites else settings.segment
+            earlier = filter_report_scope(store.read_for_comparison(day, day), segment=segment)
+            comparison = kpi_comparison(summary, earlier)
             report = dict(detail=detail, summary=summary, hourly=hourly, comparison=comparison)
         archive.export_day(day, report)
 

@@ -57,4 +57,4 @@ def read_site_table(
 
 
 def _table(spark: SparkSession, root: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/{name}", TableLayout.by_month(_TABLES[name]))
+    return VersionedTable(spark, f"{root}/{name}", TableLayout(_TABLES[name]))

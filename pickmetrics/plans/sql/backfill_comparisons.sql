@@ -1,28 +1,4 @@
--- uses: history_after_backfill, backfilled_hours, daily_summary
-WITH stored AS (
-    SELECT pick_date AS day, segment, metric, avg(value) FILTER (isfinite(value)) AS value
-    FROM history_after_backfill
-    UNPIVOT (value FOR metric IN (COLUMNS('_per_|utilization|_share')))
-    GROUP BY ALL
-), wanted AS (
-    SELECT DISTINCT pick_date, segment,
-           unnest(['volume_per_position', 'picks_per_position', 'positions_per_container',
-                   'positions_per_stop', 'utilization', 'unpacked_share']) AS metric
-    FROM backfilled_hours
-), baselines AS (
-    SELECT pick_date, segment, metric,
-           max(value) FILTER (day = pick_date - 1) AS prior_day,
-           avg(value) FILTER (day >= date_trunc('month', pick_date) AND day < pick_date) AS month,
-           avg(value) FILTER (year(day) = year(pick_date) AND day < pick_date) AS year,
-           avg(value) FILTER (year(day) = year(pick_date) - 1
-                              AND day <= pick_date - INTERVAL 1 YEAR) AS prior_year
-    FROM wanted LEFT JOIN stored USING (segment, metric)
-    GROUP BY ALL
-)
-SELECT pick_date, segment, metric,
-       prior_day, value / nullif(prior_day, 0) - 1 AS prior_day_change,
-       month AS month_to_date, value / nullif(month, 0) - 1 AS month_to_date_change,
-       year AS year_to_date, value / nullif(year, 0) - 1 AS year_to_date_change,
-       prior_year AS prior_year_to_date,
-       value / nullif(prior_year, 0) - 1 AS prior_year_to_date_change
-FROM baselines LEFT JOIN daily_summary USING (pick_date, segment, metric)
+-- uses: backfilled_summary, history_after_backfill
+WITH summary AS (SELECT * FROM backfilled_summary),
+     history AS (SELECT * FROM history_after_backfill)
+SELECT * FROM {{comparison_of_summary}}

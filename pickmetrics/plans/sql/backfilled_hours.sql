@@ -1,9 +1,3 @@
--- The hourly rows of every calendar day from 11 December 2023 through 10 March 2024.
--- uses: hourly_kpis
-SELECT concat_ws('_', pick_date, 'MOK', hour_from, hour_from + 1) AS history_id, pick_date,
-       'MOK' AS segment, hour_from, hour_from + 1 AS hour_to, COLUMNS('_per_|utilization|_share')
-FROM (
-    SELECT day::DATE AS pick_date, unnest(range(23))::INTEGER AS hour_from
-    FROM generate_series(DATE '2023-12-11', DATE '2024-03-10', INTERVAL 1 DAY) AS days (day)
-)
-LEFT JOIN hourly_kpis USING (pick_date, hour_from)
+-- uses: enrich_positions, backfilled_days
+WITH detail AS (SELECT * FROM enrich_positions), days AS (SELECT * FROM backfilled_days)
+SELECT * FROM {{matrix_of_detail}}

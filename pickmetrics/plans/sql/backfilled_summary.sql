@@ -1,11 +1,11 @@
--- The summary of 5 March 2024, also if that day has no positions.
--- uses: daily_summary
+-- uses: daily_summary, backfilled_days
 SELECT pick_date, segment, metric,
        CASE metric WHEN 'positions' THEN coalesce(value, 0) ELSE value END AS value
 FROM (
-    SELECT DATE '2024-03-05' AS pick_date, 'MOK' AS segment,
+    SELECT *,
            unnest(['positions', 'volume_per_position', 'picks_per_position',
                    'positions_per_container', 'positions_per_stop', 'volume_per_container',
                    'utilization', 'unpacked_share']) AS metric
+    FROM backfilled_days
 )
 LEFT JOIN daily_summary USING (pick_date, segment, metric)

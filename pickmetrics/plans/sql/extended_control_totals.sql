@@ -1,9 +1,9 @@
--- uses: enrich_positions, report_day_summary, backfilled_hours, hour_totals, area_totals
+-- uses: enrich_positions, backfilled_summary, backfilled_hours, hour_totals, area_totals
 -- uses: history_after_daily_run
 WITH figures (report_table, value) AS (
     SELECT 'detail', line_volume FROM enrich_positions WHERE pick_date = '2024-03-05'
     UNION ALL
-    SELECT 'summary', value FROM report_day_summary
+    SELECT 'summary', value FROM backfilled_summary WHERE pick_date = '2024-03-05'
     UNION ALL
     SELECT 'hourly', volume_per_position FROM backfilled_hours WHERE pick_date = '2024-03-05'
     UNION ALL

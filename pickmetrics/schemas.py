@@ -182,6 +182,23 @@ def conform(
     return table.select(*(_as_declared(field, found.get(field.name)) for field in schema))
 
 
+def conform_picks(table: DataFrame, label: str) -> DataFrame:
+    """:func:`conform` for raw picks, which need not have a booking time.
+
+    The packed date keeps its stored type, be it a wider number or text. Behind a cast, a report
+    day's filter would not reach the scan.
+    """
+    require_columns(table, PICKS.names, label)
+    types = {field.name: field.dataType for field in BOOKED_PICKS}
+    types["date_packed"] = type_of(table, "date_packed")
+    return conform(table, layout(**types), label, optional=["booked_at"])
+
+
+def type_of(table: DataFrame, name: str) -> T.DataType:
+    """The type of a column, whose name may be in any case."""
+    return next(field.dataType for field in table.schema if field.name.lower() == name)
+
+
 def _as_declared(declared: T.StructField, found: T.StructField | None) -> Column | str:
     if found is None:
         return F.lit(None).cast(declared.dataType).alias(declared.name)

@@ -12,7 +12,7 @@ from pickmetrics.operators.history import VERSION_ORDER, keep_latest
 from pickmetrics.sources.versioned import TableLayout, VersionedTable
 
 # Each row says where it came from: origin is 'text', 'stored', 'update' or 'run'.
-_LAYOUT = TableLayout.by_month(schemas.layout(schemas.HISTORY_UPDATES, origin=schemas.TEXT))
+_LAYOUT = TableLayout(schemas.layout(schemas.HISTORY_UPDATES, origin=schemas.TEXT))
 
 
 class HistoryStore:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,12 +75,10 @@ class ReportArchive:
         def write(name: str, table: DataFrame) -> None:
             stamped = table.withColumn("report_stamp", report_stamp(F.col("pick_date")))
             stamped = stamped.where(F.col("report_stamp").isin(stamps))
-            if name in ROW_ORDER:
-                stamped = sort_report(stamped, name, "report_stamp")
-            else:
-                stamped = stamped.hint("rebalance", "report_stamp")
+            self._overwrite_days(stamped, name)
             # A day without rows gets just a header, so that nothing of an earlier export remains.
-            for stamp in sorted(stamps - self._overwrite_days(stamped, name)):
+            with_rows = {row[0] for row in stamped.select("report_stamp").distinct().collect()}
+            for stamp in sorted(stamps - with_rows):
                 save_table(table.limit(0), self.path_of(stamp, name), SEPARATOR)
 
         self._export(stamps, report, write)
@@ -117,17 +115,19 @@ class ReportArchive:
         if note.content.get("tables", layouts) != layouts:
             raise ForeignContentError(f"{self._root.path} holds reports of another kind")
 
-        others = set(note.content.get("finished", [])) - stamps
-        note.publish(tables=layouts, finished=sorted(others))
+        note.publish(tables=layouts, finished=sorted({*note.content.get("finished", [])} - stamps))
         side_by_side(self.spark, [partial(write, name, table) for name, table in report.items()])
-        note.publish(finished=sorted(others | stamps))
-
-    def _overwrite_days(self, stamped: DataFrame, name: str) -> set[str]:
-        """Replace one table's folders for the days that have rows, and return those stamps."""
-        seen = Observation()
-        observed = stamped.observe(seen, F.collect_set("report_stamp").alias("stamps"))
-        writer = text_writer(observed.withColumn("report_table", F.lit(name)), SEPARATOR)
+        # Other days may have been exported in the meantime.
+        note = VersionNote(self._root)
+        note.publish(finished=sorted({*note.content["finished"], *stamps}))
+
+    def _overwrite_days(self, stamped: DataFrame, name: str) -> None:
+        """Replace one table's folder in the report of each day that has rows."""
+        if name in ROW_ORDER:
+            arranged = sort_report(stamped, name, "report_stamp")
+        else:
+            arranged = stamped.hint("rebalance", "report_stamp")
+        writer = text_writer(arranged.withColumn("report_table", F.lit(name)), SEPARATOR)
         writer.partitionBy(*_FOLDER_COLUMNS.names).save(
             self._root.path, mode="overwrite", partitionOverwriteMode="dynamic"
         )
-        return set(seen.get["stamps"])

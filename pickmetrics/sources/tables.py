@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 TABLE_FORMATS = ("parquet", "csv")
 # How the entries begin that Spark leaves in a table's folder.
 _SAVED_ENTRIES = ("part-", "_SUCCESS", "_temporary")
+# The headers that a hand-kept lookup sheet may have instead of the English ones.
+_GERMAN_LOOKUP_HEADERS = {"Laufmeter_in_Regalen": "shelf_meters", "Tour_Kategorie": "tour_category"}
 
 
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +62,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_picks(spark: SparkSession, path: str) -> DataFrame:
     """Raw picks. A source that keeps no booking times gives a null ``booked_at``."""
-    return read_table(spark, path, schemas.BOOKED_PICKS, optional=["booked_at"])
+    return schemas.conform_picks(read_untyped(spark, path), path)
 
 
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +75,8 @@ def read_lookup(spark: SparkSession, path: str | None) -> DataFrame | None:
     if not is_present(spark, path):
         log.warning("There is no tour lookup at %r, so the tour columns will be null", path)
         return None
-    return read_table(spark, path, schemas.TOUR_LOOKUP, optional=["tour_category"])
+    stored = read_untyped(spark, path).withColumnsRenamed(_GERMAN_LOOKUP_HEADERS)
+    return schemas.conform(stored, schemas.TOUR_LOOKUP, path, optional=["tour_category"])
 
 
 def read_history_log(spark: SparkSession, path: str | None) -> DataFrame:

@@ -9,9 +9,10 @@ and then publishes a numbered note of which folder holds each partition::
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,37 +31,53 @@ class VersionNote:
 
     def __init__(self, location: Location) -> None:
         self._location = location
-        names = [name for name in location.names("_versions") if name.endswith(".json")]
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.content: dict[str, Any] = location.read_json("_versions", names[-1]) if names else {}
+        self._number = self._latest_number()
+        self.content: dict[str, Any] = {}
+        if self._number > 0:
+            self.content = location.read_json(*self._place_of(self._number))
 
     def publish(self, **changes: Any) -> None:
         """Write the next note, unless another writer has done so in the meantime."""
         content = {**self.content, **changes}
-        if not self._location.publish_json(content, "_versions", f"{self._number + 1:012d}.json"):
+        if not self._location.publish_json(content, *self._place_of(self._number + 1)):
             raise ConcurrentWriteError(f"{self._location.path} was changed by another writer")
         self._number += 1
         self.content = content
 
+    def _latest_number(self) -> int:
+        """Numbers have no gaps, so a bisection spares listing the many notes of a stream."""
+
+        def is_free(number: int) -> bool:
+            return not self._location.exists(*self._place_of(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
+    @staticmethod
+    def _place_of(number: int) -> tuple[str, str]:
+        return "_versions", f"{number:012d}.json"
+
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table's columns, and the SQL expression of the date by which it is divided."""
+    """A table's columns, and by which period of which date or time column it is divided."""
 
     schema: StructType
-    partition_name: str
-    partition_sql: str
+    period: Literal["week", "month"] = "month"
+    column: str = "pick_date"
 
-    @classmethod
-    def by_month(cls, schema: StructType) -> "TableLayout":
-        """The layout of a table that is divided by the month of its ``pick_date``."""
-        return cls(schema, "pick_month", "trunc(pick_date, 'month')")
+    @property
+    def partition_name(self) -> str:
+        """What the partition folders are called."""
+        return f"pick_{self.period}"
 
 
 class VersionedTable:
     """A table as it was when opened or last changed through this object; empty if it is absent.
 
-    Partitions are named by their ISO date. Lists of them are small enough to collect, since the
+    Partitions are named by their first day. Lists of them are small enough to collect, since the
     calendar limits their number.
     """
 
@@ -82,8 +99,8 @@ class VersionedTable:
 
     def partition_column(self) -> Column:
         """The name of a row's partition."""
-        day = F.expr(self._layout.partition_sql).cast("string")
-        return F.coalesce(day, F.lit(NULL_PARTITION))
+        start = F.trunc(F.col(self._layout.column).cast("date"), self._layout.period)
+        return F.coalesce(start.cast("string"), F.lit(NULL_PARTITION))
 
     def partitions_of(self, *tables: DataFrame) -> set[str]:
         """The partitions that the rows of the given tables belong in."""

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current while picks or history updates arrive.
 
 Picks may be booked weeks late and none may be dropped, so no job uses a watermark. Their state is
-kept in RocksDB, on disk and in the checkpoint, and a batch costs only as much as it is large.
-Results depend neither on the order of arrival, nor on batch sizes, nor on restarts.
+kept in RocksDB, so a batch never reads earlier picks again; it rewrites only the weeks or months of
+its result table in which something changed. Results depend neither on the order of arrival, nor on
+batch sizes, nor on restarts.
 """

@@ -11,20 +11,31 @@ from pickmetrics.streaming.detail import detail_stream
 from pickmetrics.streaming.feed import Feed
 
 _KEYS = ("pick_date", "container_id")
-_ALERTS = TableLayout.by_month(
-    layout(pick_date=DATE, container_id=TEXT, positions=LONG, volume=DOUBLE, utilization=DOUBLE)
+_ALERTS = TableLayout(
+    layout(pick_date=DATE, container_id=TEXT, positions=LONG, volume=DOUBLE, utilization=DOUBLE),
+    period="week",
 )
 
 
 def start_overfull_alerts(
     feed: Feed, articles: DataFrame, alerts_path: str, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Start raising and updating alerts, and withdrawing those that a correction resolves."""
+    """Start raising and updating alerts, and withdrawing those that a correction resolves.
+
+    Only a container whose additions alone exceed the capacity can have or lose an alert, so the
+    alert table is not touched for any other.
+    """
+    volume = F.col("line_volume")
     loads = (
         detail_stream(feed, articles, settings=settings)
         .where(F.col("container_id") != "")
         .groupBy(*_KEYS)
-        .agg(F.count("*").alias("positions"), F.sum("line_volume").alias("volume"))
+        .agg(
+            F.count("*").alias("positions"),
+            F.sum(volume).alias("volume"),
+            F.sum(F.when(volume > 0, volume)).alias("additions"),
+        )
+        .where(F.col("additions") > settings.container_litres)
         .withColumn("utilization", F.col("volume") / settings.container_litres)
     )
 

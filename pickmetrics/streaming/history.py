@@ -43,7 +43,7 @@ def start_hourly_history(
 
     def apply(news: DataFrame, batch_id: int) -> None:
         added = _hour_tallies(news, settings)
-        layout = TableLayout.by_month(schemas.plain(added.schema))
+        layout = TableLayout(schemas.plain(added.schema))
         tallies = VersionedTable(store.spark, f"{feed.checkpoint}/tallies", layout)
         months = tallies.partitions_of(news)
         if not is_applied(tallies, batch_id):

@@ -18,8 +18,8 @@ PAUSE = timedelta(minutes=10)
 
 _SESSIONS = TableLayout(
     layout(pick_list_id=TEXT, session_start=WALL_CLOCK, session_end=WALL_CLOCK, scans=LONG),
-    partition_name="end_week",
-    partition_sql="trunc(CAST(session_end AS DATE), 'week')",
+    period="week",
+    column="session_end",
 )
 
 

@@ -20,8 +20,7 @@ LATE_AFTER = timedelta(hours=2)
 _KEYS = ("window_start", "area")
 _WINDOWS = TableLayout(
     layout(window_start=WALL_CLOCK, area=TEXT, on_time_rows=LONG, late_rows=LONG, quantity=DOUBLE),
-    partition_name="window_month",
-    partition_sql="trunc(CAST(window_start AS DATE), 'month')",
+    column="window_start",
 )
 
 

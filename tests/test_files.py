@@ -44,8 +44,9 @@ def exported_rows(folder: str) -> list[dict]:
 
 
 def test_lookup_rows_are_judged_as_written(spark, tmp_path):
-    lines = ["﻿TOUR_KEY,shelf_meters,tour_category", "01,1.5,P ", "01,1.5,P ", "1,x,", ",2,N"]
-    path = written(tmp_path, "tours.CSV", "\r\n".join([*lines, "02,1,N", "02,2,N"]))
+    header = "\N{BYTE ORDER MARK}TOUR_KEY,Laufmeter_in_Regalen,Tour_Kategorie"
+    lines = [header, "01,1.5,P ", "01,1.5,P ", "1,x,", ",2,N", "02,1,N", "02,2,N"]
+    path = written(tmp_path, "tours.CSV", "\r\n".join(lines))
     judged = judge_lookup(read_lookup(spark, path))
     assert values(judged, *judged.columns) == [
         ("01", 1.5, "P ", 2, "ok"),

@@ -7,6 +7,7 @@ import pytest
 from pickmetrics import DataFolder, HistoryStore, schemas
 from pickmetrics.definitions import sql_for
 from pickmetrics.errors import ConcurrentWriteError
+from pickmetrics.files import Location
 from pickmetrics.sources.versioned import TableLayout, VersionedTable, VersionNote
 from tests.builders import DAY, history_row, table, values
 from tests.comparing import assert_same_rows, run_sql
@@ -89,7 +90,7 @@ def test_batches_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path, hours):
     def opened():
-        return VersionedTable(spark, str(tmp_path), TableLayout.by_month(schemas.HISTORY))
+        return VersionedTable(spark, str(tmp_path), TableLayout(schemas.HISTORY))
 
     faster, slower = opened(), opened()
     faster.replace([], hours(history_row(value=1.0)))
@@ -98,3 +99,11 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path, hours):
     with pytest.raises(ValueError, match="2024-03-01"):
         opened().replace(["2024-01-01"], hours(history_row(value=3.0)))
     assert values(opened().read(), "utilization") == [1.0]
+
+
+def test_the_latest_of_many_notes_is_found(spark, tmp_path):
+    location = Location(spark, str(tmp_path))
+    for number in range(20):
+        note = VersionNote(location)
+        assert note.content.get("count", 0) == number
+        note.publish(count=number + 1)

@@ -1,7 +1,7 @@
 """What keeps the jobs working at scale: pushdown, few shuffles, split hot keys, shared storage."""
 
 import re
-from datetime import date
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -16,8 +16,9 @@ from pickmetrics.files import is_present
 from pickmetrics.operators.history import history_versions
 from pickmetrics.operators.kpis import daily_summary
 from pickmetrics.operators.skew import SLICE, attach, ordered_slices, running_sums
+from pickmetrics.sources.tables import read_picks
 from pickmetrics.workspace import materialize, shared_folder, temporary_table
-from tests.builders import history_row, table, values
+from tests.builders import DAY, history_row, table, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -51,8 +52,7 @@ def lopsided(spark):
 
 def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    day = date(2024, 3, 5)
-    one_day = DataFolder(spark, sample_dir).sources().between(day, day)
+    one_day = DataFolder(spark, sample_dir).sources().between(DAY, DAY)
     plan = final_plan(daily_summary(one_day.detail()))
     scan = next(line for line in plan.splitlines() if "pick_history" in line)
     for pushed in ("GreaterThanOrEqual(date_packed,20240305)", "EqualTo(site,GSL)"):
@@ -60,6 +60,17 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sample_di
     assert "booked_at" not in scan
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string", "decimal(10, 0)"])
+def test_the_day_filter_reaches_a_packed_date_of_any_type(spark, odd_dir, tmp_path, kind):
+    usual, path = DataFolder(spark, odd_dir).sources(), str(tmp_path / "picks.parquet")
+    retyped = {name: F.col(name).cast(kind) for name in ("date_packed", "time_packed")}
+    usual.picks.withColumns(retyped).write.parquet(path)
+
+    one_day = replace(usual, picks=read_picks(spark, path)).between(DAY, DAY)
+    assert "GreaterThanOrEqual(date_packed,20240305)" in final_plan(one_day.picks)
+    assert_same_rows(one_day.detail(), usual.between(DAY, DAY).detail())
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [("extract_positions", 2), ("area_totals", 4), ("history_baselines", 3)],
