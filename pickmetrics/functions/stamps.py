@@ -49,6 +49,11 @@ def packed_minute(packed: Column) -> Column:
     return F.when(_has_six_digit_form(packed), F.lpad(minute.cast("string"), 2, "0"))
 
 
+def without_seconds(packed: Column) -> Column:
+    """The packed time at the start of its minute; null if it has no six-digit form."""
+    return F.when(_has_six_digit_form(packed), packed - packed % 100)
+
+
 def wall_clock(day: Column, packed_time: Column) -> Column:
     """The moment of a pick, without a time zone; null unless it has a real time of day."""
     hour = quotient(packed_time, 10_000)

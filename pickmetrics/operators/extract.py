@@ -19,6 +19,11 @@ from pickmetrics.operators.normalize import fill_text
 from pickmetrics.operators.skew import salted_left_join
 from pickmetrics.settings import DEFAULTS, Settings
 
+_LINE_KEYS = [
+    "time_packed",
+    *(name for name in schemas.PICK_LINES.names if name not in ("pick_hour", "pick_minute")),
+]
+
 
 def extract_positions(
     picks: DataFrame, articles: DataFrame, settings: Settings = DEFAULTS
@@ -42,8 +47,8 @@ def distinct_positions(
 
 
 def distinct_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The pick lines of all accepted picks, each once."""
-    return project_pick_lines(accepted_picks(picks, settings)).distinct()
+    """The pick lines of all accepted picks, each once. The picks may be a stream."""
+    return project_pick_lines(_line_keys(picks, settings).distinct())
 
 
 def booked_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,9 +56,9 @@ def booked_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     A copy without a booking time has always been there, so it makes the line's time null.
     """
-    lines = project_pick_lines(accepted_picks(picks, settings), "booked_at")
     first = F.when(F.every(F.col("booked_at").isNotNull()), F.min("booked_at"))
-    return lines.groupBy(*schemas.PICK_LINES.names).agg(first.alias("booked_at"))
+    copies = _line_keys(picks, settings, "booked_at").groupBy(*_LINE_KEYS)
+    return project_pick_lines(copies.agg(first.alias("booked_at")), "booked_at")
 
 
 def date_packed() -> Column:
@@ -135,6 +140,20 @@ def join_article_master(
     return joined.select(*schemas.POSITIONS.names, *extra)
 
 
+def _line_keys(picks: DataFrame, settings: Settings, *keep: str) -> DataFrame:
+    """What tells one pick line from another. The time stays packed, which is cheaper to shuffle."""
+    return accepted_picks(picks, settings).withColumns(_key_columns()).select(*_LINE_KEYS, *keep)
+
+
+@built_once
+def _key_columns() -> dict[str, Column]:
+    return {
+        "time_packed": stamps.without_seconds(F.col("time_packed")),
+        # A stream's state compares keys byte by byte; adding zero turns -0.0 into 0.0.
+        "quantity": finite(F.col("quantity")) + 0.0,
+    }
+
+
 @built_once
 def _pick_date() -> Column:
     return stamps.packed_date(date_packed())

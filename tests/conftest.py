@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     ]
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone far from UTC shows up any wall-clock time that is shifted by mistake.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -31,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", str(scratch / "shared"))
     return session
 
 
