@@ -4,10 +4,12 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pickmetrics import schemas
@@ -64,8 +66,7 @@ class Commands:
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self.spark = spark
         self.args = args
-        fields = args.settings or {}
-        self.settings = Settings(**fields | {"all_sites": args.run is Commands.all_sites})
+        self.settings = Settings(**(args.settings or {}))
         self.store = HistoryStore(spark, args.history)
         self.feed = Feed(args.landing, args.checkpoint, args.interval)
 
@@ -97,11 +98,12 @@ class Commands:
 
     def all_sites(self) -> None:
         """Update the history and the KPI tables of every site."""
+        self.settings = replace(self.settings, all_sites=True)
         sources = self._sources().between(*self._days())
         multi_site.run_all_sites(sources, self.store, self.args.output, self.settings)
 
     def quarantine(self) -> None:
-        """Separate accepted picks from excluded ones."""
+        """Separate accepted picks from excluded ones, into two new folders."""
         picks = tables.read_picks(self.spark, self.args.picks)
         quarantine.quarantine_picks(picks, self.args.output, self.args.rejects, self.settings)
 
@@ -129,7 +131,7 @@ class Commands:
         """Run a report table, audit, analysis or model, and save the result or show its start."""
         result = QUERIES[self.args.name](self.spark, self.args.data)
         if self.args.output:
-            tables.save_table(result, self.args.output)
+            result.write.parquet(self.args.output)
         else:
             result.show()
 
@@ -237,7 +239,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.run(Commands(spark, args))
-    except PickMetricsError as error:
+    except (PickMetricsError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
-from pickmetrics.models.features import damped, training_set, with_features
+from pickmetrics.models.features import damped, with_features
 from pickmetrics.workspace import materialize
 
 _MINUTES_PER_DAY = 1440.0
@@ -28,8 +28,8 @@ def predict_pick_list_minutes(workload: DataFrame, first_day: date) -> DataFrame
     is_past = F.col("pick_date") < first_day
     rows = with_features(lists, features).withColumn("label", F.log("minutes"))
 
-    training = training_set(rows.where(is_past), ["pick_date", "pick_list_id"])
-    if training is None:
+    training = rows.where(is_past)
+    if training.isEmpty():
         scored = rows.withColumn("prediction", features["positions"])
     else:
         scored = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(rows)

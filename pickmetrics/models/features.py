@@ -1,34 +1,30 @@
-"""Feature vectors that do not depend on how the input happens to be split into files and tasks."""
+"""Feature vectors for the models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickmetrics.functions.arithmetic import round_half_even
+from pickmetrics.functions.arithmetic import clamp, round_half_even
 
 FEATURES = "features"
 
 _PLACES = 6
-_ROWS_PER_TASK = 250_000
+# Above the logarithm of any finite double, so it holds back only a sum that overflowed.
+_LARGEST_FEATURE = 1000.0
 
 
 def damped(amount: Column) -> Column:
     """``log(1 + amount)``, which tames huge amounts. Negative and unknown ones count as 0."""
-    return F.log1p(F.least(F.greatest(amount, F.lit(0.0)), F.lit(1e300)))
+    return F.log1p(F.greatest(amount, F.lit(0.0)))
 
 
 def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """Add the feature vector, rounded so that the order of earlier sums leaves no trace."""
-    inputs = {f"{name}_input": round_half_even(value, _PLACES) for name, value in features.items()}
+    inputs = {
+        f"{name}_input": round_half_even(clamp(value, -_LARGEST_FEATURE, _LARGEST_FEATURE), _PLACES)
+        for name, value in features.items()
+    }
     assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
     return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
-
-
-def training_set(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The rows in partitions and an order that follow from their unique key; ``None`` if empty."""
-    count = rows.count()
-    if count == 0:
-        return None
-    return rows.repartition(count // _ROWS_PER_TASK + 1, *key).sortWithinPartitions(*key)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import named, sums_of
 from pickmetrics.functions.kpis import kpi, position_tallies
-from pickmetrics.models.features import FEATURES, training_set, with_features
+from pickmetrics.models.features import FEATURES, with_features
 from pickmetrics.workspace import materialize
 
+_STOPS_PER_TASK = 10_000
+_MOST_TASKS = 4096
+
 
 def stop_profiles(detail: DataFrame) -> DataFrame:
     """The three traits of every stop for which they are known."""
@@ -36,14 +39,17 @@ def cluster_stop_profiles(detail: DataFrame, kinds: int = 4, seed: int = 1) -> D
     stops = materialize(stop_profiles(detail), "stops")
     features = {
         "size": F.log("positions_per_day"),
-        "volume": F.log(F.least("volume_per_position", F.lit(1e300))),
+        "volume": F.log("volume_per_position"),
         "unpacked": F.col("unpacked_share"),
     }
     rows = with_features(stops, features)
-    training = training_set(rows, ["stop_id"])
-    one_kind = stops.withColumn("cluster_id", F.lit(0))
-    if training is None:
+    count, one_kind = stops.count(), stops.withColumn("cluster_id", F.lit(0))
+    if count == 0:
         return one_kind
+
+    # The first centres are drawn per partition, so the layout must follow from the rows alone.
+    tasks = min(count // _STOPS_PER_TASK + 1, _MOST_TASKS)
+    training = rows.repartition(tasks, "stop_id").sortWithinPartitions("stop_id")
     scaler = StandardScaler(inputCol=FEATURES, outputCol="point", withMean=True).fit(training)
     if scaler.std.numNonzeros() == 0:
         return one_kind

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.stamps import minute_of_day
-from pickmetrics.models.features import FEATURES, damped, training_set, with_features
+from pickmetrics.models.features import FEATURES, damped, with_features
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.workspace import materialize
 
@@ -38,8 +38,8 @@ def classify_tour_category(
     is_past = F.col("pick_date") < first_day
     rows = with_features(trips, features)
 
-    training = training_set(rows.where(is_past).dropna(subset="label"), _TRIP)
-    if training is None:
+    training = rows.where(is_past).dropna(subset="label")
+    if training.isEmpty():
         likeliest = F.lit(0)
     else:
         learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)

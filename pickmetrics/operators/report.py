@@ -78,6 +78,13 @@ def daily_report(
     return {"summary": summary, "hourly": hourly, "comparison": comparison}
 
 
+def standard_report(detail: DataFrame, history: DataFrame, settings: Settings = DEFAULTS) -> Report:
+    """The detail, summary, hourly and comparison tables of all days that have positions."""
+    summary, hourly = summary_and_hourly(detail, settings=settings)
+    comparison = kpi_comparison(summary, history)
+    return {"detail": detail, "summary": summary, "hourly": hourly, "comparison": comparison}
+
+
 def extended_report(
     detail: DataFrame, summary: DataFrame, hourly: DataFrame, history: DataFrame
 ) -> Report:

@@ -1,4 +1,4 @@
 """Batch jobs, which read the sources, change the history store and export reports.
 
-Every job can be started again after a stop, and then ends as if it had never been disturbed.
+A job that is started again after a stop leaves the history and reports of an undisturbed one.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pickmetrics.operators.compare import kpi_comparison
 from pickmetrics.operators.history import replace_rows
 from pickmetrics.operators.kpis import hourly_kpis, summary_and_hourly
-from pickmetrics.operators.report import report_days
+from pickmetrics.operators.report import report_days, standard_report
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.history_store import HistoryStore
 from pickmetrics.sources.reports import ReportArchive
@@ -60,10 +60,8 @@ def export_reports(
 ) -> list[date]:
     """Export the four-table report of every day that has positions, and return those days."""
     with temporary_table(sources.detail(settings), "detail") as detail:
-        summary, hourly = summary_and_hourly(detail, settings=settings)
-        days = sorted(row.pick_date for row in summary.select("pick_date").distinct().collect())
-        comparison = kpi_comparison(summary, history)
-        report = dict(detail=detail, summary=summary, hourly=hourly, comparison=comparison)
+        report = standard_report(detail, history, settings)
+        days = sorted(day for (day,) in report["summary"].select("pick_date").distinct().collect())
         archive.export_days(days, report)
     return days
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pickmetrics.concurrency import side_by_side
 from pickmetrics.operators.extract import acceptance_rules
 from pickmetrics.settings import DEFAULTS, Settings
-from pickmetrics.sources.tables import save_table
 
 ACCEPTED = "accepted"
 
@@ -23,7 +22,7 @@ def judge_picks(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def quarantine_picks(
     picks: DataFrame, accepted_path: str, quarantine_path: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the accepted picks as one table, and all others with their verdict as another.
+    """Save the accepted picks as one new table, and all others with their verdict as another.
 
     Returns:
         The rows per booking day and verdict in the saved tables, and their share of that day.
@@ -32,8 +31,8 @@ def quarantine_picks(
     judged = judge_picks(picks, settings)
     is_accepted = F.col("verdict") == ACCEPTED
     saves = [
-        partial(save_table, judged.where(is_accepted).drop("verdict"), accepted_path),
-        partial(save_table, judged.where(~is_accepted), quarantine_path),
+        partial(judged.where(is_accepted).drop("verdict").write.parquet, accepted_path),
+        partial(judged.where(~is_accepted).write.parquet, quarantine_path),
     ]
     side_by_side(spark, saves)
 

@@ -16,7 +16,7 @@ from pickmetrics.operators.queries import REPORT_DAY
 from pickmetrics.plans import archives, backfill, daily, late_days, multi_site, quarantine
 from pickmetrics.sources.history_store import HistoryStore
 from pickmetrics.sources.reports import ReportArchive
-from pickmetrics.sources.tables import DataFolder, save_table
+from pickmetrics.sources.tables import DataFolder
 from pickmetrics.workspace import scratch_path
 
 # The dates that the rehearsals use unless they are given others.
@@ -67,7 +67,7 @@ def append_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved audit trail of all logged and updated history rows."""
     folder, path = DataFolder(spark, data_dir), scratch_path(spark, "history-versions")
     versions = history_versions(folder.history_log, folder.history_updates)
-    save_table(versions, path)
+    versions.write.parquet(path)
     return spark.read.schema(versions.schema).parquet(path)
 
 

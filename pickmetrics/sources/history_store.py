@@ -80,4 +80,5 @@ def _months_touched(table: VersionedTable, new: DataFrame) -> set[str]:
     ).first()
     elsewhere = table.read(set(table.partitions) - set(own_months))
     in_range = elsewhere.where(F.col("history_id").between(first_id, last_id))
-    return table.partitions_of(in_range.join(new, "history_id", "left_semi")) | set(own_months)
+    strays = in_range.join(new.select("history_id").distinct(), "history_id", "left_semi")
+    return table.partitions_of(strays) | set(own_months)

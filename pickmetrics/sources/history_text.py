@@ -13,8 +13,8 @@ from pickmetrics import schemas
 from pickmetrics.files import format_of, is_present
 from pickmetrics.functions.parsing import null_if_blank, to_iso_date, to_number, to_whole_number
 from pickmetrics.operators.skew import running_sums
-from pickmetrics.sources.delimited import exact_text_reader
-from pickmetrics.sources.tables import TABLE_FORMATS, empty_table, read_table, save_table
+from pickmetrics.sources.delimited import exact_text_reader, text_writer
+from pickmetrics.sources.tables import TABLE_FORMATS, empty_table, read_table, save_in_place
 from pickmetrics.workspace import temporary_table
 
 SEPARATOR = ";"
@@ -36,7 +36,8 @@ def save_history(history: DataFrame, path: str) -> None:
     # The rows may have been loaded from the very files that they are about to replace.
     is_replacing = is_present(history.sparkSession, path)
     with temporary_table(rows, "history") if is_replacing else nullcontext(rows) as safe_rows:
-        save_table(safe_rows, path, SEPARATOR if is_text else None)
+        writer = text_writer(safe_rows, SEPARATOR) if is_text else safe_rows.write.format("parquet")
+        save_in_place(history.sparkSession, writer, path)
 
 
 def load_history(spark: SparkSession, path: str) -> DataFrame:
@@ -94,8 +95,13 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
 
 
 def import_history_lines(spark: SparkSession, path: str | None, rejects_path: str) -> DataFrame:
-    """Parse old history files, setting the lines that are not 'ok' aside with text and verdict."""
+    """Parse old history files, setting the lines that are not 'ok' aside with text and verdict.
+
+    They are added to the table at ``rejects_path``, unless an earlier import has put them there.
+    """
     parsed = parse_history_lines(read_history_lines(spark, path))
     rejects = parsed.where(F.col("verdict") != "ok").select("line_no", "line_text", "verdict")
-    save_table(rejects, rejects_path)
+    if is_present(spark, rejects_path):
+        rejects = rejects.subtract(spark.read.schema(rejects.schema).parquet(rejects_path))
+    rejects.write.parquet(rejects_path, mode="append")
     return parsed.drop("line_text")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pickmetrics.audits.exports import control_totals
 from pickmetrics.functions.measures import tour_prefix
 from pickmetrics.operators.queries import REPORT_DAY
-from pickmetrics.operators.report import daily_report
+from pickmetrics.operators.report import standard_report
 from pickmetrics.operators.tours import usable_tours
 from pickmetrics.sources.history_text import import_history_lines, load_history, save_history
 from pickmetrics.sources.reports import ReportArchive
 from pickmetrics.sources.tables import DataFolder
-from pickmetrics.workspace import scratch_path
+from pickmetrics.workspace import scratch_path, temporary_table
 
 
 def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,9 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_bundle(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Export one day's report without changing the history, and total its tables as read back."""
+    """Control totals of the four tables of all days, exported as one bundle under a day's stamp."""
     folder = DataFolder(spark, data_dir)
-    detail = folder.sources().between(day, day).detail()
-    report = {"detail": detail, **daily_report(detail, folder.history(), day)}
     archive = ReportArchive(spark, scratch_path(spark, "reports"))
-    archive.export_day(day, report)
+    with temporary_table(folder.detail(with_tours=True), "detail") as detail:
+        archive.export_day(day, standard_report(detail, folder.history()))
     return control_totals(archive.read_report(day))

@@ -22,10 +22,9 @@ from pickmetrics.functions.periods import report_stamp
 from pickmetrics.functions.stamps import pack_date
 from pickmetrics.operators.report import ROW_ORDER, Report, sort_report
 from pickmetrics.sources.delimited import exact_text_reader, text_writer
-from pickmetrics.sources.tables import empty_table, save_table
+from pickmetrics.sources.tables import empty_table, save_in_place
 from pickmetrics.sources.versioned import VersionNote
 
-SEPARATOR = ","
 _FOLDER_COLUMNS = schemas.layout(report_stamp=schemas.TEXT, report_table=schemas.TEXT)
 
 
@@ -60,7 +59,7 @@ class ReportArchive:
 
         def write(name: str, table: DataFrame) -> None:
             ordered = sort_report(table, name) if name in ROW_ORDER else table
-            save_table(ordered, self.path_of(stamp, name), SEPARATOR)
+            save_in_place(self.spark, text_writer(ordered), self.path_of(stamp, name))
 
         self._export({stamp}, report, write)
 
@@ -79,7 +78,7 @@ class ReportArchive:
             # A day without rows gets just a header, so that nothing of an earlier export remains.
             with_rows = {row[0] for row in stamped.select("report_stamp").distinct().collect()}
             for stamp in sorted(stamps - with_rows):
-                save_table(table.limit(0), self.path_of(stamp, name), SEPARATOR)
+                save_in_place(self.spark, text_writer(table.limit(0)), self.path_of(stamp, name))
 
         self._export(stamps, report, write)
 
@@ -104,7 +103,7 @@ class ReportArchive:
         if not stamps:
             return empty_table(self.spark, schema)
         paths = [self.path_of(stamp, table) for stamp in sorted(stamps)]
-        reader = exact_text_reader(self.spark, SEPARATOR).schema(schema)
+        reader = exact_text_reader(self.spark).schema(schema)
         return reader.load(paths, basePath=self._root.path)
 
     def _export(
@@ -127,7 +126,7 @@ class ReportArchive:
             arranged = sort_report(stamped, name, "report_stamp")
         else:
             arranged = stamped.hint("rebalance", "report_stamp")
-        writer = text_writer(arranged.withColumn("report_table", F.lit(name)), SEPARATOR)
+        writer = text_writer(arranged.withColumn("report_table", F.lit(name)))
         writer.partitionBy(*_FOLDER_COLUMNS.names).save(
             self._root.path, mode="overwrite", partitionOverwriteMode="dynamic"
         )

@@ -1,6 +1,10 @@
--- uses: extended_control_totals, daily_report
-SELECT * FROM extended_control_totals WHERE report_table IN ('detail', 'summary', 'hourly')
+-- uses: enrich_positions, daily_summary, hourly_kpis, kpi_comparison
+SELECT 'detail' AS report_table, count(*) AS row_count,
+       coalesce(sum(line_volume), 0) AS control_total
+FROM enrich_positions
 UNION ALL
-SELECT 'comparison', count(*), coalesce(sum(value) FILTER (isfinite(value)), 0)
-FROM daily_report
-WHERE column_label = 'year_to_date'
+SELECT 'summary', count(*), coalesce(sum(value), 0) FROM daily_summary
+UNION ALL
+SELECT 'hourly', count(*), coalesce(sum(volume_per_position), 0) FROM hourly_kpis
+UNION ALL
+SELECT 'comparison', count(*), coalesce(sum(year_to_date), 0) FROM kpi_comparison

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from pickmetrics import schemas
@@ -16,7 +16,7 @@ from pickmetrics.operators.enrich import enrich_positions
 from pickmetrics.operators.extract import extract_positions, picks_between
 from pickmetrics.operators.history import current_history
 from pickmetrics.settings import DEFAULTS, Settings
-from pickmetrics.sources.delimited import text_reader, text_writer
+from pickmetrics.sources.delimited import text_reader
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +43,11 @@ def read_table(
     return schemas.conform(read_untyped(spark, path), schema, path, optional)
 
 
-def save_table(table: DataFrame, path: str, separator: str | None = None) -> None:
-    """Save a table as Parquet, or as text if a separator is given, in place of an earlier save.
-
-    A path that holds anything but an earlier save is left alone, and the save fails.
-    """
-    entries = Location(table.sparkSession, path).names()
+def save_in_place(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write a table in place of an earlier save. A path that holds anything else is left alone."""
+    entries = Location(spark, path).names()
     if foreign := [name for name in entries if not name.startswith(_SAVED_ENTRIES)]:
         raise ForeignContentError(f"{path} is not an earlier save: it holds {foreign[0]}")
-    writer = table.write.format("parquet") if separator is None else text_writer(table, separator)
     writer.mode("overwrite").save(path)
 
 

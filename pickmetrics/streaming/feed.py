@@ -49,17 +49,22 @@ class Feed:
         return self._start(stream.sparkSession, writer, name)
 
     def apply_changes(
-        self, stream: DataFrame, name: str, apply: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        name: str,
+        apply: Callable[[DataFrame, int], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
         """Start handing each batch's new and changed rows, and its number, to ``apply``.
 
-        After a stop the last batch may come again. Its rows are written down first, so ``apply``
-        can read them repeatedly, and with the adaptive execution that a stream's session lacks.
+        After a stop the last batch may come again. Its rows pass through ``condense`` and are
+        written down, so ``apply`` can read them repeatedly, and with the adaptive execution that a
+        stream's own session lacks.
         """
         spark = stream.sparkSession
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with temporary_table(batch, name, reader=spark) as changes:
+            with temporary_table(condense(batch), name, reader=spark) as changes:
                 apply(changes, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)

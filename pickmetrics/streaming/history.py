@@ -1,5 +1,7 @@
 """The history store, kept current from a stream of picks or of ready-made hourly rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,24 +43,22 @@ def start_hourly_history(
     picks of the days it reports.
     """
 
-    def apply(news: DataFrame, batch_id: int) -> None:
-        added = _hour_tallies(news, settings)
+    def apply(added: DataFrame, batch_id: int) -> None:
         layout = TableLayout(schemas.plain(added.schema))
         tallies = VersionedTable(store.spark, f"{feed.checkpoint}/tallies", layout)
-        months = tallies.partitions_of(news)
+        months = tallies.partitions_of(added)
         if not is_applied(tallies, batch_id):
             amounts = [name for name in added.columns if name not in HOUR_KEYS]
             both = tallies.read(months).unionByName(added)
             summed = both.groupBy(*HOUR_KEYS).agg(*sums_of(amounts))
             tallies.replace(months, summed, batch_id=batch_id)
 
-        days = news.select(*schemas.DAY_KEYS).distinct()
-        touched = tallies.read(months).join(days, list(schemas.DAY_KEYS), "left_semi")
+        touched = tallies.read(months).join(added, list(schemas.DAY_KEYS), "left_semi")
         with temporary_table(hourly_from_tallies(touched, settings), "hourly") as hourly:
             store.upsert(hourly)
 
     news = _first_sightings(detail_stream(feed, articles, lookup, settings), settings)
-    return feed.apply_changes(news, "hourly", apply)
+    return feed.apply_changes(news, "hourly", apply, partial(_hour_tallies, settings=settings))
 
 
 def _first_sightings(detail: DataFrame, settings: Settings) -> DataFrame:

@@ -4,7 +4,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex[:12]}-{name}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> AbstractContextManager[str]:
+    """A new folder that lasts until the end of a ``with`` block."""
+    return Location(spark, _application_folder(spark, shared_folder(spark))).temporary_folder(name)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and return the written table.
 
@@ -52,8 +57,7 @@ def temporary_table(
     ``reader`` is the session that reads the table, if it is not the one that computes it.
     """
     spark = reader or rows.sparkSession
-    parent = Location(spark, _application_folder(spark, shared_folder(spark)))
-    with parent.temporary_folder(name) as folder:
+    with temporary_folder(spark, name) as folder:
         yield _written(rows, f"{folder}/rows", spark)
 
 

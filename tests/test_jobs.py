@@ -75,17 +75,17 @@ def test_a_first_run_on_monday_reports_friday(spark, store, archive, tmp_path):
 def test_stopped_and_repeated_runs_end_like_undisturbed_ones(
     folder, store, archive, undisturbed, monkeypatch
 ):
-    def stop_at_the_comparison(table, path, separator, save=reports.save_table):
+    def stop_at_the_comparison(spark, writer, path, save=reports.save_in_place):
         if path.endswith("comparison"):
             raise InterruptedError
-        save(table, path, separator)
+        save(spark, writer, path)
 
     store.adopt(folder.history_log)
     for day in DAYS[:2]:
         publish_day(folder.sources(), day, store, archive)
     for day in DAYS[1:]:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(reports, "save_table", stop_at_the_comparison)
+            patch.setattr(reports, "save_in_place", stop_at_the_comparison)
             publish_day(folder.sources(), day, store, archive)
         with pytest.raises(UnfinishedReportError):
             archive.read_report(day)
@@ -173,13 +173,16 @@ def test_history_commands(spark, command, store, tmp_path):
     assert set(values(store.table().read(), "origin")) == {"text", "run", "update"}
 
     assert command(f"save-history {history} --output $out/copy.parquet") == 0
+    rejected = spark.read.parquet(f"{tmp_path}/rejects").count()
     assert command(migrate) == 0
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == rejected > 0
     assert_same_rows(store.read(), load_history(spark, str(tmp_path / "copy.parquet")))
 
 
-def test_quarantine_keeps_every_row_unchanged(spark, command, folder, tmp_path):
+def test_quarantine_keeps_every_row_and_overwrites_nothing(spark, command, folder, tmp_path):
     outputs = "--output $out/accepted --rejects $out/excluded"
     assert command(f"quarantine --picks $data/pick_history.parquet {outputs}") == 0
+    assert command(f"quarantine --picks $data/pick_history.parquet {outputs}") == 1
     accepted, excluded = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("accepted", "excluded"))
     assert excluded.columns == [*schemas.BOOKED_PICKS.names, "verdict"]
     assert_same_rows(accepted.union(excluded.drop("verdict")), folder.picks)
