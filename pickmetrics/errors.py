@@ -22,7 +22,7 @@ class UnfinishedReportError(PickMetricsError, LookupError):
 
 
 class ForeignContentError(PickMetricsError, FileExistsError):
-    """A save would replace something that is not an earlier save."""
+    """A path holds something other than what the job is to read or replace there."""
 
 
 class NoSharedFolderError(PickMetricsError, RuntimeError):

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is NUL, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

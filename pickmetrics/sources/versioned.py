@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pickmetrics.errors import ConcurrentWriteError
+from pickmetrics.errors import ConcurrentWriteError, ForeignContentError
 from pickmetrics.files import Location
 from pickmetrics.sources.tables import empty_table
 
@@ -86,6 +86,8 @@ class VersionedTable:
         self._layout = layout
         self._location = Location(spark, path)
         self._note = VersionNote(self._location)
+        if not self._note.content and set(self._location.names()) - {"data", "_versions"}:
+            raise ForeignContentError(f"{path} exists, but is not a table that these jobs keep")
 
     @property
     def partitions(self) -> list[str]:

@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -96,6 +97,14 @@ def test_history_loads_back_exactly_and_replaces_the_earlier_save(spark, tmp_pat
     assert_same_rows(load_history(spark, path), history)
 
 
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
+    alphabet = ['"', ";", ",", "\\", " ", "\n", "\r", "\t", "\0", "#", "a", "\x85", "\ufeff"]
+    texts = ["".join(mix) for length in (1, 2, 3, 4) for mix in product(alphabet, repeat=length)]
+    history = table(spark, schemas.HISTORY, ({"history_id": t, "segment": t[::-1]} for t in texts))
+    save_history(history, f"{tmp_path}/history.csv")
+    assert_same_rows(load_history(spark, f"{tmp_path}/history.csv"), history)
+
+
 def test_a_save_leaves_other_content_alone(spark, tmp_path):
     (tmp_path / "folder.csv").mkdir()
     precious = [written(tmp_path / "folder.csv", "notes.txt", "x"), written(tmp_path, "a.csv", "x")]

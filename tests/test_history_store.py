@@ -6,7 +6,7 @@ import pytest
 
 from pickmetrics import DataFolder, HistoryStore, schemas
 from pickmetrics.definitions import sql_for
-from pickmetrics.errors import ConcurrentWriteError
+from pickmetrics.errors import ConcurrentWriteError, ForeignContentError
 from pickmetrics.files import Location
 from pickmetrics.sources.versioned import TableLayout, VersionedTable, VersionNote
 from tests.builders import DAY, history_row, table, values
@@ -31,6 +31,11 @@ def test_an_absent_store_is_empty(spark, tmp_path, hours):
     assert_same_rows(HistoryStore(spark, str(tmp_path / "absent")).read(), hours())
 
 
+def test_a_plain_file_is_not_mistaken_for_an_empty_store(spark, odd_dir):
+    with pytest.raises(ForeignContentError, match="kpi_history.parquet"):
+        HistoryStore(spark, f"{odd_dir}/kpi_history.parquet").read()
+
+
 def test_a_rerun_replaces_whole_rows_and_rewrites_only_their_month(store, hours):
     before = set(store.read().inputFiles())
     store.upsert(hours(history_row(DAY, value=None), history_row(DAY, hour=9, value=2.0)))
