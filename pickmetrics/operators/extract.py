@@ -16,7 +16,7 @@ from pickmetrics.functions import stamps
 from pickmetrics.functions.parsing import finite
 from pickmetrics.functions.reuse import built_once
 from pickmetrics.operators.normalize import fill_text
-from pickmetrics.operators.skew import salted_left_join
+from pickmetrics.operators.skew import distinct_rows, salted_left_join
 from pickmetrics.settings import DEFAULTS, Settings
 
 _LINE_KEYS = [
@@ -48,7 +48,7 @@ def distinct_positions(
 
 def distinct_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The pick lines of all accepted picks, each once. The picks may be a stream."""
-    return project_pick_lines(_line_keys(picks, settings).distinct())
+    return project_pick_lines(distinct_rows(_line_keys(picks, settings)))
 
 
 def booked_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

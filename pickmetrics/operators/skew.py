@@ -1,16 +1,35 @@
-"""Joins and running totals that stay parallel when one key holds a large part of all rows."""
+"""Distinct rows, joins and running totals that stay parallel when one key holds many rows."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pickmetrics.schemas import plain
 from pickmetrics.workspace import materialize
 
 SLICE = "slice_no"
 _SALTS = 1024
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row of a table or stream once, with copies dropped before the shuffle as well as after.
+
+    Spark does that by itself for a table. In a stream it would send every copy of a row to the one
+    task that holds its state, so each Arrow batch is thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, plain(rows.schema))
+    return rows.distinct()
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

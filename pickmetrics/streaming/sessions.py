@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickmetrics.operators.extract import timed_picks
+from pickmetrics.operators.skew import distinct_rows
 from pickmetrics.schemas import LONG, PICKS, TEXT, WALL_CLOCK, layout
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.versioned import TableLayout, VersionedTable
@@ -39,7 +40,7 @@ def start_pick_list_sessions(
         timed_picks(feed.read(spark, PICKS), settings)
         .where(F.col("pick_list_id") != "")
         .select("pick_list_id", F.col("picked_at").alias("session_start"))
-        .dropDuplicates()
+        .transform(distinct_rows)
         .withColumns({"session_end": F.col("session_start"), "scans": F.lit(1).cast("long")})
     )
 

@@ -105,6 +105,17 @@ def test_hourly_history_equals_the_batch_result_despite_a_repeated_batch(
     assert_same_rows(store.read(), hourly_kpis(folder.detail(with_tours=True)))
 
 
+def test_copies_are_dropped_before_they_reach_the_state(spark, feed, land, tmp_path):
+    land([pick()] * 50_000 + [pick(rack=None), pick(rack="")])
+    articles, path = table(spark, schemas.ARTICLES, [article()]), str(tmp_path / "detail")
+    query = detail.start_detail_table(feed, articles, None, path)
+    await_all(query)
+
+    assert values(detail.read_detail_table(spark, path), "rack") == ["", "", "001"]
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_an_older_update_never_overwrites_a_newer_one(spark, feed, land, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "history"))
     newest = history_row(value=None, batch_seq=7, row_no=2)
