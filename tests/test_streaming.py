@@ -116,6 +116,20 @@ def test_copies_are_dropped_before_they_reach_the_state(spark, feed, land, tmp_p
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_the_pick_streams_run_from_the_command_line(spark, feed, land, tmp_path):
+    articles, out = f"{tmp_path}/articles.parquet", f"{tmp_path}/out"
+    table(spark, schemas.ARTICLES, [article()]).write.parquet(articles)
+    land([pick(quantity=110)])
+    run_command(feed, "stream-detail", articles=articles, output=f"{out}/detail")
+    run_command(feed, "stream-history", articles=articles, history=f"{out}/history")
+    run_command(feed, "stream-alerts", articles=articles, output=f"{out}/alerts")
+
+    assert values(detail.read_detail_table(spark, f"{out}/detail"), "line_volume") == [66]
+    stored = HistoryStore(spark, f"{out}/history").read()
+    assert values(stored, "volume_per_position") == [66, *[None] * 22]
+    assert values(containers.read_overfull_alerts(spark, f"{out}/alerts"), "volume") == [66]
+
+
 def test_an_older_update_never_overwrites_a_newer_one(spark, feed, land, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "history"))
     newest = history_row(value=None, batch_seq=7, row_no=2)
