@@ -72,14 +72,17 @@ def _name_within(edges: pa.Table) -> pa.RecordBatch:
 
     by_priority = np.argsort(priority, kind="stable")
     rank = np.argsort(by_priority)
-    leader = by_priority[_lowest_reachable(len(nodes), *np.split(rank[codes], 2))[rank]]
+    leader = by_priority[lowest_reachable(len(nodes), *np.split(rank[codes], 2))[rank]]
     return pa.record_batch(
         {"node": nodes, "component": nodes.take(leader), "priority": priority[leader]}
     )
 
 
-def _lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hook the higher root of every edge under the lower, until both ends have the same root."""
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest node that the edges from ``a`` to ``b`` connect it to.
+
+    Hooks the higher root of every edge under the lower, until both ends have the same root.
+    """
     root = np.arange(size)
     while not np.array_equal(root[a], root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
