@@ -12,60 +12,54 @@ The work depends on the capacity, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Collection
 from itertools import chain
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from pickmetrics.llm.arrays import offsets_of, owners_of
 
 Configuration = tuple[int, ...]
 
 # How much less than a whole sequence a configuration may be worth and still be used, by step.
-_TOLERANCES = np.geomspace(0.02, 0.0005, 12)
-_UPDATES_PER_STEP = 120
-_SOLVES = 3
+_TOLERANCES = np.geomspace(0.03, 0.0002, 32)
+_UPDATES_PER_STEP, _FINAL_UPDATES = 10, 100
+# Pieces below this share of the capacity are not planned, but kept to fill gaps.
+_FILLER_SHARE = 1 / 32
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Counter[Configuration]:
     """How many sequences to fill in each configuration, so that every piece has exactly one place.
 
-    The program's solution is rounded down, and it is solved again for the pieces that are left.
-    What remains after the last rounding goes where it fits best, longest first.
+    The program's solution is rounded down. The pieces that this leaves, and the tiny ones, then go
+    where they fit best, longest first (as in Karmarkar and Karp, 1982).
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     left, plan = +Counter(histogram), Counter()
-    random = np.random.default_rng(0)
-    for solves_left in reversed(range(_SOLVES)):
-        if not left:
-            break
-        for configuration, amount in solve_program(left, capacity, random):
-            copies = Counter(configuration)
-            available = min(left[length] // each for length, each in copies.items())
-            if count := min(int(amount + (0.01 if solves_left else 0.5)), available):
-                plan[configuration] += count
-                left.subtract({length: count * each for length, each in copies.items()})
-        left = +left
+    planned = {length: n for length, n in left.items() if length >= capacity * _FILLER_SHARE}
+    for configuration, amount in solve_program(planned, capacity) if planned else []:
+        copies = Counter(configuration)
+        available = min(left[length] // each for length, each in copies.items())
+        if count := min(int(round(amount, 1)), available):
+            plan[configuration] = count
+            left.subtract({length: count * each for length, each in copies.items()})
     return _fit_remainder(plan, left, capacity)
 
 
-def solve_program(
-    histogram: dict[int, int], capacity: int, random: np.random.Generator
-) -> list[tuple[Configuration, float]]:
+def solve_program(histogram: dict[int, int], capacity: int) -> list[tuple[Configuration, float]]:
     """Configurations with fractional amounts that about cover the histogram, the most used first."""
     lengths = np.array(sorted(histogram))
     demand = np.array([histogram[length] for length in lengths.tolist()], float)
-    prices = lengths / capacity
+    prices, random = lengths / capacity, np.random.default_rng(0)
     pool: dict[Configuration, None] = {}
     for tolerance in _TOLERANCES:
-        pool |= dict.fromkeys(_best_configurations(lengths, demand, prices, capacity, random))
-        sizes = np.fromiter(map(len, pool), np.int64)
-        members = np.fromiter(chain.from_iterable(pool), np.int64)
-        firsts = np.cumsum(sizes) - sizes
-        ceiling = np.minimum.reduceat(demand[members], firsts)
-        for _ in range(_UPDATES_PER_STEP):
-            gain = (np.add.reduceat(prices[members], firsts) - 1) / tolerance
-            amounts = ceiling * np.exp(np.clip(gain, -200, 200))
-            covered = np.bincount(members, np.repeat(amounts, sizes))
-            prices *= (demand / covered) ** tolerance
+        # A rare length counts for a little less, or many configurations would rely on it.
+        offers = prices + tolerance * np.log(demand / demand.sum())
+        pool |= dict.fromkeys(_best_configurations(lengths, offers, capacity, tolerance, random))
+        prices, _ = _reweigh(pool, demand, prices, tolerance, _UPDATES_PER_STEP)
+    _, amounts = _reweigh(pool, demand, prices, _TOLERANCES[-1], _FINAL_UPDATES)
     found = [tuple(lengths[list(members)].tolist()) for members in pool]
     return [(found[at], amounts[at]) for at in np.argsort(-amounts, kind="stable")]
 
@@ -74,36 +68,59 @@ def knapsack_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> n
     """For each room from 0 to ``capacity``, the most that pieces which fit it can be worth."""
     best = np.zeros(capacity + 1)
     for room, fitting in enumerate(np.searchsorted(lengths, np.arange(capacity + 1), "right")):
-        if fitting:
-            best[room] = (prices[:fitting] + best[room - lengths[:fitting]]).max()
+        best[room] = (prices[:fitting] + best[room - lengths[:fitting]]).max(initial=0)
     return best
 
 
+def _reweigh(
+    pool: Collection[Configuration],
+    demand: np.ndarray,
+    prices: np.ndarray,
+    tolerance: float,
+    updates: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The prices after some updates of the weights, and the amounts of the configurations.
+
+    The weight of a length is ``exp(price / tolerance)``, and a configuration is used in proportion to
+    the product of its weights. Its lengths share each correction among them.
+    """
+    sizes = np.fromiter(map(len, pool), np.int64)
+    members, offsets = np.fromiter(chain.from_iterable(pool), np.int64), offsets_of(sizes)
+    owners, ceiling = owners_of(offsets), np.minimum.reduceat(demand[members], offsets[:-1])
+    for _ in range(updates):
+        gain = (np.bincount(owners, prices[members]) - 1) / tolerance
+        amounts = ceiling * np.exp(np.clip(gain, -200, 1))
+        covered = np.bincount(members, amounts[owners])
+        sharers = np.bincount(members, (amounts * sizes)[owners]) / covered
+        prices = prices + tolerance * np.clip(np.log(demand / covered), -2, 2) / sharers
+    return prices, amounts
+
+
 def _best_configurations(
     lengths: np.ndarray,
-    demand: np.ndarray,
     prices: np.ndarray,
     capacity: int,
+    tolerance: float,
     random: np.random.Generator,
 ) -> list[Configuration]:
     """For each length, one of the most valuable configurations that hold it, as places in lengths.
 
-    Choices that are within a token's worth are drawn by the tokens in demand. Otherwise all the
-    configurations would compete for the same few companions.
+    Chance decides among choices within the tolerance. Otherwise all the configurations would compete
+    for the same few companions.
     """
     best = knapsack_values(lengths, prices, capacity)
-    best = np.concatenate([best, np.full(capacity, -np.inf)]).astype(np.float32)
-    token = 0.25 / capacity
-    appeal = (prices + token * np.log(demand * lengths**2)).astype(np.float32)
-    noise = random.gumbel(scale=token, size=64 * len(lengths)).astype(np.float32)
-    noises = np.lib.stride_tricks.sliding_window_view(noise, len(lengths))
+    best = np.concatenate([best, np.full(capacity, -np.inf)])
+    noises = sliding_window_view(random.gumbel(0, tolerance, 64 * len(lengths)), len(lengths))
 
     chosen = [[at] for at in range(len(lengths))]
     rooms = capacity - lengths
-    for growing in np.array_split(np.arange(len(lengths)), len(lengths) // 128 + 1):
+    for growing in np.array_split(np.arange(len(lengths)), len(lengths) // 64 + 1):
         while len(growing := growing[rooms[growing] >= lengths[0]]):
-            worth = best[rooms[growing, None] - lengths] + appeal
-            picks = (worth + noises[random.integers(len(noises), size=len(growing))]).argmax(axis=1)
+            fit = np.searchsorted(lengths, rooms[growing].max(), "right")
+            worth = best[rooms[growing, None] - lengths[:fit]] + prices[:fit]
+            worth += noises[random.integers(len(noises), size=len(growing)), :fit]
+            is_better = worth.max(axis=1) > 0
+            growing, picks = growing[is_better], worth.argmax(axis=1)[is_better]
             rooms[growing] -= lengths[picks]
             for at, pick in zip(growing.tolist(), picks.tolist()):
                 chosen[at].append(pick)

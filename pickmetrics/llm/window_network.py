@@ -18,7 +18,7 @@ _EMBEDDING, _HIDDEN = 12, 32
 _SHAPES = ((EDGE + 1, _EMBEDDING), (2 * REACH * _EMBEDDING, _HIDDEN), (_HIDDEN, DIGITS * BASE))
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _BATCH = 1024
-_RATE, _EMBEDDING_RATE = 0.02, 0.3
+_RATE, _EMBEDDING_RATE = 0.05, 0.3
 
 
 def initial_weights() -> np.ndarray:
