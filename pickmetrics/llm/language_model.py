@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickmetrics.functions.arithmetic import clamp
 from pickmetrics.llm.arrays import as_binaries, bytes_of, owners_of, sums
 from pickmetrics.llm.frames import share, shuffles_released, with_fields
 from pickmetrics.llm.text import Words, blocks_of, split_words, text_function
@@ -37,6 +38,7 @@ ROUNDS = (0.05, 0.25, 1.0)
 MAX_WORD_BYTES = 100
 
 _UNKNOWN = 0
+_LARGEST_EXPONENT = 709
 _WEIGHT_SLICES = 64
 _COUNTING_BLOCK_BYTES = 8 << 20
 
@@ -92,7 +94,8 @@ def train_model(docs: DataFrame, rounds: Sequence[float] = ROUNDS) -> MaskedMode
 def score_fluency(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their ``log_likelihood`` and the ``pseudo_perplexity``, low for usual text.
 
-    A null or blank text has no tokens, a likelihood of 0 and a null perplexity.
+    A null or blank text has no tokens, a likelihood of 0 and a null perplexity. The perplexity of a
+    text of enormous words stops just short of infinity.
     """
     shared, names = share(docs.sparkSession, model), ["n_tokens", "log_likelihood"]
 
@@ -102,7 +105,7 @@ def score_fluency(docs: DataFrame, model: MaskedModel) -> DataFrame:
         return pa.StructArray.from_arrays([np.diff(words.offsets), totals], names)
 
     scores = text_function(pseudo_likelihood, "n_tokens long, log_likelihood double")("text")
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    perplexity = F.exp(clamp(-F.try_divide("log_likelihood", "n_tokens"), 0, _LARGEST_EXPONENT))
     return with_fields(docs, scores, names).withColumn("pseudo_perplexity", perplexity)
 
 
