@@ -116,12 +116,6 @@ def approx_frequent_articles(
     )
 
 
-def best_sellers(picks: DataFrame, count: int = 20) -> tuple[str, ...]:
-    """The most picked articles, for :attr:`Settings.best_sellers`."""
-    ranking = picks.dropna(subset="article_id").agg(_top_articles(count)).first()[0]
-    return tuple(entry.item for entry in ranking)
-
-
 def _top_articles(count: int) -> Column:
     """Aggregate: the most frequent articles as ``item``, each with its estimated ``count``."""
     limits = F.lit(count), F.lit(_TRACKED_ARTICLES)

@@ -13,6 +13,10 @@ class UnsupportedFormatError(PickMetricsError, ValueError):
     """A path's suffix names a format that cannot be read or written."""
 
 
+class UnreadableDeliveryError(PickMetricsError, ValueError):
+    """A delivery of picks could not be read to its end. None of its rows were loaded."""
+
+
 class ConcurrentWriteError(PickMetricsError, RuntimeError):
     """Another writer changed a table first. Nothing was lost; run the job again."""
 

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's file API, which reaches whatever Spark can read."""
 
 import json
+import os
 import posixpath
 import uuid
 from collections.abc import Collection, Iterator
@@ -70,10 +71,32 @@ class Location:
     def publish_json(self, content: Any, *parts: str) -> bool:
         """Make a new JSON file appear whole or not at all; false if its name is already taken."""
         draft = (*parts[:-1], f"_draft-{uuid.uuid4().hex}")
-        self.write_json(content, *draft)
         source, target = self._hadoop(*draft), self._hadoop(*parts)
-        # A local file system would rename over an existing file.
-        return not self.exists(*parts) and self._system.rename(source, target)
+        try:
+            self.write_json(content, *draft)
+            if self._system.getUri().getScheme() != "file":
+                return self._system.rename(source, target)
+            # A local rename would replace an existing file, whereas a link is refused.
+            os.link(*(self._system.pathToFile(path).getPath() for path in (source, target)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(source, False)
+
+    def move_unless_taken(self, name: str, target: str) -> bool:
+        """Move a folder below this one to a path on the same file system; false if that exists."""
+        destination = self._to_hadoop(target)
+        if self._system.exists(destination):
+            return False
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._hadoop(name), destination):
+            raise OSError(f"could not move {self.join(name)} to {target}")
+        return True
+
+    def own_folder(self, prefix: str) -> "OwnFolder":
+        """Create a new folder below this one."""
+        return OwnFolder(self, self._new_folder(prefix))
 
     def folder_until_exit(self, prefix: str) -> str:
         """Create a new folder below this one, which is removed when the application ends."""
@@ -97,3 +120,15 @@ class Location:
 
     def _hadoop(self, *parts: str) -> Any:
         return self._to_hadoop(self.join(*parts))
+
+
+class OwnFolder(Location):
+    """A folder that this run has created, which is the only kind whose content it removes."""
+
+    def __init__(self, parent: Location, name: str) -> None:
+        super().__init__(parent.spark, parent.join(name))
+        self.name = name
+
+    def remove(self, *parts: str) -> None:
+        """Remove the folder, or the given entry below it."""
+        self._system.delete(self._hadoop(*parts), True)

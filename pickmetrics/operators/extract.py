@@ -16,7 +16,6 @@ from pickmetrics.functions import stamps
 from pickmetrics.functions.parsing import finite
 from pickmetrics.functions.reuse import built_once
 from pickmetrics.operators.normalize import fill_text
-from pickmetrics.operators.skew import distinct_rows, salted_left_join
 from pickmetrics.settings import DEFAULTS, Settings
 
 _LINE_KEYS = [
@@ -48,7 +47,7 @@ def distinct_positions(
 
 def distinct_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The pick lines of all accepted picks, each once. The picks may be a stream."""
-    return project_pick_lines(distinct_rows(_line_keys(picks, settings)))
+    return project_pick_lines(_line_keys(picks, settings).distinct())
 
 
 def booked_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,13 +100,14 @@ def picks_between(
     """The picks dated within a range, both ends included; an end that is not given is open.
 
     The packed column is compared as it is stored, so the filter reaches the files or the database.
+    Of a table that is divided by ``pick_date``, other days' files are not even opened.
     """
     schemas.require_columns(picks, ["date_packed"], "picks")
     stored_type = schemas.type_of(picks, "date_packed")
-    first, last = (
-        F.lit(stamps.pack_date(day)).cast(stored_type)
-        for day in (first_day or stamps.FIRST_PACKED_DAY, last_day or stamps.LAST_PACKED_DAY)
-    )
+    days = first_day or stamps.FIRST_PACKED_DAY, last_day or stamps.LAST_PACKED_DAY
+    first, last = (F.lit(stamps.pack_date(day)).cast(stored_type) for day in days)
+    if "pick_date" in picks.columns:
+        picks = picks.where(F.col("pick_date").between(*days))
     return picks.where(F.col("date_packed").between(first, last))
 
 
@@ -134,10 +134,13 @@ def join_article_master(
     master grows with the business, so there is no broadcast hint: Spark broadcasts it while its
     size allows, and otherwise shuffles and splits the partitions of best-selling articles.
     """
+    return join_master_rows(lines, master_rows(articles, settings))
+
+
+def join_master_rows(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """:func:`join_article_master` for a master that :func:`master_rows` has already prepared."""
     extra = [name for name in lines.columns if name not in schemas.POSITIONS.names]
-    master = master_rows(articles, settings)
-    joined = salted_left_join(lines, master, "article_id", settings.best_sellers)
-    return joined.select(*schemas.POSITIONS.names, *extra)
+    return lines.join(master, "article_id", "left").select(*schemas.POSITIONS.names, *extra)
 
 
 def _line_keys(picks: DataFrame, settings: Settings, *keep: str) -> DataFrame:

@@ -17,14 +17,18 @@ from pickmetrics.schemas import DAY_KEYS, HISTORY, HOURLY_KPIS
 VERSION_ORDER = ("batch_seq", "row_no")
 
 
-def keep_latest(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def keep_latest(
+    rows: DataFrame, order: Sequence[Column | str], inherited: Sequence[str] = ()
+) -> DataFrame:
     """For each history id, the whole row that comes last in ``order``, nulls included.
 
-    As an aggregate, this discards most rows of a much-repeated id before the shuffle.
+    The ``inherited`` columns take the id's highest value instead. As an aggregate, this discards
+    most rows of a much-repeated id before the shuffle.
     """
-    others = [name for name in rows.columns if name != "history_id"]
+    others = [name for name in rows.columns if name not in ("history_id", *inherited)]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return rows.groupBy("history_id").agg(latest).select("history_id", "latest.*")
+    kept = rows.groupBy("history_id").agg(latest, *(F.max(name).alias(name) for name in inherited))
+    return kept.select("history_id", "latest.*", *inherited)
 
 
 def current_history(log: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pickmetrics.audits.exports import report_cells
 from pickmetrics.operators import compare, history, kpis, report
 from pickmetrics.operators.normalize import normalize_positions
 from pickmetrics.operators.report import sort_report
-from pickmetrics.operators.tours import warn_of_refused_keys
 from pickmetrics.settings import Settings
 from pickmetrics.sources.tables import DataFolder
 
@@ -23,9 +22,7 @@ def extract_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table of all days. Tour keys that had to be refused are named in the log."""
-    folder = DataFolder(spark, data_dir)
-    warn_of_refused_keys(folder.lookup)
-    return folder.detail(with_tours=True)
+    return DataFolder(spark, data_dir).sources().checked().detail()
 
 
 def normalize_position_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

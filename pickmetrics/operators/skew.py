@@ -1,33 +1,13 @@
-"""Distinct rows, joins and running totals that stay parallel when one key holds many rows."""
+"""Joins and running totals that stay parallel when one key holds many rows."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickmetrics.schemas import plain
 from pickmetrics.workspace import materialize
 
 SLICE = "slice_no"
-_SALTS = 1024
-
-
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each row of a table or stream once, with copies dropped before the shuffle as well as after.
-
-    Spark does that by itself for a table. In a stream it would send every copy of a row to the one
-    task that holds its state, so each Arrow batch is thinned out first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    if rows.isStreaming:
-        rows = rows.mapInArrow(thin_out, plain(rows.schema))
-    return rows.distinct()
 
 
 def attach(
@@ -44,19 +24,6 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Collection[str]
-) -> DataFrame:
-    """A left join that scatters the rows of ``hot_keys`` and repeats only their lookup rows."""
-    if not hot_keys:
-        return rows.join(lookup, key, "left")
-    is_hot = F.col(key).isin(*hot_keys)
-    one_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    repeated = lookup.withColumn("salt", every_salt)
-    return rows.withColumn("salt", one_salt).join(repeated, [key, "salt"], "left").drop("salt")
-
-
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in the given order, into slices of about equal size, numbered in ``slice_no``.
 

@@ -1,6 +1,7 @@
 """Validation of the hand-kept tour lookup, and its join to positions."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from pickmetrics import schemas
 from pickmetrics.functions.measures import tour_prefix
 from pickmetrics.functions.parsing import null_if_blank
+from pickmetrics.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_KEYS_TO_NAME = 100
+_KEYS_PER_MESSAGE = 100
 
 
 def judge_lookup(lookup: DataFrame) -> DataFrame:
@@ -31,22 +33,24 @@ def judge_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def usable_tours(lookup: DataFrame) -> DataFrame:
-    """The lookup rows that enrichment may use. Their keys are unique."""
-    return judge_lookup(lookup).where(F.col("verdict") == "ok").select(*schemas.TOUR_LOOKUP.names)
+    """The rows of a raw or a judged lookup that enrichment may use. Their keys are unique."""
+    return _judged(lookup).where(F.col("verdict") == "ok").select(*schemas.TOUR_LOOKUP.names)
 
 
 def refused_tour_keys(lookup: DataFrame) -> DataFrame:
     """The keys that match no position because the lookup gives differing rows for them."""
-    return judge_lookup(lookup).where(F.col("verdict") == "conflict").select("tour_key").distinct()
+    return _judged(lookup).where(F.col("verdict") == "conflict").select("tour_key").distinct()
 
 
-def warn_of_refused_keys(lookup: DataFrame | None) -> None:
-    """Name the refused keys in the log, so that whoever keeps the lookup can mend it."""
+def checked_lookup(lookup: DataFrame | None) -> DataFrame | None:
+    """The lookup, judged once for a whole job. Every refused key is named in the log."""
     if lookup is None:
-        return
-    keys = [row.tour_key for row in refused_tour_keys(lookup).sort("tour_key").take(_KEYS_TO_NAME)]
-    if keys:
-        log.warning("Tour keys refused for differing lookup rows include: %s", ", ".join(keys))
+        return None
+    judged = materialize(_judged(lookup), "tour-lookup")
+    keys = (row.tour_key for row in refused_tour_keys(judged).toLocalIterator())
+    while some := sorted(islice(keys, _KEYS_PER_MESSAGE)):
+        log.warning("Tour keys refused for differing lookup rows: %s", ", ".join(some))
+    return judged
 
 
 def join_tour_lookup(positions: DataFrame, lookup: DataFrame | None) -> DataFrame:
@@ -61,3 +65,8 @@ def join_tour_lookup(positions: DataFrame, lookup: DataFrame | None) -> DataFram
         )
     matches = tour_prefix(F.col("tour")) == F.col("tour_key")
     return positions.join(usable_tours(lookup), matches, "left").drop("tour_key")
+
+
+def _judged(lookup: DataFrame) -> DataFrame:
+    is_judged = lookup.columns == [*schemas.TOUR_LOOKUP.names, "copies", "verdict"]
+    return lookup if is_judged else judge_lookup(lookup)

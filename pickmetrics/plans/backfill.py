@@ -28,7 +28,7 @@ def backfill_history(
     """
     _check_range(first_day, last_day)
     days = report_days(sources.spark, first_day, last_day, settings.segment)
-    detail = sources.between(first_day, last_day).detail(settings)
+    detail = sources.checked().between(first_day, last_day).detail(settings)
     with temporary_table(hourly_kpis(detail, days, settings), "hourly") as hourly:
         store.upsert(hourly)
 
@@ -48,7 +48,7 @@ def backfill_comparisons(
     """
     _check_range(first_day, last_day)
     days = report_days(sources.spark, first_day, last_day, settings.segment)
-    detail = sources.between(first_day, last_day).detail(settings)
+    detail = sources.checked().between(first_day, last_day).detail(settings)
     summary, hourly = summary_and_hourly(detail, days, settings)
     comparison = kpi_comparison(summary, replace_rows(history, hourly))
     calendar = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
@@ -59,7 +59,7 @@ def export_reports(
     sources: Sources, history: DataFrame, archive: ReportArchive, settings: Settings = DEFAULTS
 ) -> list[date]:
     """Export the four-table report of every day that has positions, and return those days."""
-    with temporary_table(sources.detail(settings), "detail") as detail:
+    with temporary_table(sources.checked().detail(settings), "detail") as detail:
         report = standard_report(detail, history, settings)
         days = sorted(day for (day,) in report["summary"].select("pick_date").distinct().collect())
         archive.export_days(days, report)

@@ -4,11 +4,13 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from pickmetrics.functions.periods import report_day_for
 from pickmetrics.operators.compare import kpi_comparison
 from pickmetrics.operators.kpis import summary_and_hourly
 from pickmetrics.operators.report import extended_report, filter_report_scope, report_days
-from pickmetrics.operators.tours import warn_of_refused_keys
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.history_store import HistoryStore
 from pickmetrics.sources.reports import ReportArchive, stamp_of
@@ -55,9 +57,9 @@ def publish_day(
     ``extended`` kind. The sources are read once, so all tables agree even while picks arrive.
     """
     log.info("Reporting %s", day)
-    warn_of_refused_keys(sources.lookup)
-    with temporary_table(sources.between(day, day).detail(settings), "detail") as detail:
-        positions = detail.count()
+    extracted, counted = sources.checked().between(day, day).detail(settings), Observation()
+    with temporary_table(extracted.observe(counted, F.count("*").alias("rows")), "detail") as detail:
+        positions = counted.get["rows"]
         log.info("Extracted %d positions", positions)
         days = report_days(sources.spark, day, day, settings.segment)
         summary, hourly = summary_and_hourly(detail, days, settings)

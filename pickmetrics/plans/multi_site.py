@@ -32,7 +32,7 @@ def run_all_sites(
         All summary rows, compared with the history as it was before the run.
     """
     settings = replace(settings, all_sites=True)
-    summary, hourly = summary_and_hourly(sources.detail(settings), settings=settings)
+    summary, hourly = summary_and_hourly(sources.checked().detail(settings), settings=settings)
     compared = materialize(compare_with_history(summary, store.read()), "compared")
 
     def save(name: str, rows: DataFrame) -> None:

@@ -98,6 +98,8 @@ ARTICLES = layout(
     pack_size=DOUBLE,
 )
 TOUR_LOOKUP = layout(tour_key=TEXT, shelf_meters=DOUBLE, tour_category=TEXT)
+STORAGE_BINS = layout(area=TEXT, rack=TEXT, bin=TEXT, capacity=DOUBLE)
+RACK_DISTANCES = layout(area=TEXT, from_rack=TEXT, to_rack=TEXT, meters=DOUBLE)
 REPORT_RUNS = layout(run_id=LONG, segment=TEXT, started_at=WALL_CLOCK, requested_date=DATE)
 
 POSITIONS = layout(
@@ -186,11 +188,13 @@ def conform_picks(table: DataFrame, label: str) -> DataFrame:
     """:func:`conform` for raw picks, which need not have a booking time.
 
     The packed date keeps its stored type, be it a wider number or text. Behind a cast, a report
-    day's filter would not reach the scan.
+    day's filter would not reach the scan. For the same reason, a stored ``pick_date`` is kept.
     """
     require_columns(table, PICKS.names, label)
     types = {field.name: field.dataType for field in BOOKED_PICKS}
     types["date_packed"] = type_of(table, "date_packed")
+    if ("pick_date", "date") in table.dtypes:
+        types["pick_date"] = DATE
     return conform(table, layout(**types), label, optional=["booked_at"])
 
 

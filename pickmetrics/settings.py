@@ -23,9 +23,6 @@ class Settings:
         key_account_category: Tour category of key accounts.
         shuttle_category: Tour category of shuttles.
         late_category: Tour category of late orders.
-        best_sellers: Articles whose picks are spread over many tasks in the join to the master.
-            Results do not depend on it. Streams need it, since Spark splits skewed joins by itself
-            only in batch jobs.
     """
 
     company: str = "002"
@@ -41,10 +38,8 @@ class Settings:
     key_account_category: str = "GK"
     shuttle_category: str = "P"
     late_category: str = "N"
-    best_sellers: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "best_sellers", tuple(self.best_sellers))
         if not self.container_litres > 0:
             raise ValueError(f"container_litres must be above 0, not {self.container_litres}")
         if not 0 <= self.last_hour <= 23:

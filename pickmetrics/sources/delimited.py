@@ -4,6 +4,8 @@ Files have a header, quotes inside a field are doubled, nothing is trimmed, and
 are an empty field, which reads back as null.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 _DIALECT = {
@@ -14,6 +16,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A row's fields are only counted if all of them are parsed.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False}
 
 
 def text_writer(table: DataFrame, separator: str = ",") -> DataFrameWriter:
@@ -21,11 +25,38 @@ def text_writer(table: DataFrame, separator: str = ",") -> DataFrameWriter:
     return table.write.format("csv").options(sep=separator, lineSep="\n", emptyValue="", **_DIALECT)
 
 
-def text_reader(spark: SparkSession, separator: str = ",") -> DataFrameReader:
-    """A reader for files of any origin, whose line endings are detected."""
-    return spark.read.format("csv").options(sep=separator, multiLine=True, **_DIALECT)
+def text_reader(
+    spark: SparkSession, separator: str = ",", one_row_per_line: bool = False
+) -> DataFrameReader:
+    """A reader for files of any origin, whose line endings are detected.
+
+    A file whose fields may hold line breaks has to be read by a single task. ``one_row_per_line``
+    declares that they do not: the file is then read in parts, and a broken row fails the job.
+    """
+    reader = spark.read.format("csv").options(sep=separator, **_DIALECT)
+    return reader.options(**_STRICT) if one_row_per_line else reader.options(multiLine=True)
 
 
 def exact_text_reader(spark: SparkSession, separator: str = ",") -> DataFrameReader:
     """A reader for what :func:`text_writer` wrote, which keeps carriage returns inside fields."""
     return text_reader(spark, separator).options(lineSep="\n", mode="FAILFAST")
+
+
+def read_cells(
+    spark: SparkSession, path: str, separator: str = ",", one_row_per_line: bool = False
+) -> DataFrame:
+    """All cells of files with equal headers, as exact text: an empty one is null, a quoted one ''.
+
+    Lines end as the first header does. A row with too few or too many fields fails the job.
+    """
+    # Spark would take a quoted '' for null as well, unless null has a spelling that never occurs.
+    exact = {"nullValue": uuid.uuid4().hex, "enforceSchema": False, **_STRICT}
+    if not one_row_per_line:
+        exact["lineSep"] = "\r\n" if first_line(spark, path).endswith("\r") else "\n"
+    return text_reader(spark, separator, one_row_per_line).load(path, **exact)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The text before the first line feed of a file, or of one of a folder's files."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").take(1)
+    return lines[0].value if lines else ""

@@ -1,6 +1,7 @@
 """The stored KPI history: one row per history id, divided by month."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pickmetrics import schemas
 from pickmetrics.operators.history import VERSION_ORDER, keep_latest
-from pickmetrics.sources.versioned import TableLayout, VersionedTable
+from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable
 
 # Each row says where it came from: origin is 'text', 'stored', 'update' or 'run'.
 _LAYOUT = TableLayout(schemas.layout(schemas.HISTORY_UPDATES, origin=schemas.TEXT))
@@ -26,10 +27,18 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._layout = _LAYOUT
+        self._own: OwnFolders | None = None
+
+    def by_day(self, own: OwnFolders | None = None) -> "HistoryStore":
+        """The same store for frequent, small saves, which rewrite only the days they touch."""
+        store = HistoryStore(self.spark, self.path)
+        store._layout, store._own = replace(_LAYOUT, period="day"), own
+        return store
 
     def table(self) -> VersionedTable:
         """The current version, whose rows also have ``origin``, ``batch_seq`` and ``row_no``."""
-        return VersionedTable(self.spark, self.path, _LAYOUT)
+        return VersionedTable(self.spark, self.path, self._layout, self._own)
 
     def read(self) -> DataFrame:
         """The whole history as it is now."""
@@ -37,18 +46,24 @@ class HistoryStore:
 
     def read_for_comparison(self, first_day: date, last_day: date) -> DataFrame:
         """Only the months that can enter the baselines of the given report days."""
-        table = self.table()
-        earliest, latest = date(first_day.year - 1, 1, 1).isoformat(), last_day.isoformat()
-        months = [month for month in table.partitions if earliest <= month <= latest]
+        years = range(first_day.year - 1, last_day.year + 1)
+        firsts = (date(year, month, 1) for year in years for month in range(1, 13))
+        months = [first.isoformat() for first in firsts if first <= last_day]
+        table = VersionedTable(self.spark, self.path, _LAYOUT)
         return table.read(months).select(*schemas.HISTORY.names)
 
     def upsert(self, hourly: DataFrame, **progress: Any) -> None:
-        """Save recomputed hourly rows, each in place of the whole stored row with its id."""
-        self._save(hourly.withColumn("origin", F.lit("run")), ["is_new"], **progress)
+        """Save recomputed hourly rows, each in place of the whole stored row with its id.
+
+        A row takes over the batch number of the one it replaces, so only a later batch replaces it.
+        """
+        rows = hourly.drop(*VERSION_ORDER).withColumn("origin", F.lit("run"))
+        self._save(rows, ["is_new"], VERSION_ORDER, **progress)
 
     def merge_updates(self, updates: DataFrame) -> None:
-        """Save batches of updates. A row never replaces one from a later batch."""
-        self._save(updates.withColumn("origin", F.lit("update")), VERSION_ORDER)
+        """Save batches of updates, except over rows of a later batch or recomputed since theirs."""
+        order = ["batch_seq", F.col("origin") == "run", "row_no", ~F.col("is_new")]
+        self._save(updates.withColumn("origin", F.lit("update")), order)
 
     def adopt(self, log: DataFrame, text_rows: DataFrame | None = None) -> None:
         """Take over history that was kept elsewhere, for the ids that the store does not have.
@@ -60,25 +75,31 @@ class HistoryStore:
             rows = rows.unionByName(text_rows.withColumn("origin", F.lit("text")))
         self._save(rows, [~F.col("is_new"), F.col("origin") == "stored", "row_no"])
 
-    def _save(self, rows: DataFrame, order: Sequence[Column | str], **progress: Any) -> None:
+    def _save(
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        inherited: Sequence[str] = (),
+        **progress: Any,
+    ) -> None:
         table = self.table()
         new = schemas.conform(rows, _LAYOUT.schema, "history rows", optional=VERSION_ORDER)
-        months = _months_touched(table, new) if table.partitions else set()
+        touched = _partitions_touched(table, new) if table.partitions else set()
         candidates = new.withColumn("is_new", F.lit(True)).unionByName(
-            table.read(months).withColumn("is_new", F.lit(False))
+            table.read(touched).withColumn("is_new", F.lit(False))
         )
-        table.replace(months, keep_latest(candidates, order), **progress)
+        table.replace(touched, keep_latest(candidates, order, inherited), **progress)
 
 
-def _months_touched(table: VersionedTable, new: DataFrame) -> set[str]:
-    """The months of the new rows, and of stored rows that have their ids under another date.
+def _partitions_touched(table: VersionedTable, new: DataFrame) -> set[str]:
+    """The partitions of the new rows, and of stored rows that have their ids under another date.
 
-    Ids begin with their day, so the files' own statistics rule out nearly all of the other months.
+    Ids begin with their day, so the files' own statistics rule out nearly all other partitions.
     """
-    own_months, first_id, last_id = new.agg(
+    own, first_id, last_id = new.agg(
         F.collect_set(table.partition_column()), F.min("history_id"), F.max("history_id")
     ).first()
-    elsewhere = table.read(set(table.partitions) - set(own_months))
-    in_range = elsewhere.where(F.col("history_id").between(first_id, last_id))
-    strays = in_range.join(new.select("history_id").distinct(), "history_id", "left_semi")
-    return table.partitions_of(strays) | set(own_months)
+    in_range = table.read().where(F.col("history_id").between(first_id, last_id))
+    elsewhere = in_range.where(~table.partition_column().isin(own))
+    strays = elsewhere.join(new.select("history_id").distinct(), "history_id", "left_semi")
+    return table.partitions_of(strays) | set(own)

@@ -15,6 +15,7 @@ from pickmetrics.files import Location, format_of, is_present
 from pickmetrics.operators.enrich import enrich_positions
 from pickmetrics.operators.extract import extract_positions, picks_between
 from pickmetrics.operators.history import current_history
+from pickmetrics.operators.tours import checked_lookup
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.delimited import text_reader
 
@@ -27,13 +28,15 @@ _SAVED_ENTRIES = ("part-", "_SUCCESS", "_temporary")
 _GERMAN_LOOKUP_HEADERS = {"Laufmeter_in_Regalen": "shelf_meters", "Tour_Kategorie": "tour_category"}
 
 
-def read_untyped(spark: SparkSession, path: str) -> DataFrame:
+def read_untyped(spark: SparkSession, path: str, one_row_per_line: bool = False) -> DataFrame:
     """Read a file or folder in the format of its suffix, with whichever columns it has.
 
-    The types of text are never inferred, so a key such as '01' keeps its zero.
+    The types of text are never inferred, so a key such as '01' keeps its zero. Text that is declared
+    to have ``one_row_per_line`` is read in parts, however large a file is.
     """
-    is_text = format_of(path, TABLE_FORMATS) == "csv"
-    return text_reader(spark).load(path) if is_text else spark.read.parquet(path)
+    if format_of(path, TABLE_FORMATS) == "parquet":
+        return spark.read.parquet(path)
+    return text_reader(spark, one_row_per_line=one_row_per_line).load(path)
 
 
 def read_table(
@@ -56,9 +59,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return schemas.conform(spark.range(1).limit(0), schema, "empty table", optional=schema.names)
 
 
-def read_picks(spark: SparkSession, path: str) -> DataFrame:
+def read_picks(spark: SparkSession, path: str, one_row_per_line: bool = False) -> DataFrame:
     """Raw picks. A source that keeps no booking times gives a null ``booked_at``."""
-    return schemas.conform_picks(read_untyped(spark, path), path)
+    return schemas.conform_picks(read_untyped(spark, path, one_row_per_line), path)
 
 
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
@@ -92,18 +95,26 @@ class Sources:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, picks: str, articles: str, lookup: str | None = None
+        cls,
+        spark: SparkSession,
+        picks: str,
+        articles: str,
+        lookup: str | None = None,
+        one_row_per_line: bool = False,
     ) -> "Sources":
-        """Read the inputs from Parquet or comma-separated files."""
-        return cls(
-            read_picks(spark, picks), read_articles(spark, articles), read_lookup(spark, lookup)
-        )
+        """Read the inputs from Parquet or comma-separated files. The option is for the picks."""
+        master = read_articles(spark, articles), read_lookup(spark, lookup)
+        return cls(read_picks(spark, picks, one_row_per_line), *master)
 
     @property
     def spark(self) -> SparkSession:
         """The session of the inputs."""
         return self.picks.sparkSession
 
+    def checked(self) -> "Sources":
+        """The same inputs after judging the lookup, once, and naming its refused keys in the log."""
+        return replace(self, lookup=checked_lookup(self.lookup))
+
     def between(self, first_day: date | None, last_day: date | None) -> "Sources":
         """The same inputs with only the picks of a date range."""
         return replace(self, picks=picks_between(self.picks, first_day, last_day))
@@ -161,6 +172,16 @@ class DataFolder:
         """The scheduler's list of job starts."""
         return self._read("report_runs", schemas.REPORT_RUNS)
 
+    @cached_property
+    def storage_bins(self) -> DataFrame:
+        """The bins of the main site and their sizes."""
+        return self._read("storage_bins", schemas.STORAGE_BINS)
+
+    @cached_property
+    def rack_distances(self) -> DataFrame:
+        """The walking distances within each area of the main site."""
+        return self._read("rack_distances", schemas.RACK_DISTANCES)
+
     def sources(self, with_tours: bool = True) -> Sources:
         """The inputs of the detail table."""
         return Sources(self.picks, self.articles, self.lookup if with_tours else None)

@@ -4,12 +4,16 @@ Overwriting partitions in place leaves a half-written table if the job stops, an
 under plans that still read them. Here a change writes the partitions it touches to a new folder
 and then publishes a numbered note of which folder holds each partition::
 
-    <path>/data/<write id>/<partition>=<day>/*.parquet
+    <path>/data/<write id>/pick_month=<first day>/*.parquet
+    <path>/data/<write id>/pick_month=<first day>/pick_day=<day>/*.parquet
     <path>/_versions/<number>.json
+
+Batch jobs write whole months. Streams write single days, which then stand in for those days' rows in
+the month's folder, until the month is written again.
 """
 
-import uuid
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pickmetrics.errors import ConcurrentWriteError, ForeignContentError
-from pickmetrics.files import Location
+from pickmetrics.files import Location, OwnFolder
 from pickmetrics.sources.tables import empty_table
 
 # The folder name that Spark gives to a null partition value.
@@ -62,28 +66,53 @@ class VersionNote:
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table's columns, and by which period of which date or time column it is divided."""
+    """A table's columns, and by which period of which date or time column it is read and changed."""
 
     schema: StructType
-    period: Literal["week", "month"] = "month"
+    period: Literal["day", "month"] = "month"
     column: str = "pick_date"
 
-    @property
-    def partition_name(self) -> str:
-        """What the partition folders are called."""
-        return f"pick_{self.period}"
+
+class OwnFolders:
+    """Lets a long-running job free the folders of a table that it has itself written and replaced.
+
+    A replaced folder stays for ``versions`` more changes, for those who are still reading it.
+    """
+
+    def __init__(self, versions: int) -> None:
+        self._versions = versions
+        self._folders: dict[str, tuple[OwnFolder, set[str]]] = {}
+        self._replaced: deque[set[tuple[str, str]]] = deque()
+
+    def note_change(
+        self, folder: OwnFolder, written: Iterable[str], replaced: set[tuple[str, str]]
+    ) -> None:
+        """Learn what a change wrote below ``folder``, and the write ids and entries it replaced."""
+        self._folders[folder.name] = folder, set(written)
+        self._replaced.append(replaced)
+        while len(self._replaced) > self._versions:
+            for write_id, entry in self._replaced.popleft():
+                if write_id in self._folders:
+                    own, entries = self._folders[write_id]
+                    own.remove(entry)
+                    entries.remove(entry)
+        for write_id in [name for name, (_, entries) in self._folders.items() if not entries]:
+            self._folders.pop(write_id)[0].remove()
 
 
 class VersionedTable:
     """A table as it was when opened or last changed through this object; empty if it is absent.
 
-    Partitions are named by their first day. Lists of them are small enough to collect, since the
-    calendar limits their number.
+    Partitions are the days or months that the layout names, and are called by their first day. Lists
+    of them are small enough to collect, since the calendar limits their number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: TableLayout, own: OwnFolders | None = None
+    ) -> None:
         self._spark = spark
         self._layout = layout
+        self._own = own
         self._location = Location(spark, path)
         self._note = VersionNote(self._location)
         if not self._note.content and set(self._location.names()) - {"data", "_versions"}:
@@ -91,8 +120,8 @@ class VersionedTable:
 
     @property
     def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._folders)
+        """The months and days that have been written."""
+        return sorted({*self._months, *self._days})
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -101,8 +130,7 @@ class VersionedTable:
 
     def partition_column(self) -> Column:
         """The name of a row's partition."""
-        start = F.trunc(F.col(self._layout.column).cast("date"), self._layout.period)
-        return F.coalesce(start.cast("string"), F.lit(NULL_PARTITION))
+        return self._name_of(self._layout.period)
 
     def partitions_of(self, *tables: DataFrame) -> set[str]:
         """The partitions that the rows of the given tables belong in."""
@@ -113,24 +141,44 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of all partitions or of the given ones. Later changes do not affect them."""
-        wanted = self._folders.keys() if partitions is None else self._folders.keys() & partitions
-        paths = [self._path_of(self._folders[name], name) for name in sorted(wanted)]
-        if not paths:
-            return empty_table(self._spark, self._layout.schema)
-        return self._spark.read.schema(self._layout.schema).parquet(*paths)
+        months, days = set(self._months), set(self._days)
+        is_current = ~self._name_of("day").isin(days)
+        if partitions is not None and self._layout.period == "month":
+            wanted = set(partitions)
+            months, days = months & wanted, {day for day in days if _month_of(day) in wanted}
+        elif partitions is not None:
+            in_months = set(partitions) - days
+            months, days = months & set(map(_month_of, in_months)), days & set(partitions)
+            is_current = self._name_of("day").isin(in_months)
+
+        rows = self._read(self._entries(months, ()))
+        if self._days or self._layout.period == "day":
+            rows = rows.where(is_current).union(self._read(self._entries((), days)))
+        return rows
 
     def replace(self, partitions: Collection[str], rows: DataFrame, **progress: Any) -> None:
         """Put ``rows`` in place of the given partitions, and note ``progress`` in the same step."""
-        column, write_id = self._layout.partition_name, uuid.uuid4().hex
-        divided = rows.select(*self._layout.schema.names, self.partition_column().alias(column))
-        writer = divided.hint("rebalance", column).write.partitionBy(column)
-        writer.parquet(self._location.join("data", write_id))
-
-        written = dict.fromkeys(self._partitions_in(write_id), write_id)
-        kept = {name: folder for name, folder in self._folders.items() if name not in partitions}
-        if clashes := sorted(kept.keys() & written.keys()):
+        by_day = self._layout.period == "day"
+        names = {f"pick_{period}": self._name_of(period) for period in ("month", self._layout.period)}
+        folder = Location(self._spark, self._location.join("data")).own_folder(self._layout.period)
+        divided = rows.select(*self._layout.schema.names).withColumns(names)
+        divided.hint("rebalance", *names).write.partitionBy(*names).parquet(folder.path, "append")
+
+        entries = self._entries_of(folder.name)
+        written = {entry.rpartition("=")[2]: folder.name for entry in entries}
+        known = {_month_of(name) for name in self.partitions}
+        if clashes := sorted(n for n in written if n not in partitions and _month_of(n) in known):
             raise ValueError(f"rows fall into partitions that are not being replaced: {clashes}")
-        self._note.publish(folders=kept | written, progress=self.progress | progress)
+        if by_day:
+            months, days = self._months, self._days | dict.fromkeys(partitions) | written
+        else:
+            months = {name: at for name, at in self._months.items() if name not in partitions} | written
+            days = {day: at for day, at in self._days.items() if _month_of(day) not in partitions}
+
+        before = self._entries(self._months, self._days)
+        self._note.publish(folders=months, days=days, progress=self.progress | progress)
+        if self._own is not None:
+            self._own.note_change(folder, entries, before - self._entries(months, days))
 
     def exchange(
         self, removed: DataFrame, added: DataFrame, keys: Sequence[str], **progress: Any
@@ -142,21 +190,48 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not use, for a retention policy to clear away."""
+        used = self._entries(self._months, self._days)
         return [
-            self._path_of(write_id, name)
+            self._location.join("data", write_id, entry)
             for write_id in self._location.names("data")
-            for name in self._partitions_in(write_id)
-            if self._folders.get(name) != write_id
+            for entry in self._entries_of(write_id)
+            if (write_id, entry) not in used
         ]
 
     @property
-    def _folders(self) -> dict[str, str]:
+    def _months(self) -> dict[str, str]:
         return self._note.content.get("folders", {})
 
-    def _path_of(self, write_id: str, partition: str) -> str:
-        return self._location.join("data", write_id, f"{self._layout.partition_name}={partition}")
+    @property
+    def _days(self) -> dict[str, str | None]:
+        """The write id of each day that was written by itself; ``None`` if it has no rows."""
+        return self._note.content.get("days", {})
+
+    def _name_of(self, period: str) -> Column:
+        day = F.col(self._layout.column).cast("date")
+        start = day if period == "day" else F.trunc(day, period)
+        return F.coalesce(start.cast("string"), F.lit(NULL_PARTITION))
+
+    def _entries(self, months: Iterable[str], days: Iterable[str]) -> set[tuple[str, str]]:
+        """Where the given months and days are now: each one's write id and its folder below that."""
+        of_months = {(self._months[month], f"pick_month={month}") for month in months}
+        filled = filter(self._days.get, days)
+        return of_months | {(self._days[d], f"pick_month={_month_of(d)}/pick_day={d}") for d in filled}
+
+    def _entries_of(self, write_id: str) -> list[str]:
+        def folders(*parts: str) -> list[str]:
+            return [n for n in self._location.names("data", write_id, *parts) if n.startswith("pick_")]
+
+        if write_id.startswith("day"):
+            return [f"{month}/{day}" for month in folders() for day in folders(month)]
+        return folders()
+
+    def _read(self, entries: Collection[tuple[str, str]]) -> DataFrame:
+        if not entries:
+            return empty_table(self._spark, self._layout.schema)
+        paths = (self._location.join("data", *entry) for entry in sorted(entries))
+        return self._spark.read.schema(self._layout.schema).parquet(*paths)
+
 
-    def _partitions_in(self, write_id: str) -> list[str]:
-        prefix = f"{self._layout.partition_name}="
-        entries = self._location.names("data", write_id)
-        return [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
+def _month_of(partition: str) -> str:
+    return partition if partition == NULL_PARTITION else f"{partition[:-2]}01"

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pickmetrics.functions.arithmetic import sums_of
 from pickmetrics.schemas import DATE, DOUBLE, LONG, TEXT, layout
 from pickmetrics.settings import DEFAULTS, Settings
-from pickmetrics.sources.versioned import TableLayout, VersionedTable
-from pickmetrics.streaming.detail import detail_stream
-from pickmetrics.streaming.feed import Feed
+from pickmetrics.sources.appended import AppendOnlyTable
+from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable
+from pickmetrics.streaming.detail import on_new_positions
+from pickmetrics.streaming.feed import Feed, earlier_batches
+from pickmetrics.workspace import temporary_table
 
-_KEYS = ("pick_date", "container_id")
-_ALERTS = TableLayout(
-    layout(pick_date=DATE, container_id=TEXT, positions=LONG, volume=DOUBLE, utilization=DOUBLE),
-    period="week",
-)
+_KEYS = ["pick_date", "container_id"]
+_AMOUNTS = ["positions", "volume", "additions"]
+_LOAD = layout(pick_date=DATE, container_id=TEXT, positions=LONG, volume=DOUBLE)
+_ALERTS = TableLayout(layout(_LOAD, utilization=DOUBLE), period="day")
 
 
 def start_overfull_alerts(
@@ -22,31 +24,39 @@ def start_overfull_alerts(
 ) -> StreamingQuery:
     """Start raising and updating alerts, and withdrawing those that a correction resolves.
 
-    Only a container whose additions alone exceed the capacity can have or lose an alert, so the
-    alert table is not touched for any other.
+    Each batch appends what it adds to each container to a table beside the checkpoint. Only a
+    container whose additions alone exceed the capacity can have or lose an alert, so the alert table
+    is not touched for any other.
     """
+    spark, capacity, own = articles.sparkSession, settings.container_litres, OwnFolders(feed.versions)
+    loads = AppendOnlyTable(spark, f"{feed.checkpoint}/loads", layout(_LOAD, additions=DOUBLE))
+
+    def apply(detail: DataFrame, batch_id: int) -> None:
+        with temporary_table(_added_loads(detail), "loads") as added:
+            before = earlier_batches(loads, added, batch_id).join(added, _KEYS, "left_semi")
+            totals = before.unionByName(added).groupBy(*_KEYS).agg(*sums_of(_AMOUNTS))
+            with temporary_table(totals.where(F.col("additions") > capacity), "alerts") as changed:
+                overfull = changed.where(F.col("volume") > capacity)
+                raised = overfull.withColumn("utilization", F.col("volume") / capacity)
+                VersionedTable(spark, alerts_path, _ALERTS, own).exchange(changed, raised, _KEYS)
+            loads.add(str(batch_id), added)
+
+    return on_new_positions(feed, "alerts", apply, articles, settings=settings)
+
+
+def read_overfull_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts that stand now."""
+    return VersionedTable(spark, alerts_path, _ALERTS).read()
+
+
+def _added_loads(detail: DataFrame) -> DataFrame:
     volume = F.col("line_volume")
-    loads = (
-        detail_stream(feed, articles, settings=settings)
-        .where(F.col("container_id") != "")
+    return (
+        detail.where(F.col("container_id") != "")
         .groupBy(*_KEYS)
         .agg(
             F.count("*").alias("positions"),
             F.sum(volume).alias("volume"),
             F.sum(F.when(volume > 0, volume)).alias("additions"),
         )
-        .where(F.col("additions") > settings.container_litres)
-        .withColumn("utilization", F.col("volume") / settings.container_litres)
     )
-
-    def apply(changed: DataFrame, _: int) -> None:
-        overfull = changed.where(F.col("volume") > settings.container_litres)
-        alerts = VersionedTable(changed.sparkSession, alerts_path, _ALERTS)
-        alerts.exchange(removed=changed, added=overfull, keys=_KEYS)
-
-    return feed.apply_changes(loads, "alerts", apply)
-
-
-def read_overfull_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The alerts that stand now."""
-    return VersionedTable(spark, alerts_path, _ALERTS).read()

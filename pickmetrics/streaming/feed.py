@@ -5,10 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pickmetrics.errors import ForeignContentError
+from pickmetrics.files import is_present
+from pickmetrics.sources.appended import AppendOnlyTable
 from pickmetrics.sources.versioned import VersionedTable
 from pickmetrics.workspace import temporary_table
 
@@ -31,40 +34,41 @@ class Feed:
         interval: Time between batches, such as '1 minute'. Without one, the job works off what has
             landed so far and then ends.
         bytes_per_batch: How much input one batch takes. It always takes at least one file.
+        versions: For how many batches a folder that the job has written and replaced stays readable.
     """
 
     path: str
     checkpoint: str
     interval: str | None = None
     bytes_per_batch: int = 2**30
+    versions: int = 30
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stream of rows."""
         reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(self.path)
 
+    def has_run(self, spark: SparkSession, name: str) -> bool:
+        """Whether the query of this name has been started with this checkpoint before."""
+        return is_present(spark, f"{self.checkpoint}/{name}")
+
     def append_to(self, stream: DataFrame, name: str, path: str, partition: str) -> StreamingQuery:
         """Start appending a stream to a Parquet table, each row exactly once."""
         writer = stream.writeStream.format("parquet").partitionBy(partition).option("path", path)
         return self._start(stream.sparkSession, writer, name)
 
     def apply_changes(
-        self,
-        stream: DataFrame,
-        name: str,
-        apply: Callable[[DataFrame, int], None],
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, stream: DataFrame, name: str, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start handing each batch's new and changed rows, and its number, to ``apply``.
 
-        After a stop the last batch may come again. Its rows pass through ``condense`` and are
-        written down, so ``apply`` can read them repeatedly, and with the adaptive execution that a
-        stream's own session lacks.
+        After a stop the last batch may come again. Its rows are written down, so ``apply`` can read
+        them repeatedly, and with the adaptive execution that a stream's own session lacks.
         """
         spark = stream.sparkSession
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with temporary_table(condense(batch), name, reader=spark) as changes:
+            with temporary_table(batch, name, reader=spark) as changes:
                 apply(changes, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
@@ -97,6 +101,12 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
     return batch_id == last
 
 
+def earlier_batches(table: AppendOnlyTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` have added to a table, on the days that ``rows`` have."""
+    days = [str(day) for (day,) in rows.select("pick_date").distinct().collect()]
+    return table.read(days).where(F.col("portion").cast("long") < batch_id).drop("portion")
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the session leaves open. A query keeps those it was started with."""

@@ -1,7 +1,5 @@
 """The history store, kept current from a stream of picks or of ready-made hourly rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,13 +9,19 @@ from pickmetrics.functions.arithmetic import named, sums_of
 from pickmetrics.functions.kpis import position_tallies
 from pickmetrics.operators.kpis import HOUR_KEYS, hourly_from_tallies
 from pickmetrics.operators.tallies import KPI_INPUTS
+from pickmetrics.schemas import DATE, INT, TEXT
 from pickmetrics.settings import DEFAULTS, Settings
+from pickmetrics.sources.appended import AppendOnlyTable
 from pickmetrics.sources.history_store import HistoryStore
-from pickmetrics.sources.versioned import TableLayout, VersionedTable
-from pickmetrics.streaming.detail import detail_stream
-from pickmetrics.streaming.feed import Feed, is_applied
+from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable
+from pickmetrics.streaming.detail import on_new_positions
+from pickmetrics.streaming.feed import Feed, earlier_batches, is_applied
 from pickmetrics.workspace import temporary_table
 
+# An id that an hour has had. Its kind is the name of the tally that counts it.
+_SIGHTING = schemas.layout(pick_date=DATE, segment=TEXT, pick_hour=INT, kind=TEXT, id=TEXT)
+_KINDS = ("container_id_filled", "pick_list_id_count", "stop_id_count")
+
 
 def start_history_upsert(feed: Feed, store: HistoryStore) -> StreamingQuery:
     """Start merging history updates into the store.
@@ -25,8 +29,9 @@ def start_history_upsert(feed: Feed, store: HistoryStore) -> StreamingQuery:
     The store remembers each row's batch, so rows that come late or twice do no harm and the job
     needs no state.
     """
+    by_day = store.by_day(OwnFolders(feed.versions))
     updates = feed.read(store.spark, schemas.HISTORY_UPDATES)
-    return feed.apply_changes(updates, "updates", lambda rows, _: store.merge_updates(rows))
+    return feed.apply_changes(updates, "updates", lambda rows, _: by_day.merge_updates(rows))
 
 
 def start_hourly_history(
@@ -38,63 +43,53 @@ def start_hourly_history(
 ) -> StreamingQuery:
     """Start keeping the hourly rows of every day in a stream of picks current in the store.
 
-    Each batch adds its tallies to a small table beside the checkpoint, from which the days it
-    touched are saved again. Earlier picks are never read a second time, so the feed must carry all
-    picks of the days it reports.
-    """
-
-    def apply(added: DataFrame, batch_id: int) -> None:
-        layout = TableLayout(schemas.plain(added.schema))
-        tallies = VersionedTable(store.spark, f"{feed.checkpoint}/tallies", layout)
-        months = tallies.partitions_of(added)
-        if not is_applied(tallies, batch_id):
-            amounts = [name for name in added.columns if name not in HOUR_KEYS]
-            both = tallies.read(months).unionByName(added)
-            summed = both.groupBy(*HOUR_KEYS).agg(*sums_of(amounts))
-            tallies.replace(months, summed, batch_id=batch_id)
-
-        touched = tallies.read(months).join(added, list(schemas.DAY_KEYS), "left_semi")
-        with temporary_table(hourly_from_tallies(touched, settings), "hourly") as hourly:
-            store.upsert(hourly)
-
-    news = _first_sightings(detail_stream(feed, articles, lookup, settings), settings)
-    return feed.apply_changes(news, "hourly", apply, partial(_hour_tallies, settings=settings))
-
-
-def _first_sightings(detail: DataFrame, settings: Settings) -> DataFrame:
-    """A row for each filled container, list and stop in the batch that first has it in an hour.
-
-    The batch itself is a fourth ``kind`` of id, so its row is always new and tallies just its own
-    positions. Unlike ``dropDuplicates``, an aggregate condenses a busy id before the shuffle. In a
-    stream the current time is that of the batch, also when the batch is repeated.
+    Two tables lie beside the checkpoint: the containers, lists and stops that each hour has had, under
+    the number of the batch that brought them, and each hour's tallies. A batch adds to both, and the
+    days it touched are saved again from the tallies. Earlier picks are never read a second time, so
+    the feed must carry all picks of the days it reports.
     """
-    now = F.current_timestamp()
-    ids = {
-        "batch": F.unix_micros(now).cast("string"),
-        "container": F.when(F.col("line_volume").isNotNull(), F.col("container_id")),
-        "list": F.col("pick_list_id"),
-        "stop": F.col("stop_id"),
-    }
-    sightings = detail.unpivot([*HOUR_KEYS, *KPI_INPUTS], named(ids), "kind", "id")
-    return (
-        sightings.dropna(subset="id")
-        .withColumn("seen", now)
-        .groupBy(*HOUR_KEYS, "kind", "id")
-        .agg(F.min("seen").alias("first_seen"), *named(position_tallies(settings)))
-        .where(F.col("first_seen") == now)
-    )
-
-
-def _hour_tallies(sightings: DataFrame, settings: Settings) -> DataFrame:
-    """What one batch adds to the tallies of each hour. Positions have no null ids to leave out."""
-    kind = F.col("kind")
-    own = {name: F.sum(F.when(kind == "batch", F.col(name))) for name in position_tallies(settings)}
+    spark, own_tallies = store.spark, OwnFolders(feed.versions)
+    by_day = store.by_day(OwnFolders(feed.versions))
+    seen = AppendOnlyTable(spark, f"{feed.checkpoint}/seen", _SIGHTING)
+
+    def apply(detail: DataFrame, batch_id: int) -> None:
+        with temporary_table(detail.select(*HOUR_KEYS, *KPI_INPUTS), "detail") as narrow:
+            known = earlier_batches(seen, narrow, batch_id)
+            with temporary_table(_sightings(narrow).subtract(known), "sightings") as news:
+                added = _added_tallies(narrow, news, settings)
+                layout = TableLayout(schemas.plain(added.schema), period="day")
+                tallies = VersionedTable(spark, f"{feed.checkpoint}/tallies", layout, own_tallies)
+                days = tallies.partitions_of(narrow)
+                if not is_applied(tallies, batch_id):
+                    seen.add(str(batch_id), news)
+                    tallies.replace(days, _summed(tallies.read(days), added), batch_id=batch_id)
+        with temporary_table(hourly_from_tallies(tallies.read(days), settings), "hourly") as hourly:
+            by_day.upsert(hourly)
+
+    return on_new_positions(feed, "hourly", apply, articles, lookup, settings)
+
+
+def _sightings(detail: DataFrame) -> DataFrame:
+    """The filled containers, the lists and the stops of each hour, condensed before the shuffle."""
+    filled = F.when(F.col("line_volume").isNotNull(), F.col("container_id"))
+    ids = dict(zip(_KINDS, (filled, F.col("pick_list_id"), F.col("stop_id"))))
+    return detail.unpivot(list(HOUR_KEYS), named(ids), "kind", "id").dropna(subset="id").distinct()
+
+
+def _added_tallies(detail: DataFrame, news: DataFrame, settings: Settings) -> DataFrame:
+    """Rows whose sums are what a batch adds to each hour. Positions have no null ids to leave out."""
+    own = position_tallies(settings)
     of_ids = {
         "container_id_volume": own["volume"],
-        "container_id_filled": F.count_if(kind == "container"),
         "pick_list_id_rows": own["positions"],
-        "pick_list_id_count": F.count_if(kind == "list"),
         "stop_id_rows": own["positions"],
-        "stop_id_count": F.count_if(kind == "stop"),
     }
-    return sightings.groupBy(*HOUR_KEYS).agg(*named(own | of_ids))
+    counts = {kind: F.count_if(F.col("kind") == kind) for kind in _KINDS}
+    of_positions = detail.groupBy(*HOUR_KEYS).agg(*named(own | of_ids))
+    of_news = news.groupBy(*HOUR_KEYS).agg(*named(counts))
+    return of_positions.unionByName(of_news, allowMissingColumns=True)
+
+
+def _summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+    amounts = [name for name in added.columns if name not in HOUR_KEYS]
+    return stored.unionByName(added).groupBy(*HOUR_KEYS).agg(*sums_of(amounts))

@@ -1,17 +1,16 @@
 """Stretches of uninterrupted work on each pick list."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickmetrics.operators.extract import timed_picks
-from pickmetrics.operators.skew import distinct_rows
 from pickmetrics.schemas import LONG, PICKS, TEXT, WALL_CLOCK, layout
 from pickmetrics.settings import DEFAULTS, Settings
-from pickmetrics.sources.versioned import TableLayout, VersionedTable
+from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable
 from pickmetrics.streaming.feed import Feed, is_applied
 from pickmetrics.workspace import temporary_table
 
@@ -19,7 +18,7 @@ PAUSE = timedelta(minutes=10)
 
 _SESSIONS = TableLayout(
     layout(pick_list_id=TEXT, session_start=WALL_CLOCK, session_end=WALL_CLOCK, scans=LONG),
-    period="week",
+    period="day",
     column="session_end",
 )
 
@@ -40,16 +39,17 @@ def start_pick_list_sessions(
         timed_picks(feed.read(spark, PICKS), settings)
         .where(F.col("pick_list_id") != "")
         .select("pick_list_id", F.col("picked_at").alias("session_start"))
-        .transform(distinct_rows)
+        .distinct()
         .withColumns({"session_end": F.col("session_start"), "scans": F.lit(1).cast("long")})
     )
+    own = OwnFolders(feed.versions)
 
     def apply(new: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(spark, sessions_path, _SESSIONS)
+        table = VersionedTable(spark, sessions_path, _SESSIONS, own)
         if is_applied(table, batch_id):
             return
         earliest = new.agg((F.min("session_start") - F.lit(pause)).cast("date")).first()[0]
-        stored = table.read(_weeks_since(table, earliest))
+        stored = table.read([day for day in table.partitions if earliest and day >= str(earliest)])
         nearby = stored.join(new.select("pick_list_id").distinct(), "pick_list_id", "left_semi")
         with temporary_table(fuse_sessions(nearby.unionByName(new), pause), "fused") as fused:
             table.exchange(nearby, fused, ["pick_list_id", "session_start"], batch_id=batch_id)
@@ -86,10 +86,3 @@ def _fuse(sessions: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFra
         )
         .select(*_SESSIONS.schema.names)
     )
-
-
-def _weeks_since(table: VersionedTable, day: date | None) -> list[str]:
-    if day is None:
-        return []
-    monday = (day - timedelta(days=day.weekday())).isoformat()
-    return [week for week in table.partitions if week >= monday]

@@ -12,7 +12,7 @@ from pickmetrics.functions.periods import month_of
 from pickmetrics.operators.extract import timed_picks
 from pickmetrics.schemas import BOOKED_PICKS, DOUBLE, LONG, TEXT, WALL_CLOCK, layout
 from pickmetrics.settings import DEFAULTS, Settings
-from pickmetrics.sources.versioned import TableLayout, VersionedTable
+from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable
 from pickmetrics.streaming.feed import Feed
 
 LATE_AFTER = timedelta(hours=2)
@@ -20,6 +20,7 @@ LATE_AFTER = timedelta(hours=2)
 _KEYS = ("window_start", "area")
 _WINDOWS = TableLayout(
     layout(window_start=WALL_CLOCK, area=TEXT, on_time_rows=LONG, late_rows=LONG, quantity=DOUBLE),
+    period="day",
     column="window_start",
 )
 
@@ -51,9 +52,10 @@ def start_area_throughput(
         .drop("window")
     )
     late = picks.where(is_late).withColumn("pick_month", month_of(F.col("pick_date")))
+    own = OwnFolders(feed.versions)
 
     def apply(changed: DataFrame, _: int) -> None:
-        VersionedTable(spark, windows_path, _WINDOWS).exchange(changed, changed, _KEYS)
+        VersionedTable(spark, windows_path, _WINDOWS, own).exchange(changed, changed, _KEYS)
 
     return [
         feed.apply_changes(windows, "windows", apply),

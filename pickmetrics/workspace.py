@@ -3,8 +3,8 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +61,21 @@ def temporary_table(
         yield _written(rows, f"{folder}/rows", spark)
 
 
+@contextmanager
+def rolling_table(name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: gives a function like :func:`materialize` that keeps only its latest table.
+
+    The rows may be computed from the table before, which is given up once they are written.
+    """
+    with ExitStack() as latest:
+
+        def save(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(temporary_table(rows, name))
+
+        yield save
+
+
 def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,8 @@ TABLES = (
     "history_lines",
     "position_sheets",
     "report_runs",
+    "storage_bins",
+    "rack_distances",
 )
 
 
@@ -41,6 +43,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_is_close, got, want)), f"got {got}, expected {want}"
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The plan that adaptive execution ended up running."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _rows(table: pa.Table) -> Counter:
     columns = (
         ["not a number" if value != value else value for value in column.to_pylist()]

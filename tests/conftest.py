@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,3 +76,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     """Keeps small tables spread over all shuffle partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def nothing_fits_a_broadcast(configure: Callable[[dict[str, str]], None]) -> None:
+    """Scales Spark's size limits down, so that small tables are treated like large ones."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )

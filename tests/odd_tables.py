@@ -21,6 +21,8 @@ LAYOUTS = {
     "history_lines": schemas.HISTORY_LINES,
     "position_sheets": SHEETS,
     "report_runs": schemas.REPORT_RUNS,
+    "storage_bins": schemas.STORAGE_BINS,
+    "rack_distances": schemas.RACK_DISTANCES,
 }
 
 AWKWARD_TEXTS = [
@@ -89,6 +91,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
         "history_lines": make.numbered([make.history_line() for _ in range(150)], "line_no"),
         "position_sheets": [make.sheet_row() for _ in range(200)],
         "report_runs": make.numbered([make.run(picks) for _ in range(80)], "run_id"),
+        "storage_bins": [make.storage_bin() for _ in range(150)],
+        "rack_distances": [make.way() for _ in range(70)],
     }
 
 
@@ -240,3 +244,12 @@ class _Maker(random.Random):
         started_at, requested = self.choice([(on_schedule, None), (booked, booked.date())])
         segment = self.mostly("MOK", "D1", "", "mok", rate=0.3)
         return {"segment": segment, "started_at": started_at, "requested_date": requested}
+
+    def storage_bin(self) -> dict:
+        place = {name: self.pick()[name] for name in ("area", "rack", "bin")}
+        return place | {"capacity": self.mostly(self.uniform(1, 4e4), 0.0, -1.0, *_NON_FINITE, rate=0.3)}
+
+    def way(self) -> dict:
+        ends = {end: self.mostly(self.id("R", 4), "DOOR", rate=0.4) for end in ("from_rack", "to_rack")}
+        meters = self.mostly(self.uniform(1, 50), 0.0, -1.0, *_NON_FINITE, rate=0.2)
+        return {"area": self.pick()["area"], **ends, "meters": meters}

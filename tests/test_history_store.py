@@ -8,7 +8,7 @@ from pickmetrics import DataFolder, HistoryStore, schemas
 from pickmetrics.definitions import sql_for
 from pickmetrics.errors import ConcurrentWriteError, ForeignContentError
 from pickmetrics.files import Location
-from pickmetrics.sources.versioned import TableLayout, VersionedTable, VersionNote
+from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable, VersionNote
 from tests.builders import DAY, history_row, table, values
 from tests.comparing import assert_same_rows, run_sql
 
@@ -93,6 +93,48 @@ def test_batches_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
     assert_same_rows(store.read(), run_sql(sql_for("history_after_updates"), odd_dir))
 
 
+def test_only_a_later_batch_replaces_a_recomputed_row(spark, store, hours):
+    def after_batch(number, row_no):
+        update = history_row(value=number, batch_seq=number, row_no=row_no)
+        store.merge_updates(table(spark, schemas.HISTORY_UPDATES, [update]))
+        return values(store.read().where(f"pick_date = '{DAY}'"), "utilization")
+
+    assert after_batch(7, row_no=1) == [7]
+    store.upsert(hours(history_row(value=0.5)))
+    assert [after_batch(*batch) for batch in [(6, 2), (7, 1), (7, 3), (8, 4)]] == [[0.5]] * 3 + [[8]]
+
+
+def test_days_stand_in_for_their_rows_until_the_month_is_written_again(store, hours):
+    neighbour, by_day = date(2024, 3, 4), store.by_day()
+    store.upsert(hours(history_row(neighbour)))
+    before = set(store.read().inputFiles())
+    by_day.upsert(hours(history_row(DAY, value=2.0)))
+    (added,) = set(store.read().inputFiles()) ^ before
+    assert "pick_month=2024-03-01/pick_day=2024-03-05" in added
+    assert values(store.read(), "pick_date", "utilization") == [(JANUARY, 1), (neighbour, 1), (DAY, 2)]
+
+    by_day.upsert(hours(history_row(neighbour, pick_date=None)))
+    assert values(store.read(), "pick_date") == [JANUARY, DAY, None]
+    assert values(store.read_for_comparison(DAY, DAY), "utilization") == [1, 2]
+    store.upsert(hours(history_row(DAY, hour=9, value=3.0), history_row(neighbour, value=4.0)))
+    assert values(by_day.read(), "utilization") == [1, 2, 3, 4]
+    assert not any("pick_day" in path for path in store.read().inputFiles())
+
+
+def test_a_job_frees_only_the_replaced_folders_that_it_wrote_itself(store, hours):
+    store.by_day().upsert(hours(history_row(value=2.0)))
+    job = store.by_day(OwnFolders(versions=1))
+    job.upsert(hours(history_row(value=3.0), history_row(JANUARY, value=3.0)))
+    (of_another_run,) = store.table().superseded_folders()
+
+    job.upsert(hours(history_row(value=4.0)))
+    still_read = store.read()
+    job.upsert(hours(history_row(value=5.0)))
+    assert len(superseded := store.table().superseded_folders()) == 2
+    assert of_another_run in superseded
+    assert [values(rows, "utilization") for rows in (still_read, store.read())] == [[3, 4], [3, 5]]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path, hours):
     def opened():
         return VersionedTable(spark, str(tmp_path), TableLayout(schemas.HISTORY))
@@ -104,6 +146,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path, hours):
     with pytest.raises(ValueError, match="2024-03-01"):
         opened().replace(["2024-01-01"], hours(history_row(value=3.0)))
     assert values(opened().read(), "utilization") == [1.0]
+    assert not list(tmp_path.rglob("*_draft*"))
 
 
 def test_the_latest_of_many_notes_is_found(spark, tmp_path):

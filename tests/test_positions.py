@@ -9,7 +9,7 @@ from pickmetrics import DataFolder, Settings, schemas
 from pickmetrics.errors import MissingColumnsError
 from pickmetrics.operators.extract import booked_pick_lines, extract_positions
 from pickmetrics.operators.normalize import normalize_positions
-from pickmetrics.operators.tours import warn_of_refused_keys
+from pickmetrics.operators.tours import checked_lookup
 from tests.builders import article, lookup, pick, sources, table, values
 from tests.comparing import assert_same_rows
 
@@ -82,10 +82,17 @@ def test_conflicting_and_empty_tour_keys_match_nothing(spark, caplog):
     inputs = replace(inputs, lookup=lookup(spark, *rows))
     expected = [("", None), ("0107", "GK"), ("0207", None)]
     assert values(inputs.detail(), "tour", "tour_category") == expected
-    warn_of_refused_keys(inputs.lookup)
+    assert values(inputs.checked().detail(), "tour", "tour_category") == expected
     assert caplog.messages[-1].endswith(": 02")
 
 
+def test_every_refused_tour_key_is_named(spark, caplog):
+    keys = [f"{number:02x}" for number in range(150)]
+    checked_lookup(lookup(spark, *((key, meters, "P") for key in keys for meters in (1, 2))))
+    named = [key for message in caplog.messages for key in message.split(": ")[1].split(", ")]
+    assert sorted(named) == keys
+
+
 def test_the_lookup_and_its_category_are_optional(spark):
     inputs = sources(spark, [pick()])
     variants = [None, inputs.lookup.limit(0), inputs.lookup.drop("tour_category")]

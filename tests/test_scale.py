@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pickmetrics import DataFolder, Settings, schemas
+from pickmetrics import DataFolder, schemas
 from pickmetrics.catalog import QUERIES
 from pickmetrics.definitions import sql_for
 from pickmetrics.errors import NoSharedFolderError
@@ -16,30 +16,11 @@ from pickmetrics.files import is_present
 from pickmetrics.operators.history import history_versions
 from pickmetrics.operators.kpis import daily_summary
 from pickmetrics.operators.skew import SLICE, attach, ordered_slices, running_sums
+from pickmetrics.sources.delimited import text_writer
 from pickmetrics.sources.tables import read_picks
-from pickmetrics.workspace import materialize, shared_folder, temporary_table
+from pickmetrics.workspace import materialize, rolling_table, shared_folder, temporary_table
 from tests.builders import DAY, history_row, table, values
-from tests.comparing import assert_same_rows, run_sql
-
-
-def final_plan(rows):
-    """The plan that adaptive execution ended up running."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@pytest.fixture
-def nothing_fits_a_broadcast(configure):
-    """Scales Spark's size limits down, so that small tables are treated like large ones."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
+from tests.comparing import assert_same_rows, final_plan, run_sql
 
 
 @pytest.fixture
@@ -101,10 +82,17 @@ def test_a_best_seller_is_split_in_the_master_join(spark, sample_dir, nothing_fi
     assert "skew=true" in final_plan(folder.detail().groupBy("article_id").agg(F.sum("picks")))
 
 
-def test_salting_best_sellers_changes_no_result(spark, odd_dir):
-    inputs = DataFolder(spark, odd_dir).sources()
-    salted = inputs.detail(Settings(best_sellers=("001", "002", "015")))
-    assert_same_rows(salted, inputs.detail())
+def test_a_large_text_file_of_picks_is_read_in_parts(spark, sample_dir, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.files.openCostInBytes": "1"})
+    text_writer(DataFolder(spark, sample_dir).picks.coalesce(1)).save(f"{tmp_path}/picks.csv")
+    whole, parts = (read_picks(spark, f"{tmp_path}/picks.csv", is_split) for is_split in (False, True))
+    assert len(set(values(parts.select(F.spark_partition_id().alias("task")), "task"))) > 8
+    assert_same_rows(parts, whole)
+
+    header = ",".join(schemas.PICKS.names)
+    (tmp_path / "broken.csv").write_text(f'{header}\n{"x," * 6}"a line\nbreak"{",x" * 11}\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_picks(spark, f"{tmp_path}/broken.csv", one_row_per_line=True).select("site").collect()
 
 
 def test_a_hot_key_is_split_when_its_total_is_attached(lopsided, nothing_fits_a_broadcast):
@@ -160,6 +148,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert values(kept, "id") == [0, 1, 2]
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with rolling_table("numbers") as save:
+        first = save(spark.range(3))
+        second = save(first.selectExpr("id + 1 AS id"))
+        assert not is_present(spark, first.inputFiles()[0])
+        assert values(second, "id") == [1, 2, 3]
+    assert not is_present(spark, second.inputFiles()[0])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

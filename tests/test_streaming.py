@@ -2,9 +2,10 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,14 +14,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pickmetrics import DataFolder, HistoryStore, Settings, schemas
+from pickmetrics import DataFolder, HistoryStore, schemas
 from pickmetrics.cli import main
+from pickmetrics.errors import ForeignContentError
 from pickmetrics.operators.kpis import hourly_kpis
 from pickmetrics.sources.versioned import VersionNote
 from pickmetrics.streaming import containers, detail, history, sessions, throughput
 from pickmetrics.streaming.feed import Feed, await_all
 from tests.builders import article, history_row, pick, table, values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from tests.odd_tables import odd_rows
 
 
@@ -71,6 +73,16 @@ def scan(moment, **changes):
     return pick(**packed, **changes)
 
 
+def set_back_the_clock(spark, logged_batch):
+    """Changes the time that a checkpoint has logged for a batch to one long before the others."""
+    entry, changes = re.subn(r'(?<="batchTimestampMs":)\d+', "1000", Path(logged_batch).read_text())
+    assert changes == 1
+    path = spark._jvm.org.apache.hadoop.fs.Path(logged_batch)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    stream.write(entry.encode())
+    stream.close()
+
+
 def run_command(feed, name, **paths):
     options = {"landing": feed.path, "checkpoint": feed.checkpoint, **paths}
     assert main([name, *(f"--{option}={path}" for option, path in options.items())]) == 0
@@ -80,15 +92,18 @@ def test_the_detail_table_equals_the_batch_result(
     spark, odd_dir, feed, land, shuffled_picks, tmp_path
 ):
     folder, path = DataFolder(spark, odd_dir), str(tmp_path / "detail")
-    salted = Settings(best_sellers=("001",))
     for portions in (shuffled_picks[:2], shuffled_picks[1:]):
         for portion in portions:
             land(portion)
-        await_all(detail.start_detail_table(feed, folder.articles, folder.lookup, path, salted))
+        await_all(detail.start_detail_table(feed, folder.articles, folder.lookup, path))
     assert_same_rows(detail.read_detail_table(spark, path), folder.detail(with_tours=True))
 
+    forgetful = replace(feed, checkpoint=str(tmp_path / "other"))
+    with pytest.raises(ForeignContentError, match="another checkpoint"):
+        detail.start_detail_table(forgetful, folder.articles, None, path)
+
 
-def test_hourly_history_equals_the_batch_result_despite_a_repeated_batch(
+def test_hourly_history_equals_the_batch_result_despite_a_repeated_batch_with_an_earlier_time(
     spark, odd_dir, feed, land, shuffled_picks, fail_after_saving, tmp_path
 ):
     folder, store = DataFolder(spark, odd_dir), HistoryStore(spark, str(tmp_path / "history"))
@@ -100,12 +115,13 @@ def test_hourly_history_equals_the_batch_result_despite_a_repeated_batch(
     await_all(start())
     land(shuffled_picks[2])
     fail_after_saving(start)
+    set_back_the_clock(spark, f"{feed.checkpoint}/hourly/offsets/1")
     land(shuffled_picks[1] + shuffled_picks[0])
     await_all(start())
     assert_same_rows(store.read(), hourly_kpis(folder.detail(with_tours=True)))
 
 
-def test_copies_are_dropped_before_they_reach_the_state(spark, feed, land, tmp_path):
+def test_a_flood_of_copies_gives_one_position_and_one_entry_of_state(spark, feed, land, tmp_path):
     land([pick()] * 50_000 + [pick(rack=None), pick(rack="")])
     articles, path = table(spark, schemas.ARTICLES, [article()]), str(tmp_path / "detail")
     query = detail.start_detail_table(feed, articles, None, path)
@@ -113,7 +129,23 @@ def test_copies_are_dropped_before_they_reach_the_state(spark, feed, land, tmp_p
 
     assert values(detail.read_detail_table(spark, path), "rack") == ["", "", "001"]
     (state,) = query.recentProgress[0].stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert state.numRowsUpdated == 3
+
+
+def test_an_article_that_turns_hot_in_a_later_batch_is_split(
+    spark, feed, land, nothing_fits_a_broadcast, configure
+):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    articles = table(spark, schemas.ARTICLES, [article(article_id=str(n)) for n in range(600)])
+    is_split = []
+
+    def note_plan(positions, _):
+        is_split.append("skew=true" in final_plan(positions))
+
+    for hot_rows in (0, 3_000):
+        land(pick(article_id=str(n % 600 if n >= hot_rows else 7), order_id=str(n)) for n in range(6_000))
+        await_all(detail.on_new_positions(feed, "plans", note_plan, articles))
+    assert is_split == [False, True]
 
 
 def test_the_pick_streams_run_from_the_command_line(spark, feed, land, tmp_path):
@@ -141,6 +173,18 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, feed, land, tmp_pat
     assert stored == [(8, 7, None), (9, 1, 1.0)]
 
 
+def test_an_update_of_one_hour_leaves_the_files_of_other_days_untouched(spark, feed, land, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    store.upsert(table(spark, schemas.HISTORY, [history_row(date(2024, 3, day)) for day in (4, 5, 6)]))
+    before = set(store.read().inputFiles())
+    land([history_row(hour=9, batch_seq=1, row_no=1)], schemas.HISTORY_UPDATES)
+    await_all(history.start_history_upsert(feed, store))
+
+    written = spark.read.parquet(*set(store.read().inputFiles()) ^ before)
+    assert values(written, "pick_date") == [date(2024, 3, 5)] * 2
+    assert store.read().count() == 4
+
+
 def test_alerts_are_raised_updated_and_withdrawn_while_the_job_runs(spark, feed, land, tmp_path):
     path, articles = str(tmp_path / "alerts"), table(spark, schemas.ARTICLES, [article()])
     query = containers.start_overfull_alerts(replace(feed, interval="0 seconds"), articles, path)
