@@ -9,6 +9,7 @@ within one chunk of edges, so graphs whose links join nearby ids need only a few
 
 import sys
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.operators.skew import attach
-from pickmetrics.workspace import materialize
+from pickmetrics.workspace import materialize, rolling_table, temporary_table
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,23 +33,23 @@ def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_
 
     ``links`` has two text columns, the ends of an edge. Links of a node to itself are ignored.
     """
-    edges = materialize(links.toDF("a", "b").where("a != b"), "edges")
-    renamings = []
-    while not edges.isEmpty():
-        names = materialize(_new_names(edges, len(renamings), batches_per_chunk), "names")
-        renamings.append(names)
-        edges = materialize(_contract(edges, names), "edges")
-    if not renamings:
-        return edges.toDF("node", "component")
-
-    # Working backwards keeps every join as small as the pass it belongs to.
-    components = renamings.pop()
-    for names in reversed(renamings):
-        later = components.toDF("component", "final")
-        resolved = attach(names, later, ["component"], "left")
-        final = F.coalesce("final", "component").alias("component")
-        components = materialize(resolved.select("node", final), "components")
-    return components
+    with ExitStack() as tables:
+        save, renamings = tables.enter_context(rolling_table("graph")), []
+        edges = save(links.toDF("a", "b").where("a != b"))
+        while not edges.isEmpty():
+            names = _new_names(edges, len(renamings), batches_per_chunk)
+            renamings.append(tables.enter_context(temporary_table(names, "names")))
+            edges = save(_contract(edges, renamings[-1]))
+
+        # Working backwards keeps every join as small as the pass it belongs to.
+        components = renamings.pop() if renamings else edges.toDF("node", "component")
+        while renamings:
+            later = components.toDF("component", "final")
+            resolved = attach(renamings.pop(), later, ["component"], "left")
+            components = resolved.select("node", F.coalesce("final", "component").alias("component"))
+            if renamings:
+                components = save(components)
+        return materialize(components, "components")
 
 
 def _new_names(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:

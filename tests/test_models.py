@@ -34,7 +34,9 @@ def detail(spark, sample_dir):
     return materialize(DataFolder(spark, sample_dir).detail(with_tours=True), "detail")
 
 
-def test_the_forecast_beats_a_flat_one_without_seeing_the_week(detail):
+@pytest.mark.parametrize(("scale", "share_of_error"), [("sf0.01", 0.8), ("sf0.1", 0.5)])
+def test_the_forecast_beats_a_flat_one_without_seeing_the_week(spark, data_root, scale, share_of_error):
+    detail = materialize(DataFolder(spark, str(data_root / scale)).detail(), "detail")
     timed = detail.where("pick_hour <= 23")
     past = timed.where(F.col("pick_date") < FORECAST_FROM)
     per_area, days = Counter(values(past, "area")), len(set(values(past, "pick_date")))
@@ -44,7 +46,7 @@ def test_the_forecast_beats_a_flat_one_without_seeing_the_week(detail):
     assert len({row[:3] for row in rows}) == len(rows) == 7 * 24 * len(per_area)
     assert sum(row.actual for row in rows) == timed.count() - per_area.total()
     flat_error = sum((row.actual - per_area[row.area] / 24 / days) ** 2 for row in rows)
-    assert sum((row.actual - row.predicted) ** 2 for row in rows) < 0.8 * flat_error
+    assert sum((row.actual - row.predicted) ** 2 for row in rows) < share_of_error * flat_error
     blind = forecast_hourly_positions(past.repartition(3), FORECAST_FROM)
     assert_same_rows(blind.drop("actual"), forecast.drop("actual"))
 
@@ -178,7 +180,9 @@ def test_swaps_save_what_they_promise_even_if_only_some_are_made(detail):
         return slots
 
     proposed, at_first = propose_article_slotting(detail).collect(), visits(layout)
-    for wave in (1, 2, 3):
+    waves = sorted({swap.wave for swap in proposed})
+    assert len(waves) > 8
+    for wave in waves:
         swaps = [swap for swap in proposed if swap.wave == wave]
         after(swaps[::2])
         layout = after(swaps)
