@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pickmetrics.audits.exports import control_totals
 from pickmetrics.functions.measures import tour_prefix
 from pickmetrics.operators.queries import REPORT_DAY
-from pickmetrics.operators.report import standard_report
+from pickmetrics.operators.report import daily_report
 from pickmetrics.operators.tours import usable_tours
 from pickmetrics.sources.history_text import import_history_lines, load_history, save_history
 from pickmetrics.sources.reports import ReportArchive
@@ -43,9 +43,9 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_bundle(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Control totals of the four tables of all days, exported as one bundle under a day's stamp."""
+    """Control totals of one day's four tables, exported as a bundle and read back."""
     folder = DataFolder(spark, data_dir)
     archive = ReportArchive(spark, scratch_path(spark, "reports"))
-    with temporary_table(folder.detail(with_tours=True), "detail") as detail:
-        archive.export_day(day, standard_report(detail, folder.history()))
+    with temporary_table(folder.sources().checked().between(day, day).detail(), "detail") as detail:
+        archive.export_day(day, {"detail": detail, **daily_report(detail, folder.history(), day)})
     return control_totals(archive.read_report(day))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,10 +73,8 @@ class ReportArchive:
 
         def write(name: str, table: DataFrame) -> None:
             stamped = table.withColumn("report_stamp", report_stamp(F.col("pick_date")))
-            stamped = stamped.where(F.col("report_stamp").isin(stamps))
-            self._overwrite_days(stamped, name)
+            with_rows = self._overwrite_days(stamped.where(F.col("report_stamp").isin(stamps)), name)
             # A day without rows gets just a header, so that nothing of an earlier export remains.
-            with_rows = {row[0] for row in stamped.select("report_stamp").distinct().collect()}
             for stamp in sorted(stamps - with_rows):
                 save_in_place(self.spark, text_writer(table.limit(0)), self.path_of(stamp, name))
 
@@ -120,13 +118,16 @@ class ReportArchive:
         note = VersionNote(self._root)
         note.publish(finished=sorted({*note.content["finished"], *stamps}))
 
-    def _overwrite_days(self, stamped: DataFrame, name: str) -> None:
-        """Replace one table's folder in the report of each day that has rows."""
+    def _overwrite_days(self, stamped: DataFrame, name: str) -> set[str]:
+        """Replace one table's folder in the report of each day that has rows, and name those days."""
         if name in ROW_ORDER:
             arranged = sort_report(stamped, name, "report_stamp")
         else:
             arranged = stamped.hint("rebalance", "report_stamp")
+        written = Observation()
+        arranged = arranged.observe(written, F.collect_set("report_stamp").alias("stamps"))
         writer = text_writer(arranged.withColumn("report_table", F.lit(name)))
         writer.partitionBy(*_FOLDER_COLUMNS.names).save(
             self._root.path, mode="overwrite", partitionOverwriteMode="dynamic"
         )
+        return set(written.get["stamps"])
