@@ -70,5 +70,19 @@ def export_inventory(tables: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def delivery_inventory(picks: DataFrame) -> DataFrame:
+    """Control figures per ``delivery`` and ``pick_date``, to hold against those of the sender."""
+    fields = schemas.BOOKED_PICKS.fields
+    nulls = [F.isnull(field.name).cast("int") for field in fields]
+    texts = [F.coalesce(F.length(f.name), F.lit(0)) for f in fields if f.dataType == schemas.TEXT]
+    return picks.groupBy("delivery", "pick_date").agg(
+        F.count("*").alias("pick_rows"),
+        F.sum(reduce(add, nulls)).alias("null_cells"),
+        F.sum(reduce(add, texts)).alias("text_chars"),
+        total(finite(F.col("quantity"))).alias("quantity_total"),
+        F.max("booked_at").alias("last_booked_at"),
+    )
+
+
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)

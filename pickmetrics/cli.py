@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -16,13 +17,14 @@ from pickmetrics import schemas
 from pickmetrics.catalog import QUERIES
 from pickmetrics.errors import PickMetricsError
 from pickmetrics.functions.periods import report_day_for
-from pickmetrics.plans import archives, backfill, daily, late_days, multi_site, quarantine
+from pickmetrics.plans import archives, backfill, daily, ingest, late_days, multi_site, quarantine
 from pickmetrics.session import build_session
 from pickmetrics.settings import Settings
 from pickmetrics.sources import history_text, tables
 from pickmetrics.sources.database import Database, fetch_articles, fetch_picks
 from pickmetrics.sources.history_store import HistoryStore
 from pickmetrics.sources.reports import ReportArchive
+from pickmetrics.sources.versioned import TableLayout, VersionedTable
 from pickmetrics.streaming import containers, detail, history, sessions, throughput
 from pickmetrics.streaming.feed import Feed, await_all
 
@@ -45,6 +47,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "rejects": {"help": "folder for the rows that are set aside"},
     "input": {"help": "path of the table to take in"},
     "lines": {"help": "path of the old semicolon-separated history files"},
+    "header": {"help": "how the header lines of those files begin, such as 'von;bis;'"},
+    "deliveries": {"nargs": "+", "help": "paths of the deliveries, each known by its last name"},
+    "one-row-per-line": {
+        "action": "store_true",
+        "help": "no field of the picks' text files has a line break, so they can be read in parts",
+    },
+    "table": {"help": "folder of the history store or of a stream's alerts, sessions or counts"},
     "landing": {"help": "folder in which the stream's Parquet files land"},
     "checkpoint": {"help": "shared folder in which the stream keeps its progress"},
     "interval": {"help": "time between batches, such as '1 minute'; else end when caught up"},
@@ -74,7 +83,7 @@ class Commands:
         """Update the history with one day, and export that day's report."""
         day = self.args.report_day or report_day_for(self.args.run_date)
         outputs = self.store, self._archive()
-        daily.publish_day(self._sources(), day, *outputs, self.settings, self.args.extended)
+        daily.publish_day(self._sources(day), day, *outputs, self.settings, self.args.extended)
 
     def backfill(self) -> None:
         """Recompute the history of a range of days."""
@@ -88,29 +97,35 @@ class Commands:
 
     def export_reports(self) -> None:
         """Export the report of every day that has picks, leaving the history as it is."""
-        sources = self._sources().between(*self._days())
-        backfill.export_reports(sources, self.store.read(), self._archive(), self.settings)
+        backfill.export_reports(self._sources(), self.store.read(), self._archive(), self.settings)
 
     def late_days(self) -> None:
         """Recompute the days that received picks since the last run."""
-        times = self.args.since, self.args.now
+        times = self.args.now, self.args.since
         late_days.rerun_late_days(self._sources(), self.store, *times, self.settings)
 
     def all_sites(self) -> None:
         """Update the history and the KPI tables of every site."""
         self.settings = replace(self.settings, all_sites=True)
-        sources = self._sources().between(*self._days())
-        multi_site.run_all_sites(sources, self.store, self.args.output, self.settings)
+        multi_site.run_all_sites(self._sources(), self.store, self.args.output, self.settings)
 
     def quarantine(self) -> None:
-        """Separate accepted picks from excluded ones, into two new folders."""
-        picks = tables.read_picks(self.spark, self.args.picks)
-        quarantine.quarantine_picks(picks, self.args.output, self.args.rejects, self.settings)
+        """Separate accepted picks from excluded ones, into two tables in a new folder."""
+        picks = tables.read_picks(self.spark, self.args.picks, self.args.one_row_per_line)
+        quarantine.quarantine_picks(picks, self.args.output, self.settings)
+
+    def ingest(self) -> None:
+        """Load delivered text exports of picks into a table by day, each delivery once."""
+        named = {posixpath.basename(path.rstrip("/")): path for path in self.args.deliveries}
+        if len(named) < len(set(self.args.deliveries)):
+            raise PickMetricsError("two deliveries have the same name")
+        ingest.ingest_deliveries(self.spark, named, self.args.output, self.args.one_row_per_line)
 
     def migrate(self) -> None:
-        """Move a history log and old text files into the history store."""
-        logged = tables.read_history_log(self.spark, self.args.input)
-        archives.migrate_history(logged, self.args.lines, self.store, self.args.rejects)
+        """Move a saved history or a history log, and old text files, into the history store."""
+        args = self.args
+        saved = history_text.import_saved_history(self.spark, args.input, args.rejects)
+        archives.migrate_history(saved, args.lines, self.store, args.rejects, args.header)
 
     def merge_updates(self) -> None:
         """Merge batches of hourly rows into the history store."""
@@ -127,6 +142,12 @@ class Commands:
         """Save a copy of the history as a .csv or .parquet folder."""
         history_text.save_history(self.store.read(), self.args.output)
 
+    def superseded(self) -> None:
+        """Print the folders that a table no longer uses, for a retention policy to clear away."""
+        table = VersionedTable(self.spark, self.args.table, TableLayout(schemas.layout()))
+        for folder in table.superseded_folders():
+            print(folder)
+
     def query(self) -> None:
         """Run a report table, audit, analysis or model, and save the result or show its start."""
         result = QUERIES[self.args.name](self.spark, self.args.data)
@@ -174,13 +195,14 @@ class Commands:
         articles = tables.read_articles(self.spark, self.args.articles)
         return articles, tables.read_lookup(self.spark, self.args.lookup)
 
-    def _sources(self) -> tables.Sources:
-        args = self.args
+    def _sources(self, day: date | None = None) -> tables.Sources:
+        args, days = self.args, (day, day) if day else self._days()
         if args.database is None:
-            return tables.Sources.from_files(self.spark, args.picks, args.articles, args.lookup)
+            paths = args.picks, args.articles, args.lookup
+            return tables.Sources.from_files(self.spark, *paths, args.one_row_per_line).between(*days)
         database = Database(picks_table=args.picks, articles_table=args.articles, **args.database)
         return tables.Sources(
-            fetch_picks(self.spark, database, settings=self.settings),
+            fetch_picks(self.spark, database, *days, self.settings),
             fetch_articles(self.spark, database, self.settings),
             tables.read_lookup(self.spark, args.lookup),
         )
@@ -198,13 +220,15 @@ _USAGE: dict[Callable[[Commands], None], tuple[str, str]] = {
         "picks articles history reports",
         "lookup database first-day last-day",
     ),
-    Commands.late_days: ("picks articles history", "lookup database since now"),
+    Commands.late_days: ("now picks articles history", "lookup database since"),
     Commands.all_sites: ("picks articles history output", "lookup database first-day last-day"),
-    Commands.quarantine: ("picks output rejects", ""),
-    Commands.migrate: ("history rejects", "input lines"),
+    Commands.quarantine: ("picks output", ""),
+    Commands.ingest: ("deliveries output", "one-row-per-line"),
+    Commands.migrate: ("history rejects", "input lines header"),
     Commands.merge_updates: ("input history", ""),
     Commands.rebuild: ("input history", "lookup"),
     Commands.save_history: ("history output", ""),
+    Commands.superseded: ("table", ""),
     Commands.stream_detail: ("landing checkpoint articles output", "lookup interval"),
     Commands.stream_history: ("landing checkpoint articles history", "lookup interval"),
     Commands.stream_updates: ("landing checkpoint history", "interval"),
@@ -226,6 +250,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        if "picks" in required:
+            optional += " one-row-per-line"
         for option in optional.split() + ([] if run is Commands.query else ["settings"]):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

@@ -7,21 +7,36 @@ from pickmetrics import schemas
 from pickmetrics.operators.enrich import enrich_positions
 from pickmetrics.operators.kpis import hourly_kpis
 from pickmetrics.operators.normalize import normalize_positions
+from pickmetrics.operators.tours import checked_lookup
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.history_store import HistoryStore
-from pickmetrics.sources.history_text import import_history_lines
+from pickmetrics.sources.history_text import import_history_lines, import_saved_history
 from pickmetrics.workspace import materialize
 
 
+def restore_history(saved_path: str | None, store: HistoryStore, rejects_path: str) -> None:
+    """Fill the store from a saved history, so that the daily job can go on from it.
+
+    An absent save counts as empty, and rows without an id are set aside at ``rejects_path``. Rows
+    that the store already has are kept, so restoring again changes nothing.
+    """
+    store.adopt(import_saved_history(store.spark, saved_path, rejects_path))
+
+
 def migrate_history(
-    log: DataFrame, lines_path: str | None, store: HistoryStore, rejects_path: str
+    log: DataFrame,
+    lines_path: str | None,
+    store: HistoryStore,
+    rejects_path: str,
+    header: str | None = None,
 ) -> None:
     """Move a history log and the old text history into the store, one row per id.
 
     The log outranks the text, and a later line an earlier one. Rows that the store already has are
-    kept, so migrating again changes nothing. Unusable lines are saved at ``rejects_path``.
+    kept, so migrating again changes nothing. Unusable lines are saved at ``rejects_path``, except
+    those that begin with ``header``.
     """
-    parsed = import_history_lines(store.spark, lines_path, rejects_path)
+    parsed = import_history_lines(store.spark, lines_path, rejects_path, header)
     usable = parsed.where(F.col("verdict") == "ok").withColumnRenamed("line_no", "row_no")
     store.adopt(log.select(*schemas.HISTORY_LOG.names), usable.drop("verdict"))
 
@@ -39,7 +54,7 @@ def rebuild_from_sheets(
     """
     optional = [name for name in schemas.POSITIONS.names if name not in ("pick_date", "pick_hour")]
     positions = schemas.conform(normalize_positions(sheets), schemas.POSITIONS, "sheets", optional)
-    detail = enrich_positions(positions.dropna(subset="pick_date"), lookup, settings)
+    detail = enrich_positions(positions.dropna(subset="pick_date"), checked_lookup(lookup), settings)
     hourly = materialize(hourly_kpis(detail, settings=settings), "hourly")
 
     before = store.read().select("history_id", F.lit(True).alias("replaced"))

@@ -28,8 +28,8 @@ def booking_time_reached(store: HistoryStore) -> datetime | None:
 def rerun_late_days(
     sources: Sources,
     store: HistoryStore,
+    now: datetime,
     seen_before: datetime | None = None,
-    now: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replace the history of every day that has an accepted pick booked since the last run.
@@ -37,10 +37,10 @@ def rerun_late_days(
     The booking time reached is recorded in the same step as the rows, so a stop cannot lose a day.
 
     Args:
+        now: The source's present time. No later time is recorded, so a pick with a booking time in
+            the future cannot hide those that arrive until then.
         seen_before: The last run saw the picks booked before this time. It defaults to the time
             that run recorded; if there is none, every day with a booking time is recomputed.
-        now: The source's present time. If given, no later time is recorded, so a pick with a
-            booking time in the future cannot hide those that arrive until then.
 
     Returns:
         The replaced rows as they are stored, with the ``positions_added`` to each hour.
@@ -51,14 +51,14 @@ def rerun_late_days(
     late = accepted_picks(sources.picks.where(is_late), settings)
     last_bookings = dict(late.groupBy("date_packed").agg(F.max("booked_at")).collect())
     log.info("%d days have picks booked since %s", len(last_bookings), seen_before)
-    reached = seen_before
+    reached = min(seen_before, now)
     if last_bookings:
         tick = datetime.resolution
-        reached = min(max(last_bookings.values()), (now or datetime.max) - tick) + tick
+        reached = min(max(last_bookings.values()), now - tick) + tick
 
     picks = sources.picks.where(F.col("date_packed").isin(list(last_bookings)))
     lines = booked_pick_lines(picks, settings)
-    enriched = enrich_pick_lines(lines, sources.articles, sources.lookup, settings)
+    enriched = enrich_pick_lines(lines, sources.articles, sources.checked().lookup, settings)
     narrow = enriched.select(*HOUR_KEYS, *KPI_INPUTS, is_late.alias("is_late"))
     with temporary_table(narrow, "detail") as detail:
         added = detail.where("is_late").groupBy(*HOUR_KEYS).count()

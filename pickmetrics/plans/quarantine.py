@@ -1,15 +1,16 @@
 """Separation of the raw picks that are reported from those that are not."""
 
-from functools import partial
+import posixpath
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickmetrics.concurrency import side_by_side
+from pickmetrics.errors import ForeignContentError
+from pickmetrics.files import Location, is_present
 from pickmetrics.operators.extract import acceptance_rules
 from pickmetrics.settings import DEFAULTS, Settings
 
-ACCEPTED = "accepted"
+ACCEPTED, EXCLUDED = "accepted", "excluded"
 
 
 def judge_picks(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,27 +20,33 @@ def judge_picks(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return picks.withColumn("verdict", F.coalesce(*failures, F.lit(ACCEPTED)))
 
 
-def quarantine_picks(
-    picks: DataFrame, accepted_path: str, quarantine_path: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Save the accepted picks as one new table, and all others with their verdict as another.
+def quarantine_picks(picks: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Save the picks with their verdicts as two tables in a new folder, in one pass.
+
+    The tables are ``<root>/outcome=accepted`` and ``<root>/outcome=excluded``. The folder appears
+    only once both are whole, so a stopped job can simply be started again.
 
     Returns:
         The rows per booking day and verdict in the saved tables, and their share of that day.
     """
     spark = picks.sparkSession
+    taken = ForeignContentError(f"{root} exists already")
+    if is_present(spark, root):
+        raise taken
+    outcome = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise(EXCLUDED)
     judged = judge_picks(picks, settings)
-    is_accepted = F.col("verdict") == ACCEPTED
-    saves = [
-        partial(judged.where(is_accepted).drop("verdict").write.parquet, accepted_path),
-        partial(judged.where(~is_accepted).write.parquet, quarantine_path),
-    ]
-    side_by_side(spark, saves)
-
-    saved = spark.read.schema(judged.schema).parquet(accepted_path, quarantine_path)
-    counts = saved.groupBy(
-        F.col("booked_at").cast("date").alias("booked_day"),
-        F.coalesce("verdict", F.lit(ACCEPTED)).alias("verdict"),
-    ).agg(F.count("*").alias("pick_rows"))
+    parent = Location(spark, posixpath.dirname(root.rstrip("/")) or ".")
+    with parent.temporary_folder("_draft") as folder:
+        draft = Location(spark, folder)
+        judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(draft.join("picks"))
+        tables = [f"outcome={name}" for name in (ACCEPTED, EXCLUDED)]
+        for empty in set(tables) - set(draft.names("picks")):
+            judged.limit(0).write.parquet(draft.join("picks", empty))
+        if not draft.move_unless_taken("picks", root):
+            raise taken
+
+    saved = spark.read.schema(judged.schema).parquet(root)
+    booked_day = F.col("booked_at").cast("date").alias("booked_day")
+    counts = saved.groupBy(booked_day, "verdict").agg(F.count("*").alias("pick_rows"))
     day_rows = F.sum("pick_rows").over(Window.partitionBy("booked_day"))
     return counts.withColumn("day_share", F.col("pick_rows") / day_rows)

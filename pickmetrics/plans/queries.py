@@ -22,6 +22,7 @@ from pickmetrics.workspace import scratch_path
 # The dates that the rehearsals use unless they are given others.
 RUN_DATE = REPORT_DAY + timedelta(days=1)
 LAST_RUN = datetime.combine(RUN_DATE, time.min)
+NOW = datetime(2024, 3, 11)
 FIRST_DAY = date(2023, 12, 11)
 LAST_DAY = date(2024, 3, 10)
 
@@ -91,10 +92,12 @@ def backfill_comparisons(
     return archive.read("comparison").select(*schemas.COMPARISON.names)
 
 
-def rerun_late_days(spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN) -> DataFrame:
+def rerun_late_days(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, last_run: datetime = LAST_RUN
+) -> DataFrame:
     """The replaced history rows of the days that received picks since the last run."""
     folder = DataFolder(spark, data_dir)
-    return late_days.rerun_late_days(folder.sources(), rehearsal_store(folder), last_run)
+    return late_days.rerun_late_days(folder.sources(), rehearsal_store(folder), now, last_run)
 
 
 def multi_site_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +123,8 @@ def rebuild_history_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame
 
 def quarantine_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per booking day and verdict, after separating accepted picks from excluded ones."""
-    accepted, excluded = scratch_path(spark, "accepted"), scratch_path(spark, "quarantine")
-    return quarantine.quarantine_picks(DataFolder(spark, data_dir).picks, accepted, excluded)
+    picks = DataFolder(spark, data_dir).picks
+    return quarantine.quarantine_picks(picks, scratch_path(spark, "judged-picks"))
 
 
 def _new_archive(spark: SparkSession) -> ReportArchive:

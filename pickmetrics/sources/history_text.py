@@ -11,15 +11,38 @@ from pyspark.sql import functions as F
 
 from pickmetrics import schemas
 from pickmetrics.files import format_of, is_present
-from pickmetrics.functions.parsing import null_if_blank, to_iso_date, to_number, to_whole_number
+from pickmetrics.functions.parsing import (
+    blank_if_null,
+    null_if_blank,
+    to_iso_date,
+    to_number,
+    to_whole_number,
+)
 from pickmetrics.operators.skew import running_sums
-from pickmetrics.sources.delimited import exact_text_reader, text_writer
+from pickmetrics.sources.delimited import first_line, read_cells, text_writer
 from pickmetrics.sources.tables import TABLE_FORMATS, empty_table, read_table, save_in_place
 from pickmetrics.workspace import temporary_table
 
 SEPARATOR = ";"
 # The fields of a history line, in file order.
 LINE_FIELDS = ("hour_from", "hour_to", *schemas.HOURLY_KPIS, "pick_date", "segment", "history_id")
+# What the same fields are called in history files with German headers.
+GERMAN_FIELDS = (
+    "von",
+    "bis",
+    "Vol/POS",
+    "Picks/POS",
+    "POS pro Komm.liste",
+    "POS/Haltepunkt",
+    "Volumenauslastung",
+    "Anteil BE ungleich OVE",
+    "Großkunden",
+    "Pendel",
+    "Nachzügler",
+    "KOMMDATUM",
+    "Bereich",
+    "HIST_ID",
+)
 
 _PARSERS = {
     schemas.TEXT: null_if_blank,
@@ -40,15 +63,27 @@ def save_history(history: DataFrame, path: str) -> None:
         save_in_place(history.sparkSession, writer, path)
 
 
-def load_history(spark: SparkSession, path: str) -> DataFrame:
+def load_history(spark: SparkSession, path: str | None) -> DataFrame:
     """Load what :func:`save_history` saved. An absent path gives an empty table."""
+    return load_history_log(spark, path).drop("row_no")
+
+
+def load_history_log(spark: SparkSession, path: str | None) -> DataFrame:
+    """A saved history or a history log, as a log. An absent path gives an empty table.
+
+    Columns are matched by their English or German names, and text is split at semicolons if its
+    header has any, else at commas. Rows without a ``row_no`` are numbered in their file's order.
+    """
     if not is_present(spark, path):
-        return empty_table(spark, schemas.HISTORY)
+        return empty_table(spark, schemas.HISTORY_LOG)
     if format_of(path, TABLE_FORMATS) == "parquet":
-        return read_table(spark, path, schemas.HISTORY)
-    in_file_order = schemas.layout(**{name: schemas.HISTORY[name].dataType for name in LINE_FIELDS})
-    rows = exact_text_reader(spark, SEPARATOR).schema(in_file_order).load(path)
-    return rows.select(*schemas.HISTORY.names)
+        stored = spark.read.parquet(path)
+    else:
+        stored = read_cells(spark, path, SEPARATOR if SEPARATOR in first_line(spark, path) else ",")
+    english = dict(zip(GERMAN_FIELDS, LINE_FIELDS))
+    stored = stored.toDF(*(english.get(name, name) for name in stored.columns))
+    log = schemas.conform(stored, schemas.HISTORY_LOG, path, optional=["row_no"])
+    return log.withColumn("row_no", F.coalesce("row_no", F.monotonically_increasing_id()))
 
 
 def read_history_lines(spark: SparkSession, path: str | None) -> DataFrame:
@@ -71,14 +106,16 @@ def read_history_lines(spark: SparkSession, path: str | None) -> DataFrame:
     return running_sums(lines, [], order, {"line_no": F.lit(1)}).select("line_no", "line_text")
 
 
-def parse_history_lines(lines: DataFrame) -> DataFrame:
+def parse_history_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Add a ``verdict`` and the typed history columns to each line but headers and empty ones.
 
     The verdict is 'bad_field_count', 'no_id' or 'ok'. A value that cannot be read becomes null and
-    does not spoil its line.
+    does not spoil its line. ``header`` is how the header lines of still older files begin.
     """
     text, fields = F.col("line_text"), F.col("fields")
     content = lines.where((text != "") & ~text.startswith(LINE_FIELDS[0] + SEPARATOR))
+    if header:
+        content = content.where(~text.startswith(header))
     split = content.withColumn("fields", F.split(text, SEPARATOR)).withColumn(
         "fields", F.when(F.size(fields) == len(LINE_FIELDS), fields)
     )
@@ -94,14 +131,29 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     return split.select("line_no", "line_text", verdict.alias("verdict"), *typed)
 
 
-def import_history_lines(spark: SparkSession, path: str | None, rejects_path: str) -> DataFrame:
+def import_history_lines(
+    spark: SparkSession, path: str | None, rejects_path: str, header: str | None = None
+) -> DataFrame:
     """Parse old history files, setting the lines that are not 'ok' aside with text and verdict.
 
     They are added to the table at ``rejects_path``, unless an earlier import has put them there.
     """
-    parsed = parse_history_lines(read_history_lines(spark, path))
-    rejects = parsed.where(F.col("verdict") != "ok").select("line_no", "line_text", "verdict")
-    if is_present(spark, rejects_path):
-        rejects = rejects.subtract(spark.read.schema(rejects.schema).parquet(rejects_path))
-    rejects.write.parquet(rejects_path, mode="append")
+    parsed = parse_history_lines(read_history_lines(spark, path), header)
+    _set_aside(parsed.where(F.col("verdict") != "ok"), rejects_path)
     return parsed.drop("line_text")
+
+
+def import_saved_history(spark: SparkSession, path: str | None, rejects_path: str) -> DataFrame:
+    """The rows of :func:`load_history_log` that have an id. The others are set aside as lines."""
+    log = load_history_log(spark, path)
+    line = F.concat_ws(SEPARATOR, *(blank_if_null(F.col(name)) for name in LINE_FIELDS))
+    as_lines = {"line_no": F.col("row_no"), "line_text": line, "verdict": F.lit("no_id")}
+    _set_aside(log.where(F.isnull("history_id")).withColumns(as_lines), rejects_path)
+    return log.dropna(subset="history_id")
+
+
+def _set_aside(lines: DataFrame, path: str) -> None:
+    rejects = lines.select("line_no", "line_text", "verdict")
+    if is_present(lines.sparkSession, path):
+        rejects = rejects.subtract(lines.sparkSession.read.schema(rejects.schema).parquet(path))
+    rejects.write.parquet(path, mode="append")

@@ -10,12 +10,13 @@ from pickmetrics import DataFolder, HistoryStore, ReportArchive, run_daily, sche
 from pickmetrics.cli import main
 from pickmetrics.definitions import sql_for
 from pickmetrics.errors import UnfinishedReportError
+from pickmetrics.files import Location
 from pickmetrics.plans.backfill import backfill_comparisons, backfill_history
 from pickmetrics.plans.daily import publish_day
 from pickmetrics.plans.late_days import booking_time_reached, rerun_late_days
 from pickmetrics.plans.multi_site import read_site_table, run_all_sites
 from pickmetrics.sources import reports
-from pickmetrics.sources.history_text import load_history
+from pickmetrics.sources.history_text import GERMAN_FIELDS, load_history
 from tests.builders import DAY, pick, sources, values
 from tests.comparing import assert_same_rows, run_sql
 
@@ -112,19 +113,28 @@ def test_a_reversed_range_is_refused(folder, store):
 
 
 def test_a_late_rerun_goes_on_where_the_last_one_ended(spark, store):
-    booked = datetime(2024, 3, 7, 12)
+    booked, now = datetime(2024, 3, 7, 12), datetime(2024, 3, 9)
     picks = [pick(), pick(booked_at=booked), pick(date_packed=20240304, booked_at=booked)]
-    first = rerun_late_days(sources(spark, picks), store, datetime(2024, 3, 6))
+    first = rerun_late_days(sources(spark, picks), store, now, datetime(2024, 3, 6))
     added = values(first.where("hour_from = 8"), "pick_date", "positions_added")
     assert added == [(date(2024, 3, 4), 1), (DAY, 0)]
-    assert rerun_late_days(sources(spark, picks), store).count() == 0
+    assert rerun_late_days(sources(spark, picks), store, now).count() == 0
 
-    now = datetime(2024, 3, 9)
     picks.append(pick(rack="002", booked_at=datetime(2099, 1, 1)))
-    third = rerun_late_days(sources(spark, picks), store, now=now)
+    third = rerun_late_days(sources(spark, picks), store, now)
     assert values(third.where("hour_from = 8"), "positions_per_list", "positions_added") == [(2, 1)]
     assert booking_time_reached(store) == now
 
+    picks.append(pick(date_packed=20240301, booked_at=datetime(2024, 3, 9, 6)))
+    fourth = rerun_late_days(sources(spark, picks), store, datetime(2024, 3, 10))
+    assert date(2024, 3, 1) in values(fourth, "pick_date")
+
+
+def test_a_late_rerun_needs_the_present_time(command, capsys):
+    with pytest.raises(SystemExit):
+        command("late-days $inputs --history $out/history")
+    assert "required: --now" in capsys.readouterr().err
+
 
 def test_site_tables_keep_what_a_later_run_does_not_cover(spark, store, tmp_path):
     root = str(tmp_path / "tables")
@@ -149,19 +159,22 @@ def test_daily_command(command, folder, store, archive):
     assert archive.finished() == ["20240305"]
 
 
-def test_range_commands_take_a_settings_file(spark, command, store, archive, tmp_path):
-    (tmp_path / "settings.json").write_text(json.dumps({"last_hour": 23, "best_sellers": ["001"]}))
+def test_range_commands_take_a_settings_file(spark, command, store, archive, tmp_path, caplog):
+    (tmp_path / "settings.json").write_text(json.dumps({"last_hour": 23}))
     common = "$inputs --first-day 2024-03-03 --last-day 2024-03-04 --history $out/history"
-    assert command(f"backfill {common} --settings $out/settings.json") == 0
+    lookup = "--lookup $data/tour_lookup.parquet"
+    assert command(f"backfill {common} {lookup} --settings $out/settings.json") == 0
     assert store.read().count() == 48
-    assert command(f"export-reports {common} --reports $out/reports") == 0
+    assert command(f"export-reports {common} {lookup} --reports $out/reports") == 0
     assert archive.finished() == ["20240304"]
     assert command(f"reissue-comparisons {common} --reports $out/comparisons") == 0
     assert ReportArchive(spark, f"{tmp_path}/comparisons").finished() == ["20240303", "20240304"]
-    assert command(f"all-sites {common} --output $out/tables") == 0
+    assert command(f"all-sites {common} {lookup} --output $out/tables") == 0
     assert store.read().count() > 48
-    assert command("late-days $inputs --history $out/history --since 2024-03-12") == 0
+    times = "--since 2024-03-12 --now 2024-04-01"
+    assert command(f"late-days $inputs {lookup} --history $out/history {times}") == 0
     assert booking_time_reached(store) > datetime(2024, 3, 12)
+    assert sum(message.endswith("lookup rows: 04") for message in caplog.messages) == 4
 
 
 def test_history_commands(spark, command, store, tmp_path):
@@ -179,13 +192,48 @@ def test_history_commands(spark, command, store, tmp_path):
     assert_same_rows(store.read(), load_history(spark, str(tmp_path / "copy.parquet")))
 
 
-def test_quarantine_keeps_every_row_and_overwrites_nothing(spark, command, folder, tmp_path):
-    outputs = "--output $out/accepted --rejects $out/excluded"
-    assert command(f"quarantine --picks $data/pick_history.parquet {outputs}") == 0
-    assert command(f"quarantine --picks $data/pick_history.parquet {outputs}") == 1
-    accepted, excluded = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("accepted", "excluded"))
+@pytest.mark.parametrize("suffix", ["csv", "parquet"])
+def test_a_saved_history_can_be_migrated_into_a_new_store(spark, command, folder, store, tmp_path, suffix):
+    store.adopt(folder.history_log.replace("", None, "segment"))
+    assert command(f"save-history --history $out/history --output $out/copy.{suffix}") == 0
+    assert command(f"migrate --input $out/copy.{suffix} --history $out/new --rejects $out/rejects") == 0
+    assert_same_rows(HistoryStore(spark, f"{tmp_path}/new").read(), store.read())
+
+
+@pytest.mark.parametrize("option", ["--input", "--header von;bis; --lines"])
+def test_a_german_header_does_not_become_a_row(spark, command, store, tmp_path, option):
+    row = f"8;9;{'1.5;' * 9}2024-03-05;MOK;"
+    (tmp_path / "old.csv").write_bytes(f"{';'.join(GERMAN_FIELDS)}\r\n{row}id\r\n{row}\r\n".encode())
+    assert command(f"migrate {option} $out/old.csv --history $out/history --rejects $out/rejects") == 0
+    assert values(store.read(), "history_id", "pick_date", "positions_per_list") == [("id", DAY, 1.5)]
+    assert values(spark.read.parquet(f"{tmp_path}/rejects"), "line_text", "verdict") == [(row, "no_id")]
+
+
+def test_quarantine_keeps_every_row_survives_a_stop_and_overwrites_nothing(
+    spark, command, folder, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    line = "quarantine --picks $data/pick_history.parquet --output $out/picks"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_unless_taken", stop)
+        command(line)
+    assert [command(line), command(line)] == [0, 1]
+    accepted, excluded = (
+        spark.read.parquet(f"{tmp_path}/picks/outcome={name}") for name in ("accepted", "excluded")
+    )
     assert excluded.columns == [*schemas.BOOKED_PICKS.names, "verdict"]
-    assert_same_rows(accepted.union(excluded.drop("verdict")), folder.picks)
+    assert set(values(accepted, "verdict")) == {"accepted"} - set(values(excluded, "verdict"))
+    assert_same_rows(accepted.union(excluded).drop("verdict"), folder.picks)
+
+
+def test_superseded_command_names_replaced_folders_only(command, folder, store, capsys):
+    store.adopt(folder.history_log)
+    store.upsert(folder.history().where("history_id = '2024-03-04_MOK_9_10'"))
+    assert command("superseded --table $out/history") == 0
+    (named,) = capsys.readouterr().out.split()
+    assert not any(named in path for path in store.read().inputFiles())
 
 
 def test_query_command(spark, command, folder, tmp_path):
