@@ -9,6 +9,7 @@ from pickmetrics.analytics import (
     estimates,
     periods,
     repacking,
+    storage,
     trends,
     workload,
 )
@@ -128,3 +129,15 @@ def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's dominant articles, with estimated counts."""
     return estimates.approx_frequent_articles(DataFolder(spark, data_dir).picks)
+
+
+def article_bin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each picked article's home bin, and whether its pack fits there."""
+    folder = DataFolder(spark, data_dir)
+    return storage.article_bin_fit(folder.picks, folder.articles, folder.storage_bins)
+
+
+def pick_list_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meters walked for every pick list in each storage area."""
+    folder = DataFolder(spark, data_dir)
+    return storage.pick_list_walks(folder.picks, folder.rack_distances)
