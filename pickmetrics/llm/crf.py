@@ -14,10 +14,34 @@ from pickmetrics.llm.line_features import BINS, FEATURES
 # A line's evidence comes from its own features and from those of the lines before and after it.
 # The last bin stands for a neighbour that is not there.
 _WEIGHT_SHAPE = (3, len(FEATURES), BINS + 1)
+# How freely the weights of these three lines may grow in training.
+_FREEDOM = np.array([0.3, 1.0, 0.3])[:, None, None]
 # Without any evidence, a line is probably good.
 _PRIOR_LOG_ODDS = 2.0
 
 
+class Chains:
+    """Lines with their feature ``bins``, divided into chains by ``offsets``.
+
+    Attributes:
+        active: For each line, a column with the places of the weights that apply to it.
+        strength: What these weights count for. The shares of a short line say little.
+        later: The lines that follow another in their chain.
+    """
+
+    def __init__(self, bins: np.ndarray, offsets: np.ndarray) -> None:
+        self.offsets = offsets
+        self.later = np.setdiff1d(np.arange(len(bins)), offsets)
+        self.strength = ((bins[:, FEATURES.index("length")] + 1) / 7) ** 2
+
+        around = np.full((*_WEIGHT_SHAPE[:2], len(bins)), BINS, np.int16)
+        around[0][:, self.later] = bins[self.later - 1].T
+        around[1] = bins.T
+        around[2][:, self.later - 1] = bins[self.later].T
+        firsts = np.arange(0, np.prod(_WEIGHT_SHAPE), BINS + 1, dtype=np.int16)
+        self.active = around.reshape(len(firsts), len(bins)) + firsts[:, None]
+
+
 @dataclass(frozen=True)
 class LineField:
     """``weights`` by line, feature and bin, and ``transitions`` by earlier and later label."""
@@ -25,69 +49,53 @@ class LineField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def good_chances(self, bins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The marginal probability that each line is good; ``offsets`` divides lines into chains."""
-        return self.marginals(active_weights(bins, offsets), offsets)[0]
-
-    def evidence(self, active: np.ndarray) -> np.ndarray:
+    def evidence(self, chains: Chains) -> np.ndarray:
         """The score that each line adds to a labelling in which it is good."""
-        return _PRIOR_LOG_ODDS + self.weights.ravel()[active].sum(axis=0)
+        return _PRIOR_LOG_ODDS + chains.strength * self.weights.ravel()[chains.active].sum(axis=0)
 
-    def marginals(self, active: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """Each line's chance of being good, and the expected count of each transition."""
-        own = self.evidence(active)
-        sizes = np.diff(offsets)
+        own, offsets, sizes = self.evidence(chains), chains.offsets, np.diff(chains.offsets)
         forward = _pass_along(own, self.transitions, offsets[:-1], sizes, 1)
         backward = _pass_along(own, self.transitions.T, offsets[1:] - 1, sizes, -1)
 
-        later = _with_predecessor(offsets)
-        joint = np.repeat(self.transitions[:, :, None], len(later), axis=2)
-        joint[1, :] += forward[later - 1]
-        joint[:, 1] += backward[later]
+        joint = np.repeat(self.transitions[:, :, None], len(chains.later), axis=2)
+        joint[1, :] += forward[chains.later - 1]
+        joint[:, 1] += backward[chains.later]
         joint = np.exp(joint - joint.max(axis=(0, 1)))
         good = 0.5 + 0.5 * np.tanh((forward + backward - own) / 2)
         return good, (joint / joint.sum(axis=(0, 1))).sum(axis=2)
 
 
-def fit_field(
-    bins: np.ndarray, offsets: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 80
-) -> LineField:
-    """Maximise the conditional likelihood of the lines' labels, less a penalty on squared weights.
+def fit_field(chains: Chains, labels: np.ndarray, penalty: float = 2.0, steps: int = 80) -> LineField:
+    """Maximise the conditional likelihood of the lines' labels, less a penalty on squared values.
 
-    Each weight has a step of its own, which grows while its gradient keeps its sign and shrinks when
-    the sign turns (Riedmiller and Braun, 1993). Without lines, all weights stay 0.
+    What is fitted is the rise of the weight from one bin to the next, so a bin that training never
+    saw behaves like the one below it. Each value has a step of its own, which grows while its
+    gradient keeps its sign and shrinks when the sign turns (Riedmiller and Braun, 1993). Without
+    lines, all weights stay 0.
     """
-    active, later = active_weights(bins, offsets), _with_predecessor(offsets)
-    seen = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-    values, before = np.zeros((2, np.prod(_WEIGHT_SHAPE) + 4))
-    field = LineField(values[:-4].reshape(_WEIGHT_SHAPE), values[-4:].reshape(2, 2))
-    step = np.full(len(values), 0.02)
+    rises = np.eye(BINS + 1)
+    rises[:BINS, :BINS] = np.triu(np.ones((BINS, BINS)))
+
+    def field_of(values: np.ndarray) -> LineField:
+        weights = _FREEDOM * values[:-4].reshape(_WEIGHT_SHAPE) @ rises
+        return LineField(weights, values[-4:].reshape(2, 2))
+
+    size = np.prod(_WEIGHT_SHAPE)
+    seen = np.bincount(2 * labels[chains.later - 1] + labels[chains.later], minlength=4)
+    values, before, step = np.zeros(size + 4), np.zeros(size + 4), np.full(size + 4, 0.02)
     for _ in range(steps):
-        good, expected = field.marginals(active, offsets)
-        by_weight = sum(np.bincount(row, labels - good, field.weights.size) for row in active)
-        gradient = np.concatenate([by_weight, seen - expected.ravel()]) - penalty * values
+        good, expected = field_of(values).marginals(chains)
+        errors = (labels - good) * chains.strength
+        by_weight = sum(np.bincount(row, errors, size) for row in chains.active)
+        by_rise = _FREEDOM * by_weight.reshape(_WEIGHT_SHAPE) @ rises.T
+        gradient = np.concatenate([by_rise.ravel(), seen - expected.ravel()]) - penalty * values
         agreement = gradient * before
         step = np.minimum(step * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
         before = np.where(agreement < 0, 0, np.sign(gradient))
-        values += step * before
-    return field
-
-
-def active_weights(bins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each line, a column with the places of the weights that apply to it."""
-    later = _with_predecessor(offsets)
-    around = np.full((*_WEIGHT_SHAPE[:2], len(bins)), BINS, np.int16)
-    around[0][:, later] = bins[later - 1].T
-    around[1] = bins.T
-    around[2][:, later - 1] = bins[later].T
-    firsts = np.arange(0, np.prod(_WEIGHT_SHAPE), BINS + 1, dtype=np.int16)
-    return around.reshape(len(firsts), len(bins)) + firsts[:, None]
-
-
-def _with_predecessor(offsets: np.ndarray) -> np.ndarray:
-    follows = np.ones(offsets[-1] + 1, bool)
-    follows[offsets] = False
-    return np.flatnonzero(follows)
+        values = values + step * before
+    return field_of(values)
 
 
 def _pass_along(

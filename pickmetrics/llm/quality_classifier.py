@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.llm.arrays import as_binaries, as_lists, bytes_of, sums
-from pickmetrics.llm.crf import LineField, fit_field
+from pickmetrics.llm.crf import Chains, LineField, fit_field
 from pickmetrics.llm.frames import with_fields
 from pickmetrics.llm.line_features import FEATURES, lines_of
 from pickmetrics.llm.text import text_function
@@ -50,7 +50,7 @@ def train_classifier(
     offsets = offsets // len(FEATURES)
     line_labels = np.repeat(np.array([row["quality"] for row in sample], int), np.diff(offsets))
     spliced = np.append(offsets[:-1:2], offsets[-1])
-    return fit_field(data.reshape(-1, len(FEATURES)), spliced, line_labels)
+    return fit_field(Chains(data.reshape(-1, len(FEATURES)), spliced), line_labels)
 
 
 def score_quality(docs: DataFrame, field: LineField, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,7 +62,7 @@ def score_quality(docs: DataFrame, field: LineField, threshold: float = THRESHOL
 
     def quality(texts: pa.Array) -> pa.Array:
         lines = lines_of(texts)
-        good = field.good_chances(lines.bins, lines.offsets)
+        good, _ = field.marginals(Chains(lines.bins, lines.offsets))
         total = np.maximum(sums(lines.lengths, lines.offsets), 1)
         score = np.minimum(sums(good * lines.lengths, lines.offsets, np.float64) / total, 1)
         return pa.StructArray.from_arrays([score, as_lists(good, lines.offsets)], names)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pickmetrics.llm.crf import LineField, active_weights
+from pickmetrics.llm.crf import Chains, LineField
 from pickmetrics.llm.line_features import BINS, FEATURES, lines_of
 from pickmetrics.llm.quality_classifier import score_quality, train_classifier
 from pickmetrics.llm.queries import quality_scores, read_table
@@ -32,7 +32,7 @@ def test_forward_backward_equals_enumerating_all_labellings():
     random, offsets = np.random.default_rng(1), np.array([0, 5, 5, 6, 9])
     bins = random.integers(BINS, size=(9, len(FEATURES)))
     field = LineField(random.normal(-0.05, 0.3, (3, len(FEATURES), BINS + 1)), random.normal(size=(2, 2)))
-    evidence = field.evidence(active_weights(bins, offsets))
+    evidence = field.evidence(Chains(bins, offsets))
 
     good, transitions = np.zeros(9), np.zeros((2, 2))
     for start, end in pairwise(offsets):
@@ -43,7 +43,7 @@ def test_forward_backward_equals_enumerating_all_labellings():
             good[start:end] += chance * np.array(path)
             for step in pairwise(path):
                 transitions[step] += chance
-    found = field.marginals(active_weights(bins, offsets), offsets)
+    found = field.marginals(Chains(bins, offsets))
     assert found == (pytest.approx(good), pytest.approx(transitions))
 
 
