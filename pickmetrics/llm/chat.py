@@ -1,9 +1,10 @@
 """Conversations as training texts with loss masks, for any template, treated as a black box.
 
-A template is a function from turns to a text. It is called on ever longer prefixes of a conversation,
-and what each output adds to the one before is that turn's span. Within the span, the turn's own text
-is the stretch that changes when the text is exchanged. If an output does not begin with the one
-before, the template has rewritten history, as those do that drop the reasoning of earlier answers.
+A template is a function from turns to a text. It is called on ever longer prefixes of a
+conversation, and what each output adds to the one before is that turn's span. Within the span, the
+turn's own text is the stretch that changes when the text is exchanged. If an output does not begin
+with the one before, the template has rewritten history, as those do that drop the reasoning of
+earlier answers.
 """
 
 import hashlib
@@ -19,17 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pickmetrics.llm.chat_templates import Template, Turn, marked_turns, parse_marked_turns, unescape
+from pickmetrics.functions.parsing import blank_if_null
+from pickmetrics.llm.chat_templates import (
+    Template,
+    Turn,
+    marked_turns,
+    parse_marked_turns,
+    unescape,
+)
 from pickmetrics.llm.frames import number_within
 
 TURNS_PER_PART = 64
 CONTEXT_TURNS = 8
 
+_PART = ("conv_id", "part")
 _TURNS_PER_SLICE = 256
 _ROWS_PER_BATCH = 256
 _SPAN = "turn_no long, role string, start int, end int, text_start int, text_end int, loss boolean"
-_PARTS = f"first_turn long, formatted string, spans array<struct<{_SPAN}>>, rewrites_history boolean"
-_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PARTS = f"""first_turn long, formatted string, spans array<struct<{_SPAN}>>,
+    rewrites_history boolean"""
+_DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long"""
 
 Row = dict[str, Any]
 
@@ -41,34 +52,37 @@ def format_chats(
     turns_per_part: int = TURNS_PER_PART,
     context_turns: int = CONTEXT_TURNS,
 ) -> DataFrame:
-    """Each conversation in parts: ``conv_id``, ``first_turn``, the ``formatted`` text, its ``spans``.
+    """Conversations in parts: ``conv_id``, ``first_turn``, ``formatted`` text and ``spans``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A span gives, in code points, where a
-    turn and its own text start and end, and whether the ``loss`` covers that text.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A span gives, in code points, where
+    a turn and its own text start and end, and whether the ``loss`` covers that text.
 
-    No task holds more than ``turns_per_part`` turns of a conversation. A later part is rendered after
-    the ``context_turns`` turns before it, and holds what it adds to them. So the parts in order are
-    the whole rendering, for any template that looks no further back. Where the template rewrites
-    history a new part begins, marked ``rewrites_history``, which holds its context anew, without
-    spans. Each turn is thus trained on once, in the form in which it was the last.
+    No task holds more than ``turns_per_part`` turns of a conversation. A later part is rendered
+    after the ``context_turns`` turns before it, and holds what it adds to them. So the parts in
+    order are the whole rendering, for any template that looks no further back. Where the template
+    rewrites history a new part begins, marked ``rewrites_history``, which holds its context anew,
+    without spans. Each turn is thus trained on once, in the form in which it was the last.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; repeated rows are all kept. A
     null role or text is empty, and all rows with a null ``conv_id`` form one conversation.
     """
     if not 0 < context_turns <= turns_per_part:
         raise ValueError("context_turns must be at least 1 and at most turns_per_part")
-    said = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    texts = (F.make_valid_utf8(blank_if_null(F.col(name))).alias(name) for name in ("role", "text"))
+    said = turns.select("conv_id", "turn", *texts)
     unnumbered_last = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_SLICE), F.lit(1 << 62))
     order = [F.isnull("turn"), *map(F.col, ("turn", "role", "text"))]
     numbered = number_within(said, "turn_no", F.col("conv_id"), unnumbered_last, order)
 
     # A turn goes to its own part, and also to the next if it is among that one's context.
-    own, led = (F.floor((F.col("turn_no") + ahead) / turns_per_part) for ahead in (0, context_turns))
+    own, led = (
+        F.floor((F.col("turn_no") + ahead) / turns_per_part) for ahead in (0, context_turns)
+    )
     dealt = numbered.withColumn("part", F.explode(F.sequence(own, led))).drop("turn")
-    gathered = dealt.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn_no")
+    gathered = dealt.repartition(*_PART).sortWithinPartitions(*_PART, "turn_no")
 
     def render(rows: Iterator[Row]) -> Iterator[Row]:
-        for (conv_id, part), group in groupby(rows, itemgetter("conv_id", "part")):
+        for (conv_id, part), group in groupby(rows, itemgetter(*_PART)):
             prefix = [Turn(row["role"], row["text"]) for row in group]
             context = context_turns if part else 0
             for found in _parts(template, prefix, context, part * turns_per_part, loss_roles):
@@ -80,10 +94,10 @@ def format_chats(
 def read_back(parts: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of what the default template's output really holds.
 
-    ``turns_sha256`` covers role, line break, text and line break of each turn that is parsed from the
-    output, and ``loss_sha256`` the unescaped text under the loss mask. Comparing them with digests of
-    the source proves that nothing was lost or forged. A digest is sequential by nature, so the parts
-    of a conversation stream through one task, which holds one at a time.
+    ``turns_sha256`` covers role, line break, text and line break of each turn that is parsed from
+    the output, and ``loss_sha256`` the unescaped text under the loss mask. Comparing them with
+    digests of the source proves that nothing was lost or forged. A digest is sequential by nature,
+    so the parts of a conversation stream through one task, which holds one at a time.
     """
 
     def digest(rows: Iterator[Row]) -> Iterator[Row]:
@@ -123,15 +137,15 @@ def _parts(
             parts.append({"first_turn": turn_no, "spans": [], "rewrites_history": is_rewritten})
         text_start, text_end = _text_bounds(template, turns[:count], output)
         start = min(_common_prefix(before, output), text_start)
-        bounds = {"start": start, "end": len(output), "text_start": text_start, "text_end": text_end}
+        bounds = dict(start=start, end=len(output), text_start=text_start, text_end=text_end)
         span = {name: max(position - origin, 0) for name, position in bounds.items()}
-        parts[-1]["spans"].append({"turn_no": turn_no, "role": role, "loss": role in loss_roles, **span})
+        parts[-1]["spans"].append(dict(turn_no=turn_no, role=role, loss=role in loss_roles, **span))
         parts[-1]["formatted"], before = output[origin:], output
     return parts
 
 
 def _text_bounds(template: Template, turns: Sequence[Turn], output: str) -> tuple[int, int]:
-    """Where the last turn's text lies in ``output``; at the very end if the template leaves it out."""
+    """Where the last turn's text lies in ``output``; at the end if the template omits it."""
     one, other = (template([*turns[:-1], turns[-1]._replace(text=probe)]) for probe in "ab")
     head = min(_common_prefix(one, other), _common_prefix(one, output))
     tail = min(_common_prefix(one[::-1], other[::-1]), _common_prefix(one[::-1], output[::-1]))
@@ -145,7 +159,7 @@ def _common_prefix(one: str, other: str) -> int:
 def _map_rows(
     rows: DataFrame, function: Callable[[Iterator[Row]], Iterator[Row]], columns: str
 ) -> DataFrame:
-    """Stream each partition's rows through a generator of rows with a ``conv_id`` and ``columns``."""
+    """Stream each partition through a generator of rows with a ``conv_id`` and ``columns``."""
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 

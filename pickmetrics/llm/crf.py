@@ -67,7 +67,9 @@ class LineField:
         return good, (joint / joint.sum(axis=(0, 1))).sum(axis=2)
 
 
-def fit_field(chains: Chains, labels: np.ndarray, penalty: float = 2.0, steps: int = 80) -> LineField:
+def fit_field(
+    chains: Chains, labels: np.ndarray, penalty: float = 2.0, steps: int = 80
+) -> LineField:
     """Maximise the conditional likelihood of the lines' labels, less a penalty on squared values.
 
     What is fitted is the rise of the weight from one bin to the next, so a bin that training never

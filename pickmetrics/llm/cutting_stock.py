@@ -49,7 +49,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Counter[Configur
 
 
 def solve_program(histogram: dict[int, int], capacity: int) -> list[tuple[Configuration, float]]:
-    """Configurations with fractional amounts that about cover the histogram, the most used first."""
+    """Configurations with fractional amounts that about cover the histogram, most used first."""
     lengths = np.array(sorted(histogram))
     demand = np.array([histogram[length] for length in lengths.tolist()], float)
     prices, random = lengths / capacity, np.random.default_rng(0)
@@ -81,8 +81,8 @@ def _reweigh(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The prices after some updates of the weights, and the amounts of the configurations.
 
-    The weight of a length is ``exp(price / tolerance)``, and a configuration is used in proportion to
-    the product of its weights. Its lengths share each correction among them.
+    The weight of a length is ``exp(price / tolerance)``, and a configuration is used in proportion
+    to the product of its weights. Its lengths share each correction among them.
     """
     sizes = np.fromiter(map(len, pool), np.int64)
     members, offsets = np.fromiter(chain.from_iterable(pool), np.int64), offsets_of(sizes)
@@ -105,8 +105,8 @@ def _best_configurations(
 ) -> list[Configuration]:
     """For each length, one of the most valuable configurations that hold it, as places in lengths.
 
-    Chance decides among choices within the tolerance. Otherwise all the configurations would compete
-    for the same few companions.
+    Chance decides among choices within the tolerance. Otherwise all the configurations would
+    compete for the same few companions.
     """
     best = knapsack_values(lengths, prices, capacity)
     best = np.concatenate([best, np.full(capacity, -np.inf)])

@@ -1,8 +1,8 @@
 """Benchmark items that have leaked into training texts, found by BM25 retrieval and then verified.
 
 The items are indexed with their BM25 weights (Robertson and Zaragoza, 2009), scaled so that a query
-with all the terms of an item scores 1. Every text is cut into overlapping passages, so long that any
-item fits wholly into one of them, and each passage is a query. For all items that reach the
+with all the terms of an item scores 1. Every text is cut into overlapping passages, so long that
+any item fits wholly into one of them, and each passage is a query. For all items that reach the
 threshold, the question and the answer are then sought in the text as runs of terms, which tells a
 leak from a text that merely has the same vocabulary.
 
@@ -24,8 +24,8 @@ from pickmetrics.llm.arrays import as_lists, offsets_of, owners_of, run_offsets
 from pickmetrics.llm.frames import share
 from pickmetrics.llm.text import split_terms, text_function, words_of
 from pickmetrics.llm.wand import BlockMaxIndex
-from pickmetrics.operators.skew import attach
-from pickmetrics.workspace import materialize
+from pickmetrics.operators.skew import attach, running_sums
+from pickmetrics.workspace import materialize, temporary_table
 
 _LEAK = pa.struct(
     {
@@ -45,8 +45,8 @@ class LeakSearch:
 
     An item is retrieved from ``min_score`` on. It has leaked if the text has ``min_overlap`` of its
     question's terms and of its answer's, counting only runs of ``run_terms`` terms, or the whole of
-    a shorter part. Items of more than ``max_index_terms`` terms in all are divided among several
-    indexes, each of which takes a pass over the corpus.
+    a shorter part. An index is closed with the item that takes it to ``max_index_terms`` terms,
+    which bounds what is broadcast. Each further index takes another pass over the corpus.
     """
 
     min_score: float = 0.5
@@ -54,13 +54,14 @@ class LeakSearch:
     run_terms: int = 3
     k1: float = 1.2
     b: float = 0.75
-    max_index_terms: int = 2_000_000
+    max_index_terms: int = 1_000_000
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Add a ``question`` and an ``answer`` to items that have only a ``text``.
 
-    The question ends with the last word that ends in '?', or else before the last third of the words.
+    The question ends with the last word that ends in '?', or else before the last third of the
+    words.
     """
     words = words_of(F.col("text"))
     ends = F.transform(words, lambda word, at: F.when(word.endswith("?"), at + 1))
@@ -124,12 +125,14 @@ def _weighted_items(items: DataFrame, search: LeakSearch) -> Iterator[pa.Table]:
         .agg(F.collect_list(F.struct("term", "weight")).alias("weights"))
     )
 
-    portions = math.ceil(total / search.max_index_terms)
-    weighted = items.join(weights, "item")
-    for portion in range(portions):
-        table = weighted.where(F.pmod(F.xxhash64("item"), F.lit(portions)) == portion).toArrow()
-        if len(table):
-            yield table
+    # The upper bits of an item's number are those of the task that numbered it.
+    lengths = {"terms_so_far": F.col("length")}
+    ordered = running_sums(items, [], ["item"], lengths, F.shiftright("item", 33))
+    portion = F.floor((F.col("terms_so_far") - F.col("length")) / search.max_index_terms)
+    with temporary_table(ordered.join(weights, "item"), "weighted-items") as weighted:
+        for number in range(math.ceil(total / search.max_index_terms)):
+            if len(table := weighted.where(portion == number).toArrow()):
+                yield table
 
 
 class _ItemIndex:
@@ -145,7 +148,9 @@ class _ItemIndex:
         )
         self._vocabulary = terms.dictionary
         self._ids = items["item_id"].to_pylist()
-        self._parts = [self._numbered(items[part].combine_chunks()) for part in ("question", "answer")]
+        self._parts = [
+            self._numbered(items[part].combine_chunks()) for part in ("question", "answer")
+        ]
         self._stride = max(pc.max(items["length"]).as_py(), 32)
         self._search = search
 

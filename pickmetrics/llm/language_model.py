@@ -1,9 +1,9 @@
 """Documents scored by masked pseudo-likelihood (Besag, 1975; Salazar et al., 2020).
 
-Each word in turn is hidden and predicted from its neighbours on both sides, and the log-probabilities
-are summed. The model is trained on the corpus itself, all of it: Spark counts every word, and every
-document takes part in one round of training. In a round, each task improves its own copy of the
-network on its documents, and the changes are averaged (McMahan et al., 2017).
+Each word in turn is hidden and predicted from its neighbours on both sides, and the
+log-probabilities are summed. The model is trained on the corpus itself, all of it: Spark counts
+every word, and every document takes part in one round of training. In a round, each task improves
+its own copy of the network on its documents, and the changes are averaged (McMahan et al., 2017).
 """
 
 import math
@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
@@ -40,12 +40,13 @@ MAX_WORD_BYTES = 100
 _UNKNOWN = 0
 _LARGEST_EXPONENT = 709
 _WEIGHT_SLICES = 64
+_TASKS_PER_TEAM = 1024
 _COUNTING_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The ``vocabulary`` with its ``counts``, the network's ``weights``, and the ``spelling`` model.
+    """The ``vocabulary`` with its ``counts``, the network's ``weights``, and a spelling model.
 
     The first entry stands for all rarer words. Such a word also pays for its bytes and its end, by
     the 257 log-probabilities in ``spelling``, so that gibberish is not one cheap and common word.
@@ -67,7 +68,8 @@ class MaskedModel:
         """The log-probability of each word, given its neighbours."""
         inputs, targets = self.inputs_of(words)
         by_byte = self.spelling.take(words.data) * words.in_word
-        spelled = sums(by_byte, np.append(words.starts, len(by_byte)), np.float32) + self.spelling[-1]
+        byte_offsets = np.append(words.starts, len(by_byte))
+        spelled = sums(by_byte, byte_offsets, np.float32) + self.spelling[-1]
         return self._network.log_chances(inputs, targets) + spelled * (inputs[targets] == _UNKNOWN)
 
     @cached_property
@@ -117,10 +119,10 @@ def _unigram_model(texts: DataFrame) -> MaskedModel:
                 yield pa.record_batch(counted.flatten(), ["word", "uses"])
 
     counted = texts.mapInArrow(count_words, "word binary, uses long")
-    with temporary_table(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words") as words:
+    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    with temporary_table(totals, "words") as words:
         total = words.agg(F.sum("uses")).first()[0] or 0
-        listable = words.where(F.length("word") <= MAX_WORD_BYTES)
-        common = listable.orderBy(F.desc("uses"), "word").take(VOCABULARY_SIZE - 1)
+        common = _most_used(words.where(F.length("word") <= MAX_WORD_BYTES), VOCABULARY_SIZE - 1)
 
     vocabulary = pa.array([b"", *(word for word, _ in common)], pa.binary())
     counts = np.array([0, *(uses for _, uses in common)], float)
@@ -130,8 +132,17 @@ def _unigram_model(texts: DataFrame) -> MaskedModel:
     return MaskedModel(vocabulary, counts, spelling, initial_weights())
 
 
+def _most_used(words: DataFrame, count: int) -> list[Row]:
+    """Finds the lowest count that qualifies first, or every task would send its best words."""
+    least, above = 0, 0
+    for least, equals in words.groupBy("uses").count().orderBy(F.desc("uses")).take(count):
+        if (above := above + equals) >= count:
+            break
+    return words.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").take(count)
+
+
 def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
-    """The mean of the tasks' changes to the weights, weighted by the words they have learnt from."""
+    """The mean of the tasks' changes to the weights, weighted by the words they have seen."""
     shared = share(texts.sparkSession, model)
     slices = np.linspace(0, len(model.weights), _WEIGHT_SLICES + 1).astype(np.int64)
 
@@ -159,8 +170,12 @@ def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
             yield pa.record_batch({"slice": [number], "seen": [seen], "change": [mean]})
 
     schema = "slice long, seen long, change binary"
-    by_slice = texts.mapInArrow(learn, schema).repartition("slice").sortWithinPartitions("slice")
-    means = sorted(by_slice.mapInArrow(average, schema).collect())
+    team = F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)
+    changes = texts.mapInArrow(learn, schema).withColumn("team", team)
+    for keys in (["slice", "team"], ["slice"]):
+        gathered = changes.repartition(*keys).sortWithinPartitions("slice")
+        changes = gathered.mapInArrow(average, schema)
+    means = sorted(changes.collect())
     shared.unpersist()
     change = np.frombuffer(b"".join(row["change"] for row in means), np.float32)
     return change if means else np.zeros_like(model.weights)

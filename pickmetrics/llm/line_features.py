@@ -1,7 +1,7 @@
 """What the quality classifier sees of each line of a text.
 
-Every feature is a small whole number, the *bin* of a length or a share. None depends on a language's
-vocabulary, so one model serves a mixed corpus.
+Every feature is a small whole number, the *bin* of a length or a share. None depends on a
+language's vocabulary, so one model serves a mixed corpus.
 """
 
 from dataclasses import dataclass
@@ -43,7 +43,7 @@ _WORD_LENGTH_EDGES = (2, 3, 3.5, 4, 4.5, 5, 5.5, 6, 7, 8, 10, 13, 20, 40)
 
 @dataclass(frozen=True)
 class Lines:
-    """The lines that have a word: their ``bins``, their ``lengths`` in bytes, and text ``offsets``."""
+    """The ``bins`` and byte ``lengths`` of the lines with a word, and the texts' ``offsets``."""
 
     bins: np.ndarray
     lengths: np.ndarray
@@ -63,7 +63,8 @@ def lines_of(texts: pa.Array) -> Lines:
     kinds = np.frombuffer(words.data.tobytes().translate(_kind_table()), np.uint8)
     byte_offsets = np.append(starts, len(kinds))
     byte_shares = [
-        sums(kinds == kind, byte_offsets, np.int32) / letters for kind in range(1, _BEYOND_ASCII + 1)
+        sums(kinds == kind, byte_offsets, np.int32) / letters
+        for kind in range(1, _BEYOND_ASCII + 1)
     ]
 
     codes, _ = words.encoded()

@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and its ``pieces`` in order, for attention masks."""
+    """One row per ``sequence_id``: its ``ids``, and its ``pieces`` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
@@ -84,7 +84,7 @@ class _Places:
         return cls(*columns, offsets_of(sizes))
 
     def find(self, lengths: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
-        """The sequences and offsets of the pieces with these numbers among those of their length."""
+        """The sequence and offset of each piece, given its number among those of its length."""
         place = self.run_offsets[np.searchsorted(self.lengths, lengths)] + numbers
         run = np.searchsorted(self.run_offsets, place, side="right") - 1
         sequence, copy = np.divmod(place - self.run_offsets[run], self.per_sequence[run])

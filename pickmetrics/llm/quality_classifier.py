@@ -42,7 +42,8 @@ def train_classifier(
         return as_binaries(lines.bins.ravel(), lines.offsets * len(FEATURES))
 
     bins = text_function(line_bins, "binary")("text").alias("bins")
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", bins)
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    examples = labelled.select("doc_id", "quality", bins)
     short_enough = examples.where(F.length("bins") <= max_lines * len(FEATURES))
     sample = short_enough.orderBy(*order, "bins").take(max_documents)
 
@@ -54,7 +55,7 @@ def train_classifier(
 
 
 def score_quality(docs: DataFrame, field: LineField, threshold: float = THRESHOLD) -> DataFrame:
-    """Add each text's ``score``, ``predicted`` (1 from the threshold on, else 0) and ``line_scores``.
+    """Add the ``score``, ``predicted`` (1 from the threshold on, else 0) and ``line_scores``.
 
     ``line_scores`` holds, for each line with a word, its marginal probability of being good, and
     ``score`` is their mean weighted by the lines' lengths. A null or blank text scores 0.

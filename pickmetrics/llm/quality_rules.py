@@ -91,8 +91,8 @@ def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add ``base_failed``, the ``failed_signals`` that lie outside their limits, and ``kept``.
 
     ``measured`` has the counts, ``lang`` and ``source``, where null is a value like any other. It
-    is written to the shared folder once, so drop the columns that are not needed afterwards. A value
-    exactly on a limit passes.
+    is written to the shared folder once, so drop the columns that are not needed afterwards. A
+    value exactly on a limit passes.
     """
     measured = materialize(measured, "measured")
     values = F.struct(*(signal.value().alias(signal.name) for signal in rules.signals))
@@ -138,7 +138,7 @@ def _fails_base(rules: Rules) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorts the runs of three words, which brings equal ones together, and counts what they cover."""
+    """Sorts the runs of three words to bring equal ones together, and counts what they cover."""
 
     def run_at(start: Column) -> Column:
         run = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
@@ -151,7 +151,9 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(runs, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3)))
+        added = F.transform(
+            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3))
+        )
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
     runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at))

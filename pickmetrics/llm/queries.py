@@ -55,7 +55,7 @@ def url_verdicts(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to repeated passages, and a digest of the words it keeps."""
+    """How many words each document loses to repeated passages, and a digest of those it keeps."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
     spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
@@ -110,6 +110,6 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal, and the smallest id of its near-duplicate group."""
+    """Each document's fingerprint in hexadecimal, and the smallest id of its group."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -33,13 +33,14 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """Add each record's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Slots follow a hash of the key, which mixes the records. Records with equal keys, null included,
-    get neighbouring slots of one shard. No shard has to pass through a single task.
+    Records with equal keys, null included, share a shard. Slots follow a hash of ``doc_id``, which
+    mixes the records, and repeated ids get neighbouring slots. So neither a shard nor a frequent
+    key has to pass through a single task.
     """
     sharded = records.withColumn("shard", shard_of(F.col(key), weights))
-    mixed = F.xxhash64(F.col(key).cast("string"))
+    mixed = F.xxhash64(F.col("doc_id").cast("string"))
     slices = hash_slice(mixed, shuffle_partitions(records.sparkSession))
-    return number_within(sharded, "slot", F.col("shard"), slices, [mixed, F.col(key)])
+    return number_within(sharded, "slot", F.col("shard"), slices, [mixed, F.col("doc_id")])
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

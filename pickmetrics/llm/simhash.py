@@ -125,7 +125,7 @@ def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Counts eight bits at once, one in each byte of a word, in runs too short to overflow a byte."""
+    """Counts eight bits at once, one in each byte of a word, in runs too short to overflow."""
     runs = np.union1d(offsets, np.arange(0, len(hashes), 255))
     lanes = [sums(hashes >> bit & _LOW_BIT_OF_EACH_BYTE, runs, np.uint64) for bit in range(8)]
     per_run = np.stack([lane.astype("<u8").view(np.uint8) for lane in lanes], -1).reshape(-1, 64)
@@ -141,7 +141,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Per ``fingerprint``, its ``first`` document and the ``leader``, the first of its component."""
+    """Per ``fingerprint``, its ``first`` document and the ``leader`` of its component."""
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "record")
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
 
@@ -150,7 +150,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     linked = firsts.join(nodes.withColumn("fingerprint", F.col("node").cast("long")), "fingerprint")
     best = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = attach(linked, best, ["component"]).select("fingerprint", "leader")
-    return firsts.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
+    every = firsts.join(led, "fingerprint", "left")
+    return every.withColumn("leader", F.coalesce("leader", "first"))
 
 
 def _routes(equal_bytes: int) -> list[tuple[int, ...]]:
@@ -160,7 +161,7 @@ def _routes(equal_bytes: int) -> list[tuple[int, ...]]:
 
 
 def _cell(number: int, route: tuple[int, ...]) -> Column:
-    """The route's number in the upper half of a long, and the bytes at its positions in the lower."""
+    """The route's number in the upper half of a long, and the bytes along it in the lower."""
     cell = F.lit(number << 32).cast("long")
     for place, position in enumerate(route):
         byte = F.shiftright("fingerprint", 8 * position).bitwiseAND(0xFF)

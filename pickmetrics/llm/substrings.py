@@ -13,7 +13,7 @@ would take several times the space of the text.
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, closing
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pickmetrics.llm.arrays import as_binaries, as_lists, bytes_of, find, owners_of, run_offsets
 from pickmetrics.llm.frames import record_key, shuffles_released, spare_name, with_fields
 from pickmetrics.llm.text import blocks_of, split_words, window_hashes
-from pickmetrics.workspace import materialize, temporary_table
+from pickmetrics.workspace import materialize, rolling_table
 
 WINDOW = 35
 FIRST_LENGTH = 9
@@ -60,8 +60,9 @@ def remove_repeats(
     followed them. A text that loses nothing is kept as it is, even if null; one that loses all its
     words becomes empty.
 
-    Only windows of ``first_length`` words are compared by a 64-bit hash. A longer window is mistaken
-    only if such a part collides with the matching part of a window that equals it otherwise.
+    Only windows of ``first_length`` words are compared by a 64-bit hash. A longer window is
+    mistaken only if such a part collides with the matching part of a window that equals it
+    otherwise.
     """
     spans = docs.sparkSession.createDataFrame([], f"record string, spans {_SPANS}")
     with closing(_levels(docs, min(first_length, window), window, block_bytes)) as levels:
@@ -110,13 +111,10 @@ def _levels(
     first = partial(_first_windows, length, buckets, block_bytes)
     parcels = texts.sortWithinPartitions("record").mapInArrow(first, _PARCELS)
 
-    with ExitStack() as level_before:
+    with rolling_table("repeated-windows") as save:
         while True:
-            answers = parcels.groupBy("bucket").applyInArrow(_name_repeats, _PARCELS)
-            with ExitStack() as this_level, shuffles_released(docs.sparkSession):
-                level = this_level.enter_context(temporary_table(answers, "repeated-windows"))
-                level_before.close()
-                level_before.push(this_level.pop_all())
+            with shuffles_released(docs.sparkSession):
+                level = save(parcels.groupBy("bucket").applyInArrow(_name_repeats, _PARCELS))
             if level.where(F.col("kind") == _NAMES).isEmpty():
                 return
             yield length, level
@@ -259,7 +257,8 @@ def _cut_block(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
         cuts = [0, *(word for span in spans[row].as_py() for word in span.values()), counts[row]]
         stretches = list(zip(cuts[::2], cuts[1::2]))
         removed[row] = counts[row] - sum(end - start for start, end in stretches)
-        kept[row] = b"".join(kept[row][edges[start] : edges[end]] for start, end in stretches).rstrip()
+        parts = [kept[row][edges[start] : edges[end]] for start, end in stretches]
+        kept[row] = b"".join(parts).rstrip()
     columns = [counts, removed, pa.array(kept, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
 

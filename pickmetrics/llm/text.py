@@ -20,6 +20,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Latin-1 signs, general and CJK punctuation in UTF-8: first byte, range of the second, and size.
+_WIDE_PUNCTUATION = ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3))
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ def split_terms(texts: pa.Array) -> Words:
     """The terms of a block of texts."""
     data, text_offsets = bytes_of(pc.utf8_lower(texts))
     in_term = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
-    # The first two UTF-8 bytes of Latin-1 signs, general punctuation and CJK punctuation.
-    for lead, low, high, size in ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3)):
+    for lead, low, high, size in _WIDE_PUNCTUATION:
         at = np.flatnonzero(data == lead)
         at = at[(data[at + 1] >= low) & (data[at + 1] <= high)]
         in_term[at[:, None] + np.arange(size)] = False

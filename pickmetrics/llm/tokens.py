@@ -79,7 +79,8 @@ class Encoder:
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         if len(self._chunks) > self._memo_size or self._ids.nbytes > 64 * self._memo_size:
-            most_used = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._chunks) * 3 // 4])
+            by_use = np.argsort(-self._uses, kind="stable")
+            most_used = np.sort(by_use[: len(by_use) * 3 // 4])
             self._chunks, self._ids = self._chunks.take(most_used), self._ids.take(most_used)
             self._uses = self._uses[most_used]
 
@@ -119,7 +120,9 @@ def _pieces(ids: Column, max_tokens: int) -> Column:
 
     def piece(end: Column, number: Column) -> Column:
         start = F.greatest(end - max_tokens, F.lit(0))
-        first_byte, size = ((count * ID_TYPE.itemsize).cast("int") for count in (start, end - start))
+        first_byte, size = (
+            (count * ID_TYPE.itemsize).cast("int") for count in (start, end - start)
+        )
         return F.struct(
             number.alias("piece"),
             start.alias("start"),

@@ -16,7 +16,7 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``, 'allow' or 'block'. A rule fits its host
     and all subdomains if the URL's path starts with its own. The longest rule wins, then 'block',

@@ -2,8 +2,8 @@
 
 A query has a cursor in the posting list of each of its terms. With the cursors in item order, the
 *pivot* is the first item at which the terms' best weights add up to the threshold; no earlier item
-can reach it. The best weights of just the blocks around the pivot give a tighter bound. The pivot is
-scored if that bound holds too, and otherwise the cursors jump past the end of the nearest block.
+can reach it. The best weights of just the blocks around the pivot give a tighter bound. The pivot
+is scored if that bound holds too, and otherwise the cursors jump past the end of the nearest block.
 
 All queries of a block of text take these steps together, as operations on arrays.
 """
@@ -18,7 +18,7 @@ _CURSOR = 0xFFFFFFFF
 
 
 class BlockMaxIndex:
-    """Whole-number weights of numbered terms in numbered items; a query scores the sum of its terms."""
+    """Whole-number weights of numbered terms in numbered items; a query scores their sum."""
 
     def __init__(
         self,
@@ -45,7 +45,7 @@ class BlockMaxIndex:
         self._block_keys = self._keys[blocks[1:] - 1]
         self._block_bounds = np.maximum.reduceat(self._weights, blocks[:-1])
 
-        # A cursor is its query's number and its posting's rank by item, so one sort orders them all.
+        # A cursor is its query's number and its posting's rank by item, so one sort orders all.
         self._by_rank = np.argsort(self._items, kind="stable")
         self._ranks = np.argsort(self._by_rank)
         self._item_ends = np.cumsum(np.bincount(self._items))
@@ -82,7 +82,8 @@ class BlockMaxIndex:
         blocks = np.searchsorted(self._block_keys, lists | pivots[owners])
         is_promising = np.add.reduceat(self._block_bounds[blocks], leads[:-1]) >= threshold
         past_block = np.minimum.reduceat(self._block_keys[blocks] & _CURSOR, leads[:-1]) + 1
-        next_waiting = np.where(waiting < ends, self._items[postings[waiting % len(cursors)]], self._end)
+        first_waiting = postings.take(waiting, mode="clip")
+        next_waiting = np.where(waiting < ends, self._items[first_waiting], self._end)
         targets = np.where(is_promising, pivots, np.minimum(past_block, next_waiting))
 
         moved = np.searchsorted(self._keys, lists | targets[owners])

@@ -1,9 +1,10 @@
 """A small neural network that predicts a word from its neighbours on both sides.
 
 The neighbours' embeddings feed one hidden layer (Bengio et al., 2003). A word's number is predicted
-digit by digit, each digit by a softmax over what the hidden layer says and over the corpus frequency
-of that digit after the earlier ones. This is a proper distribution over the whole vocabulary at a
-tiny fraction of a full softmax's cost, and with zero output weights it is the unigram model.
+digit by digit, each digit by a softmax over what the hidden layer says and over the corpus
+frequency of that digit after the earlier ones. This is a proper distribution over the whole
+vocabulary at a tiny fraction of a full softmax's cost, and with zero output weights it is the
+unigram model.
 """
 
 import numpy as np
@@ -30,7 +31,7 @@ def initial_weights() -> np.ndarray:
 
 
 class WindowNetwork:
-    """The network with the given ``weights``, for words whose corpus ``counts`` are given by number."""
+    """The network with the given ``weights``, for numbered words with these corpus ``counts``."""
 
     def __init__(self, weights: np.ndarray, counts: np.ndarray) -> None:
         self.weights = weights.copy()
@@ -54,19 +55,20 @@ class WindowNetwork:
         result = np.empty(len(targets))
         for at in range(0, len(targets), _BATCH):
             batch = targets[at : at + _BATCH]
-            *_, odds, totals, right = self._forward(inputs[batch[:, None] + _NEIGHBOURS], inputs[batch])
+            around = inputs[batch[:, None] + _NEIGHBOURS]
+            *_, odds, totals, right = self._forward(around, inputs[batch])
             chances = odds.ravel().take(right) / totals
             result[at : at + _BATCH] = np.log(chances).reshape(-1, DIGITS) @ np.ones(DIGITS)
         return result
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
         """One pass of gradient descent over the positions, in batches that mix the texts."""
-        batches = -(-len(targets) // _BATCH)
+        batches, layers = -(-len(targets) // _BATCH), (self._hidden, self._output)
         for first in range(batches):
             batch = targets[first::batches]
             around = inputs[batch[:, None] + _NEIGHBOURS]
             by_input, *by_layer = self.gradients(around, inputs[batch])
-            for layer, gradient, squares in zip((self._hidden, self._output), by_layer, self._squares):
+            for layer, gradient, squares in zip(layers, by_layer, self._squares):
                 squares += gradient * gradient
                 layer -= _RATE * gradient / np.sqrt(squares + 1)
             by_input *= self._embedding_rates.take(around.ravel())[:, None]

@@ -19,7 +19,7 @@ ODD_TEXTS = (
     "x" * 300_000,
     "again " * 3_000,
 )
-# Names that the operators use for columns of their own along the way, and one that is hard to quote.
+# Names that the operators use for columns of their own, and one that is hard to quote.
 CLASHING = (
     *"row record cell place before count order_0 number copy cut all_ids values limits".split(),
     *"document key part lot first leader quality bins words x".split(),
@@ -36,8 +36,11 @@ def prose(seed: int, count: int, vocabulary: int = 5_000) -> str:
     chance, text = random.Random(seed), []
     for at in range(count):
         number = int(vocabulary ** chance.random())
-        word = "".join(("ba", "ne", "ri", "so", "tu", "k", "al", "em", "o", "din")[int(d)] for d in str(number))
-        ending = "." if at == count - 1 else chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0]
+        word = "".join(
+            ("ba", "ne", "ri", "so", "tu", "k", "al", "em", "o", "din")[int(d)] for d in str(number)
+        )
+        gap = chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0]
+        ending = "." if at == count - 1 else gap
         text.append((word.title() if not text or "." in text[-1] else word) + ending)
     return "".join(text)
 

@@ -24,7 +24,9 @@ def in_order(parts):
 
 
 def texts_of(parts):
-    return [part.formatted[span.text_start : span.text_end] for part in parts for span in part.spans]
+    return [
+        part.formatted[span.text_start : span.text_end] for part in parts for span in part.spans
+    ]
 
 
 def digest(texts):
@@ -67,8 +69,12 @@ def test_the_parts_of_an_unknown_template_add_up_to_its_whole_rendering(spark):
         return "BEGIN " + " / ".join(f"{role}=[{text.strip().upper()}]" for role, text in turns)
 
     turns = [("assistant" if n % 2 else "user", " user] " * (n % 3)) for n in range(11)]
-    parts = in_order(format_chats(conversation(spark, turns), template, turns_per_part=4, context_turns=2))
-    assert [(part.first_turn, part.rewrites_history) for part in parts] == [(n, False) for n in (0, 4, 8)]
+    parts = in_order(
+        format_chats(conversation(spark, turns), template, turns_per_part=4, context_turns=2)
+    )
+    assert [(part.first_turn, part.rewrites_history) for part in parts] == [
+        (n, False) for n in (0, 4, 8)
+    ]
     assert "".join(part.formatted for part in parts) == template(turns)
     assert texts_of(parts) == [text.strip().upper() for _, text in turns]
     for part in parts:
@@ -81,7 +87,9 @@ def test_a_template_that_rewrites_history_is_detected(spark):
         earlier = [text.split("THEN ")[-1] for _, text in turns[:-1]]
         return "".join(f"<{text}>" for text in [*earlier, turns[-1].text])
 
-    turns = [("user", "1+1"), ("assistant", "add THEN 2"), ("user", "2+2"), ("assistant", "so THEN 4")]
+    turns = [
+        ("user", "1+1"), ("assistant", "add THEN 2"), ("user", "2+2"), ("assistant", "so THEN 4")
+    ]
     parts = in_order(format_chats(conversation(spark, turns), forgets_reasoning))
     expected = [("<1+1><add THEN 2>", False), ("<1+1><2><2+2><so THEN 4>", True)]
     assert [(part.formatted, part.rewrites_history) for part in parts] == expected

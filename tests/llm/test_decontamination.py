@@ -9,7 +9,14 @@ import pytest
 
 from pickmetrics.llm.decontamination import LeakSearch, find_leaks, split_items
 from pickmetrics.llm.wand import BlockMaxIndex
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+)
 
 ITEM_COLUMNS = "item_id long, question string, answer string"
 
@@ -81,7 +88,9 @@ def test_scores_are_those_of_bm25(spark):
 def test_an_item_is_split_after_its_question(spark):
     texts = ["Why? Why not? Just so", "a b c d e f", "Who?", "one", None]
     parts = split_items(spark.createDataFrame(zip(texts), "text string")).drop("text").collect()
-    assert parts == [("Why? Why not?", "Just so"), ("a b c d", "e f"), ("Who?", ""), ("one", ""), ("", "")]
+    assert parts == [
+        ("Why? Why not?", "Just so"), ("a b c d", "e f"), ("Who?", ""), ("one", ""), ("", "")
+    ]
 
 
 def test_empty_tables(spark):

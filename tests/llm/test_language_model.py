@@ -9,7 +9,14 @@ import pytest
 
 from pickmetrics.llm.language_model import score_fluency, train_model
 from pickmetrics.llm.window_network import EDGE, WindowNetwork, initial_weights
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    by_id,
+    documents,
+    with_clashes,
+    words,
+)
 
 WORDS = 1_500
 
@@ -70,7 +77,9 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
     rows = by_id(score_fluency(docs, train_model(docs)))
     assert [row.n_tokens for row in rows] == [len(words(text)) for text in texts]
     assert [(row.log_likelihood, row.pseudo_perplexity) for row in rows[:3]] == [(0, None)] * 3
-    assert all(-math.inf < row.log_likelihood < 0 < row.pseudo_perplexity < math.inf for row in rows[3:])
+    assert all(
+        -math.inf < row.log_likelihood < 0 < row.pseudo_perplexity < math.inf for row in rows[3:]
+    )
     assert rows[-1].log_likelihood == pytest.approx(rows[-2].log_likelihood)
     assert_clashes_survive(rows)
 

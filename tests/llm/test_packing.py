@@ -44,7 +44,9 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
 def test_the_knapsack_equals_brute_force():
     lengths, prices = np.array([3, 5, 7, 11]), np.array([0.2, 0.5, 0.65, 1.2])
     choices = [list(c) for n in range(7) for c in combinations_with_replacement(range(4), n)]
-    expected = [max(prices[c].sum() for c in choices if lengths[c].sum() <= room) for room in range(20)]
+    expected = [
+        max(prices[c].sum() for c in choices if lengths[c].sum() <= room) for room in range(20)
+    ]
     assert knapsack_values(lengths, prices, 19) == pytest.approx(expected)
 
 
@@ -74,7 +76,9 @@ def test_usual_lengths_are_packed_with_next_to_no_waste():
 
 def test_documents_come_back_from_their_sequences(spark, many_partitions):
     ids_of = plain_tokenizer()
-    texts = [*ODD_TEXTS, *(prose(n, n) for n in range(80)), *(" a" * n for n in (62, 63, 64, 127, 128))]
+    texts = [
+        *ODD_TEXTS, *(prose(n, n) for n in range(80)), *(" a" * n for n in (62, 63, 64, 127, 128))
+    ]
     texts += ["same"] * 40
     ids = [*range(len(texts) - 40), *[500] * 38, None, None]
     docs = with_clashes(documents(spark, texts, ids), "length", "offset")
@@ -100,7 +104,10 @@ def test_documents_come_back_from_their_sequences(spark, many_partitions):
 
 
 def test_no_documents_give_no_pieces_and_impossible_lengths_are_refused(spark):
-    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(TOKENIZER))).collect() == []
+    no_pieces = token_pieces(documents(spark, []), tokenizer_file(TOKENIZER))
+    assert pack_pieces(no_pieces).collect() == []
     for length in (None, 65):
         with pytest.raises(ValueError, match="1 to 64"):
-            pack_pieces(spark.createDataFrame([(1, 0, length)], "doc_id int, piece int, length int"), 64)
+            pack_pieces(
+                spark.createDataFrame([(1, 0, length)], "doc_id int, piece int, length int"), 64
+            )

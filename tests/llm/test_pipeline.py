@@ -20,7 +20,9 @@ TEXTS = CLEAN | JUNK | COPIES | SHARING | LEAKING
 
 
 def write_folder(spark, folder, texts):
-    docs = documents(spark, texts.values(), texts).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, texts.values(), texts).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     docs = with_clashes(docs.union(docs.where("doc_id = 5")), "score", "leaks", "kept_text")
     tables = {
         "documents": docs,

@@ -11,7 +11,14 @@ from pickmetrics.llm.crf import Chains, LineField
 from pickmetrics.llm.line_features import BINS, FEATURES, lines_of
 from pickmetrics.llm.quality_classifier import score_quality, train_classifier
 from pickmetrics.llm.queries import quality_scores, read_table
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+)
 
 LABEL_COLUMNS = "doc_id long, quality int"
 
@@ -24,14 +31,18 @@ def junk(seed, count):
 @pytest.fixture(scope="module")
 def field(spark):
     texts = [(prose if n % 3 else junk)(n, 150) for n in range(150)] + list(ODD_TEXTS)
-    labels = [(n, int(n % 3 > 0)) for n in range(len(texts))] + [(1, 1), (None, 0), (2, None), (999, 0)]
+    labels = [(n, int(n % 3 > 0)) for n in range(len(texts))] + [
+        (1, 1), (None, 0), (2, None), (999, 0)
+    ]
     return train_classifier(documents(spark, texts), spark.createDataFrame(labels, LABEL_COLUMNS))
 
 
 def test_forward_backward_equals_enumerating_all_labellings():
     random, offsets = np.random.default_rng(1), np.array([0, 5, 5, 6, 9])
     bins = random.integers(BINS, size=(9, len(FEATURES)))
-    field = LineField(random.normal(-0.05, 0.3, (3, len(FEATURES), BINS + 1)), random.normal(size=(2, 2)))
+    field = LineField(
+        random.normal(-0.05, 0.3, (3, len(FEATURES), BINS + 1)), random.normal(size=(2, 2))
+    )
     evidence = field.evidence(Chains(bins, offsets))
 
     good, transitions = np.zeros(9), np.zeros((2, 2))
@@ -55,10 +66,16 @@ def test_a_texts_features_do_not_depend_on_the_texts_around_it():
 
 
 def test_lines_are_told_apart_and_weighted_by_length(spark, field):
-    lines = [make(500 + n, 40).replace("\n", " ") for n, make in enumerate([prose] * 3 + [junk] * 3)]
-    mixed, good, bad = by_id(score_quality(documents(spark, ["\n".join(lines), *lines[2:4]]), field))
+    lines = [
+        make(500 + n, 40).replace("\n", " ") for n, make in enumerate([prose] * 3 + [junk] * 3)
+    ]
+    mixed, good, bad = by_id(
+        score_quality(documents(spark, ["\n".join(lines), *lines[2:4]]), field)
+    )
     assert [round(score) for score in mixed.line_scores] == [1, 1, 1, 0, 0, 0]
-    assert mixed.score == pytest.approx(np.average(mixed.line_scores, weights=list(map(len, lines))))
+    assert mixed.score == pytest.approx(
+        np.average(mixed.line_scores, weights=list(map(len, lines)))
+    )
     assert (mixed.predicted, good.predicted, bad.predicted) == (0, 1, 0)
 
 

@@ -31,11 +31,21 @@ def count_plainly(text):
 
 def test_counts_and_base_rules_equal_plain_python(spark):
     distinct = [f"w{n}" for n in range(60)]
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b c", "x\nx\n \n \nx \nx\r\nx", "<#>|*$%&!", "ab c d a bc d"]
+    texts = [
+        *ODD_TEXTS,
+        "a a a",
+        "a a a a",
+        "a b c a b c",
+        "x\nx\n \n \nx \nx\r\nx",
+        "<#>|*$%&!",
+        "ab c d a bc d",
+    ]
     texts += [prose(seed, 20 * seed, vocabulary=9) for seed in range(15)]
     texts += [" ".join(part) for part in (distinct[:49], distinct[:50], distinct + distinct[:20])]
     texts += [" ".join(distinct + distinct[:21])] * 2
-    docs = documents(spark, texts).withColumns(dict.fromkeys(["lang", "source"], F.lit(None).cast("string")))
+    docs = documents(spark, texts).withColumns(
+        dict.fromkeys(["lang", "source"], F.lit(None).cast("string"))
+    )
     judged = apply_rules(with_clashes(docs, "n_words", "kept", "failed_signals"))
 
     rows = by_id(judged)
@@ -43,7 +53,9 @@ def test_counts_and_base_rules_equal_plain_python(spark):
     assert [row.base_failed for row in rows[-5:]] == [True, False, False, True, True]
     assert not any(row.kept for row in rows if row.base_failed)
     assert_clashes_survive(rows)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(judged) + plan_of(measure(docs)))
+    assert not re.search(
+        "Python|Arrow|Cartesian|NestedLoop", plan_of(judged) + plan_of(measure(docs))
+    )
     assert apply_rules(docs.limit(0)).collect() == []
 
 

@@ -16,7 +16,9 @@ def test_shares_follow_the_weights_and_a_change_moves_only_what_it_must(spark):
     for weights, shards in zip(layouts, zip(*rows)):
         shares = [shards.count(shard) / len(rows) for shard in range(len(weights))]
         assert shares == pytest.approx([weight / sum(weights) for weight in weights], abs=0.012)
-    assert all(grown in (before, 4) and (before == 1 or less == before) for before, grown, less in rows)
+    assert all(
+        grown in (before, 4) and (before == 1 or less == before) for before, grown, less in rows
+    )
 
 
 def test_slots_have_no_gaps_whatever_the_keys_and_the_partitions(spark, configure):

@@ -9,7 +9,14 @@ import pytest
 import xxhash
 
 from pickmetrics.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    documents,
+    prose,
+    with_clashes,
+    words,
+)
 
 ALL_BITS = 2**64 - 1
 
@@ -22,7 +29,9 @@ def fingerprint_plainly(text):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return [
+        (a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance
+    ]
 
 
 def groups_of(nodes, links):
@@ -72,9 +81,10 @@ def test_links_connect_what_all_close_pairs_connect(spark, configure, distance,
 def test_groups_equal_brute_force(spark, corpus):
     rows, smallest = corpus
     ids, texts = zip(*rows)
-    found = near_duplicate_groups(with_clashes(documents(spark, texts, ids), "fingerprint")).collect()
+    groups = near_duplicate_groups(with_clashes(documents(spark, texts, ids), "fingerprint"))
+    found = [(doc_id, bits & ALL_BITS, group) for doc_id, bits, group in groups.collect()]
     expected = [(doc_id, fingerprint_plainly(text), smallest[text]) for doc_id, text in rows]
-    assert Counter((doc_id, bits & ALL_BITS, group) for doc_id, bits, group in found) == Counter(expected)
+    assert Counter(found) == Counter(expected)
     assert len(set(smallest.values())) < len({bits for _, bits, _ in expected}) - 10
 
 

@@ -43,8 +43,12 @@ def test_verdicts_equal_a_plain_search_without_joins_or_python(spark):
     rules = [*URL_RULES, *URL_RULES, ("a.org", "/f", "block"), ("org", "/fr/", "block")]
     rules.append(("b.example.com", "", "block"))
     hosts = ["net", "Example.NET", "a.b.example.net", "badexample.net", "example.net:80", "a.org"]
-    hosts += ["b.example.com", "example.com", "example.com.evil.org", "É.org", "", "a." * 5_000 + "net"]
-    paths = ["", "/", "/en", "/en/", "/EN/", "/de/x?y=/en/", "?q=/fr/", "#/de/", "/fr/\n" + "x" * 9_000]
+    hosts += [
+        "b.example.com", "example.com", "example.com.evil.org", "É.org", "", "a." * 5_000 + "net"
+    ]
+    paths = [
+        "", "/", "/en", "/en/", "/EN/", "/de/x?y=/en/", "?q=/fr/", "#/de/", "/fr/\n" + "x" * 9_000
+    ]
     urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.net/en/", "a?b=://net/", "x://y://net/", urls[1]]
     pages = with_clashes(spark.createDataFrame(zip(urls), "url string"), "host", "rule", "verdict")
