@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before has kept, and the data
-folder with the ``documents``, ``labels`` and ``benchmark`` tables. All but the last return the columns
-that they are given. An empty table passes through every stage.
+folder with the ``documents``, ``labels`` and ``benchmark`` tables. All but the last return the
+columns that they are given. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickmetrics import build_session
 from pickmetrics.llm.decontamination import find_leaks, split_items
 from pickmetrics.llm.frames import shuffles_released
-from pickmetrics.llm.packing import pack_pieces
+from pickmetrics.llm.packing import assemble_sequences, pack_pieces
 from pickmetrics.llm.quality_classifier import score_quality
 from pickmetrics.llm.queries import TOKENIZER, quality_model, read_table
 from pickmetrics.llm.simhash import drop_near_duplicates
@@ -73,6 +76,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and save the assembled sequences."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables as <name>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row, which no result column of an operator can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
