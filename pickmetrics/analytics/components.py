@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_
         while renamings:
             later = components.toDF("component", "final")
             resolved = attach(renamings.pop(), later, ["component"], "left")
-            components = resolved.select("node", F.coalesce("final", "component").alias("component"))
+            final = F.coalesce("final", "component").alias("component")
+            components = resolved.select("node", final)
             if renamings:
                 components = save(components)
         return materialize(components, "components")

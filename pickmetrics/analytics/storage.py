@@ -22,7 +22,7 @@ _LEG = ["area", "from_rack", "to_rack"]
 def article_bin_fit(
     picks: DataFrame, articles: DataFrame, bins: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each picked article's home bin, and whether its pack ``fits`` there; null if a size is unknown.
+    """Each picked article's home bin, and whether its pack ``fits`` there; null if unknown.
 
     The home is the place where the article was picked on the most ``days``, and among equals the
     first by name. Where rows disagree, the largest pack is held against the smallest capacity.
@@ -46,10 +46,10 @@ def article_bin_fit(
 def pick_list_walks(
     picks: DataFrame, distances: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The ``meters`` of each list's walk through an area: from the door past its ``racks`` and back.
+    """The ``meters`` of each list's walk in an area: from the door past its ``racks`` and back.
 
-    Racks are visited in the order of their names. A leg takes the shortest way that is listed for its
-    direction. The ``guessed_legs`` have none, and take the area's longest way instead.
+    Racks are visited in the order of their names. A leg takes the shortest way that is listed for
+    its direction. The ``guessed_legs`` have none, and take the area's longest way instead.
     """
     stops = _with_all(picks, ["pick_list_id", "area", "rack"], settings).select(*_WALK, "rack")
     route = Window.partitionBy(*_WALK).orderBy("rack")

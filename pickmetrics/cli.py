@@ -198,8 +198,8 @@ class Commands:
     def _sources(self, day: date | None = None) -> tables.Sources:
         args, days = self.args, (day, day) if day else self._days()
         if args.database is None:
-            paths = args.picks, args.articles, args.lookup
-            return tables.Sources.from_files(self.spark, *paths, args.one_row_per_line).between(*days)
+            files = args.picks, args.articles, args.lookup, args.one_row_per_line
+            return tables.Sources.from_files(self.spark, *files).between(*days)
         database = Database(picks_table=args.picks, articles_table=args.articles, **args.database)
         return tables.Sources(
             fetch_picks(self.spark, database, *days, self.settings),

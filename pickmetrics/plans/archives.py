@@ -54,7 +54,8 @@ def rebuild_from_sheets(
     """
     optional = [name for name in schemas.POSITIONS.names if name not in ("pick_date", "pick_hour")]
     positions = schemas.conform(normalize_positions(sheets), schemas.POSITIONS, "sheets", optional)
-    detail = enrich_positions(positions.dropna(subset="pick_date"), checked_lookup(lookup), settings)
+    dated = positions.dropna(subset="pick_date")
+    detail = enrich_positions(dated, checked_lookup(lookup), settings)
     hourly = materialize(hourly_kpis(detail, settings=settings), "hourly")
 
     before = store.read().select("history_id", F.lit(True).alias("replaced"))

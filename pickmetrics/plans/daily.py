@@ -58,7 +58,8 @@ def publish_day(
     """
     log.info("Reporting %s", day)
     extracted, counted = sources.checked().between(day, day).detail(settings), Observation()
-    with temporary_table(extracted.observe(counted, F.count("*").alias("rows")), "detail") as detail:
+    observed = extracted.observe(counted, F.count("*").alias("rows"))
+    with temporary_table(observed, "detail") as detail:
         positions = counted.get["rows"]
         log.info("Extracted %d positions", positions)
         days = report_days(sources.spark, day, day, settings.segment)

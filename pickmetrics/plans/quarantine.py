@@ -38,7 +38,8 @@ def quarantine_picks(picks: DataFrame, root: str, settings: Settings = DEFAULTS)
     parent = Location(spark, posixpath.dirname(root.rstrip("/")) or ".")
     with parent.temporary_folder("_draft") as folder:
         draft = Location(spark, folder)
-        judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(draft.join("picks"))
+        writer = judged.withColumn("outcome", outcome).write.partitionBy("outcome")
+        writer.parquet(draft.join("picks"))
         tables = [f"outcome={name}" for name in (ACCEPTED, EXCLUDED)]
         for empty in set(tables) - set(draft.names("picks")):
             judged.limit(0).write.parquet(draft.join("picks", empty))

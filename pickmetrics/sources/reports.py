@@ -73,7 +73,8 @@ class ReportArchive:
 
         def write(name: str, table: DataFrame) -> None:
             stamped = table.withColumn("report_stamp", report_stamp(F.col("pick_date")))
-            with_rows = self._overwrite_days(stamped.where(F.col("report_stamp").isin(stamps)), name)
+            stamped = stamped.where(F.col("report_stamp").isin(stamps))
+            with_rows = self._overwrite_days(stamped, name)
             # A day without rows gets just a header, so that nothing of an earlier export remains.
             for stamp in sorted(stamps - with_rows):
                 save_in_place(self.spark, text_writer(table.limit(0)), self.path_of(stamp, name))
@@ -119,7 +120,7 @@ class ReportArchive:
         note.publish(finished=sorted({*note.content["finished"], *stamps}))
 
     def _overwrite_days(self, stamped: DataFrame, name: str) -> set[str]:
-        """Replace one table's folder in the report of each day that has rows, and name those days."""
+        """Replace one table's folder for each day that has rows, and return their stamps."""
         if name in ROW_ORDER:
             arranged = sort_report(stamped, name, "report_stamp")
         else:

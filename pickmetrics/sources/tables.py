@@ -31,8 +31,8 @@ _GERMAN_LOOKUP_HEADERS = {"Laufmeter_in_Regalen": "shelf_meters", "Tour_Kategori
 def read_untyped(spark: SparkSession, path: str, one_row_per_line: bool = False) -> DataFrame:
     """Read a file or folder in the format of its suffix, with whichever columns it has.
 
-    The types of text are never inferred, so a key such as '01' keeps its zero. Text that is declared
-    to have ``one_row_per_line`` is read in parts, however large a file is.
+    The types of text are never inferred, so a key such as '01' keeps its zero. Text that is
+    declared to have ``one_row_per_line`` is read in parts, however large a file is.
     """
     if format_of(path, TABLE_FORMATS) == "parquet":
         return spark.read.parquet(path)
@@ -112,7 +112,7 @@ class Sources:
         return self.picks.sparkSession
 
     def checked(self) -> "Sources":
-        """The same inputs after judging the lookup, once, and naming its refused keys in the log."""
+        """The same inputs after judging the lookup once and logging its refused keys."""
         return replace(self, lookup=checked_lookup(self.lookup))
 
     def between(self, first_day: date | None, last_day: date | None) -> "Sources":

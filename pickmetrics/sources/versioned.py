@@ -8,8 +8,8 @@ and then publishes a numbered note of which folder holds each partition::
     <path>/data/<write id>/pick_month=<first day>/pick_day=<day>/*.parquet
     <path>/_versions/<number>.json
 
-Batch jobs write whole months. Streams write single days, which then stand in for those days' rows in
-the month's folder, until the month is written again.
+Batch jobs write whole months. Streams write single days, which then stand in for those days' rows
+in the month's folder, until the month is written again.
 """
 
 from bisect import bisect_left
@@ -66,7 +66,7 @@ class VersionNote:
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table's columns, and by which period of which date or time column it is read and changed."""
+    """A table's columns, and by which period of which date column it is read and changed."""
 
     schema: StructType
     period: Literal["day", "month"] = "month"
@@ -103,8 +103,8 @@ class OwnFolders:
 class VersionedTable:
     """A table as it was when opened or last changed through this object; empty if it is absent.
 
-    Partitions are the days or months that the layout names, and are called by their first day. Lists
-    of them are small enough to collect, since the calendar limits their number.
+    Partitions are the days or months that the layout names, and are called by their first day.
+    Lists of them are small enough to collect, since the calendar limits their number.
     """
 
     def __init__(
@@ -159,7 +159,8 @@ class VersionedTable:
     def replace(self, partitions: Collection[str], rows: DataFrame, **progress: Any) -> None:
         """Put ``rows`` in place of the given partitions, and note ``progress`` in the same step."""
         by_day = self._layout.period == "day"
-        names = {f"pick_{period}": self._name_of(period) for period in ("month", self._layout.period)}
+        periods = ["month", "day"] if by_day else ["month"]
+        names = {f"pick_{period}": self._name_of(period) for period in periods}
         folder = Location(self._spark, self._location.join("data")).own_folder(self._layout.period)
         divided = rows.select(*self._layout.schema.names).withColumns(names)
         divided.hint("rebalance", *names).write.partitionBy(*names).parquet(folder.path, "append")
@@ -172,7 +173,8 @@ class VersionedTable:
         if by_day:
             months, days = self._months, self._days | dict.fromkeys(partitions) | written
         else:
-            months = {name: at for name, at in self._months.items() if name not in partitions} | written
+            months = {name: at for name, at in self._months.items() if name not in partitions}
+            months |= written
             days = {day: at for day, at in self._days.items() if _month_of(day) not in partitions}
 
         before = self._entries(self._months, self._days)
@@ -213,14 +215,16 @@ class VersionedTable:
         return F.coalesce(start.cast("string"), F.lit(NULL_PARTITION))
 
     def _entries(self, months: Iterable[str], days: Iterable[str]) -> set[tuple[str, str]]:
-        """Where the given months and days are now: each one's write id and its folder below that."""
-        of_months = {(self._months[month], f"pick_month={month}") for month in months}
-        filled = filter(self._days.get, days)
-        return of_months | {(self._days[d], f"pick_month={_month_of(d)}/pick_day={d}") for d in filled}
+        """Where these months and days are now: each one's write id and its folder below that."""
+        entries = {(self._months[month], f"pick_month={month}") for month in months}
+        for day in filter(self._days.get, days):
+            entries.add((self._days[day], f"pick_month={_month_of(day)}/pick_day={day}"))
+        return entries
 
     def _entries_of(self, write_id: str) -> list[str]:
         def folders(*parts: str) -> list[str]:
-            return [n for n in self._location.names("data", write_id, *parts) if n.startswith("pick_")]
+            names = self._location.names("data", write_id, *parts)
+            return [name for name in names if name.startswith("pick_")]
 
         if write_id.startswith("day"):
             return [f"{month}/{day}" for month in folders() for day in folders(month)]

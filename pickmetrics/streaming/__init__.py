@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current while picks or history updates arrive.
 
-Picks may be booked weeks late and none may be dropped, so no job uses a watermark. The picks seen so
-far are remembered in RocksDB and never read again. A batch adds its own rows to a result table, or
-rewrites only the days in which something changed. Results depend neither on the order of arrival,
-nor on batch sizes, nor on restarts, nor on any clock.
+Picks may be booked weeks late and none may be dropped, so no job uses a watermark. The picks seen
+so far are remembered in RocksDB and never read again. A batch adds its own rows to a result table,
+or rewrites only the days in which something changed. Results depend neither on the order of
+arrival, nor on batch sizes, nor on restarts, nor on any clock.
 """

@@ -25,10 +25,11 @@ def start_overfull_alerts(
     """Start raising and updating alerts, and withdrawing those that a correction resolves.
 
     Each batch appends what it adds to each container to a table beside the checkpoint. Only a
-    container whose additions alone exceed the capacity can have or lose an alert, so the alert table
-    is not touched for any other.
+    container whose additions alone exceed the capacity can have or lose an alert, so the alert
+    table is not touched for any other.
     """
-    spark, capacity, own = articles.sparkSession, settings.container_litres, OwnFolders(feed.versions)
+    spark, capacity = articles.sparkSession, settings.container_litres
+    own = OwnFolders(feed.versions)
     loads = AppendOnlyTable(spark, f"{feed.checkpoint}/loads", layout(_LOAD, additions=DOUBLE))
 
     def apply(detail: DataFrame, batch_id: int) -> None:

@@ -34,7 +34,8 @@ class Feed:
         interval: Time between batches, such as '1 minute'. Without one, the job works off what has
             landed so far and then ends.
         bytes_per_batch: How much input one batch takes. It always takes at least one file.
-        versions: For how many batches a folder that the job has written and replaced stays readable.
+        versions: For how many batches a folder that the job has written and replaced stays
+            readable.
     """
 
     path: str
@@ -102,7 +103,7 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
 
 
 def earlier_batches(table: AppendOnlyTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """What the batches before ``batch_id`` have added to a table, on the days that ``rows`` have."""
+    """What the batches before ``batch_id`` have added to a table, on the days of ``rows``."""
     days = [str(day) for (day,) in rows.select("pick_date").distinct().collect()]
     return table.read(days).where(F.col("portion").cast("long") < batch_id).drop("portion")
 

@@ -43,10 +43,10 @@ def start_hourly_history(
 ) -> StreamingQuery:
     """Start keeping the hourly rows of every day in a stream of picks current in the store.
 
-    Two tables lie beside the checkpoint: the containers, lists and stops that each hour has had, under
-    the number of the batch that brought them, and each hour's tallies. A batch adds to both, and the
-    days it touched are saved again from the tallies. Earlier picks are never read a second time, so
-    the feed must carry all picks of the days it reports.
+    Two tables lie beside the checkpoint: the containers, lists and stops that each hour has had,
+    under the number of the batch that brought them, and each hour's tallies. A batch adds to both,
+    and the days it touched are saved again from the tallies. Earlier picks are never read a second
+    time, so the feed must carry all picks of the days it reports.
     """
     spark, own_tallies = store.spark, OwnFolders(feed.versions)
     by_day = store.by_day(OwnFolders(feed.versions))
@@ -77,7 +77,7 @@ def _sightings(detail: DataFrame) -> DataFrame:
 
 
 def _added_tallies(detail: DataFrame, news: DataFrame, settings: Settings) -> DataFrame:
-    """Rows whose sums are what a batch adds to each hour. Positions have no null ids to leave out."""
+    """Rows whose sums are what a batch adds to each hour. No position has a null id."""
     own = position_tallies(settings)
     of_ids = {
         "container_id_volume": own["volume"],

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -22,10 +23,10 @@ TABLES = (
 )
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(statement).to_arrow_table()
 

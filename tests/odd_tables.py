@@ -247,9 +247,13 @@ class _Maker(random.Random):
 
     def storage_bin(self) -> dict:
         place = {name: self.pick()[name] for name in ("area", "rack", "bin")}
-        return place | {"capacity": self.mostly(self.uniform(1, 4e4), 0.0, -1.0, *_NON_FINITE, rate=0.3)}
+        return place | {
+            "capacity": self.mostly(self.uniform(1, 4e4), 0.0, -1.0, *_NON_FINITE, rate=0.3)
+        }
 
     def way(self) -> dict:
-        ends = {end: self.mostly(self.id("R", 4), "DOOR", rate=0.4) for end in ("from_rack", "to_rack")}
+        ends = {
+            end: self.mostly(self.id("R", 4), "DOOR", rate=0.4) for end in ("from_rack", "to_rack")
+        }
         meters = self.mostly(self.uniform(1, 50), 0.0, -1.0, *_NON_FINITE, rate=0.2)
         return {"area": self.pick()["area"], **ends, "meters": meters}

@@ -101,7 +101,8 @@ def test_only_a_later_batch_replaces_a_recomputed_row(spark, store, hours):
 
     assert after_batch(7, row_no=1) == [7]
     store.upsert(hours(history_row(value=0.5)))
-    assert [after_batch(*batch) for batch in [(6, 2), (7, 1), (7, 3), (8, 4)]] == [[0.5]] * 3 + [[8]]
+    assert [after_batch(*batch) for batch in [(6, 2), (7, 1), (7, 3)]] == [[0.5]] * 3
+    assert after_batch(8, row_no=4) == [8]
 
 
 def test_days_stand_in_for_their_rows_until_the_month_is_written_again(store, hours):
@@ -111,7 +112,9 @@ def test_days_stand_in_for_their_rows_until_the_month_is_written_again(store, ho
     by_day.upsert(hours(history_row(DAY, value=2.0)))
     (added,) = set(store.read().inputFiles()) ^ before
     assert "pick_month=2024-03-01/pick_day=2024-03-05" in added
-    assert values(store.read(), "pick_date", "utilization") == [(JANUARY, 1), (neighbour, 1), (DAY, 2)]
+    assert values(store.read(), "pick_date", "utilization") == [
+        (JANUARY, 1), (neighbour, 1), (DAY, 2)
+    ]
 
     by_day.upsert(hours(history_row(neighbour, pick_date=None)))
     assert values(store.read(), "pick_date") == [JANUARY, DAY, None]

@@ -193,20 +193,27 @@ def test_history_commands(spark, command, store, tmp_path):
 
 
 @pytest.mark.parametrize("suffix", ["csv", "parquet"])
-def test_a_saved_history_can_be_migrated_into_a_new_store(spark, command, folder, store, tmp_path, suffix):
+def test_a_saved_history_can_be_migrated_into_a_new_store(
+    spark, command, folder, store, tmp_path, suffix
+):
     store.adopt(folder.history_log.replace("", None, "segment"))
     assert command(f"save-history --history $out/history --output $out/copy.{suffix}") == 0
-    assert command(f"migrate --input $out/copy.{suffix} --history $out/new --rejects $out/rejects") == 0
+    outputs = "--history $out/new --rejects $out/rejects"
+    assert command(f"migrate --input $out/copy.{suffix} {outputs}") == 0
     assert_same_rows(HistoryStore(spark, f"{tmp_path}/new").read(), store.read())
 
 
 @pytest.mark.parametrize("option", ["--input", "--header von;bis; --lines"])
 def test_a_german_header_does_not_become_a_row(spark, command, store, tmp_path, option):
     row = f"8;9;{'1.5;' * 9}2024-03-05;MOK;"
-    (tmp_path / "old.csv").write_bytes(f"{';'.join(GERMAN_FIELDS)}\r\n{row}id\r\n{row}\r\n".encode())
-    assert command(f"migrate {option} $out/old.csv --history $out/history --rejects $out/rejects") == 0
-    assert values(store.read(), "history_id", "pick_date", "positions_per_list") == [("id", DAY, 1.5)]
-    assert values(spark.read.parquet(f"{tmp_path}/rejects"), "line_text", "verdict") == [(row, "no_id")]
+    (tmp_path / "old.csv").write_bytes(
+        f"{';'.join(GERMAN_FIELDS)}\r\n{row}id\r\n{row}\r\n".encode()
+    )
+    outputs = "--history $out/history --rejects $out/rejects"
+    assert command(f"migrate {option} $out/old.csv {outputs}") == 0
+    stored, rejects = store.read(), spark.read.parquet(f"{tmp_path}/rejects")
+    assert values(stored, "history_id", "pick_date", "positions_per_list") == [("id", DAY, 1.5)]
+    assert values(rejects, "line_text", "verdict") == [(row, "no_id")]
 
 
 def test_quarantine_keeps_every_row_survives_a_stop_and_overwrites_nothing(

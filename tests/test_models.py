@@ -35,7 +35,9 @@ def detail(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("scale", "share_of_error"), [("sf0.01", 0.8), ("sf0.1", 0.5)])
-def test_the_forecast_beats_a_flat_one_without_seeing_the_week(spark, data_root, scale, share_of_error):
+def test_the_forecast_beats_a_flat_one_without_seeing_the_week(
+    spark, data_root, scale, share_of_error
+):
     detail = materialize(DataFolder(spark, str(data_root / scale)).detail(), "detail")
     timed = detail.where("pick_hour <= 23")
     past = timed.where(F.col("pick_date") < FORECAST_FROM)

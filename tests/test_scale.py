@@ -85,7 +85,9 @@ def test_a_best_seller_is_split_in_the_master_join(spark, sample_dir, nothing_fi
 def test_a_large_text_file_of_picks_is_read_in_parts(spark, sample_dir, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.files.openCostInBytes": "1"})
     text_writer(DataFolder(spark, sample_dir).picks.coalesce(1)).save(f"{tmp_path}/picks.csv")
-    whole, parts = (read_picks(spark, f"{tmp_path}/picks.csv", is_split) for is_split in (False, True))
+    whole, parts = (
+        read_picks(spark, f"{tmp_path}/picks.csv", is_split) for is_split in (False, True)
+    )
     assert len(set(values(parts.select(F.spark_partition_id().alias("task")), "task"))) > 8
     assert_same_rows(parts, whole)
 

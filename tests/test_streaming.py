@@ -143,7 +143,10 @@ def test_an_article_that_turns_hot_in_a_later_batch_is_split(
         is_split.append("skew=true" in final_plan(positions))
 
     for hot_rows in (0, 3_000):
-        land(pick(article_id=str(n % 600 if n >= hot_rows else 7), order_id=str(n)) for n in range(6_000))
+        land(
+            pick(article_id=str(n % 600 if n >= hot_rows else 7), order_id=str(n))
+            for n in range(6_000)
+        )
         await_all(detail.on_new_positions(feed, "plans", note_plan, articles))
     assert is_split == [False, True]
 
@@ -173,9 +176,13 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, feed, land, tmp_pat
     assert stored == [(8, 7, None), (9, 1, 1.0)]
 
 
-def test_an_update_of_one_hour_leaves_the_files_of_other_days_untouched(spark, feed, land, tmp_path):
+def test_an_update_of_one_hour_leaves_the_files_of_other_days_untouched(
+    spark, feed, land, tmp_path
+):
     store = HistoryStore(spark, str(tmp_path / "history"))
-    store.upsert(table(spark, schemas.HISTORY, [history_row(date(2024, 3, day)) for day in (4, 5, 6)]))
+    store.upsert(
+        table(spark, schemas.HISTORY, [history_row(date(2024, 3, day)) for day in (4, 5, 6)])
+    )
     before = set(store.read().inputFiles())
     land([history_row(hour=9, batch_seq=1, row_no=1)], schemas.HISTORY_UPDATES)
     await_all(history.start_history_upsert(feed, store))
