@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -32,6 +33,28 @@ def record_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
 
 
+def join_sparse(docs: DataFrame, per_record: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the value that a written table has for a :func:`record_key`, or else null.
+
+    Most documents have none. A Bloom filter of the keys lets them bypass the join, so their texts
+    are not shuffled. Its size has a fixed limit; a fuller filter only lets fewer documents by.
+    """
+    key = spare_name(docs, "record")
+    keyed, values = docs.drop(name).withColumn(key, record_key()), per_record.toDF(key, name)
+    size = min(values.count() // 4 + 1, _MAX_FILTER_WORDS)
+    place = F.pmod(F.xxhash64(key), F.lit(size))
+    mask = F.expr(f"shiftleft(1L, hash({key}, 1)) | shiftleft(1L, hash({key}, 2))")
+
+    blank = docs.sparkSession.range(size).select(F.col("id").alias("place"), F.lit(0).alias("mask"))
+    words = blank.union(values.select(place, mask)).groupBy("place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    bloom_filter = words.agg(F.bit_or("mask").alias("word")).agg(in_order).scalar()
+
+    may_match = F.get(bloom_filter, place.cast("int")).bitwiseAND(mask) == mask
+    joined = keyed.where(may_match).join(values, key, "left").drop(key)
+    return joined.union(keyed.where(~may_match).drop(key).withColumn(name, F.lit(None)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.llm.arrays import as_binaries, as_lists, bytes_of, find, owners_of, run_offsets
-from pickmetrics.llm.frames import record_key, shuffles_released, spare_name, with_fields
+from pickmetrics.llm.frames import join_sparse, record_key, shuffles_released, with_fields
 from pickmetrics.llm.text import blocks_of, split_words, window_hashes
 from pickmetrics.workspace import materialize, rolling_table
 
@@ -71,7 +71,7 @@ def remove_repeats(
                 spans = _spans(level, length)
                 break
 
-    marked = _join_by_record(docs, spans, "removed_spans")
+    marked = join_sparse(docs, spans, "removed_spans")
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
     cut = F.arrow_udf(_cut, "n_words long, n_removed long, kept_text binary").asNondeterministic()
     result = cut(F.col("text").cast("binary"), "removed_spans")
@@ -91,7 +91,8 @@ def longest_repeats(
     reached = docs.sparkSession.createDataFrame([], "record string, length int")
     for length, level in _levels(docs, first_length, first_length, block_bytes):
         reached = reached.union(_spans(level, length).select("record", F.lit(length)))
-    marked = _join_by_record(docs, reached.groupBy("record").max("length"), "repeat_length")
+    longest = materialize(reached.groupBy("record").agg(F.max("length").alias("length")), "longest")
+    marked = join_sparse(docs, longest, "repeat_length")
     return marked.withColumn("repeat_length", F.coalesce("repeat_length", F.lit(0)))
 
 
@@ -237,12 +238,6 @@ def _spans(level: DataFrame, length: int) -> DataFrame:
         return materialize(spans.distinct(), "repeated-spans")
 
 
-def _join_by_record(docs: DataFrame, per_record: DataFrame, name: str) -> DataFrame:
-    key = spare_name(docs, "record")
-    keyed = docs.drop(name).withColumn(key, record_key())
-    return keyed.join(per_record.toDF(key, name), key, "left").drop(key)
-
-
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_block(texts[rows], spans[rows]) for rows in blocks_of(texts)])
 
