@@ -10,12 +10,12 @@ earlier answers.
 import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,8 @@ from pickmetrics.llm.chat_templates import (
     unescape,
 )
 from pickmetrics.llm.frames import number_within
+from pickmetrics.operators.skew import attach
+from pickmetrics.workspace import materialize
 
 TURNS_PER_PART = 64
 CONTEXT_TURNS = 8
@@ -38,7 +40,7 @@ _TURNS_PER_SLICE = 256
 _ROWS_PER_BATCH = 256
 _SPAN = "turn_no long, role string, start int, end int, text_start int, text_end int, loss boolean"
 _PARTS = f"""first_turn long, formatted string, spans array<struct<{_SPAN}>>,
-    rewrites_history boolean"""
+    rewrites_history boolean, is_whole boolean"""
 _DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
 
@@ -55,7 +57,8 @@ def format_chats(
     """Conversations in parts: ``conv_id``, ``first_turn``, ``formatted`` text and ``spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A span gives, in code points, where
-    a turn and its own text start and end, and whether the ``loss`` covers that text.
+    a turn and its own text start and end, and whether the ``loss`` covers that text. A part
+    ``is_whole`` if its conversation has no other.
 
     No task holds more than ``turns_per_part`` turns of a conversation. A later part is rendered
     after the ``context_turns`` turns before it, and holds what it adds to them. So the parts in
@@ -70,24 +73,21 @@ def format_chats(
         raise ValueError("context_turns must be at least 1 and at most turns_per_part")
     texts = (F.make_valid_utf8(blank_if_null(F.col(name))).alias(name) for name in ("role", "text"))
     said = turns.select("conv_id", "turn", *texts)
-    unnumbered_last = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_SLICE), F.lit(1 << 62))
-    order = [F.isnull("turn"), *map(F.col, ("turn", "role", "text"))]
-    numbered = number_within(said, "turn_no", F.col("conv_id"), unnumbered_last, order)
-
-    # A turn goes to its own part, and also to the next if it is among that one's context.
-    own, led = (
-        F.floor((F.col("turn_no") + ahead) / turns_per_part) for ahead in (0, context_turns)
-    )
-    dealt = numbered.withColumn("part", F.explode(F.sequence(own, led))).drop("turn")
-    gathered = dealt.repartition(*_PART).sortWithinPartitions(*_PART, "turn_no")
+    is_long = F.col("count") > turns_per_part
+    long_ones = materialize(said.groupBy("conv_id").count().where(is_long), "long-conversations")
+    marked = attach(said, long_ones, ["conv_id"], "left")
+    short = marked.where(F.isnull("count")).withColumn("part", F.lit(0))
+    dealt = short.union(_dealt_out(marked.where(is_long), turns_per_part, context_turns))
 
     def render(rows: Iterator[Row]) -> Iterator[Row]:
-        for (conv_id, part), group in groupby(rows, itemgetter(*_PART)):
+        for (conv_id, part, count), group in groupby(rows, itemgetter(*_PART, "count")):
             prefix = [Turn(row["role"], row["text"]) for row in group]
             context = context_turns if part else 0
-            for found in _parts(template, prefix, context, part * turns_per_part, loss_roles):
-                yield {"conv_id": conv_id, **found}
+            parts = _parts(template, prefix, context, part * turns_per_part, loss_roles)
+            for found in parts:
+                yield {"conv_id": conv_id, "is_whole": not count and len(parts) == 1, **found}
 
+    gathered = dealt.repartition(*_PART).sortWithinPartitions(*_PART, *_turn_order())
     return _map_rows(gathered, render, _PARTS)
 
 
@@ -100,23 +100,46 @@ def read_back(parts: DataFrame) -> DataFrame:
     so the parts of a conversation stream through one task, which holds one at a time.
     """
 
-    def digest(rows: Iterator[Row]) -> Iterator[Row]:
+    def digest_whole(rows: Iterator[Row]) -> Iterator[Row]:
+        for part in rows:
+            is_done = part["is_whole"]
+            yield {"conv_id": part["conv_id"], "digests": _digests([part])} if is_done else part
+
+    def digest_divided(rows: Iterator[Row]) -> Iterator[Row]:
         for conv_id, group in groupby(rows, itemgetter("conv_id")):
-            hashes = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
-            counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
-            for part in group:
-                counts["formatted_chars"] += len(part["formatted"])
-                for role, text in parse_marked_turns(part["formatted"]):
-                    counts["n_turns"] += 1
-                    hashes["turns_sha256"].update(f"{role}\n{text}\n".encode())
-                for span in filter(itemgetter("loss"), part["spans"]):
-                    text = unescape(part["formatted"][span["text_start"] : span["text_end"]])
-                    counts["loss_chars"] += len(text)
-                    hashes["loss_sha256"].update(text.encode())
-            yield {"conv_id": conv_id, **counts, **{k: v.hexdigest() for k, v in hashes.items()}}
-
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(in_order, digest, _DIGESTS)
+            first = next(group)
+            yield {"conv_id": conv_id, **(first["digests"] or _digests(chain([first], group)))}
+
+    condensed = _map_rows(parts, digest_whole, f"{_PARTS}, digests struct<{_DIGESTS}>")
+    in_order = condensed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(in_order, digest_divided, _DIGESTS)
+
+
+def _turn_order() -> list[Column]:
+    return [F.isnull("turn"), *map(F.col, ("turn", "role", "text"))]
+
+
+def _dealt_out(turns: DataFrame, turns_per_part: int, context_turns: int) -> DataFrame:
+    """Each turn with its own ``part``, and again with the next if it is in that one's context."""
+    unnumbered_last = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_SLICE), F.lit(1 << 62))
+    numbered = number_within(turns, "turn_no", F.col("conv_id"), unnumbered_last, _turn_order())
+    own, led = (F.floor((F.col("turn_no") + n) / turns_per_part) for n in (0, context_turns))
+    return numbered.withColumn("part", F.explode(F.sequence(own, led))).drop("turn_no")
+
+
+def _digests(parts: Iterable[Row]) -> Row:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+    for part in parts:
+        counts["formatted_chars"] += len(part["formatted"])
+        for role, text in parse_marked_turns(part["formatted"]):
+            counts["n_turns"] += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in filter(itemgetter("loss"), part["spans"]):
+            text = unescape(part["formatted"][span["text_start"] : span["text_end"]])
+            counts["loss_chars"] += len(text)
+            loss.update(text.encode())
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def _parts(

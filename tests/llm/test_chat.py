@@ -47,7 +47,8 @@ def test_what_is_read_back_equals_the_source(spark, many_partitions):
         1: [(n, roles[n % 2], text) for n, text in enumerate([*ODD_TEXTS, *TRICKY] * 2)],
         2: [(7 * n - 900, roles[n % 2], f"turn {n}") for n in range(700)],
         3: [(0, None, "x"), (0, "assistant", "a"), (0, "assistant", "a"), (None, "assistant", "")],
-        4: [(n, "assistant", "almost a full part") for n in range(60)],
+        4: [(n, "assistant", "just one part") for n in range(64)],
+        5: [(n, "assistant", "almost two parts") for n in range(125)],
         None: [(0, "user", "nobody answers")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in reversed(turns)]
