@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
-from pickmetrics.llm.arrays import as_binaries, bytes_of, owners_of, sums
+from pickmetrics.llm.arrays import bytes_of, owners_of, sums
 from pickmetrics.llm.frames import share, shuffles_released, with_fields
 from pickmetrics.llm.text import Words, blocks_of, split_words, text_function
 from pickmetrics.llm.window_network import (
@@ -144,7 +144,8 @@ def _most_used(words: DataFrame, count: int) -> list[Row]:
 def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
     """The mean of the tasks' changes to the weights, weighted by the words they have seen."""
     shared = share(texts.sparkSession, model)
-    slices = np.linspace(0, len(model.weights), _WEIGHT_SLICES + 1).astype(np.int64)
+    # Interleaved, because the embeddings of frequent words, which change most, lie together.
+    slices = [slice(first, None, _WEIGHT_SLICES) for first in range(_WEIGHT_SLICES)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, seen = shared.value, 0
@@ -155,7 +156,7 @@ def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
                 network.learn(inputs, targets)
                 seen += len(targets)
         if seen:
-            changes = as_binaries(network.weights - start.weights, slices)
+            changes = [(network.weights[part] - start.weights[part]).tobytes() for part in slices]
             columns = [np.arange(_WEIGHT_SLICES), np.full(_WEIGHT_SLICES, seen), changes]
             yield pa.record_batch(columns, ["slice", "seen", "change"])
 
@@ -175,7 +176,8 @@ def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
     for keys in (["slice", "team"], ["slice"]):
         gathered = changes.repartition(*keys).sortWithinPartitions("slice")
         changes = gathered.mapInArrow(average, schema)
-    means = sorted(changes.collect())
+    mean = np.zeros_like(model.weights)
+    for row in changes.collect():
+        mean[slices[row["slice"]]] = np.frombuffer(row["change"], np.float32)
     shared.unpersist()
-    change = np.frombuffer(b"".join(row["change"] for row in means), np.float32)
-    return change if means else np.zeros_like(model.weights)
+    return mean
