@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MAX_FILTER_WORDS = 1 << 20
 
 
@@ -60,6 +61,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both sides hold several copies of a batch outside the heap. The setting stays, since the plans
+    that need it run later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def hash_slice(hashed: Column, slices: int) -> Column:
     """Which of ``slices`` equal ranges a signed 64-bit hash lies in; never falls as it grows."""
     top_bits = F.shiftright(hashed, 32) + (1 << 31)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
 from pickmetrics.llm.arrays import bytes_of, owners_of, sums
-from pickmetrics.llm.frames import share, shuffles_released, with_fields
+from pickmetrics.llm.frames import limit_arrow_batches, share, shuffles_released, with_fields
 from pickmetrics.llm.text import Words, blocks_of, split_words, text_function
 from pickmetrics.llm.window_network import (
     EDGE,
@@ -83,6 +83,7 @@ def train_model(docs: DataFrame, rounds: Sequence[float] = ROUNDS) -> MaskedMode
     The driver holds only the vocabulary and the weights, whose sizes are fixed. The weights depend
     slightly on how the table is partitioned. A table without words gives an untrained model.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("text").cast("binary"), F.xxhash64("doc_id", "text").alias("lot"))
     lot = F.pmod("lot", F.lit(1 << 20)) / (1 << 20)
     with shuffles_released(docs.sparkSession):

@@ -25,7 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickmetrics.llm.arrays import as_binaries, as_lists, bytes_of, find, owners_of, run_offsets
-from pickmetrics.llm.frames import join_sparse, record_key, shuffles_released, with_fields
+from pickmetrics.llm.frames import (
+    join_sparse,
+    limit_arrow_batches,
+    record_key,
+    shuffles_released,
+    with_fields,
+)
 from pickmetrics.llm.text import blocks_of, split_words, window_hashes
 from pickmetrics.workspace import materialize, rolling_table
 
@@ -106,6 +112,7 @@ def _levels(
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     if not total_bytes:
         return
+    limit_arrow_batches(docs.sparkSession)
     buckets = math.ceil(total_bytes / block_bytes)
     # The order makes a task that is run again form the same blocks.
     texts = docs.select(record_key().alias("record"), F.col("text").cast("binary"))

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pickmetrics.llm.arrays import as_binaries, bytes_of, offsets_of
+from pickmetrics.llm.frames import limit_arrow_batches
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
@@ -102,7 +103,10 @@ def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // block_bytes)) + 1
     edges = [0, *firsts.tolist(), len(texts)]
-    return map(slice, edges, edges[1:])
+    for block in map(slice, edges, edges[1:]):
+        yield block
+        # Arrow would otherwise hold on to what the last block has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(per_block: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
@@ -111,6 +115,7 @@ def text_function(per_block: Callable[[pa.Array], pa.Array], returns: str) -> Ca
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([per_block(texts[block]) for block in blocks_of(texts)])
 
+    limit_arrow_batches(SparkSession.active())
     apply.__name__ = per_block.__name__
     # The mark keeps Spark from running the function again for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
