@@ -6,9 +6,8 @@ both of its halves do, and two such windows are equal just if the names of their
 further level extends only the survivors of the one before, compares pairs of names and needs no
 text. The levels end when no window survives, or when the caller has the length it wants.
 
-Documents are handled in *blocks* of a few megabytes. A block sends each distinct key once, however
-often it holds it, and all its keys for one hash bucket travel as one binary value. A row per window
-would take several times the space of the text.
+Documents are handled in *blocks* of a few megabytes, which learn the names of their windows through
+:mod:`.repeated_keys`. A row per window would take several times the space of the text.
 """
 
 import math
@@ -18,13 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.typing import ArrayLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickmetrics.llm.arrays import as_binaries, as_lists, bytes_of, find, owners_of, run_offsets
+from pickmetrics.llm.arrays import as_lists, find, owners_of, run_offsets
 from pickmetrics.llm.frames import (
     join_sparse,
     limit_arrow_batches,
@@ -32,6 +29,14 @@ from pickmetrics.llm.frames import (
     shuffles_released,
     with_fields,
 )
+from pickmetrics.llm.repeated_keys import (
+    MAX_FAN_OUT,
+    PARCELS,
+    KeyExchange,
+    has_repeats,
+    memo_in,
+    repeats_in,
+)
 from pickmetrics.llm.text import blocks_of, split_words, window_hashes
 from pickmetrics.workspace import materialize, rolling_table
 
@@ -39,16 +44,7 @@ WINDOW = 35
 FIRST_LENGTH = 9
 BLOCK_BYTES = 4 << 20
 
-# What the parcels between blocks and buckets hold. Only KEYS are looked at in a bucket, which
-# answers with NAMES. ECHOES and TEXTS are notes that a block keeps for its own next level.
-_KEYS, _NAMES, _ECHOES, _TEXTS = range(4)
-_PARCELS = "bucket long, block long, kind byte, content binary"
-_NAME = np.dtype([("position", "<u4"), ("name", "<u8")])
-_ECHO = np.dtype([("position", "<u4"), ("original", "<u4")])
 _TEXT_LIST = pa.schema({"record": pa.string(), "first_word": pa.int64()})
-# Set in the position of a key that repeats within its block.
-_ECHOED = np.uint32(1 << 31)
-
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -57,6 +53,7 @@ def remove_repeats(
     window: int = WINDOW,
     first_length: int = FIRST_LENGTH,
     block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut out every word that lies in a run of ``window`` words which also starts elsewhere.
 
@@ -68,10 +65,11 @@ def remove_repeats(
 
     Only windows of ``first_length`` words are compared by a 64-bit hash. A longer window is
     mistaken only if such a part collides with the matching part of a window that equals it
-    otherwise.
+    otherwise. ``block_bytes`` and ``max_fan_out`` shape the shuffles and never change the result.
     """
     spans = docs.sparkSession.createDataFrame([], f"record string, spans {_SPANS}")
-    with closing(_levels(docs, min(first_length, window), window, block_bytes)) as levels:
+    levels = _levels(docs, min(first_length, window), window, block_bytes, max_fan_out)
+    with closing(levels):
         for length, level in levels:
             if length == window:
                 spans = _spans(level, length)
@@ -95,7 +93,7 @@ def longest_repeats(
     to choose the ``window`` of :func:`remove_repeats`.
     """
     reached = docs.sparkSession.createDataFrame([], "record string, length int")
-    for length, level in _levels(docs, first_length, first_length, block_bytes):
+    for length, level in _levels(docs, first_length, first_length, block_bytes, MAX_FAN_OUT):
         reached = reached.union(_spans(level, length).select("record", F.lit(length)))
     longest = materialize(reached.groupBy("record").agg(F.max("length").alias("length")), "longest")
     marked = join_sparse(docs, longest, "repeat_length")
@@ -103,7 +101,7 @@ def longest_repeats(
 
 
 def _levels(
-    docs: DataFrame, length: int, landing: int, block_bytes: int
+    docs: DataFrame, length: int, landing: int, block_bytes: int, max_fan_out: int
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each length at which windows repeat, with a table of them that lasts until the next.
 
@@ -113,26 +111,26 @@ def _levels(
     if not total_bytes:
         return
     limit_arrow_batches(docs.sparkSession)
-    buckets = math.ceil(total_bytes / block_bytes)
+    exchange = KeyExchange(math.ceil(total_bytes / block_bytes), max_fan_out)
     # The order makes a task that is run again form the same blocks.
     texts = docs.select(record_key().alias("record"), F.col("text").cast("binary"))
-    first = partial(_first_windows, length, buckets, block_bytes)
-    parcels = texts.sortWithinPartitions("record").mapInArrow(first, _PARCELS)
+    first = partial(_first_windows, length, exchange, block_bytes)
+    parcels = texts.sortWithinPartitions("record").mapInArrow(first, PARCELS)
 
     with rolling_table("repeated-windows") as save:
         while True:
             with shuffles_released(docs.sparkSession):
-                level = save(parcels.groupBy("bucket").applyInArrow(_name_repeats, _PARCELS))
-            if level.where(F.col("kind") == _NAMES).isEmpty():
+                level = save(exchange.answers_to(parcels))
+            if not has_repeats(level):
                 return
             yield length, level
             step = min(length, landing - length) if length < landing else length
-            parcels = _extended(level, step, buckets)
+            parcels = _extended(level, step, exchange)
             length += step
 
 
 def _first_windows(
-    length: int, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    length: int, exchange: KeyExchange, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     blocks = (batch[rows] for batch in batches for rows in blocks_of(batch["text"], block_bytes))
     for block, texts in enumerate(blocks, TaskContext.get().partitionId() << 32):
@@ -143,92 +141,29 @@ def _first_windows(
         positions = starts + owners_of(words.offsets)[starts]
         first_words = words.offsets[:-1] + np.arange(len(texts))
         listing = pa.record_batch([texts["record"], first_words], schema=_TEXT_LIST)
-        yield from _dispatch(block, listing.serialize().to_pybytes(), positions, [hashes], buckets)
+        yield from exchange.parcels_of(block, listing, positions, [hashes])
 
 
-def _extended(level: DataFrame, step: int, buckets: int) -> DataFrame:
+def _extended(level: DataFrame, step: int, exchange: KeyExchange) -> DataFrame:
     """Parcels for the windows that are ``step`` words longer and begin and end with a survivor."""
 
-    def extend(parcels: pa.Table) -> pa.Table:
-        positions, names = _survivors(parcels)
+    def extend(answers: pa.Table) -> pa.Table:
+        positions, names = repeats_in(answers)
         goes_on, later = find(positions, positions + step)
         halves = [names[goes_on], names[later[goes_on]]]
-        block, listing = parcels["block"][0].as_py(), _content(parcels, _TEXTS).tobytes()
-        return pa.Table.from_batches(_dispatch(block, listing, positions[goes_on], halves, buckets))
-
-    return level.groupBy("block").applyInArrow(extend, _PARCELS)
-
-
-def _dispatch(
-    block: int, listing: bytes, positions: np.ndarray, key: list[np.ndarray], buckets: int
-) -> list[pa.RecordBatch]:
-    """A block's parcels: its distinct keys by bucket, and its notes."""
-    order = _key_order(key)
-    positions, key = positions[order], [part[order] for part in key]
-    runs = run_offsets(*key)
-    firsts, sizes = runs[:-1], np.diff(runs)
-
-    is_echo = np.ones(len(positions), bool)
-    is_echo[firsts] = False
-    echoes = _records(_ECHO, positions[is_echo], np.repeat(positions[firsts], sizes - 1))
-
-    key = [part[firsts] for part in key]
-    flagged = positions[firsts] | (sizes > 1) * _ECHOED
-    bucket = _bucket_of(key, buckets)
-    by_bucket = np.argsort(bucket, kind="stable")
-    entries = _records(_entry_type(len(key)), *(column[by_bucket] for column in (flagged, *key)))
-    bucket = bucket[by_bucket]
-    runs = run_offsets(bucket)
-
-    # Notes get buckets of their own, below zero. The others tell how many parts their keys have.
-    notes = pa.array([echoes.tobytes(), listing], pa.binary())
-    return [
-        _parcels(bucket[runs[:-1]] * 2 + len(key) - 1, block, _KEYS, as_binaries(entries, runs)),
-        _parcels(-1 - block, block, [_ECHOES, _TEXTS], notes),
-    ]
-
-
-def _name_repeats(parcels: pa.Table) -> pa.Table:
-    """Tell each block which of its keys in this bucket occur twice or more, and their names."""
-    bucket = parcels["bucket"][0].as_py()
-    if bucket < 0:
-        return parcels
-    entry = _entry_type(bucket % 2 + 1)
-    data, offsets = bytes_of(parcels["content"].combine_chunks())
-    entries = data.view(entry)
-    key = [np.ascontiguousarray(entries[part]) for part in entry.names[1:]]
-    order = _key_order(key)
-    runs = run_offsets(*(part[order] for part in key))
-    sizes = np.diff(runs)
-    repeats = (sizes > 1) | (entries["position"][order[runs[:-1]]] >= _ECHOED)
-
-    names = np.repeat((bucket << 32) + np.arange(repeats.sum()), sizes[repeats])
-    named = order[np.repeat(repeats, sizes)]
-    by_sender = np.argsort(named)
-    named, names = named[by_sender], names[by_sender]
-    senders = np.searchsorted(offsets // entry.itemsize, named, side="right") - 1
-    runs = run_offsets(senders)
-    answers = as_binaries(_records(_NAME, entries["position"][named] & ~_ECHOED, names), runs)
-    blocks = parcels["block"].to_numpy()[senders[runs[:-1]]]
-    return pa.table(_parcels(bucket, blocks, _NAMES, answers))
-
-
-def _survivors(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending positions of a block's repeated windows, and their names."""
-    named, echoes = _content(parcels, _NAMES).view(_NAME), _content(parcels, _ECHOES).view(_ECHO)
-    named = named[np.argsort(named["position"])]
-    originals = np.searchsorted(named["position"], echoes["original"])
-    positions = np.concatenate([named["position"], echoes["position"]]).astype(np.int64)
-    order = np.argsort(positions)
-    return positions[order], np.concatenate([named["name"], named["name"][originals]])[order]
+        block, listing = answers["block"][0].as_py(), memo_in(answers, _TEXT_LIST)
+        parcels = exchange.parcels_of(block, listing, positions[goes_on], halves)
+        return pa.Table.from_batches(parcels)
+
+    return level.groupBy("block").applyInArrow(extend, PARCELS)
 
 
 def _spans(level: DataFrame, length: int) -> DataFrame:
     """Each ``record`` that has repeated windows, with the ``spans`` of words that they cover."""
 
-    def merge(parcels: pa.Table) -> pa.Table:
-        positions, _ = _survivors(parcels)
-        listing = pa.ipc.read_record_batch(_content(parcels, _TEXTS).tobytes(), _TEXT_LIST)
+    def merge(answers: pa.Table) -> pa.Table:
+        positions, _ = repeats_in(answers)
+        listing = memo_in(answers, _TEXT_LIST)
         first_words = listing["first_word"].to_numpy()
         text = np.searchsorted(first_words, positions, side="right") - 1
         starts = (positions - first_words[text]).astype(np.int32)
@@ -263,32 +198,3 @@ def _cut_block(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
         kept[row] = b"".join(parts).rstrip()
     columns = [counts, removed, pa.array(kept, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
-
-
-def _key_order(key: list[np.ndarray]) -> np.ndarray:
-    return np.argsort(key[0]) if len(key) == 1 else np.lexsort(key)
-
-
-def _bucket_of(key: list[np.ndarray], buckets: int) -> np.ndarray:
-    hashed = key[0] if len(key) == 1 else window_hashes(np.column_stack(key).ravel(), 2)[::2]
-    return ((hashed >> 32) * buckets >> 32).astype(np.int64)
-
-
-def _entry_type(key_parts: int) -> np.dtype:
-    return np.dtype([("position", "<u4"), *((f"key_{at}", "<u8") for at in range(key_parts))])
-
-
-def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    return np.asarray(np.rec.fromarrays(columns, dtype=dtype))
-
-
-def _content(parcels: pa.Table, kind: int) -> np.ndarray:
-    return bytes_of(parcels["content"].filter(pc.equal(parcels["kind"], kind)).combine_chunks())[0]
-
-
-def _parcels(
-    bucket: ArrayLike, block: ArrayLike, kind: ArrayLike, content: pa.Array
-) -> pa.RecordBatch:
-    header = {"bucket": np.int64(bucket), "block": np.int64(block), "kind": np.int8(kind)}
-    columns = {name: np.full(len(content), value) for name, value in header.items()}
-    return pa.record_batch({**columns, "content": content})

@@ -33,8 +33,11 @@ def kept_plainly(texts, window):
     return kept
 
 
-@pytest.mark.parametrize(("window", "first_length"), [(35, 9), (7, 1), (4, 9)])
-def test_removal_equals_brute_force(spark, many_partitions, window, first_length):
+@pytest.mark.parametrize(
+    ("window", "first_length", "max_fan_out"),
+    [(35, 9, 1_000), (7, 1, 1_000), (4, 9, 1_000), (35, 9, 2)],
+)
+def test_removal_equals_brute_force(spark, many_partitions, window, first_length, max_fan_out):
     texts = [*ODD_TEXTS, *(prose(seed, 200, vocabulary=4).lower() for seed in range(12))]
     for seed, size in enumerate([window - 1, window, window + 1, 3 * window]):
         shared = numbered(1_000 * seed, size)
@@ -44,7 +47,7 @@ def test_removal_equals_brute_force(spark, many_partitions, window, first_length
     ids = [*range(len(texts) - 4), None, None, 3, 3]
 
     docs = with_clashes(documents(spark, texts, ids), "removed_spans", "kept_text")
-    rows = remove_repeats(docs, window, first_length, block_bytes=4_000).collect()
+    rows = remove_repeats(docs, window, first_length, 4_000, max_fan_out).collect()
     expected = kept_plainly(texts, window)
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(zip(ids, texts))
     for row in rows:
