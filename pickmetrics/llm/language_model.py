@@ -4,6 +4,12 @@ Each word in turn is hidden and predicted from its neighbours on both sides, and
 log-probabilities are summed. The model is trained on the corpus itself, all of it: Spark counts
 every word, and every document takes part in one round of training. In a round, each task improves
 its own copy of the network on its documents, and the changes are averaged (McMahan et al., 2017).
+
+The network tells apart the words of a *shortlist* and has one more outcome for all rarer words
+(Schwenk, 2007). These divide its probability by their counts, which lie in the *lexicon*, a table
+that grows with the corpus and is only ever joined. Each gives up one use, the hidden one, and what
+they give up is dealt out by spelling (Ney et al., 1994). So a word cannot vouch for itself, and
+gibberish pays for each of its bytes.
 """
 
 import math
@@ -20,8 +26,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
-from pickmetrics.llm.arrays import bytes_of, owners_of, sums
-from pickmetrics.llm.frames import limit_arrow_batches, share, shuffles_released, with_fields
+from pickmetrics.llm.arrays import as_lists, bytes_of, owners_of, run_offsets, sums
+from pickmetrics.llm.frames import (
+    limit_arrow_batches,
+    record_key,
+    share,
+    shuffles_released,
+    spare_name,
+    with_fields,
+)
 from pickmetrics.llm.text import Words, blocks_of, split_words, text_function
 from pickmetrics.llm.window_network import (
     EDGE,
@@ -30,7 +43,8 @@ from pickmetrics.llm.window_network import (
     WindowNetwork,
     initial_weights,
 )
-from pickmetrics.workspace import temporary_table
+from pickmetrics.operators.skew import attach
+from pickmetrics.workspace import materialize, temporary_table
 
 # The share of the documents that has been trained on after each round. Early rounds are short,
 # because copies that start from random weights drift apart the most.
@@ -42,18 +56,23 @@ _LARGEST_EXPONENT = 709
 _WEIGHT_SLICES = 64
 _TASKS_PER_TEAM = 1024
 _COUNTING_BLOCK_BYTES = 8 << 20
+# Multiples of this add up to the same sum in any order.
+_GAIN_STEP = 2.0**-16
+_READING = "n_tokens long, log_likelihood double, rare array<struct<word: long, uses: long>>"
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The ``vocabulary`` with its ``counts``, the network's ``weights``, and a spelling model.
+class Shortlist:
+    """The part of a model that every task holds, whose size is fixed.
 
-    The first entry stands for all rarer words. Such a word also pays for its bytes and its end, by
-    the 257 log-probabilities in ``spelling``, so that gibberish is not one cheap and common word.
+    The first entry of the ``vocabulary`` and its ``counts`` stands for all ``rare_words``, which is
+    the number of distinct ones. ``spelling`` has the log-probabilities of the 256 bytes and of a
+    word's end, and ``weights`` are the network's.
     """
 
     vocabulary: pa.Array
     counts: np.ndarray
+    rare_words: int
     spelling: np.ndarray
     weights: np.ndarray
 
@@ -64,55 +83,115 @@ class MaskedModel:
         inputs[targets] = pc.index_in(words.values(), self.vocabulary).fill_null(_UNKNOWN)
         return inputs, targets
 
-    def log_chances(self, words: Words) -> np.ndarray:
-        """The log-probability of each word, given its neighbours."""
+    def read(self, words: Words) -> pa.StructArray:
+        """Per text: its words, their log-likelihood without the lexicon, and its rare words."""
         inputs, targets = self.inputs_of(words)
+        is_rare = inputs[targets] == _UNKNOWN
+        spelled = self._log_spelled_uses(words) - math.log(self.counts[_UNKNOWN])
+        chances = self._network.log_chances(inputs, targets) + spelled * is_rare
+        totals = sums(chances, words.offsets, np.float64)
+        columns = [np.diff(words.offsets), totals, _tally(words, is_rare)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood", "rare"])
+
+    def gains(self, counted: pa.RecordBatch) -> pa.RecordBatch:
+        """The lexicon's rows for those words that are rare, given their ``uses`` of two or more."""
+        words = split_words(counted["word"])
+        odds = np.log(counted["uses"].to_numpy() - 1) - self._log_spelled_uses(words)
+        gains = np.round(np.logaddexp(0, odds) / _GAIN_STEP) * _GAIN_STEP
+        rows = pa.record_batch({"word": words.hashes().view(np.int64), "gain": gains})
+        return rows.filter(pc.invert(pc.is_in(counted["word"], self.vocabulary)))
+
+    def _log_spelled_uses(self, words: Words) -> np.ndarray:
+        """Each word's part of the uses that are dealt out by spelling."""
         by_byte = self.spelling.take(words.data) * words.in_word
-        byte_offsets = np.append(words.starts, len(by_byte))
-        spelled = sums(by_byte, byte_offsets, np.float32) + self.spelling[-1]
-        return self._network.log_chances(inputs, targets) + spelled * (inputs[targets] == _UNKNOWN)
+        letters = sums(by_byte, np.append(words.starts, len(by_byte)), np.float64)
+        return letters + self.spelling[-1] + math.log(self.rare_words + 1)
 
     @cached_property
     def _network(self) -> WindowNetwork:
         return WindowNetwork(self.weights, self.counts)
 
 
-def train_model(docs: DataFrame, rounds: Sequence[float] = ROUNDS) -> MaskedModel:
+@dataclass(frozen=True)
+class MaskedModel:
+    """The ``shortlist`` with the network, and the ``lexicon`` of all other words that recur.
+
+    The lexicon has a 64-bit hash of each ``word``, and the ``gain`` in log-probability that it owes
+    to its count. A word that was used once gains nothing and so needs no row.
+    """
+
+    shortlist: Shortlist
+    lexicon: DataFrame
+
+
+def train_model(
+    docs: DataFrame, rounds: Sequence[float] = ROUNDS, shortlist_size: int = VOCABULARY_SIZE - 1
+) -> MaskedModel:
     """Count the words of all texts and train the network on each text once.
 
-    The driver holds only the vocabulary and the weights, whose sizes are fixed. The weights depend
+    The driver holds only the shortlist and the weights, whose sizes are fixed. The weights depend
     slightly on how the table is partitioned. A table without words gives an untrained model.
     """
+    if not 0 < shortlist_size < VOCABULARY_SIZE:
+        raise ValueError(f"shortlist_size must be 1 to {VOCABULARY_SIZE - 1}")
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("text").cast("binary"), F.xxhash64("doc_id", "text").alias("lot"))
     lot = F.pmod("lot", F.lit(1 << 20)) / (1 << 20)
     with shuffles_released(docs.sparkSession):
-        model = _unigram_model(texts.select("text"))
+        with temporary_table(_word_counts(texts.select("text")), "words") as words:
+            shortlist = _untrained(words, shortlist_size)
+            lexicon = _lexicon(words, shortlist)
         for low, high in pairwise([0, *rounds]):
             chosen = texts.where((lot >= low) & (lot < high)).select("text")
-            model = replace(model, weights=model.weights + _mean_change(chosen, model))
-    return model
+            weights = shortlist.weights + _mean_change(chosen, shortlist)
+            shortlist = replace(shortlist, weights=weights)
+    return MaskedModel(shortlist, lexicon)
 
 
 def score_fluency(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their ``log_likelihood`` and the ``pseudo_perplexity``, low for usual text.
 
     A null or blank text has no tokens, a likelihood of 0 and a null perplexity. The perplexity of a
-    text of enormous words stops just short of infinity.
+    text of enormous words stops just short of infinity. Repeated rows all stay and score alike. The
+    scores are joined to ``docs``, so texts are shuffled only if the caller goes on to use them.
     """
-    shared, names = share(docs.sparkSession, model), ["n_tokens", "log_likelihood"]
+    key, held = spare_name(docs, "record"), spare_name(docs, "scores")
+    scores = _scores(docs, model).toDF(key, held)
+    joined = attach(docs.withColumn(key, record_key()), scores, [key])
+    scored = with_fields(joined, F.col(held), ["n_tokens", "log_likelihood"]).drop(key, held)
+    perplexity = F.exp(clamp(-F.try_divide("log_likelihood", "n_tokens"), 0, _LARGEST_EXPONENT))
+    return scored.withColumn("pseudo_perplexity", perplexity)
+
+
+def _scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each ``record`` with its scores. Frequent words are on the shortlist and miss the join."""
+    shared = share(docs.sparkSession, model.shortlist)
 
     def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        totals = sums(shared.value.log_chances(words), words.offsets, np.float64)
-        return pa.StructArray.from_arrays([np.diff(words.offsets), totals], names)
+        return shared.value.read(split_words(texts))
 
-    scores = text_function(pseudo_likelihood, "n_tokens long, log_likelihood double")("text")
-    perplexity = F.exp(clamp(-F.try_divide("log_likelihood", "n_tokens"), 0, _LARGEST_EXPONENT))
-    return with_fields(docs, scores, names).withColumn("pseudo_perplexity", perplexity)
+    reading = text_function(pseudo_likelihood, _READING)("text").alias("reading")
+    read = docs.select(record_key().alias("record"), "text").select("record", reading)
+    row = F.monotonically_increasing_id().alias("row")
+    readings = materialize(read.select(row, "record", "reading.*"), "readings")
+
+    known = readings.select("row", F.inline("rare")).join(model.lexicon, "word")
+    gains = known.groupBy("row").agg(F.sum(F.col("uses") * F.col("gain")).alias("gain"))
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    scores = F.struct(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
+    return readings.join(gains, "row", "left").groupBy("record").agg(scores)
 
 
-def _unigram_model(texts: DataFrame) -> MaskedModel:
+def _tally(words: Words, chosen: np.ndarray) -> pa.ListArray:
+    """For each text, the hashes of its distinct chosen words and how often it uses them."""
+    texts, hashes = owners_of(words.offsets)[chosen], words.hashes()[chosen].view(np.int64)
+    hashes = hashes[np.lexsort([hashes, texts])]
+    runs = run_offsets(texts, hashes)
+    tallies = pa.StructArray.from_arrays([hashes[runs[:-1]], np.diff(runs)], ["word", "uses"])
+    return as_lists(tallies, np.searchsorted(texts[runs[:-1]], np.arange(len(words.offsets))))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in blocks_of(batch["text"], _COUNTING_BLOCK_BYTES):
@@ -120,17 +199,30 @@ def _unigram_model(texts: DataFrame) -> MaskedModel:
                 yield pa.record_batch(counted.flatten(), ["word", "uses"])
 
     counted = texts.mapInArrow(count_words, "word binary, uses long")
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    with temporary_table(totals, "words") as words:
-        total = words.agg(F.sum("uses")).first()[0] or 0
-        common = _most_used(words.where(F.length("word") <= MAX_WORD_BYTES), VOCABULARY_SIZE - 1)
+    return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+
 
+def _untrained(words: DataFrame, size: int) -> Shortlist:
+    distinct, total = words.agg(F.count("*"), F.sum("uses")).first()
+    common = _most_used(words.where(F.length("word") <= MAX_WORD_BYTES), size)
     vocabulary = pa.array([b"", *(word for word, _ in common)], pa.binary())
     counts = np.array([0, *(uses for _, uses in common)], float)
-    counts[_UNKNOWN] = total - counts.sum() + 1
+    counts[_UNKNOWN] = (total or 0) - counts.sum() + 1
     letters = np.append(np.bincount(bytes_of(vocabulary)[0], minlength=256), len(common)) + 1
-    spelling = (np.log(letters) - math.log(letters.sum())).astype(np.float32)
-    return MaskedModel(vocabulary, counts, spelling, initial_weights())
+    spelling = np.log(letters) - math.log(letters.sum())
+    return Shortlist(vocabulary, counts, distinct - len(common), spelling, initial_weights())
+
+
+def _lexicon(words: DataFrame, shortlist: Shortlist) -> DataFrame:
+    shared = share(words.sparkSession, shortlist)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(shared.value.gains, batches)
+
+    rows = words.where("uses > 1").mapInArrow(gains, "word long, gain double")
+    lexicon = materialize(rows, "lexicon")
+    shared.unpersist()
+    return lexicon
 
 
 def _most_used(words: DataFrame, count: int) -> list[Row]:
@@ -142,9 +234,9 @@ def _most_used(words: DataFrame, count: int) -> list[Row]:
     return words.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").take(count)
 
 
-def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
+def _mean_change(texts: DataFrame, shortlist: Shortlist) -> np.ndarray:
     """The mean of the tasks' changes to the weights, weighted by the words they have seen."""
-    shared = share(texts.sparkSession, model)
+    shared = share(texts.sparkSession, shortlist)
     # Interleaved, because the embeddings of frequent words, which change most, lie together.
     slices = [slice(first, None, _WEIGHT_SLICES) for first in range(_WEIGHT_SLICES)]
 
@@ -177,7 +269,7 @@ def _mean_change(texts: DataFrame, model: MaskedModel) -> np.ndarray:
     for keys in (["slice", "team"], ["slice"]):
         gathered = changes.repartition(*keys).sortWithinPartitions("slice")
         changes = gathered.mapInArrow(average, schema)
-    mean = np.zeros_like(model.weights)
+    mean = np.zeros_like(shortlist.weights)
     for row in changes.collect():
         mean[slices[row["slice"]]] = np.frombuffer(row["change"], np.float32)
     shared.unpersist()

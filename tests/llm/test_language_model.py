@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     assert_clashes_survive,
     by_id,
     documents,
+    prose,
     with_clashes,
     words,
 )
@@ -62,7 +63,8 @@ def test_unseen_text_is_predicted_and_shuffled_text_is_not(spark):
     corpus = [phrases(seed) for seed in range(1_500)]
     model = train_model(documents(spark, corpus))
     uses = Counter(word.encode() for text in corpus for word in text.split())
-    assert dict(zip(model.vocabulary.to_pylist()[1:], model.counts[1:])) == uses
+    shortlist = model.shortlist
+    assert dict(zip(shortlist.vocabulary.to_pylist()[1:], shortlist.counts[1:])) == uses
 
     unseen = phrases(-1_000_000)
     shuffled = " ".join(random.Random(0).sample(unseen.split(), 300))
@@ -71,6 +73,32 @@ def test_unseen_text_is_predicted_and_shuffled_text_is_not(spark):
     assert usual < len(uses) / 10 < len(uses) < disordered < gibberish
 
 
+def likelihood_plainly(text, shortlist, uses):
+    numbers = {word.decode(): at for at, word in enumerate(shortlist.vocabulary.to_pylist())}
+    rare = {word: count for word, count in uses.items() if word not in numbers}
+    inputs = np.array([EDGE, EDGE, *(numbers.get(word, 0) for word in words(text)), EDGE, EDGE])
+    network = WindowNetwork(shortlist.weights, shortlist.counts)
+    total = network.log_chances(inputs, np.arange(2, len(inputs) - 2)).sum()
+    for word in words(text):
+        if word not in numbers:
+            spelled = math.exp(shortlist.spelling[[*word.encode(), -1]].sum())
+            share = rare.get(word, 1) - 1 + (len(rare) + 1) * spelled
+            total += math.log(share / (sum(rare.values()) + 1))
+    return total
+
+
+def test_words_beyond_the_shortlist_are_scored_by_their_counts(spark, nothing_fits_a_broadcast):
+    corpus = [prose(seed, 150) for seed in range(30)] + ["ab" * 60] * 3
+    uses = Counter(word for text in corpus for word in words(text))
+    model = train_model(documents(spark, corpus), rounds=[1.0], shortlist_size=20)
+    assert model.lexicon.count() == sum(count > 1 for count in uses.values()) - 20
+
+    texts = [*corpus, prose(99, 150), "ba" * 60]
+    scores = [row.log_likelihood for row in by_id(score_fluency(documents(spark, texts), model))]
+    expected = [likelihood_plainly(text, model.shortlist, uses) for text in texts]
+    assert scores == pytest.approx(expected, abs=1e-2)
+
+
 def test_odd_rows_are_learnt_from_and_scored(spark):
     texts = [*ODD_TEXTS, "same text", "same text"]
     docs = with_clashes(documents(spark, texts, [*range(len(ODD_TEXTS)), None, None]), "n_tokens")
