@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
-from pickmetrics.llm.arrays import as_lists, bytes_of, owners_of, run_offsets, sums
+from pickmetrics.llm.arrays import as_lists, bytes_of, owners_of, sums
 from pickmetrics.llm.frames import (
     limit_arrow_batches,
     record_key,
@@ -35,7 +35,7 @@ from pickmetrics.llm.frames import (
     spare_name,
     with_fields,
 )
-from pickmetrics.llm.text import Words, blocks_of, split_words, text_function
+from pickmetrics.llm.text import Words, blocks_of, hashes_of, split_words, text_function
 from pickmetrics.llm.window_network import (
     EDGE,
     REACH,
@@ -58,7 +58,7 @@ _TASKS_PER_TEAM = 1024
 _COUNTING_BLOCK_BYTES = 8 << 20
 # Multiples of this add up to the same sum in any order.
 _GAIN_STEP = 2.0**-16
-_READING = "n_tokens long, log_likelihood double, rare array<struct<word: long, uses: long>>"
+_READING = "n_tokens long, log_likelihood double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -86,25 +86,25 @@ class Shortlist:
     def read(self, words: Words) -> pa.StructArray:
         """Per text: its words, their log-likelihood without the lexicon, and its rare words."""
         inputs, targets = self.inputs_of(words)
-        is_rare = inputs[targets] == _UNKNOWN
-        spelled = self._log_spelled_uses(words) - math.log(self.counts[_UNKNOWN])
-        chances = self._network.log_chances(inputs, targets) + spelled * is_rare
-        totals = sums(chances, words.offsets, np.float64)
-        columns = [np.diff(words.offsets), totals, _tally(words, is_rare)]
+        chances = self._network.log_chances(inputs, targets)
+        places = np.flatnonzero(inputs[targets] == _UNKNOWN)
+        rare = words.values().take(places)
+        chances[places] += self._log_spelled_uses(rare) - math.log(self.counts[_UNKNOWN])
+        hashes = as_lists(hashes_of(rare).view(np.int64), np.searchsorted(places, words.offsets))
+        columns = [np.diff(words.offsets), sums(chances, words.offsets, np.float64), hashes]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood", "rare"])
 
     def gains(self, counted: pa.RecordBatch) -> pa.RecordBatch:
         """The lexicon's rows for those words that are rare, given their ``uses`` of two or more."""
-        words = split_words(counted["word"])
-        odds = np.log(counted["uses"].to_numpy() - 1) - self._log_spelled_uses(words)
+        rare = counted.filter(pc.invert(pc.is_in(counted["word"], self.vocabulary)))
+        odds = np.log(rare["uses"].to_numpy() - 1) - self._log_spelled_uses(rare["word"])
         gains = np.round(np.logaddexp(0, odds) / _GAIN_STEP) * _GAIN_STEP
-        rows = pa.record_batch({"word": words.hashes().view(np.int64), "gain": gains})
-        return rows.filter(pc.invert(pc.is_in(counted["word"], self.vocabulary)))
+        return pa.record_batch({"word": hashes_of(rare["word"]).view(np.int64), "gain": gains})
 
-    def _log_spelled_uses(self, words: Words) -> np.ndarray:
+    def _log_spelled_uses(self, words: pa.Array) -> np.ndarray:
         """Each word's part of the uses that are dealt out by spelling."""
-        by_byte = self.spelling.take(words.data) * words.in_word
-        letters = sums(by_byte, np.append(words.starts, len(by_byte)), np.float64)
+        data, offsets = bytes_of(words)
+        letters = sums(self.spelling.take(data), offsets, np.float64)
         return letters + self.spelling[-1] + math.log(self.rare_words + 1)
 
     @cached_property
@@ -175,22 +175,13 @@ def _scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
     row = F.monotonically_increasing_id().alias("row")
     readings = materialize(read.select(row, "record", "reading.*"), "readings")
 
-    known = readings.select("row", F.inline("rare")).join(model.lexicon, "word")
-    gains = known.groupBy("row").agg(F.sum(F.col("uses") * F.col("gain")).alias("gain"))
+    known = readings.select("row", F.explode("rare").alias("word")).join(model.lexicon, "word")
+    gains = known.groupBy("row").agg(F.sum("gain").alias("gain"))
     total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
     scores = F.struct(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
     return readings.join(gains, "row", "left").groupBy("record").agg(scores)
 
 
-def _tally(words: Words, chosen: np.ndarray) -> pa.ListArray:
-    """For each text, the hashes of its distinct chosen words and how often it uses them."""
-    texts, hashes = owners_of(words.offsets)[chosen], words.hashes()[chosen].view(np.int64)
-    hashes = hashes[np.lexsort([hashes, texts])]
-    runs = run_offsets(texts, hashes)
-    tallies = pa.StructArray.from_arrays([hashes[runs[:-1]], np.diff(runs)], ["word", "uses"])
-    return as_lists(tallies, np.searchsorted(texts[runs[:-1]], np.arange(len(words.offsets))))
-
-
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +190,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                 yield pa.record_batch(counted.flatten(), ["word", "uses"])
 
     counted = texts.mapInArrow(count_words, "word binary, uses long")
-    return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    # The blocks are already condensed; doing so again before the shuffle costs more than it saves.
+    return counted.repartition("word").groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
 def _untrained(words: DataFrame, size: int) -> Shortlist:
