@@ -27,14 +27,7 @@ from pyspark.sql import functions as F
 
 from pickmetrics.functions.arithmetic import clamp
 from pickmetrics.llm.arrays import as_lists, bytes_of, owners_of, sums
-from pickmetrics.llm.frames import (
-    limit_arrow_batches,
-    record_key,
-    share,
-    shuffles_released,
-    spare_name,
-    with_fields,
-)
+from pickmetrics.llm.frames import limit_arrow_batches, share, shuffles_released
 from pickmetrics.llm.text import Words, blocks_of, hashes_of, split_words, text_function
 from pickmetrics.llm.window_network import (
     EDGE,
@@ -43,7 +36,6 @@ from pickmetrics.llm.window_network import (
     WindowNetwork,
     initial_weights,
 )
-from pickmetrics.operators.skew import attach
 from pickmetrics.workspace import materialize, temporary_table
 
 # The share of the documents that has been trained on after each round. Early rounds are short,
@@ -149,37 +141,38 @@ def train_model(
 
 
 def score_fluency(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, their ``log_likelihood`` and the ``pseudo_perplexity``, low for usual text.
+    """Replace each ``text`` by ``n_tokens``, their ``log_likelihood`` and ``pseudo_perplexity``.
 
-    A null or blank text has no tokens, a likelihood of 0 and a null perplexity. The perplexity of a
-    text of enormous words stops just short of infinity. Repeated rows all stay and score alike. The
-    scores are joined to ``docs``, so texts are shuffled only if the caller goes on to use them.
+    The perplexity is low for usual text, and stops just short of infinity for a text of enormous
+    words. A null or blank text has no tokens, a likelihood of 0 and a null perplexity. Repeated
+    rows all stay. The other columns are written to the shared folder and shuffled once, so drop
+    those that are not needed afterwards.
     """
-    key, held = spare_name(docs, "record"), spare_name(docs, "scores")
-    scores = _scores(docs, model).toDF(key, held)
-    joined = attach(docs.withColumn(key, record_key()), scores, [key])
-    scored = with_fields(joined, F.col(held), ["n_tokens", "log_likelihood"]).drop(key, held)
-    perplexity = F.exp(clamp(-F.try_divide("log_likelihood", "n_tokens"), 0, _LARGEST_EXPONENT))
-    return scored.withColumn("pseudo_perplexity", perplexity)
-
-
-def _scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Each ``record`` with its scores. Frequent words are on the shortlist and miss the join."""
     shared = share(docs.sparkSession, model.shortlist)
 
     def pseudo_likelihood(texts: pa.Array) -> pa.Array:
         return shared.value.read(split_words(texts))
 
     reading = text_function(pseudo_likelihood, _READING)("text").alias("reading")
-    read = docs.select(record_key().alias("record"), "text").select("record", reading)
+    document = F.struct("*").dropFields("text").alias("document")
+    read = docs.select(document, "text").select("document", reading)
     row = F.monotonically_increasing_id().alias("row")
-    readings = materialize(read.select(row, "record", "reading.*"), "readings")
+    readings = materialize(read.select(row, "document", "reading.*"), "readings")
 
+    # No key of this join is hot, because the most used words are on the shortlist.
     known = readings.select("row", F.explode("rare").alias("word")).join(model.lexicon, "word")
-    gains = known.groupBy("row").agg(F.sum("gain").alias("gain"))
+    with shuffles_released(docs.sparkSession):
+        gains = materialize(known.groupBy("row").agg(F.sum("gain").alias("gain")), "gains")
+
     total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
-    scores = F.struct(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
-    return readings.join(gains, "row", "left").groupBy("record").agg(scores)
+    perplexity = F.exp(clamp(-F.try_divide(total, "n_tokens"), 0, _LARGEST_EXPONENT))
+    scored = (
+        F.col("document")
+        .withField("n_tokens", F.col("n_tokens"))
+        .withField("log_likelihood", total)
+        .withField("pseudo_perplexity", perplexity)
+    )
+    return readings.join(gains, "row", "left").select(scored.alias("scored")).select("scored.*")
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
