@@ -23,7 +23,7 @@ from pickmetrics.models.stops import cluster_stop_profiles
 from pickmetrics.models.tours import classify_tour_category
 from pickmetrics.models.unusual_days import detect_unusual_days
 from pickmetrics.workspace import materialize
-from tests.builders import history_row, pick, sources, table, values
+from tests.builders import history_row, pick, position, sources, table, values
 from tests.comparing import assert_same_rows
 
 CATEGORIES = ("GK", "P", "N", "other")
@@ -189,3 +189,20 @@ def test_swaps_save_what_they_promise_even_if_only_some_are_made(detail):
         after(swaps[::2])
         layout = after(swaps)
     assert visits(layout) < 0.98 * at_first
+
+
+def test_an_article_that_shares_a_visit_makes_room_if_the_swap_still_pays(spark):
+    racks = {f"{kind} {n}": "001" for kind in ("lead", "slow") for n in range(8)}
+    racks |= {f"stray {n}": "002" for n in range(8)}
+    lists = [(f"lead {a}", f"stray {b}") for a, b, _ in product(range(8), range(8), range(3))]
+    lists += [(f"lead {a}",) for a, _ in product(range(8), range(5))]
+    lists += [tuple(f"lead {a}" for a in range(8))] * 30
+    lists += [(f"lead {n}", f"slow {n}") for n in range(8)]
+    rows = (
+        position(pick_list_id=str(number), article_id=name, rack=racks[name], bin=name)
+        for number, names in enumerate(lists)
+        for name in names
+    )
+    swaps = propose_article_slotting(table(spark, schemas.POSITIONS, rows)).collect()
+    kinds = {(swap.article_id.split()[0], swap.partner_id.split()[0]) for swap in swaps}
+    assert kinds == {("stray", "slow")}
