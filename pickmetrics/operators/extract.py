@@ -16,7 +16,9 @@ from pickmetrics.functions import stamps
 from pickmetrics.functions.parsing import finite
 from pickmetrics.functions.reuse import built_once
 from pickmetrics.operators.normalize import fill_text
+from pickmetrics.operators.skew import SLICE, deal_evenly
 from pickmetrics.settings import DEFAULTS, Settings
+from pickmetrics.sizing import is_large
 
 _LINE_KEYS = [
     "time_packed",
@@ -40,9 +42,14 @@ def distinct_positions(
     """Distinct positions in which missing text is still null.
 
     Each side is made distinct before the join, which gives the same rows as doing so afterwards.
-    Article names thus stay out of the large shuffle, and copies collapse before they leave a task.
+    Article names thus stay out of the large shuffle. Large files of picks are first dealt out by
+    article: no task then holds all that it has read, and one shuffle serves both steps.
     """
-    return join_article_master(distinct_pick_lines(picks, settings), articles, settings)
+    if not is_large(picks):
+        return join_article_master(distinct_pick_lines(picks, settings), articles, settings)
+    copies, master = _line_keys(picks, settings), master_rows(articles, settings)
+    copies, master = deal_evenly(copies, master, "article_id")
+    return _with_master(project_pick_lines(copies.distinct(), SLICE), master, SLICE)
 
 
 def distinct_pick_lines(picks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -132,15 +139,22 @@ def join_article_master(
 
     Both sides are limited to one company and group, which leaves the article as the join key. The
     master grows with the business, so there is no broadcast hint: Spark broadcasts it while its
-    size allows, and otherwise shuffles and splits the partitions of best-selling articles.
+    size allows. Once both sides are large, best-selling articles are dealt out over many tasks.
     """
     return join_master_rows(lines, master_rows(articles, settings))
 
 
 def join_master_rows(lines: DataFrame, master: DataFrame) -> DataFrame:
     """:func:`join_article_master` for a master that :func:`master_rows` has already prepared."""
-    extra = [name for name in lines.columns if name not in schemas.POSITIONS.names]
-    return lines.join(master, "article_id", "left").select(*schemas.POSITIONS.names, *extra)
+    if is_large(master) and is_large(lines):
+        return _with_master(*deal_evenly(lines, master, "article_id"), SLICE)
+    return _with_master(lines, master)
+
+
+def _with_master(lines: DataFrame, master: DataFrame, *further_keys: str) -> DataFrame:
+    joined = lines.join(master, ["article_id", *further_keys], "left").drop(*further_keys)
+    extra = [name for name in joined.columns if name not in schemas.POSITIONS.names]
+    return joined.select(*schemas.POSITIONS.names, *extra)
 
 
 def _line_keys(picks: DataFrame, settings: Settings, *keep: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pickmetrics import sizing
 from pickmetrics.workspace import materialize
 
 SLICE = "slice_no"
 
+# Slices fall on tasks by chance, so they are kept well below a task's part of the rows.
+_SLICES_PER_TASK = 16
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +29,32 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def deal_evenly(rows: DataFrame, per_key: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides of a join on a text ``key`` and ``slice_no`` into small, even tasks.
+
+    The keys of ``rows`` are counted right away. A frequent key's rows are cut into slices, and its
+    rows in ``per_key`` are repeated for each. Only the frequent keys, a few per task, reach the
+    driver. Equal rows get the same slice, so making them distinct takes no further shuffle.
+    """
+    spark = rows.sparkSession
+    slices = F.ceil(F.col("count") * _SLICES_PER_TASK / sizing.ROWS_PER_TASK).alias("slices")
+    cut = F.collect_list(F.when(slices > 1, F.struct(key, slices)))
+    row_count, found = rows.groupBy(key).count().agg(F.sum("count"), cut).first()
+    layout = pa.schema({key: pa.string(), "slices": pa.int64()})
+    frequent = spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in found], layout))
+    tasks = sizing.tasks_for(spark, row_count or 0)
+
+    def dealt(side: DataFrame, slice_no: Column) -> DataFrame:
+        sliced = attach(side, F.broadcast(frequent), [key], "left").withColumn(SLICE, slice_no)
+        return sliced.drop("slices").repartition(tasks, key, SLICE)
+
+    own_slices = F.coalesce("slices", F.lit(1))
+    return (
+        dealt(rows, F.pmod(F.xxhash64(*rows.columns), own_slices)),
+        dealt(per_key, F.explode(F.sequence(F.lit(0), own_slices - 1))),
+    )
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in the given order, into slices of about equal size, numbered in ``slice_no``.
 
