@@ -118,3 +118,10 @@ def test_a_best_seller_below_the_skew_threshold_is_spread_over_tasks(
 )
 def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
     assert most_memory(checked_run(name)) < 16 * MIB
+
+
+def test_durations_are_learned_in_small_tasks(spark, busy_dir, recorded_tasks):
+    with recorded_tasks() as tasks:
+        predicted = QUERIES["predict_pick_list_minutes"](spark, busy_dir)
+        assert predicted.where(F.col("pick_list_id").startswith("list ")).count() == 45_000
+    assert most_memory(tasks) < 16 * MIB
