@@ -9,6 +9,7 @@ from pickmetrics import schemas
 from pickmetrics.functions.arithmetic import named, sums_of
 from pickmetrics.functions.kpis import counted_ids, id_tallies, kpi, position_tallies
 from pickmetrics.settings import DEFAULTS, Settings
+from pickmetrics.sizing import is_large, shares_of
 
 KPI_INPUTS = (
     "line_volume",
@@ -21,6 +22,10 @@ KPI_INPUTS = (
 )
 # The name that older detail layouts give to the tour category.
 _OLD_CATEGORY_COLUMN = "ab"
+# The position tallies that every kind of id needs.
+_TALLIES_OF_ALL_KINDS = ("positions", "volume")
+_MOST_TASKS = 4096
+_BUCKETS_PER_TASK = 64
 
 
 def kpis_by(
@@ -42,8 +47,8 @@ def tally(
     """The tallies that ``kpis`` need, for each combination of ``keys``.
 
     Positions are first condensed to one row per combination of container, list and stop. Only
-    those far fewer rows are repeated for each kind of id and each grouping. Every step aggregates
-    before it shuffles, so no day, container or stop is too large.
+    those far fewer rows are repeated for each kind of id and each grouping. Positions are
+    aggregated before they are shuffled, so no day, container or stop is too large.
 
     Args:
         groupings: Subsets of ``keys`` to compute in the same pass. ``total_mask`` tells them
@@ -56,15 +61,10 @@ def tally(
     if expected is not None:
         condensed = condensed.unionByName(expected, allowMissingColumns=True)
 
-    id_sets = [[name] for name in ids] or [[]]
-    sets = [[*grouping, *id_set] for grouping in groupings or [keys] for id_set in id_sets]
-    # Each kind of id sees all positions, so the position tallies are taken from the first only.
-    is_first_kind = F.grouping(ids[0]) == 0 if ids else F.lit(True)
-    per_id = condensed.groupingSets(sets, *keys, *ids).agg(
-        F.shiftright(F.grouping_id(), len(ids)).cast("int").alias("total_mask"),
-        is_first_kind.alias("is_first_kind"),
-        *sums_of(additive),
-    )
+    if ids and groupings and is_large(detail):
+        per_id = _sums_gathered_by_id(condensed, keys, ids, groupings, list(additive))
+    else:
+        per_id = _sums_per_id(condensed, keys, ids, groupings or [keys], list(additive))
 
     tallies = {name: F.expr(f"sum({name}) FILTER (WHERE is_first_kind)") for name in additive}
     for name in ids:
@@ -89,3 +89,59 @@ def complete_layout(detail: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     if "segment" not in present:
         stand_ins["segment"] = F.lit(settings.segment)
     return detail.withColumns(stand_ins) if stand_ins else detail
+
+
+def _sums_per_id(
+    condensed: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[str],
+    groupings: Sequence[Sequence[str]],
+    amounts: Sequence[str],
+) -> DataFrame:
+    """The amounts of each id in each grouping, with ``total_mask`` and ``is_first_kind``."""
+    id_sets = [[name] for name in ids] or [[]]
+    sets = [[*grouping, *id_set] for grouping in groupings for id_set in id_sets]
+    # Each kind of id sees all positions, so the position tallies are taken from the first only.
+    is_first_kind = F.grouping(ids[0]) == 0 if ids else F.lit(True)
+    return condensed.groupingSets(sets, *keys, *ids).agg(
+        F.shiftright(F.grouping_id(), len(ids)).cast("int").alias("total_mask"),
+        is_first_kind.alias("is_first_kind"),
+        *sums_of(amounts),
+    )
+
+
+def _sums_gathered_by_id(
+    condensed: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[str],
+    groupings: Sequence[Sequence[str]],
+    amounts: Sequence[str],
+) -> DataFrame:
+    """:func:`_sums_per_id` for large tables, which repeats rows per grouping after the shuffle.
+
+    The number of tasks is given, because Spark would size them by the rows before that repetition.
+    """
+    shared = [key for key in keys if all(key in grouping for grouping in groupings)]
+    cores = condensed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(shares_of(condensed), _MOST_TASKS))
+
+    kind = F.col("id_kind")
+    kind_of = {name: 0 for name in amounts if name not in _TALLIES_OF_ALL_KINDS}
+    kind_of |= {name: number for number, name in enumerate(ids)}
+    gathered = (
+        condensed.withColumn("id_kind", F.explode(F.lit(list(range(len(ids))))))
+        .withColumns({name: F.when(kind == own, F.col(name)) for name, own in kind_of.items()})
+        # Spark loses track of a partitioning by the keys themselves if one of them is a constant.
+        .withColumn("bucket", F.pmod(F.xxhash64(*shared, *ids), F.lit(tasks * _BUCKETS_PER_TASK)))
+        .repartition(tasks, "bucket")
+    )
+
+    bits = {key: 1 << place for place, key in enumerate(reversed(keys)) if key not in shared}
+    masks = [sum(bits[key] for key in bits if key not in grouping) for grouping in groupings]
+    is_kept = {key: F.col("total_mask").bitwiseAND(bit) == 0 for key, bit in bits.items()}
+    return (
+        gathered.withColumn("total_mask", F.explode(F.lit(masks)))
+        .withColumns({key: F.when(is_kept[key], F.col(key)) for key in bits})
+        .groupBy("bucket", "total_mask", kind, *keys, *ids)
+        .agg((kind == 0).alias("is_first_kind"), *sums_of(amounts))
+    )
