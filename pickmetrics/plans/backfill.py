@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from pickmetrics.operators.compare import kpi_comparison
+from pickmetrics.operators.enrich import enrich_positions
+from pickmetrics.operators.extract import extract_positions
 from pickmetrics.operators.history import replace_rows
 from pickmetrics.operators.kpis import hourly_kpis, summary_and_hourly
 from pickmetrics.operators.report import report_days, standard_report
@@ -58,8 +60,15 @@ def backfill_comparisons(
 def export_reports(
     sources: Sources, history: DataFrame, archive: ReportArchive, settings: Settings = DEFAULTS
 ) -> list[date]:
-    """Export the four-table report of every day that has positions, and return those days."""
-    with temporary_table(sources.checked().detail(settings), "detail") as detail:
+    """Export the four-table report of every day that has positions, and return those days.
+
+    Only the positions are written down in between. The columns that follow from them are cheaper
+    to compute again than to store.
+    """
+    positions = extract_positions(sources.picks, sources.articles, settings)
+    by_day = positions.sortWithinPartitions("pick_date", "pick_list_id")
+    with temporary_table(by_day, "positions", compression="zstd") as stored:
+        detail = enrich_positions(stored, sources.checked().lookup, settings)
         report = standard_report(detail, history, settings)
         days = sorted(day for (day,) in report["summary"].select("pick_date").distinct().collect())
         archive.export_days(days, report)

@@ -1,8 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,8 @@ _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 128
 
 
 def build_session(
@@ -31,3 +34,24 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def without_write_sort(rows: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write that keeps a file open per folder instead of sorting.
+
+    Otherwise each task holds all its rows in memory before it writes the first. A task that meets
+    too many folders still sorts what is left. The option is set in a copy of the session, because
+    changing it under a write that runs beside this one would break that write.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {_OPEN_FILES_SETTING: _OPEN_FILES, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

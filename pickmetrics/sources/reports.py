@@ -21,6 +21,8 @@ from pickmetrics.files import Location
 from pickmetrics.functions.periods import report_stamp
 from pickmetrics.functions.stamps import pack_date
 from pickmetrics.operators.report import ROW_ORDER, Report, sort_report
+from pickmetrics.session import without_write_sort
+from pickmetrics.sizing import is_large
 from pickmetrics.sources.delimited import exact_text_reader, text_writer
 from pickmetrics.sources.tables import empty_table, save_in_place
 from pickmetrics.sources.versioned import VersionNote
@@ -66,8 +68,8 @@ class ReportArchive:
     def export_days(self, days: Collection[date], report: Report) -> None:
         """Export a report for each of the days, holding the tables' rows of that ``pick_date``.
 
-        Each table is written by one job, however many days there are. A day's detail rows are
-        spread over as many files as their size calls for.
+        Each table is written by one job, however many days there are. A large detail table is not
+        shuffled for that: each task writes a file for each of its days.
         """
         stamps = set(map(stamp_of, days))
 
@@ -123,6 +125,8 @@ class ReportArchive:
         """Replace one table's folder for each day that has rows, and return their stamps."""
         if name in ROW_ORDER:
             arranged = sort_report(stamped, name, "report_stamp")
+        elif is_large(stamped):
+            arranged = without_write_sort(stamped)
         else:
             arranged = stamped.hint("rebalance", "report_stamp")
         written = Observation()

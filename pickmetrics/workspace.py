@@ -50,15 +50,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def temporary_table(
-    rows: DataFrame, name: str, reader: SparkSession | None = None
+    rows: DataFrame, name: str, reader: SparkSession | None = None, compression: str | None = None
 ) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table's files are given up when the block ends.
 
     ``reader`` is the session that reads the table, if it is not the one that computes it.
+    ``compression`` is the Parquet codec, if it is not the session's.
     """
     spark = reader or rows.sparkSession
     with temporary_folder(spark, name) as folder:
-        yield _written(rows, f"{folder}/rows", spark)
+        yield _written(rows, f"{folder}/rows", spark, compression)
 
 
 @contextmanager
@@ -76,8 +77,10 @@ def rolling_table(name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield save
 
 
-def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _written(
+    rows: DataFrame, path: str, reader: SparkSession, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return reader.read.schema(rows.schema).parquet(path)
 
 

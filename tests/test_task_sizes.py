@@ -126,3 +126,8 @@ def test_durations_are_learned_in_small_tasks(spark, busy_dir, recorded_tasks):
         predicted = QUERIES["predict_pick_list_minutes"](spark, busy_dir)
         assert predicted.where(F.col("pick_list_id").startswith("list ")).count() == 45_000
     assert most_memory(tasks) < 16 * MIB
+
+
+def test_exported_detail_rows_are_not_shuffled_by_day(checked_run):
+    # The one shuffle that they do pass makes them distinct and joins the master.
+    assert sum(shuffled_rows_read(writers(checked_run("export_report_bundles")))) < 90_000
