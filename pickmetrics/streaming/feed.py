@@ -19,9 +19,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,10 @@ class Feed:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _unless_configured(spark, _STATE_STORE):
+        # A log of changes makes frequent batches cheap, but every start replays it row by row. A
+        # job that ends after each backlog therefore saves the state's files instead.
+        options = {**_STATE_STORE, _CHANGELOG_SETTING: "true" if self.interval else "false"}
+        with _unless_configured(spark, options):
             return writer.trigger(**pace).start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 

@@ -132,6 +132,16 @@ def test_a_flood_of_copies_gives_one_position_and_one_entry_of_state(spark, feed
     assert state.numRowsUpdated == 3
 
 
+def test_a_job_that_ends_after_its_backlog_leaves_no_state_to_replay(spark, feed, land, tmp_path):
+    land([pick()])
+    articles = table(spark, schemas.ARTICLES, [article()])
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    await_all(history.start_hourly_history(feed, articles, None, store))
+
+    saved = {file.name for file in Path(feed.checkpoint, "hourly", "state").rglob("1.*")}
+    assert "1.zip" in saved and "1.changelog" not in saved
+
+
 def test_an_article_that_turns_hot_in_a_later_batch_is_split(
     spark, feed, land, nothing_fits_a_broadcast, configure
 ):
