@@ -132,3 +132,12 @@ def test_durations_are_learned_in_small_tasks(spark, busy_dir, recorded_tasks):
 def test_exported_detail_rows_are_not_shuffled_by_day(checked_run):
     # The one shuffle that they do pass makes them distinct and joins the master.
     assert sum(shuffled_rows_read(writers(checked_run("export_report_bundles")))) < 90_000
+
+
+def test_delivered_picks_are_written_without_being_held(spark, busy_dir, recorded_tasks, tmp_path):
+    picks, delivery = DataFolder(spark, busy_dir).picks, str(tmp_path / "delivery")
+    text_writer(picks).save(delivery)
+    with recorded_tasks() as tasks:
+        stored = ingest_deliveries(spark, {"march": delivery}, str(tmp_path / "picks.parquet"))
+    assert stored.count() == picks.count()
+    assert most_memory(writers(tasks)) == 0
