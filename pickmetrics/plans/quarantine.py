@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pickmetrics.errors import ForeignContentError
 from pickmetrics.files import Location, is_present
 from pickmetrics.operators.extract import acceptance_rules
+from pickmetrics.session import without_write_sort
 from pickmetrics.settings import DEFAULTS, Settings
 
 ACCEPTED, EXCLUDED = "accepted", "excluded"
@@ -38,8 +39,8 @@ def quarantine_picks(picks: DataFrame, root: str, settings: Settings = DEFAULTS)
     parent = Location(spark, posixpath.dirname(root.rstrip("/")) or ".")
     with parent.temporary_folder("_draft") as folder:
         draft = Location(spark, folder)
-        writer = judged.withColumn("outcome", outcome).write.partitionBy("outcome")
-        writer.parquet(draft.join("picks"))
+        writer = without_write_sort(judged.withColumn("outcome", outcome)).write
+        writer.partitionBy("outcome").parquet(draft.join("picks"))
         tables = [f"outcome={name}" for name in (ACCEPTED, EXCLUDED)]
         for empty in set(tables) - set(draft.names("picks")):
             judged.limit(0).write.parquet(draft.join("picks", empty))

@@ -134,6 +134,10 @@ def test_exported_detail_rows_are_not_shuffled_by_day(checked_run):
     assert sum(shuffled_rows_read(writers(checked_run("export_report_bundles")))) < 90_000
 
 
+def test_judged_picks_are_written_without_being_held(checked_run):
+    assert most_memory(writers(checked_run("quarantine_picks"))) == 0
+
+
 def test_delivered_picks_are_written_without_being_held(spark, busy_dir, recorded_tasks, tmp_path):
     picks, delivery = DataFolder(spark, busy_dir).picks, str(tmp_path / "delivery")
     text_writer(picks).save(delivery)
