@@ -145,3 +145,16 @@ def test_delivered_picks_are_written_without_being_held(spark, busy_dir, recorde
         stored = ingest_deliveries(spark, {"march": delivery}, str(tmp_path / "picks.parquet"))
     assert stored.count() == picks.count()
     assert most_memory(writers(tasks)) == 0
+
+
+def test_a_large_batch_of_detail_rows_is_not_shuffled_by_day(
+    spark, busy_dir, recorded_tasks, tmp_path
+):
+    folder, path = DataFolder(spark, busy_dir), str(tmp_path / "detail")
+    feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    folder.picks.write.parquet(feed.path)
+    with recorded_tasks() as tasks:
+        await_all(start_detail_table(feed, folder.articles, folder.lookup, path))
+    assert_same_rows(read_detail_table(spark, path), run_sql(sql_for("enrich_positions"), busy_dir))
+    # The one shuffle that they do pass tells new picks from repeated ones.
+    assert sum(shuffled_rows_read(tasks)) < 90_000
