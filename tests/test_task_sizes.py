@@ -120,6 +120,7 @@ def test_a_best_seller_below_the_skew_threshold_is_spread_over_tasks(
         "extract_positions",
         "filter_report_scope",
         "tag_segment",
+        "sort_report",
     ],
 )
 def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
