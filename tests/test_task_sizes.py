@@ -121,6 +121,7 @@ def test_a_best_seller_below_the_skew_threshold_is_spread_over_tasks(
         "filter_report_scope",
         "tag_segment",
         "sort_report",
+        "backfill_history",
     ],
 )
 def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
