@@ -122,6 +122,7 @@ def test_a_best_seller_below_the_skew_threshold_is_spread_over_tasks(
         "tag_segment",
         "sort_report",
         "backfill_history",
+        "history_reconciliation",
     ],
 )
 def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
