@@ -123,6 +123,7 @@ def test_a_best_seller_below_the_skew_threshold_is_spread_over_tasks(
         "sort_report",
         "backfill_history",
         "history_reconciliation",
+        "hourly_kpis",
     ],
 )
 def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
