@@ -125,6 +125,7 @@ def test_a_best_seller_below_the_skew_threshold_is_spread_over_tasks(
         "history_reconciliation",
         "hourly_kpis",
         "round_kpis",
+        "enrich_positions",
     ],
 )
 def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
