@@ -47,7 +47,8 @@ def without_write_sort(rows: DataFrame) -> DataFrame:
     own = spark.newSession()
     inherited = own.conf.getAll
     for key, value in {_OPEN_FILES_SETTING: _OPEN_FILES, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
+        is_per_session = not key.startswith("spark.") or own.conf.isModifiable(key)
+        if is_per_session and inherited.get(key) != value:
             own.conf.set(key, value)
     view = f"rows_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
