@@ -9,29 +9,51 @@ from pickmetrics.functions.measures import tour_prefix
 from pickmetrics.functions.parsing import is_positive
 from pickmetrics.functions.periods import month_of
 from pickmetrics.functions.stamps import minute_of_day
+from pickmetrics.sizing import is_large, tasks_for_files
 from pickmetrics.workspace import materialize
 
 HOURS_PER_DAY = 24
 
 
 def pick_list_workload(detail: DataFrame) -> DataFrame:
-    """The work and the duration of each pick list on each day."""
-    minute = minute_of_day(F.col("pick_hour"), F.col("pick_minute"))
-    container = F.col("container_id")
-    return (
-        detail.where(F.col("pick_list_id") != "")
-        .withColumn("minute", minute)
-        .groupBy("pick_date", "pick_list_id")
+    """The work and the duration of each pick list on each day.
+
+    Large tables are gathered by list, in a number of tasks that follows the input. Positions then
+    stream through their task, which keeps one entry per container and per rack of a list.
+    """
+    keys = ("pick_date", "pick_list_id")
+    minute = minute_of_day(F.col("pick_hour"), F.col("pick_minute")).alias("minute")
+    listed = detail.where(F.col("pick_list_id") != "").select(
+        *keys, "container_id", "area", "rack", "picks", "line_volume", minute
+    )
+    if is_large(listed):
+        listed = listed.repartition(tasks_for_files(listed), *keys)
+
+    # Two distinct counts would shuffle every position three more times, however it is partitioned.
+    part, container = F.col("part"), F.col("container_id")
+    place = {name: F.when(part == "rack", F.col(name)) for name in ("area", "rack")}
+    place["container_id"] = F.when(part == "container", container)
+    is_total = part == "total"
+    parts = (
+        listed.withColumn("part", F.explode(F.lit(["total", "container", "rack"])))
+        .groupBy(*keys, part, *named(place))
         .agg(
-            F.count("*").alias("positions"),
-            total("picks").alias("picks"),
-            total("line_volume").alias("volume"),
-            F.count_distinct(F.when(container != "", container)).alias("containers"),
-            F.count_distinct("area", "rack").alias("racks"),
+            F.count_if(is_total).alias("positions"),
+            F.sum(F.when(is_total, F.col("picks"))).alias("picks"),
+            F.sum(F.when(is_total, F.col("line_volume"))).alias("volume"),
             F.min("minute").alias("first_minute"),
-            (F.max("minute") - F.min("minute") + 1).alias("minutes"),
+            F.max("minute").alias("last_minute"),
         )
     )
+    return parts.groupBy(*keys).agg(
+        F.coalesce(F.sum("positions"), F.lit(0)).alias("positions"),
+        total("picks").alias("picks"),
+        total("volume").alias("volume"),
+        F.count_if(container != "").alias("containers"),
+        F.count_if(F.isnotnull("area") & F.isnotnull("rack")).alias("racks"),
+        F.min("first_minute").alias("first_minute"),
+        (F.max("last_minute") - F.min("first_minute") + 1).alias("minutes"),
+    )
 
 
 def stop_monthly_kpis(detail: DataFrame) -> DataFrame:

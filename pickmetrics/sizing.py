@@ -13,6 +13,7 @@ BYTES_PER_TASK = 10 * 2**20
 ROWS_PER_TASK = 250_000
 
 _FILES_MEASURED = 32
+_MOST_TASKS = 4096
 
 
 def shares_of(rows: DataFrame) -> int:
@@ -33,3 +34,9 @@ def is_large(rows: DataFrame) -> bool:
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to keep all cores busy and each task's part of the rows small."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def tasks_for_files(rows: DataFrame) -> int:
+    """Like :func:`tasks_for`, for rows that are costly to count: goes by the files they read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(shares_of(rows), _MOST_TASKS))

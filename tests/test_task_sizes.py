@@ -6,19 +6,21 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from pickmetrics import DataFolder, sizing
+from pickmetrics import DataFolder, schemas, sizing
+from pickmetrics.analytics.workload import pick_list_workload
 from pickmetrics.catalog import QUERIES
 from pickmetrics.definitions import sql_for
 from pickmetrics.plans.ingest import ingest_deliveries
 from pickmetrics.sources.delimited import text_writer
 from pickmetrics.streaming.detail import read_detail_table, start_detail_table
 from pickmetrics.streaming.feed import Feed, await_all
-from tests.builders import article, pick
+from tests.builders import article, pick, table
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import odd_rows, write_tables
 from tests.test_definitions import DEFINITIONS
 
 MIB = 2**20
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +134,34 @@ def test_no_task_holds_a_whole_file_of_picks(checked_run, name):
     assert most_memory(checked_run(name)) < 16 * MIB
 
 
+def test_pick_lists_are_measured_in_more_tasks_than_the_session_has(checked_run, configure):
+    configure(FEW_PARTITIONS)
+    assert max(shuffled_rows_read(checked_run("pick_list_workload"))) < 10_000
+
+
+@pytest.mark.parametrize("bytes_per_task", [100, MIB])
+def test_a_list_counts_only_known_containers_and_racks(
+    spark, monkeypatch, tmp_path, bytes_per_task
+):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", bytes_per_task)
+    names = ("pick_list_id", "container_id", "area", "rack", "pick_minute", "picks")
+    positions = [
+        ("L1", "C1", "A", "1", "05", 2.0),
+        ("L1", "C1", "A", "1", "05", 2.0),
+        ("L1", "", "", "", "09", None),
+        ("L1", None, None, "2", None, 1.0),
+        ("L2", None, "A", None, None, None),
+        (None, "C1", "A", "1", "05", 1.0),
+    ]
+    rows = [dict(zip(names, row), pick_hour=1) for row in positions]
+    table(spark, schemas.DETAIL, rows).write.parquet(str(tmp_path / "detail"))
+    lists = pick_list_workload(spark.read.parquet(str(tmp_path / "detail")))
+    assert [tuple(row) for row in lists.orderBy("pick_list_id").collect()] == [
+        (None, "L1", 4, 5.0, 0.0, 1, 2, 65, 5),
+        (None, "L2", 1, 0.0, 0.0, 0, 0, None, None),
+    ]
+
+
 def test_durations_are_learned_in_small_tasks(spark, busy_dir, recorded_tasks):
     with recorded_tasks() as tasks:
         predicted = QUERIES["predict_pick_list_minutes"](spark, busy_dir)
