@@ -169,6 +169,15 @@ def test_durations_are_learned_in_small_tasks(spark, busy_dir, recorded_tasks):
     assert most_memory(tasks) < 16 * MIB
 
 
+def test_durations_are_learned_in_more_tasks_than_the_session_has(
+    spark, busy_dir, recorded_tasks, configure
+):
+    configure(FEW_PARTITIONS)
+    with recorded_tasks() as tasks:
+        QUERIES["predict_pick_list_minutes"](spark, busy_dir).count()
+    assert max(shuffled_rows_read(tasks)) < 10_000
+
+
 def test_exported_detail_rows_are_not_shuffled_by_day(checked_run):
     # The one shuffle that they do pass makes them distinct and joins the master.
     assert sum(shuffled_rows_read(writers(checked_run("export_report_bundles")))) < 90_000
