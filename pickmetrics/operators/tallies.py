@@ -9,7 +9,7 @@ from pickmetrics import schemas
 from pickmetrics.functions.arithmetic import named, sums_of
 from pickmetrics.functions.kpis import counted_ids, id_tallies, kpi, position_tallies
 from pickmetrics.settings import DEFAULTS, Settings
-from pickmetrics.sizing import is_large, shares_of
+from pickmetrics.sizing import is_large, tasks_for_files
 
 KPI_INPUTS = (
     "line_volume",
@@ -24,7 +24,6 @@ KPI_INPUTS = (
 _OLD_CATEGORY_COLUMN = "ab"
 # The position tallies that every kind of id needs.
 _TALLIES_OF_ALL_KINDS = ("positions", "volume")
-_MOST_TASKS = 4096
 _BUCKETS_PER_TASK = 64
 
 
@@ -61,10 +60,8 @@ def tally(
     if expected is not None:
         condensed = condensed.unionByName(expected, allowMissingColumns=True)
 
-    if ids and groupings and is_large(detail):
-        per_id = _sums_gathered_by_id(condensed, keys, ids, groupings, list(additive))
-    else:
-        per_id = _sums_per_id(condensed, keys, ids, groupings or [keys], list(additive))
+    sum_up = _sums_gathered_by_id if ids and is_large(detail) else _sums_per_id
+    per_id = sum_up(condensed, keys, ids, groupings or [keys], list(additive))
 
     tallies = {name: F.expr(f"sum({name}) FILTER (WHERE is_first_kind)") for name in additive}
     for name in ids:
@@ -122,8 +119,7 @@ def _sums_gathered_by_id(
     The number of tasks is given, because Spark would size them by the rows before that repetition.
     """
     shared = [key for key in keys if all(key in grouping for grouping in groupings)]
-    cores = condensed.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(shares_of(condensed), _MOST_TASKS))
+    tasks = tasks_for_files(condensed)
 
     kind = F.col("id_kind")
     kind_of = {name: 0 for name in amounts if name not in _TALLIES_OF_ALL_KINDS}

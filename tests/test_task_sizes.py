@@ -162,6 +162,17 @@ def test_a_list_counts_only_known_containers_and_racks(
     ]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sort_report",
+    ],
+)
+def test_kpi_tasks_stay_small_with_few_shuffle_partitions(checked_run, configure, name):
+    configure(FEW_PARTITIONS)
+    assert most_memory(checked_run(name)) < 16 * MIB
+
+
 def test_durations_are_learned_in_small_tasks(spark, busy_dir, recorded_tasks):
     with recorded_tasks() as tasks:
         predicted = QUERIES["predict_pick_list_minutes"](spark, busy_dir)
