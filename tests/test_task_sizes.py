@@ -165,6 +165,7 @@ def test_a_list_counts_only_known_containers_and_racks(
 @pytest.mark.parametrize(
     "name",
     [
+        "multi_site_run",
         "sort_report",
     ],
 )
