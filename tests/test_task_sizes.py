@@ -167,6 +167,7 @@ def test_a_list_counts_only_known_containers_and_racks(
     [
         "multi_site_run",
         "sort_report",
+        "backfill_history",
     ],
 )
 def test_kpi_tasks_stay_small_with_few_shuffle_partitions(checked_run, configure, name):
