@@ -169,6 +169,7 @@ def test_a_list_counts_only_known_containers_and_racks(
         "sort_report",
         "backfill_history",
         "history_reconciliation",
+        "hourly_kpis",
     ],
 )
 def test_kpi_tasks_stay_small_with_few_shuffle_partitions(checked_run, configure, name):
