@@ -170,6 +170,7 @@ def test_a_list_counts_only_known_containers_and_racks(
         "backfill_history",
         "history_reconciliation",
         "hourly_kpis",
+        "round_kpis",
     ],
 )
 def test_kpi_tasks_stay_small_with_few_shuffle_partitions(checked_run, configure, name):
