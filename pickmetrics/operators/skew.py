@@ -1,6 +1,7 @@
 """Joins and running totals that stay parallel when one key holds many rows."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pickmetrics.workspace import materialize
 
 SLICE = "slice_no"
 
-# Slices fall on tasks by chance, so they are kept well below a task's part of the rows.
+# Keys of one slice fall on tasks by chance, so slices stay well below a task's part of the rows.
 _SLICES_PER_TASK = 16
 
 
@@ -32,27 +33,41 @@ def attach(
 def deal_evenly(rows: DataFrame, per_key: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Partition both sides of a join on a text ``key`` and ``slice_no`` into small, even tasks.
 
-    The keys of ``rows`` are counted right away. A frequent key's rows are cut into slices, and its
-    rows in ``per_key`` are repeated for each. Only the frequent keys, a few per task, reach the
-    driver. Equal rows get the same slice, so making them distinct takes no further shuffle.
+    The keys of both sides are counted right away. A frequent key's rows are cut into slices, which
+    go to the tasks in turn, and its rows in ``per_key`` are repeated for each. Only the frequent
+    keys, a few per task, reach the driver. Equal rows get the same slice, so making them distinct
+    takes no further shuffle.
+
+    The join streams ``rows`` past the task's part of ``per_key`` instead of sorting them, unless
+    one key of ``per_key`` has more rows than a task should hold.
     """
     spark = rows.sparkSession
     slices = F.ceil(F.col("count") * _SLICES_PER_TASK / sizing.ROWS_PER_TASK).alias("slices")
-    cut = F.collect_list(F.when(slices > 1, F.struct(key, slices)))
+    cut = F.sort_array(F.collect_list(F.when(slices > 1, F.struct(slices, key))))
     row_count, found = rows.groupBy(key).count().agg(F.sum("count"), cut).first()
-    layout = pa.schema({key: pa.string(), "slices": pa.int64()})
-    frequent = spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in found], layout))
-    tasks = sizing.tasks_for(spark, row_count or 0)
-
-    def dealt(side: DataFrame, slice_no: Column) -> DataFrame:
-        sliced = attach(side, F.broadcast(frequent), [key], "left").withColumn(SLICE, slice_no)
-        return sliced.drop("slices").repartition(tasks, key, SLICE)
+    per_key = per_key.dropna(subset=key)
+    held, most_held = per_key.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    tasks = sizing.tasks_for(spark, (row_count or 0) + (held or 0))
+
+    widths = [min(row.slices, tasks) for row in found]
+    columns = [[row[key] for row in found], widths, list(accumulate(widths))]
+    layout = pa.schema({key: pa.string(), "slices": pa.int64(), "last_turn": pa.int64()})
+    frequent = spark.createDataFrame(pa.table(columns, schema=layout))
+
+    def dealt(side: DataFrame, own_slice: Column) -> DataFrame:
+        turn = F.coalesce("last_turn", F.hash(key)) - F.col(SLICE)
+        return (
+            attach(side, F.broadcast(frequent), [key], "left")
+            .withColumn(SLICE, own_slice)
+            .select(*side.columns, F.pmod(turn, F.lit(tasks)).cast("int").alias(SLICE))
+            .repartitionById(tasks, SLICE)
+        )
 
     own_slices = F.coalesce("slices", F.lit(1))
-    return (
-        dealt(rows, F.pmod(F.xxhash64(*rows.columns), own_slices)),
-        dealt(per_key, F.explode(F.sequence(F.lit(0), own_slices - 1))),
-    )
+    repeated = dealt(per_key, F.explode(F.sequence(F.lit(0), own_slices - 1)))
+    if (most_held or 0) <= sizing.ROWS_PER_TASK:
+        repeated = repeated.hint("shuffle_hash")
+    return dealt(rows, F.pmod(F.xxhash64(*rows.columns), own_slices)), repeated
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -10,12 +10,13 @@ from pickmetrics import DataFolder, schemas, sizing
 from pickmetrics.analytics.workload import pick_list_workload
 from pickmetrics.catalog import QUERIES
 from pickmetrics.definitions import sql_for
+from pickmetrics.operators.skew import SLICE, deal_evenly
 from pickmetrics.plans.ingest import ingest_deliveries
 from pickmetrics.sources.delimited import text_writer
 from pickmetrics.streaming.detail import read_detail_table, start_detail_table
 from pickmetrics.streaming.feed import Feed, await_all
 from tests.builders import article, pick, table
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, final_plan, run_sql
 from tests.odd_tables import odd_rows, write_tables
 from tests.test_definitions import DEFINITIONS
 
@@ -223,3 +224,33 @@ def test_a_large_batch_of_detail_rows_is_not_shuffled_by_day(
     assert_same_rows(read_detail_table(spark, path), run_sql(sql_for("enrich_positions"), busy_dir))
     # The one shuffle that they do pass tells new picks from repeated ones.
     assert sum(shuffled_rows_read(tasks)) < 90_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "distinct_positions",
+    ],
+)
+def test_picks_are_dealt_out_in_equal_parts(checked_run, name):
+    assert max(shuffled_rows_read(checked_run(name))) < 1.2 * sizing.ROWS_PER_TASK
+
+
+def test_distinct_picks_meet_the_master_without_a_sort_or_second_shuffle(
+    spark, busy_dir, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(QUERIES["distinct_positions"](spark, busy_dir))
+    assert "Sort" not in plan
+    assert not [line for line in plan.splitlines() if SLICE in line and "ENSURE_REQ" in line]
+
+
+@pytest.mark.parametrize(("master_key", "fits_a_task"), [("id", True), ("id % 2", False)])
+def test_a_large_master_is_divided_even_for_few_rows(spark, master_key, fits_a_task):
+    rows = spark.range(4).selectExpr("string(nullif(id, 0)) AS key")
+    master = spark.range(80_000).selectExpr(f"string({master_key}) AS key", "id")
+    left, right = deal_evenly(rows, master, "key")
+    joined = left.join(right, ["key", SLICE], "left").drop(SLICE)
+    assert right.rdd.getNumPartitions() >= 20
+    assert ("ShuffledHashJoin" in final_plan(joined)) == fits_a_task
+    assert_same_rows(joined, rows.join(master, "key", "left"))
