@@ -14,6 +14,8 @@ from pickmetrics.workspace import materialize
 
 HOURS_PER_DAY = 24
 
+_LIST_PARTS = ["total", "container", "rack"]
+
 
 def pick_list_workload(detail: DataFrame) -> DataFrame:
     """The work and the duration of each pick list on each day.
@@ -27,7 +29,7 @@ def pick_list_workload(detail: DataFrame) -> DataFrame:
         *keys, "container_id", "area", "rack", "picks", "line_volume", minute
     )
     if is_large(listed):
-        listed = listed.repartition(tasks_for_files(listed), *keys)
+        listed = listed.repartition(tasks_for_files(listed, copies=len(_LIST_PARTS)), *keys)
 
     # Two distinct counts would shuffle every position three more times, however it is partitioned.
     part, container = F.col("part"), F.col("container_id")
@@ -35,7 +37,7 @@ def pick_list_workload(detail: DataFrame) -> DataFrame:
     place["container_id"] = F.when(part == "container", container)
     is_total = part == "total"
     parts = (
-        listed.withColumn("part", F.explode(F.lit(["total", "container", "rack"])))
+        listed.withColumn("part", F.explode(F.lit(_LIST_PARTS)))
         .groupBy(*keys, part, *named(place))
         .agg(
             F.count_if(is_total).alias("positions"),

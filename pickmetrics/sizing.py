@@ -36,7 +36,10 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
 
 
-def tasks_for_files(rows: DataFrame) -> int:
-    """Like :func:`tasks_for`, for rows that are costly to count: goes by the files they read."""
+def tasks_for_files(rows: DataFrame, copies: int = 1) -> int:
+    """Like :func:`tasks_for`, for rows that are costly to count: goes by the files they read.
+
+    ``copies`` is how often a task repeats each row that it gets.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(shares_of(rows), _MOST_TASKS))
+    return max(cores, min(shares_of(rows) * copies, _MOST_TASKS))

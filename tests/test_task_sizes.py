@@ -254,3 +254,10 @@ def test_a_large_master_is_divided_even_for_few_rows(spark, master_key, fits_a_t
     assert right.rdd.getNumPartitions() >= 20
     assert ("ShuffledHashJoin" in final_plan(joined)) == fits_a_task
     assert_same_rows(joined, rows.join(master, "key", "left"))
+
+
+def test_tasks_leave_room_for_the_three_parts_of_each_list(spark, busy_dir, recorded_tasks):
+    with recorded_tasks() as tasks:
+        QUERIES["predict_pick_list_minutes"](spark, busy_dir).count()
+    share = 60_000 / sizing.shares_of(DataFolder(spark, busy_dir).picks)
+    assert 3 * max(shuffled_rows_read(writers(tasks))) < 2 * share
