@@ -10,6 +10,7 @@ from pickmetrics.functions.arithmetic import named, sums_of
 from pickmetrics.functions.kpis import counted_ids, id_tallies, kpi, position_tallies
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sizing import is_large, tasks_for_files
+from pickmetrics.workspace import materialize_in_small_tasks
 
 KPI_INPUTS = (
     "line_volume",
@@ -47,7 +48,8 @@ def tally(
 
     Positions are first condensed to one row per combination of container, list and stop. Only
     those far fewer rows are repeated for each kind of id and each grouping. Positions are
-    aggregated before they are shuffled, so no day, container or stop is too large.
+    aggregated before they are shuffled, so no day, container or stop is too large. The ids of a
+    large table are tallied right away, in a number of tasks that follows the input.
 
     Args:
         groupings: Subsets of ``keys`` to compute in the same pass. ``total_mask`` tells them
@@ -60,13 +62,15 @@ def tally(
     if expected is not None:
         condensed = condensed.unionByName(expected, allowMissingColumns=True)
 
-    sum_up = _sums_gathered_by_id if ids and is_large(detail) else _sums_per_id
+    has_many_ids = bool(ids) and is_large(detail)
+    sum_up = _sums_gathered_by_id if has_many_ids else _sums_per_id
     per_id = sum_up(condensed, keys, ids, groupings or [keys], list(additive))
 
     tallies = {name: F.expr(f"sum({name}) FILTER (WHERE is_first_kind)") for name in additive}
     for name in ids:
         tallies.update(id_tallies(name))
-    return per_id.groupBy("total_mask", *keys).agg(*named(tallies))
+    totals = per_id.groupBy("total_mask", *keys).agg(*named(tallies))
+    return materialize_in_small_tasks(totals, "tallies") if has_many_ids else totals
 
 
 def complete_layout(detail: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,7 +123,7 @@ def _sums_gathered_by_id(
     The number of tasks is given, because Spark would size them by the rows before that repetition.
     """
     shared = [key for key in keys if all(key in grouping for grouping in groupings)]
-    tasks = tasks_for_files(condensed)
+    tasks = tasks_for_files(condensed, copies=len(groupings))
 
     kind = F.col("id_kind")
     kind_of = {name: 0 for name in amounts if name not in _TALLIES_OF_ALL_KINDS}

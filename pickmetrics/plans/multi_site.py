@@ -15,7 +15,7 @@ from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.history_store import HistoryStore
 from pickmetrics.sources.tables import Sources
 from pickmetrics.sources.versioned import TableLayout, VersionedTable
-from pickmetrics.workspace import materialize
+from pickmetrics.workspace import materialize_in_small_tasks
 
 _TABLES = {"summary": schemas.SUMMARY, "hourly": schemas.HISTORY, "comparison": schemas.COMPARISON}
 
@@ -33,7 +33,7 @@ def run_all_sites(
     """
     settings = replace(settings, all_sites=True)
     summary, hourly = summary_and_hourly(sources.checked().detail(settings), settings=settings)
-    compared = materialize(compare_with_history(summary, store.read()), "compared")
+    compared = materialize_in_small_tasks(compare_with_history(summary, store.read()), "compared")
 
     def save(name: str, rows: DataFrame) -> None:
         _table(sources.spark, tables_root, name).exchange(rows, rows, schemas.DAY_KEYS)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickmetrics import sizing
+
 _OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,6 +22,7 @@ _OPTIONS = {
 }
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 128
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -43,10 +46,30 @@ def without_write_sort(rows: DataFrame) -> DataFrame:
     too many folders still sorts what is left. The option is set in a copy of the session, because
     changing it under a write that runs beside this one would break that write.
     """
+    return _with_options(rows, {_OPEN_FILES_SETTING: _OPEN_FILES, **rows.sparkSession.conf.getAll})
+
+
+def with_small_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, for a write whose shuffles are divided by the size of the files it reads.
+
+    Unlike a repartition, this lets aggregates condense a hot key before it is shuffled. The options
+    are set in a copy of the session. Rows from small files are returned as they are.
+    """
+    if not sizing.is_large(rows):
+        return rows
+    conf = rows.sparkSession.conf
+    options = {
+        _PARTITIONS_SETTING: max(int(conf.get(_PARTITIONS_SETTING)), sizing.tasks_for_files(rows)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": sizing.BYTES_PER_TASK,
+    }
+    return _with_options(rows, {**conf.getAll, **options})
+
+
+def _with_options(rows: DataFrame, options: Mapping[str, str | int]) -> DataFrame:
     spark = rows.sparkSession
     own = spark.newSession()
     inherited = own.conf.getAll
-    for key, value in {_OPEN_FILES_SETTING: _OPEN_FILES, **spark.conf.getAll}.items():
+    for key, value in options.items():
         is_per_session = not key.startswith("spark.") or own.conf.isModifiable(key)
         if is_per_session and inherited.get(key) != value:
             own.conf.set(key, value)

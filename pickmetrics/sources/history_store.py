@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pickmetrics import schemas
 from pickmetrics.operators.history import VERSION_ORDER, keep_latest
+from pickmetrics.session import with_small_shuffles
 from pickmetrics.sources.versioned import OwnFolders, TableLayout, VersionedTable
 
 # Each row says where it came from: origin is 'text', 'stored', 'update' or 'run'.
@@ -88,7 +89,8 @@ class HistoryStore:
         candidates = new.withColumn("is_new", F.lit(True)).unionByName(
             table.read(touched).withColumn("is_new", F.lit(False))
         )
-        table.replace(touched, keep_latest(candidates, order, inherited), **progress)
+        latest = keep_latest(candidates, order, inherited)
+        table.replace(touched, with_small_shuffles(latest), **progress)
 
 
 def _partitions_touched(table: VersionedTable, new: DataFrame) -> set[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickmetrics.errors import NoSharedFolderError
 from pickmetrics.files import Location
+from pickmetrics.session import with_small_shuffles
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,6 +49,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, name), rows.sparkSession)
 
 
+def materialize_in_small_tasks(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, with as many shuffle partitions as the files of ``rows`` need."""
+    spark = rows.sparkSession
+    return _written(with_small_shuffles(rows), scratch_path(spark, name), spark)
+
+
 @contextmanager
 def temporary_table(
     rows: DataFrame, name: str, reader: SparkSession | None = None, compression: str | None = None

@@ -13,9 +13,10 @@ from pickmetrics.definitions import sql_for
 from pickmetrics.operators.skew import SLICE, deal_evenly
 from pickmetrics.plans.ingest import ingest_deliveries
 from pickmetrics.sources.delimited import text_writer
+from pickmetrics.sources.history_store import HistoryStore
 from pickmetrics.streaming.detail import read_detail_table, start_detail_table
 from pickmetrics.streaming.feed import Feed, await_all
-from tests.builders import article, pick, table
+from tests.builders import article, history_row, pick, table
 from tests.comparing import assert_same_rows, final_plan, run_sql
 from tests.odd_tables import odd_rows, write_tables
 from tests.test_definitions import DEFINITIONS
@@ -261,3 +262,34 @@ def test_tasks_leave_room_for_the_three_parts_of_each_list(spark, busy_dir, reco
         QUERIES["predict_pick_list_minutes"](spark, busy_dir).count()
     share = 60_000 / sizing.shares_of(DataFolder(spark, busy_dir).picks)
     assert 3 * max(shuffled_rows_read(writers(tasks))) < 2 * share
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "multi_site_run",
+    ],
+)
+def test_ids_are_condensed_in_more_tasks_than_the_session_has(checked_run, configure, name):
+    configure(FEW_PARTITIONS)
+    assert max(shuffled_rows_read(checked_run(name))) < 15_000
+
+
+@pytest.fixture
+def long_log(spark, tmp_path):
+    """A history log of 20,000 ids."""
+    rows = [history_row(value=n / 7, history_id=f"id {n}", row_no=n) for n in range(20_000)]
+    table(spark, schemas.HISTORY_LOG, rows).write.parquet(str(tmp_path / "log"))
+    return spark.read.parquet(str(tmp_path / "log"))
+
+
+def test_a_long_history_is_saved_in_more_tasks_than_the_session_has(
+    spark, long_log, recorded_tasks, configure, tmp_path
+):
+    configure(FEW_PARTITIONS)
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    with recorded_tasks() as tasks:
+        store.adopt(long_log)
+    assert_same_rows(store.read(), long_log.select(*schemas.HISTORY.names))
+    assert max(shuffled_rows_read(tasks)) < 5_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
