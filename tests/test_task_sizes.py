@@ -233,6 +233,7 @@ def test_a_large_batch_of_detail_rows_is_not_shuffled_by_day(
         "distinct_positions",
         "extract_positions",
         "filter_report_scope",
+        "tag_segment",
     ],
 )
 def test_picks_are_dealt_out_in_equal_parts(checked_run, name):
