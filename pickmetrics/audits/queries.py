@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pickmetrics.audits import coverage, history, picks, replay
+from pickmetrics.operators.history import current_history
 from pickmetrics.operators.kpis import hourly_kpis, summary_and_hourly
 from pickmetrics.sources.tables import DataFolder
+from pickmetrics.workspace import materialize
 
 
 def decode_packed_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +42,14 @@ def kpi_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored hourly KPIs that disagree with a recomputation from the picks."""
+    """Stored hourly KPIs that disagree with a recomputation from the picks.
+
+    The log is narrowed to the recomputed ids first, so other segments and years are never sorted.
+    """
     folder = DataFolder(spark, data_dir)
-    recomputed = hourly_kpis(folder.detail(with_tours=True))
-    return history.history_reconciliation(recomputed, folder.history())
+    recomputed = materialize(hourly_kpis(folder.detail(with_tours=True)), "hourly")
+    log = folder.history_log.join(recomputed, "history_id", "left_semi")
+    return history.history_reconciliation(recomputed, current_history(log))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

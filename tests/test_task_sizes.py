@@ -272,6 +272,7 @@ def test_tasks_leave_room_for_the_three_parts_of_each_list(spark, busy_dir, reco
     [
         "multi_site_run",
         "backfill_history",
+        "history_reconciliation",
     ],
 )
 def test_ids_are_condensed_in_more_tasks_than_the_session_has(checked_run, configure, name):
@@ -297,3 +298,15 @@ def test_a_long_history_is_saved_in_more_tasks_than_the_session_has(
     assert_same_rows(store.read(), long_log.select(*schemas.HISTORY.names))
     assert max(shuffled_rows_read(tasks)) < 5_000
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_only_the_history_of_recomputed_hours_is_shuffled(spark, recorded_tasks, tmp_path):
+    others = [history_row(history_id=f"id {n}", row_no=n) for n in range(2, 20_000)]
+    log = [history_row(value=3.0, row_no=0), history_row(value=7.0, row_no=1), *others]
+    tables = {"pick_history": [pick()], "article_master": [article()], "kpi_history": log}
+    data_dir = write_tables(tmp_path, tables)
+    with recorded_tasks() as tasks:
+        found = QUERIES["history_reconciliation"](spark, data_dir).toArrow()
+    assert_same_rows(found, run_sql(sql_for("history_reconciliation"), data_dir))
+    assert set(found["stored_value"].to_pylist()) == {7.0}
+    assert sum(shuffled_rows_read(tasks)) < 100
