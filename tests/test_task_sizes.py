@@ -273,6 +273,7 @@ def test_tasks_leave_room_for_the_three_parts_of_each_list(spark, busy_dir, reco
         "multi_site_run",
         "backfill_history",
         "history_reconciliation",
+        "hourly_kpis",
     ],
 )
 def test_ids_are_condensed_in_more_tasks_than_the_session_has(checked_run, configure, name):
