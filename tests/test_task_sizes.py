@@ -274,6 +274,7 @@ def test_tasks_leave_room_for_the_three_parts_of_each_list(spark, busy_dir, reco
         "backfill_history",
         "history_reconciliation",
         "hourly_kpis",
+        "round_kpis",
     ],
 )
 def test_ids_are_condensed_in_more_tasks_than_the_session_has(checked_run, configure, name):
