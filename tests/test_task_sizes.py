@@ -234,6 +234,7 @@ def test_a_large_batch_of_detail_rows_is_not_shuffled_by_day(
         "extract_positions",
         "filter_report_scope",
         "tag_segment",
+        "enrich_positions",
     ],
 )
 def test_picks_are_dealt_out_in_equal_parts(checked_run, name):
