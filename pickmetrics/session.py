@@ -23,6 +23,7 @@ _OPTIONS = {
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 128
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def build_session(
@@ -65,17 +66,39 @@ def with_small_shuffles(rows: DataFrame) -> DataFrame:
     return _with_options(rows, {**conf.getAll, **options})
 
 
+def read_in_small_splits(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, read by a number of tasks that follows the size of its files.
+
+    A task holds all the rows of its split if it sorts them or shuffles them to more than 200 tasks,
+    and a split of Spark's usual size unpacks to a gigabyte. Files are split as the session that
+    opened them says, so large ones are opened in a copy of it. A row group is never divided.
+    """
+    rows = spark.read.parquet(path)
+    if not sizing.is_large(rows):
+        return rows
+    own = _session_with(spark, {_SPLITS_SETTING: sizing.tasks_for_files(rows), **spark.conf.getAll})
+    return _in_session(own.read.schema(rows.schema).parquet(path), spark)
+
+
 def _with_options(rows: DataFrame, options: Mapping[str, str | int]) -> DataFrame:
-    spark = rows.sparkSession
+    return _in_session(rows, _session_with(rows.sparkSession, options))
+
+
+def _session_with(spark: SparkSession, options: Mapping[str, str | int]) -> SparkSession:
     own = spark.newSession()
     inherited = own.conf.getAll
     for key, value in options.items():
         is_per_session = not key.startswith("spark.") or own.conf.isModifiable(key)
         if is_per_session and inherited.get(key) != value:
             own.conf.set(key, value)
+    return own
+
+
+def _in_session(rows: DataFrame, other: SparkSession) -> DataFrame:
+    spark = rows.sparkSession
     view = f"rows_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return other.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)

@@ -16,6 +16,7 @@ from pickmetrics.operators.enrich import enrich_positions
 from pickmetrics.operators.extract import extract_positions, picks_between
 from pickmetrics.operators.history import current_history
 from pickmetrics.operators.tours import checked_lookup
+from pickmetrics.session import read_in_small_splits
 from pickmetrics.settings import DEFAULTS, Settings
 from pickmetrics.sources.delimited import text_reader
 
@@ -35,7 +36,7 @@ def read_untyped(spark: SparkSession, path: str, one_row_per_line: bool = False)
     declared to have ``one_row_per_line`` is read in parts, however large a file is.
     """
     if format_of(path, TABLE_FORMATS) == "parquet":
-        return spark.read.parquet(path)
+        return read_in_small_splits(spark, path)
     return text_reader(spark, one_row_per_line=one_row_per_line).load(path)
 
 

@@ -2,7 +2,9 @@
 
 import json
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pickmetrics.operators.skew import SLICE, deal_evenly
 from pickmetrics.plans.ingest import ingest_deliveries
 from pickmetrics.sources.delimited import text_writer
 from pickmetrics.sources.history_store import HistoryStore
+from pickmetrics.sources.tables import read_untyped
 from pickmetrics.streaming.detail import read_detail_table, start_detail_table
 from pickmetrics.streaming.feed import Feed, await_all
 from tests.builders import article, history_row, pick, table
@@ -23,6 +26,8 @@ from tests.test_definitions import DEFINITIONS
 
 MIB = 2**20
 FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+# Spark makes no split smaller than what it reckons for opening a file.
+SPLITS_OF_ANY_SIZE = {"spark.sql.files.openCostInBytes": "1"}
 
 
 @pytest.fixture(scope="module")
@@ -313,3 +318,49 @@ def test_only_the_history_of_recomputed_hours_is_shuffled(spark, recorded_tasks,
     assert_same_rows(found, run_sql(sql_for("history_reconciliation"), data_dir))
     assert set(found["stored_value"].to_pylist()) == {7.0}
     assert sum(shuffled_rows_read(tasks)) < 100
+
+
+@pytest.fixture
+def most_rows_read(spark, recorded_tasks, configure, tmp_path):
+    """Holds a query on small row groups against its SQL; returns the most rows that a task read."""
+
+    def run(name, source_dir):
+        configure(SPLITS_OF_ANY_SIZE)
+        data_dir = tmp_path / "divisible"
+        data_dir.mkdir()
+        for file in Path(source_dir).glob("*.parquet"):
+            pq.write_table(pq.read_table(file), data_dir / file.name, row_group_size=500)
+        with recorded_tasks() as tasks:
+            rows = QUERIES[name](spark, str(data_dir)).toArrow()
+        assert_same_rows(rows, run_sql(sql_for(DEFINITIONS.get(name, name)), str(data_dir)))
+        shuffling = [t for t in tasks if t["Shuffle Write Metrics"]["Shuffle Records Written"]]
+        return max(task["Input Metrics"]["Records Read"] for task in shuffling)
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extract_positions",
+    ],
+)
+def test_picks_are_read_in_small_splits(most_rows_read, busy_dir, name):
+    assert most_rows_read(name, busy_dir) <= sizing.ROWS_PER_TASK
+
+
+def test_small_splits_keep_the_session_the_rows_and_the_pruning(
+    spark, busy_dir, configure, tmp_path
+):
+    configure({**SPLITS_OF_ANY_SIZE, "spark.sql.maxMetadataStringLength": "2000"})
+    path = str(tmp_path / "picks.parquet")
+    DataFolder(spark, busy_dir).picks.write.partitionBy("date_packed").parquet(path)
+    options = spark.conf.getAll
+    rows, plain = read_untyped(spark, path), spark.read.parquet(path)
+    assert rows.sparkSession is spark
+    assert spark.conf.getAll == options
+    assert rows.schema == plain.schema
+    assert_same_rows(rows, plain)
+    plan = final_plan(rows.where("date_packed = 20240305 AND order_id = 'order 1'"))
+    assert "PartitionFilters: [isnotnull(date_packed" in plan
+    assert "EqualTo(order_id,order 1)" in plan
