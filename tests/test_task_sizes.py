@@ -344,6 +344,7 @@ def most_rows_read(spark, recorded_tasks, configure, tmp_path):
     [
         "extract_positions",
         "filter_report_scope",
+        "tag_segment",
     ],
 )
 def test_picks_are_read_in_small_splits(most_rows_read, busy_dir, name):
