@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pickmetrics import sizing
 
@@ -66,18 +67,20 @@ def with_small_shuffles(rows: DataFrame) -> DataFrame:
     return _with_options(rows, {**conf.getAll, **options})
 
 
-def read_in_small_splits(spark: SparkSession, path: str) -> DataFrame:
+def read_in_small_splits(
+    spark: SparkSession, *paths: str, schema: StructType | None = None
+) -> DataFrame:
     """A Parquet table, read by a number of tasks that follows the size of its files.
 
     A task holds all the rows of its split if it sorts them or shuffles them to more than 200 tasks,
     and a split of Spark's usual size unpacks to a gigabyte. Files are split as the session that
     opened them says, so large ones are opened in a copy of it. A row group is never divided.
     """
-    rows = spark.read.parquet(path)
+    rows = spark.read.load(list(paths), "parquet", schema)
     if not sizing.is_large(rows):
         return rows
     own = _session_with(spark, {_SPLITS_SETTING: sizing.tasks_for_files(rows), **spark.conf.getAll})
-    return _in_session(own.read.schema(rows.schema).parquet(path), spark)
+    return _in_session(own.read.schema(rows.schema).parquet(*paths), spark)
 
 
 def _with_options(rows: DataFrame, options: Mapping[str, str | int]) -> DataFrame:

@@ -87,7 +87,7 @@ class HistoryStore:
         new = schemas.conform(rows, _LAYOUT.schema, "history rows", optional=VERSION_ORDER)
         touched = _partitions_touched(table, new) if table.partitions else set()
         candidates = new.withColumn("is_new", F.lit(True)).unionByName(
-            table.read(touched).withColumn("is_new", F.lit(False))
+            table.read(touched, small_splits=True).withColumn("is_new", F.lit(False))
         )
         latest = keep_latest(candidates, order, inherited)
         table.replace(touched, with_small_shuffles(latest), **progress)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from pickmetrics.errors import ConcurrentWriteError, ForeignContentError
 from pickmetrics.files import Location, OwnFolder
+from pickmetrics.session import read_in_small_splits
 from pickmetrics.sources.tables import empty_table
 
 # The folder name that Spark gives to a null partition value.
@@ -139,8 +140,13 @@ class VersionedTable:
             names = names.union(table.select(self.partition_column()))
         return {row[0] for row in names.distinct().collect()}
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all partitions or of the given ones. Later changes do not affect them."""
+    def read(
+        self, partitions: Iterable[str] | None = None, small_splits: bool = False
+    ) -> DataFrame:
+        """The rows of all partitions or of the given ones. Later changes do not affect them.
+
+        ``small_splits`` is for steps whose tasks hold all the rows that they read.
+        """
         months, days = set(self._months), set(self._days)
         is_current = ~self._name_of("day").isin(days)
         if partitions is not None and self._layout.period == "month":
@@ -151,9 +157,9 @@ class VersionedTable:
             months, days = months & set(map(_month_of, in_months)), days & set(partitions)
             is_current = self._name_of("day").isin(in_months)
 
-        rows = self._read(self._entries(months, ()))
+        rows = self._read(self._entries(months, ()), small_splits)
         if self._days or self._layout.period == "day":
-            rows = rows.where(is_current).union(self._read(self._entries((), days)))
+            rows = rows.where(is_current).union(self._read(self._entries((), days), small_splits))
         return rows
 
     def replace(self, partitions: Collection[str], rows: DataFrame, **progress: Any) -> None:
@@ -230,10 +236,12 @@ class VersionedTable:
             return [f"{month}/{day}" for month in folders() for day in folders(month)]
         return folders()
 
-    def _read(self, entries: Collection[tuple[str, str]]) -> DataFrame:
+    def _read(self, entries: Collection[tuple[str, str]], small_splits: bool) -> DataFrame:
         if not entries:
             return empty_table(self._spark, self._layout.schema)
         paths = (self._location.join("data", *entry) for entry in sorted(entries))
+        if small_splits:
+            return read_in_small_splits(self._spark, *paths, schema=self._layout.schema)
         return self._spark.read.schema(self._layout.schema).parquet(*paths)
 
 

@@ -345,6 +345,7 @@ def most_rows_read(spark, recorded_tasks, configure, tmp_path):
         "extract_positions",
         "filter_report_scope",
         "tag_segment",
+        "backfill_history",
     ],
 )
 def test_picks_are_read_in_small_splits(most_rows_read, busy_dir, name):
@@ -366,3 +367,12 @@ def test_small_splits_keep_the_session_the_rows_and_the_pruning(
     plan = final_plan(rows.where("date_packed = 20240305 AND order_id = 'order 1'"))
     assert "PartitionFilters: [isnotnull(date_packed" in plan
     assert "EqualTo(order_id,order 1)" in plan
+
+
+def test_a_backfill_sorts_the_log_and_the_stored_months_in_small_splits(
+    most_rows_read, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 20_000)
+    log = [history_row(value=n / 7, history_id=f"id {n}", row_no=n) for n in range(12_000)]
+    tables = {"pick_history": [pick()], "article_master": [article()], "kpi_history": log}
+    assert most_rows_read("backfill_history", write_tables(tmp_path, tables)) <= 1_000
