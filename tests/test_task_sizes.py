@@ -348,6 +348,7 @@ def most_rows_read(spark, recorded_tasks, configure, tmp_path):
         "backfill_history",
         "hourly_kpis",
         "round_kpis",
+        "enrich_positions",
     ],
 )
 def test_picks_are_read_in_small_splits(most_rows_read, busy_dir, name):
